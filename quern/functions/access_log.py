@@ -3,7 +3,7 @@
 ``host ident user [dd/Mon/yyyy:HH:mm:ss +hhmm] "method endpoint protocol" status size``
 
 Each field is found on its own. Damage to one therefore leaves the others readable, and a report
-pays only for the fields that it selects.
+pays only for the fields that it asks for.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from quern.functions.text import extract
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 STAMP = r"\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]"
 QUOTED_REQUEST = r'(?s)"(.*)"'
-STATUS = r'" (\d{3})(?: [^"]*+)?\z'
-CONTENT_SIZE = r'" \d{3} (\d{1,18})\z'
+# What may follow the last double quote.
+WITH_STATUS = r"^ \d{3}( |\z)"
+WITH_STATUS_AND_SIZE = r"^ \d{3} \d{1,18}\z"
 
 
 def host(line: Column) -> Column:
@@ -56,14 +57,19 @@ def utc_time(stamp_text: Column) -> Column:
 
 def request_words(line: Column) -> Column:
     """The space-separated words between the first and the last double quote."""
-    return F.split(F.trim(F.regexp_extract(line, QUOTED_REQUEST, 1)), " +")
+    return F.array_remove(F.split(F.regexp_extract(line, QUOTED_REQUEST, 1), " "), "")
+
+
+def _ends_like(line: Column, pattern: str) -> Column:
+    return line.contains('"') & F.substring_index(line, '"', -1).rlike(pattern)
 
 
 def status(line: Column) -> Column:
     """The three digits after the last double quote; digits inside the request never count."""
-    return extract(line, STATUS).cast("int")
+    return F.when(_ends_like(line, WITH_STATUS), _digits(F.substring_index(line, '"', -1), 2, 3))
 
 
 def content_size(line: Column) -> Column:
     """The digits that follow the status and end the line."""
-    return extract(line, CONTENT_SIZE).cast("bigint")
+    digits = F.substring_index(line, " ", -1)
+    return F.when(_ends_like(line, WITH_STATUS_AND_SIZE), digits).cast("bigint")

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# The half width of a 95% normal interval, in standard errors.
+NORMAL_95 = 1.96
+
 
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -37,6 +40,11 @@ def sum_of(terms: Iterable[Column]) -> Column:
     return sum_of(terms[:middle]) + sum_of(terms[middle:])
 
 
+def array_sum(values: ColumnOrName) -> Column:
+    """The sum of an array's numbers, added in order."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def dot(columns: Iterable[ColumnOrName], weights: Iterable[float]) -> Column:
     """Weighted sum of columns."""
     pairs = zip(columns, weights, strict=True)

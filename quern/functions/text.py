@@ -9,7 +9,6 @@ from quern.functions.numeric import ColumnOrName, as_column
 
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
-OUTER_WHITESPACE = r"(?U)^\s+|(?<!\s)\s+\z"
 TERM = r"[\p{L}\p{N}_]{2,}"
 
 
@@ -20,11 +19,6 @@ def contains_text(column: ColumnOrName, phrase: str, ignore_case: bool = False)
     return as_column(column).contains(phrase)
 
 
-def strip(column: ColumnOrName) -> Column:
-    """Remove outer white space of every kind; ``trim`` would leave tabs and line breaks."""
-    return F.regexp_replace(column, OUTER_WHITESPACE, "")
-
-
 def blank_to_null(column: ColumnOrName, *placeholders: str) -> Column:
     """Null for text that, outer spaces aside, is empty or a placeholder such as ``?``."""
     return F.when(~F.trim(column).isin("", *placeholders), as_column(column))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quern.functions import access_log as fields
+from quern.runtime import with_computed
 
 REQUEST_COLUMNS = (
     "host",
@@ -20,26 +23,25 @@ OK = 200
 NOT_FOUND = 404
 
 
-def parse_lines(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Add ``REQUEST_COLUMNS`` and ``utc_time`` to every line; an unreadable field is null."""
-    line, stamp, words = F.col(column), F.col("_stamp"), F.col("_words")
+def parse_lines(lines: DataFrame, columns: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
+    """Add any of ``REQUEST_COLUMNS`` and ``utc_time`` to every ``line``; null where unreadable."""
+    line, stamp, words = F.col("line"), F.col("_stamp"), F.col("_words")
 
     def word(index: int) -> Column:
         return F.when(F.array_size(words).isin(2, 3), F.get(words, index))
 
+    readers = {
+        "host": lambda: fields.host(line),
+        "request_time": lambda: fields.wall_clock_time(stamp),
+        "utc_time": lambda: fields.utc_time(stamp),
+        "method": lambda: word(0),
+        "endpoint": lambda: word(1),
+        "protocol": lambda: word(2),
+        "status": lambda: fields.status(line),
+        "content_size": lambda: fields.content_size(line),
+    }
     pieces = lines.withColumns({"_stamp": fields.stamp(line), "_words": fields.request_words(line)})
-    return pieces.withColumns(
-        {
-            "host": fields.host(line),
-            "request_time": fields.wall_clock_time(stamp),
-            "utc_time": fields.utc_time(stamp),
-            "method": word(0),
-            "endpoint": word(1),
-            "protocol": word(2),
-            "status": fields.status(line),
-            "content_size": fields.content_size(line),
-        }
-    ).drop("_stamp", "_words")
+    return with_computed(pieces, {name: readers[name]() for name in columns}).drop("_stamp", "_words")
 
 
 def is_request() -> Column:
@@ -52,14 +54,14 @@ def cleaned_field(name: str) -> Column:
     return F.zeroifnull(name) if name == "content_size" else F.col(name)
 
 
-def clean_requests(lines: DataFrame, column: str = "line") -> DataFrame:
-    """The lines that are requests, parsed and cleaned."""
-    requests = parse_lines(lines, column).where(is_request())
-    return requests.withColumns({name: cleaned_field(name) for name in REQUEST_COLUMNS})
+def clean_requests(lines: DataFrame, columns: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
+    """The given columns of the lines that are requests; only those columns are parsed."""
+    requests = parse_lines(lines, [*columns, "status"]).where(is_request())
+    return requests.select(*(cleaned_field(name).alias(name) for name in columns))
 
 
-def rejected_lines(lines: DataFrame, column: str = "line") -> DataFrame:
+def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that cleaning drops (``no_status``) or fills (``no_size``), with that reason."""
-    line = F.col(column)
+    line = F.col("line")
     reason = F.when(fields.status(line).isNull(), "no_status").otherwise("no_size")
-    return lines.where(~line.rlike(fields.CONTENT_SIZE)).withColumn("reason", reason)
+    return lines.where(fields.content_size(line).isNull()).withColumn("reason", reason)

@@ -35,7 +35,9 @@ def find_exemplars(
     reluctance = 1.0
     while True:
         blocks = math.ceil(count / points_per_block)
-        rows = _one_level(rows, blocks, f"affinity-{seed}-{level}", damping, reluctance)
+        # An exemplar costs the median distance, times the rows that a place in a block stands for.
+        cost = reluctance * max(1, points.total_weight / (blocks * points_per_block))
+        rows = _one_level(rows, blocks, f"affinity-{seed}-{level}", damping, cost)
         if blocks == 1:
             exemplars = rows.toArrow().sort_by("point_id")
             return exemplars["point_id"].to_pylist(), to_matrix(exemplars["vector"])
@@ -44,15 +46,13 @@ def find_exemplars(
             reluctance *= 2
 
 
-def _one_level(
-    rows: DataFrame, blocks: int, seed: str, damping: float, reluctance: float
-) -> DataFrame:
+def _one_level(rows: DataFrame, blocks: int, seed: str, damping: float, cost: float) -> DataFrame:
     def keep_exemplars(block: pa.Table) -> pa.Table:
         block = block.sort_by("point_id")
         vectors, weights = to_matrix(block["vector"]), block["weight"].to_numpy()
         distances = squared_distances(vectors, vectors)
         similarity = -distances * weights[:, None]
-        np.fill_diagonal(similarity, -reluctance * np.median(distances) * weights.mean())
+        np.fill_diagonal(similarity, -cost * np.median(distances))
         exemplars = _pass_messages(similarity, damping)
         represented = np.bincount(distances[:, exemplars].argmin(axis=1), weights, len(exemplars))
         chosen = block.select(["vector", "point_id"]).take(exemplars)

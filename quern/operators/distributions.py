@@ -10,11 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.numeric import grid_point, normal_density, ratio_or_zero
+from quern.functions.numeric import NORMAL_95, grid_point, normal_density, ratio_or_zero
 from quern.operators.joins import lookup
 from quern.runtime import materialize, spread
 
-NORMAL_95 = 1.96
 # A value this close below a bin's edge, in bin widths, is on the edge but for rounding.
 EDGE_SLACK = 5e-10
 # Beyond this many bandwidths a Gaussian kernel is 0 in double precision.

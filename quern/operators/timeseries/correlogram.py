@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quern.functions.arrays import to_lists, to_matrix
+from quern.functions.numeric import NORMAL_95, array_sum
 from quern.operators.timeseries.series import Series, levels_and_changes
 from quern.runtime import materialize
 
-NORMAL_95 = 1.96
-
 
 def correlogram(df: DataFrame, series: Series, lags: int = 30) -> DataFrame:
     """``acf``, its 95% Bartlett band and ``pacf`` by lag, for training levels and changes.
@@ -21,10 +20,11 @@ def correlogram(df: DataFrame, series: Series, lags: int = 30) -> DataFrame:
     """
     keys = [*series.keys, "form"]
     forms = levels_and_changes(series.training_spans(df, lags + 1))
+    own_values = F.slice("values", F.col("lead") + 1, series.span_steps)
     totals = series.window("form").overall(
         materialize(forms.where(F.col("length") > 2 * lags)),
         {
-            "total": (F.sum, F.aggregate("values", F.lit(0.0), lambda total, value: total + value)),
+            "total": (F.sum, array_sum(own_values)),
             "low": (F.min, F.array_min("values")),
             "high": (F.max, F.array_max("values")),
         },
@@ -43,9 +43,7 @@ def correlogram(df: DataFrame, series: Series, lags: int = 30) -> DataFrame:
         .withColumn("pacfs", F.arrow_udf(_partial_correlations, "array<double>")("acfs"))
     )
     index = F.col("index")
-    smaller_lags = F.aggregate(
-        F.slice("acfs", 1, index), F.lit(0.0), lambda total, acf: total + acf * acf
-    )
+    smaller_lags = array_sum(F.transform(F.slice("acfs", 1, index), lambda acf: acf * acf))
     return correlations.select("*", F.posexplode("acfs").alias("index", "acf")).select(
         *keys,
         (index + 1).alias("lag_n"),

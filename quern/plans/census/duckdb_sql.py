@@ -63,6 +63,14 @@ FROM (SELECT {_pairs((*CATEGORICAL, "income"), "column_name", "x", "trim({}, ' '
 GROUP BY column_name
 """
 
+INCOMPLETE_RECORDS = f"""
+SELECT person_id,
+       list_filter(json_keys(record), lambda name: (record ->> name) IS NULL
+           OR name IN {NUMERIC} AND NOT isfinite(try_cast(record ->> name AS DOUBLE)))
+           AS missing_columns
+FROM (SELECT person_id, to_json(census) AS record FROM census) WHERE len(missing_columns) > 0
+"""
+
 LABEL_AGREEMENT = f"""
 WITH {PEOPLE},
 sized AS (

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quern.operators.cleaning import normalize_missing
+from quern.operators.cleaning import incomplete_rows, normalize_missing
 from quern.operators.metrics.agreement import label_agreement
 from quern.operators.metrics.classification import (
     Measure,
@@ -52,6 +52,11 @@ def census_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(normalize_missing(_census(spark, data_dir).drop("person_id"), [UNKNOWN]))
 
 
+def census_incomplete_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the records that no model can use, with the columns they lack."""
+    return incomplete_rows(_census(spark, data_dir)).select("person_id", "missing_columns")
+
+
 def census_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how closely household relationship follows marital status."""
     return label_agreement(trimmed(_census(spark, data_dir)), "relationship", "marital_status")

@@ -42,3 +42,8 @@ SELECT facid, facility_name, count(*) AS bookings, sum(cost) AS revenue,
        round(sum(cost), 2) < 1000 AS is_low
 FROM priced WHERE NOT isnan(cost) GROUP BY facid, facility_name
 """
+
+LOW_EARNERS = f"""
+SELECT facid, f.facility_name, coalesce(r.revenue, 0) AS revenue
+FROM club_facilities f LEFT JOIN ({FACILITY_REVENUE}) r USING (facid) WHERE is_low IS NOT FALSE
+"""

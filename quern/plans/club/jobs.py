@@ -38,3 +38,8 @@ def club_costly_bookings(spark: SparkSession, data_dir: str, day: str = "2012-09
 def club_facility_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total what each facility earns from guests and members, and mark the low earners."""
     return reports.facility_revenue(*_club_tables(spark, data_dir))
+
+
+def club_low_earners(spark: SparkSession, data_dir: str, low_below: float = 1000) -> DataFrame:
+    """List the facilities that earn little or, being never booked, nothing at all."""
+    return reports.low_earners(*_club_tables(spark, data_dir), low_below)

@@ -17,6 +17,25 @@ from quern.operators.ranking import rows_at_maximum
 GUEST_ID = 0
 RATES = ("facid", "facility_name", "membercost", "guestcost")
 
+LOW_EARNERS = """
+SELECT facid, facility_name, revenue
+FROM (
+    SELECT facid, facility_name,
+           coalesce(sum(nanvl(slots * if(is_guest, guestcost, membercost), NULL)), 0) AS revenue
+    FROM {facilities}
+    LEFT JOIN (
+        SELECT facid, memid = :guest AS is_guest, sum(slots) AS slots
+        FROM (
+            SELECT facid, memid, sum(slots) AS slots
+            FROM (SELECT DISTINCT bookid, facid, memid, slots FROM {bookings})
+            GROUP BY facid, memid)
+        LEFT SEMI JOIN {members} USING (memid)
+        GROUP BY 1, 2) USING (facid)
+    GROUP BY facid, facility_name)
+WHERE round(revenue, 2) < :limit
+ORDER BY revenue, facid
+"""
+
 
 def _without_nan(number: Column) -> Column:
     """Spark ranks NaN above every number, so it would pass any lower limit."""
@@ -129,3 +148,11 @@ def facility_revenue(
         .withColumn("is_low", F.round("revenue", 2) < low_below)
         .orderBy(F.desc("revenue"), "facid")
     )
+
+
+def low_earners(
+    bookings: DataFrame, facilities: DataFrame, members: DataFrame, low_below: float = 1000
+) -> DataFrame:
+    """Facilities under a revenue limit, asked in SQL; unlike in the report, unused ones count."""
+    tables = {"bookings": bookings, "facilities": facilities, "members": members}
+    return bookings.sparkSession.sql(LOW_EARNERS, {"guest": GUEST_ID, "limit": low_below}, **tables)

@@ -10,7 +10,7 @@ from quern.operators.extraction import PageRule, extract_records
 from quern.plans.crawl import walks
 from quern.plans.crawl.archive import PageArchive
 from quern.plans.crawl.quote_store import QuoteStore
-from quern.plans.crawl.rules import QUOTATIONS
+from quern.plans.crawl.rules import OUTLINE, QUOTATIONS
 from quern.runtime import scratch_folder, spread
 from quern.sources.json_files import write_json_lines
 from quern.sources.pages import latest_pages
@@ -41,6 +41,11 @@ def crawl_quote_records(
     return _export(extract_records(_pages(spark, data_dir), rule), output_dir)
 
 
+def crawl_page_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each page's title, main heading and raw next link, to check a site before scraping it."""
+    return extract_records(_pages(spark, data_dir), OUTLINE).drop("pos")
+
+
 def crawl_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the links between pages, to see which targets are still to be fetched."""
     return walks.link_graph(_pages(spark, data_dir))

@@ -11,6 +11,7 @@ from quern.functions.numeric import any_of, floor_to
 from quern.functions.text import contains_text
 from quern.operators.joins import lookup
 from quern.operators.ordering import with_position
+from quern.operators.ranking import top_k
 from quern.operators.reshape import rows_of
 from quern.runtime import materialize
 
@@ -42,6 +43,12 @@ def title_search(movies: DataFrame, phrase: str) -> DataFrame:
     )
 
 
+def chronological_slice(movies: DataFrame, offset: int, count: int) -> DataFrame:
+    """``count`` dated films from the oldest on, after skipping the first ``offset``."""
+    dated = movies.where(F.col("film_year").isNotNull()).select("movie_id", "title", "film_year")
+    return top_k(dated, ["film_year", "movie_id"], offset + count).where(F.col("place") > offset)
+
+
 def counts_by_period(movies: DataFrame, phrase: str, busiest_years: int = 3) -> DataFrame:
     """Films, and films with a phrase in their title, per year and per decade."""
     year = F.col("film_year")

@@ -14,6 +14,11 @@ SELECT movie_id, title, film_year, title = 'Hamlet' AS is_exact,
 FROM movies WHERE contains(lower(title), 'hamlet')
 """
 
+EARLIEST_TITLES = """
+SELECT movie_id, title, film_year, row_number() OVER (ORDER BY film_year, movie_id)::INT AS place
+FROM movies WHERE film_year IS NOT NULL QUALIFY place <= 10
+"""
+
 COUNTS_BY_PERIOD = """
 WITH counts AS (
     SELECT grain, start_year, count(*) AS films,

@@ -23,6 +23,13 @@ def film_title_search(spark: SparkSession, data_dir: str, phrase: str = "Hamlet"
     return catalogue.title_search(_movies(spark, data_dir), phrase)
 
 
+def film_earliest_titles(
+    spark: SparkSession, data_dir: str, offset: int = 0, count: int = 10
+) -> DataFrame:
+    """Page through the catalogue from its oldest films."""
+    return catalogue.chronological_slice(_movies(spark, data_dir), offset, count)
+
+
 def film_counts_by_period(spark: SparkSession, data_dir: str, phrase: str = "Hamlet") -> DataFrame:
     """Count films per year and decade, and place the busiest recent years."""
     return catalogue.counts_by_period(_movies(spark, data_dir), phrase)

@@ -5,8 +5,9 @@ payloads AS MATERIALIZED (
     SELECT fetch_id, fetched_at, body FROM web_responses
     WHERE http_status = 200 AND content_type = 'application/json' AND json_valid(body)),
 listed AS (
-    SELECT fetch_id, fetched_at, ticker, header, unnest(data) ->> '$[*]' AS cells,
-           generate_subscripts(data, 1) AS pos
+    SELECT fetch_id, fetched_at, ticker, header, generate_subscripts(data, 1) AS pos,
+           list_transform(unnest(data) ->> '$[*]',
+                          lambda cell: regexp_extract(cell, '^[-+.0-9eE]+$')) AS cells
     FROM (SELECT *, body ->> '$.dataset.dataset_code' AS ticker,
                  body ->> '$.dataset.column_names[*]' AS header,
                  json_extract(body, '$.dataset.data[*]') AS data

@@ -9,6 +9,7 @@ from quern.functions.documents import decode_object
 from quern.functions.text import strict_date, strict_number
 from quern.operators.ranking import latest_per_key
 from quern.plans.job import JobResult
+from quern.runtime import with_computed
 from quern.sources.keyed_table import KeyedTable
 
 PAYLOAD_SCHEMA = (
@@ -40,25 +41,19 @@ def decode_bars(responses: DataFrame, start: str | None = None, end: str | None
     Cells are found by header name, so a response may order or omit columns as it likes.
     """
     headers = {"trade_date": DATE_HEADER} | NUMBER_HEADERS
-    payloads = (
-        responses.where(_succeeded())
-        .withColumn("dataset", decode_object("body", PAYLOAD_SCHEMA)["dataset"])
-        .withColumns(
-            {
-                f"{name}_at": F.array_position("dataset.column_names", header).cast("int") - 1
-                for name, header in headers.items()
-            }
-        )
+    payloads = with_computed(
+        responses.where(_succeeded()), {"dataset": decode_object("body", PAYLOAD_SCHEMA)["dataset"]}
     )
-
-    def cell(name: str) -> Column:
-        return F.get("cells", f"{name}_at")
-
-    bars = payloads.select("*", F.posexplode("dataset.data").alias("pos", "cells")).select(
-        F.col("dataset.dataset_code").alias("ticker"),
-        strict_date(cell("trade_date")).alias("trade_date"),
-        *(strict_number(cell(name)).alias(name) for name in NUMBER_HEADERS),
-        *BAR_VERSION,
+    places = {
+        f"{name}_at": F.array_position("dataset.column_names", header).cast("int") - 1
+        for name, header in headers.items()
+    }
+    rows = payloads.withColumns(places | {"ticker": F.col("dataset.dataset_code")}).select(
+        "ticker", "fetched_at", "fetch_id", *places, F.posexplode("dataset.data").alias("pos", "row")
+    )
+    cells = {name: F.get("row", f"{name}_at") for name in headers}
+    bars = with_computed(rows, {"trade_date": strict_date(cells["trade_date"])}).select(
+        *BAR_KEY, *(strict_number(cells[name]).alias(name) for name in NUMBER_HEADERS), *BAR_VERSION
     )
     if start:
         bars = bars.where(F.col("trade_date") >= F.lit(start).cast("date"))
@@ -72,7 +67,7 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
     ticker = decode_object("body", "dataset struct<dataset_code: string>")["dataset"]["dataset_code"]
     reason = F.when(_succeeded(), F.when(ticker.isNull(), "unreadable")).otherwise("failed")
     not_pages = responses.where(~F.col("content_type").eqNullSafe("text/html"))
-    return not_pages.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return with_computed(not_pages, {"reason": reason}).where(F.col("reason").isNotNull())
 
 
 def bar_table(spark: SparkSession, path: str) -> KeyedTable:

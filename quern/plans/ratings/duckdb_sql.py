@@ -62,3 +62,10 @@ SELECT movie_id, title, n_ratings, mean_rating, weighted_rating,
        CASE WHEN by_weight <= 10 THEN by_weight END AS weighted_place
 FROM placed LEFT JOIN movies USING (movie_id)
 """
+
+STAR_DISTRIBUTION = f"""
+WITH {RATINGS}
+SELECT year(rating_date)::INT AS rating_year,
+       {", ".join(f"count(*) FILTER (rating = {n}) AS stars_{n}" for n in range(1, 6))}
+FROM ratings GROUP BY ALL
+"""

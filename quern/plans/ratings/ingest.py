@@ -14,11 +14,10 @@ from quern.sources.text_files import read_numbered_lines
 def ingest_lines(lines: DataFrame, table_dir: str) -> JobResult:
     """Store the ratings among numbered lines as a new table, and set the faulty lines aside."""
     classified = materialize(classify_lines(lines))
-    return JobResult(
-        write_table(ratings_in(classified), table_dir), {"faulty_lines": faults_in(classified)}
-    )
+    ratings = write_table(ratings_in(classified), table_dir, sort_by=["movie_id"])
+    return JobResult(ratings, {"faulty_lines": faults_in(classified)})
 
 
-def ingest_files(spark: SparkSession, input_dir: str, table_dir: str) -> JobResult:
+def ingest_rating_files(spark: SparkSession, input_dir: str, table_dir: str) -> JobResult:
     """Store the ratings in a folder of text files as a new table, and set faulty lines aside."""
     return ingest_lines(read_numbered_lines(spark, input_dir), table_dir)

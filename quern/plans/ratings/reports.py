@@ -10,6 +10,7 @@ from quern.operators.ranking import with_top_place
 from quern.operators.recommend.statistics import by_side, movie_means, weighted_rating
 from quern.runtime import materialize
 
+STARS = (1, 2, 3, 4, 5)
 TIE_DECIMALS = 9
 
 
@@ -37,6 +38,17 @@ def activity_histogram(
     )
 
 
+def star_distribution(ratings: DataFrame) -> DataFrame:
+    """One row per ``rating_year``, null for undated ratings, with a count for each star value."""
+    return (
+        ratings.groupBy(F.year("rating_date"))
+        .pivot("rating", list(STARS))
+        .count()
+        .fillna(0, list(map(str, STARS)))
+        .toDF("rating_year", *(f"stars_{stars}" for stars in STARS))
+    )
+
+
 def filter_summary(marked: DataFrame) -> DataFrame:
     """The number of ratings before and after the activity filter."""
     return marked.agg(F.count("*").alias("before"), F.count_if("is_kept").alias("after"))

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quern.functions.numeric import array_sum
 from quern.operators.clustering.kmeans import fit_kmeans, nearest_centre
 from quern.operators.clustering.points import Points
 from quern.operators.clustering.selection import elbow_and_silhouette
@@ -32,7 +33,7 @@ def segments(usage: Usage, k: int) -> JobResult:
     assigned = (
         usage.members.withColumn("cluster_id", nearest_centre(clusters.centres, "vector"))
         .join(F.broadcast(summary), "cluster_id", "left")
-        .select("memid", "cluster_id", "cluster_size", _total(squares).alias("squared_distance"))
+        .select("memid", "cluster_id", "cluster_size", array_sum(squares).alias("squared_distance"))
     )
     return JobResult(assigned, {"clusters": summary})
 
@@ -91,10 +92,6 @@ def segment_profiles(usage: Usage, k: int) -> DataFrame:
     )
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def _moments(usage: Usage) -> Moments:
     return vector_moments(usage.members, "vector", len(usage.facility_ids))
 
@@ -107,7 +104,7 @@ def _mapped_points(usage: Usage, k: int) -> DataFrame:
             return F.lit(0.0)
         axis = moments.principal_components()[1][component]
         products = F.zip_with("vector", F.lit(axis.tolist()), lambda cell, entry: cell * entry)
-        return F.round(_total(products) - float(axis @ moments.mean), MAP_DECIMALS)
+        return F.round(array_sum(products) - float(axis @ moments.mean), MAP_DECIMALS)
 
     mapped = usage.points.rows.withColumns({"x": projection(0), "y": projection(1)})
     place = F.array("x", "y")

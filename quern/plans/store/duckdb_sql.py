@@ -12,6 +12,16 @@ measures AS MATERIALIZED (
 money AS (SELECT * FROM measures WHERE measure IN ('sales_amount', 'profit'))
 """
 
+COLUMN_PROFILE = f"""
+WITH {MEASURES}
+SELECT measure AS column_name, count(v) AS n_present,
+       (SELECT count(*) FROM store_orders) - count(v) AS n_missing, count(DISTINCT v) AS n_distinct,
+       avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min_value, quantile_cont(v, 0.25) AS q1,
+       median(v) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max_value
+FROM (SELECT unnest(['sales_amount', 'quantity', 'discount', 'profit']) AS measure)
+LEFT JOIN measures USING (measure) GROUP BY measure
+"""
+
 CORRELATIONS = f"""
 WITH {MEASURES},
 names AS (SELECT unnest(['sales_amount', 'quantity', 'discount', 'profit']) AS name),

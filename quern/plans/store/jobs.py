@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.functions.numeric import is_finite
+from quern.operators.cleaning import normalize_missing
 from quern.operators.distributions import density_curves, histogram, mean_bands
+from quern.operators.profile import describe
 from quern.operators.regression.pairs import correlation_matrix, trend_lines
 from quern.operators.reshape import to_long
 from quern.plans.store import outliers, regressions
@@ -27,6 +29,11 @@ def _measures(orders: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return to_long(orders, columns, "measure", "value", keep).where(is_finite("value"))
 
 
+def store_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the numeric order columns, whose quartiles show how heavy the tails are."""
+    return describe(normalize_missing(_orders(spark, data_dir).select(*NUMERIC))).drop("data_type")
+
+
 def store_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the numeric order columns move together."""
     return correlation_matrix(_orders(spark, data_dir), NUMERIC)

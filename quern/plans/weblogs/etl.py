@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quern.operators.access_log import REQUEST_COLUMNS, clean_requests
+from quern.operators.access_log import clean_requests
 from quern.operators.validation import require_no_nulls, require_same_rows
 from quern.runtime import materialize, widen
 from quern.sources.csv_files import read_csv, write_csv
@@ -21,7 +21,7 @@ def convert_logs(
     requests, which are returned.
     """
     lines = widen(read_lines(spark, input_dir, line_separator).select("line"))
-    requests = materialize(clean_requests(lines).select(*REQUEST_COLUMNS))
+    requests = materialize(clean_requests(lines))
     require_no_nulls(requests, ["status", "content_size"])
 
     write_csv(requests, f"{output_dir}/csv", lineSep="\n")

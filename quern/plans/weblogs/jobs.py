@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quern.operators.access_log import clean_requests, parse_lines, rejected_lines
+from quern.functions.access_log import status
+from quern.operators.access_log import NOT_FOUND, clean_requests, parse_lines, rejected_lines
 from quern.plans.weblogs import reports
 from quern.runtime import widen
 from quern.sources.tables import read_table
@@ -14,6 +15,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return widen(read_table(spark, data_dir, "access_log"), "line_id")
 
 
+def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return clean_requests(_lines(spark, data_dir), columns)
+
+
 def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that lack a status or a size, to see what cleaning drops or fills."""
     return rejected_lines(read_table(spark, data_dir, "access_log"))
@@ -26,24 +31,27 @@ def access_log_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_log_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise how often each status is returned and how large its responses are."""
-    return reports.traffic_summary(clean_requests(_lines(spark, data_dir)))
+    return reports.traffic_summary(_requests(spark, data_dir, "status", "content_size"))
 
 
 def access_log_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the hosts and endpoints behind most requests and most failures."""
-    return reports.leaders(clean_requests(_lines(spark, data_dir)))
+    return reports.leaders(_requests(spark, data_dir, "host", "endpoint", "status"))
 
 
 def access_log_daily_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's distinct visiting hosts exactly."""
-    return reports.daily_hosts(clean_requests(_lines(spark, data_dir)))
+    return reports.daily_hosts(_requests(spark, data_dir, "host", "request_time"))
 
 
 def access_log_daily_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's distinct hosts and response size percentiles from sketches."""
-    return reports.daily_estimates(clean_requests(_lines(spark, data_dir)))
+    requests = _requests(spark, data_dir, "host", "request_time", "content_size")
+    return reports.daily_estimates(requests)
 
 
 def access_log_not_found_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when 404 responses happen, by day and by hour of day."""
-    return reports.status_timeline(clean_requests(_lines(spark, data_dir)))
+    lines = read_table(spark, data_dir, "access_log")
+    not_found = lines.where(status(lines.line) == NOT_FOUND)
+    return reports.status_timeline(clean_requests(not_found, ["request_time", "status"]))

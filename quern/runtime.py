@@ -6,12 +6,13 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
@@ -60,6 +61,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_computed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    Catalyst copies an ordinary column's expression into every later filter that mentions it, which
+    can repeat a parse many times over. It does not look through a generator.
+    """
+    row = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return df.select("*", F.inline(F.array(row)))
+
+
 def task_count(spark: SparkSession, rows: int = 0, rows_per_task: int = 1) -> int:
     """Enough tasks to use every core and to keep each under ``rows_per_task`` rows."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))

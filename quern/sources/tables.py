@@ -15,9 +15,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``df`` as a new Parquet table and return it as read from there."""
-    df.write.partitionBy(*partition_by).parquet(path)
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """Store ``df`` as a new Parquet table and return it as read from there.
+
+    ``sort_by`` orders the rows within each file, without a shuffle, so that readers can skip data.
+    """
+    arranged = df.sortWithinPartitions(*partition_by, *sort_by) if sort_by else df
+    arranged.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -60,7 +60,7 @@ def start_hourly_counts(spark: SparkSession, arrivals: Arrivals, table_dir: str)
     time, status = F.col("utc_time"), F.col("status")
     hour = F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
     counts = (
-        clean_requests(arrivals.read(spark, LINE_SCHEMA))
+        clean_requests(arrivals.read(spark, LINE_SCHEMA), ["utc_time", "status"])
         .groupBy(hour.alias("hour_utc"))
         .agg(
             F.count("*").alias("requests"),

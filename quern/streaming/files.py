@@ -10,16 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 @dataclass(frozen=True)
 class Arrivals:
-    """Parquet files that land in ``folder``, and the ``checkpoint_dir`` that records the progress.
+    """Parquet files that land in ``folder``, and the ``state_dir`` that records the progress.
 
     Without an ``interval`` such as ``"1 minute"``, a query works off what has arrived and stops.
     ``files_per_batch`` bounds a micro-batch; later files simply wait for the next one.
     """
 
     folder: str
-    checkpoint_dir: str
-    files_per_batch: int = 1000
+    state_dir: str
     interval: str | None = None
+    files_per_batch: int = 1000
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The arriving rows as a stream."""
@@ -29,4 +29,4 @@ class Arrivals:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query on this stream, continuing wherever an earlier one stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger).start()
+        return writer.option("checkpointLocation", self.state_dir).trigger(**trigger).start()

@@ -6,19 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quern.operators.classification.linear_scorer import LinearScorer
-from quern.plans.census.explanations import income_scorer
-from quern.plans.census.records import RECORD_SCHEMA, fit_encoding, labelled, trimmed
+from quern.plans.census.records import RECORD_SCHEMA, trimmed
 from quern.streaming.files import Arrivals
 
 SCORE_SCHEMA = "person_id bigint, probability double, prediction int"
 
 
-def save_income_model(records: DataFrame, model_dir: str) -> None:
-    """Fit the encoding and the regularised logistic model on a table, and save them."""
-    usable = labelled(records)
-    income_scorer(usable, fit_encoding(usable)).save(records.sparkSession, model_dir)
-
-
 def start_scoring(
     spark: SparkSession, arrivals: Arrivals, model_dir: str, table_dir: str
 ) -> StreamingQuery:

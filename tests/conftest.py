@@ -7,6 +7,7 @@ from pyarrow import parquet
 
 from quern.runtime import build_session
 from quern.sources.tables import from_records
+from tests.helpers import JobRuns
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +18,9 @@ def spark(tmp_path_factory):
     """
     settings = {
         "spark.driver.memory": "8g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "3",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -47,7 +50,14 @@ def write_tables(spark, tmp_path_factory):
         folder = tmp_path_factory.mktemp("tables")
         for name, (rows, schema) in tables.items():
             table = from_records(spark, rows, schema).toArrow()
-            parquet.write_table(table, folder / f"{name}.parquet")
+            # Column statistics leave NaN out, from which DuckDB would conclude that there is none.
+            parquet.write_table(table, folder / f"{name}.parquet", write_statistics=False)
         return str(folder)
 
     return write
+
+
+@pytest.fixture(scope="session")
+def run_jobs(spark, tmp_path_factory):
+    """Run jobs on a folder of tables and return their ``JobRuns``."""
+    return lambda folder, jobs: JobRuns(spark, folder, tmp_path_factory.mktemp("output"), jobs)

@@ -1,9 +1,14 @@
 """Comparing Spark results with DuckDB and with plain Python rows."""
 
+import inspect
+import json
 import math
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 
 
 def run_sql(sql, data_dir):
@@ -53,3 +58,50 @@ def assert_matches_sql(df, sql, data_dir, tolerance=1e-9):
 def physical_plan(df):
     """The text of the plan that Spark would run."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@dataclass(frozen=True)
+class Collected:
+    """The rows of a finished job, with the part of the DataFrame interface that checks need."""
+
+    columns: list
+    rows: list
+
+    def collect(self):
+        return self.rows
+
+    def frame(self):
+        return pd.DataFrame(map(tuple, self.rows), columns=self.columns)
+
+
+class JobRuns:
+    """Runs jobs side by side on one folder of tables, as small jobs mostly wait for Spark.
+
+    ``runs[job]`` gives a job's rows or raises its error; ``runs.report`` reads what it delivered.
+    """
+
+    def __init__(self, spark, data_dir, output_root, jobs):
+        self.data_dir, self.output_root = data_dir, output_root
+        with ThreadPoolExecutor(6) as pool:
+            self.futures = {job: pool.submit(self._run, spark, job) for job in jobs}
+
+    def __getitem__(self, job):
+        return self.futures[job].result()
+
+    def report(self, job, name=""):
+        self.futures[job].result()
+        return read_feed(self.output_root / job.__name__ / name)
+
+    def _run(self, spark, job):
+        has_output = "output_dir" in inspect.signature(job).parameters
+        options = {"output_dir": str(self.output_root / job.__name__)} if has_output else {}
+        df = job(spark, self.data_dir, **options)
+        assert "CartesianProduct" not in physical_plan(df)
+        assert "BatchEvalPython" not in physical_plan(df)
+        return Collected(df.columns, df.collect())
+
+
+def read_feed(folder):
+    """The records of a folder of JSON Lines files."""
+    lines = (line for path in Path(folder).glob("*.json") for line in path.read_bytes().splitlines())
+    return [json.loads(line) for line in lines]
