@@ -15,6 +15,7 @@ from quern.functions.arrays import to_matrix
 from quern.functions.seeded import DEFAULT_SEED, seeded_uniform
 from quern.operators.ranking import top_k
 from quern.operators.trees import NODE_SCHEMA, Trees
+from quern.runtime import spread
 
 
 def isolation_score(
@@ -64,7 +65,7 @@ def _draw_samples(
         .withColumn("_draw", seeded_uniform(f"tree-{seed}", id_column, "_tree"))
         .where(F.col("_draw") < ample / pool_size)
     )
-    return top_k(drawn, ["_draw", id_column], size, by=["_tree"])
+    return top_k(spread(drawn, "_tree"), ["_draw", id_column], size, by=["_tree"])
 
 
 def _expected_path(n: int) -> float:

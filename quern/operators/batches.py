@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 import operator
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,7 @@ from quern.runtime import task_count
 Summary = TypeVar("Summary")
 
 MERGE_FAN_IN = 64
-SMALLEST_BLOCK, LARGEST_BLOCK = 512, 16_384
+SMALLEST_BLOCK, LARGEST_BLOCK = 256, 16_384
 
 
 def reduce_batches(
@@ -54,10 +54,17 @@ def reduce_batches(
     return reduce(merge, summaries) if summaries else None
 
 
-def block_size(df: DataFrame, rows: int, groups: int = 1) -> int:
-    """Rows per block, so that tiles fit in memory and there are enough of them for all cores."""
-    blocks = math.ceil(math.sqrt(task_count(df.sparkSession) / groups))
-    return min(max(math.ceil(rows / blocks), SMALLEST_BLOCK), LARGEST_BLOCK)
+def block_counts(
+    spark: SparkSession, queries: int, candidates: int, groups: int = 1
+) -> tuple[int, int]:
+    """Blocks per side, so that a tile fits in memory and there are enough tiles for all cores."""
+
+    def blocks(rows: int, wanted: float) -> int:
+        return max(math.ceil(rows / LARGEST_BLOCK), min(int(wanted), rows // SMALLEST_BLOCK), 1)
+
+    tiles = task_count(spark) / groups
+    candidate_blocks = blocks(candidates, math.sqrt(tiles))
+    return blocks(queries, math.ceil(tiles / candidate_blocks)), candidate_blocks
 
 
 def map_tiles(
@@ -66,24 +73,24 @@ def map_tiles(
     blocks: tuple[int, int],
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
-    by: Sequence[str] = (),
+    group: str | None = None,
     groups: int = 1,
 ) -> DataFrame:
-    """Run ``kernel`` on each block of queries with each block of candidates, within ``by`` groups.
+    """Run ``kernel`` on each block of queries with each block of candidates.
 
     This is a blocked matrix product, for results that depend on every candidate. Both sides number
     their blocks from 0 in a ``block`` column. A task holds two bounded blocks whatever the skew,
-    and the kernel reduces its tile to a few rows per query, so pairs never become rows.
+    and the kernel reduces its tile to a few rows per query, so pairs never become rows. Independent
+    products can run together, numbered from 0 in a ``group`` column.
     """
-    tile = [*by, "_query_block", "_candidate_block"]
-    tasks = task_count(queries.sparkSession, groups * blocks[0] * blocks[1])
-
-    def tiled(side: DataFrame, own: str, other: str, other_blocks: int):
-        copies = side.withColumn(own, F.col("block").cast("int")).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.lit(max(other_blocks, 1) - 1)))
-        )
-        return copies.drop("block").repartition(tasks, *tile).groupBy(*tile)
-
-    left = tiled(queries, "_query_block", "_candidate_block", blocks[1])
-    right = tiled(candidates.toDF(*candidates.columns), "_candidate_block", "_query_block", blocks[0])
-    return left.cogroup(right).applyInArrow(kernel, schema)
+    tasks = groups * blocks[0] * blocks[1]
+    first_tile = F.col(group) * blocks[0] * blocks[1] if group else F.lit(0)
+
+    def tiled(side: DataFrame, own_step: int, other_step: int, other_blocks: int) -> GroupedData:
+        start = (first_tile + F.col("block") * own_step).cast("int")
+        tiles = F.sequence(start, start + (other_blocks - 1) * other_step, F.lit(other_step))
+        copies = side.withColumn("_tile", F.explode(tiles)).drop("block")
+        return copies.toDF(*copies.columns).repartitionById(tasks, "_tile").groupBy("_tile")
+
+    left = tiled(queries, blocks[1], 1, blocks[1])
+    return left.cogroup(tiled(candidates, 1, blocks[1], blocks[0])).applyInArrow(kernel, schema)

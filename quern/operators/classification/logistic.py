@@ -22,6 +22,7 @@ from quern.operators.moments import vector_moments
 from quern.runtime import materialize
 from quern.sources.tables import from_records
 
+FEW_FEATURES = 8
 MAX_PASSES = 60
 # Convergence is quadratic, so the error left after a step this small is about its square.
 LAST_STEP = 1e-4
@@ -51,11 +52,15 @@ class LogisticFit:
 def fit_ridge_logistic(
     examples: DataFrame, features: Column, size: int, problems: Sequence[RidgeProblem]
 ) -> list[LogisticFit]:
-    """Solve each problem on rows with a 0/1 ``label``, and a ``fold`` if any is held out."""
+    """Solve each problem on rows with a 0/1 ``label``, and a ``fold`` if any is held out.
+
+    With only a few features most rows repeat, so they are counted first and handled once.
+    """
     has_folds = any(problem.held_out is not None for problem in problems)
     fold = F.col("fold") if has_folds else F.lit(0).alias("fold")
-    distinct = materialize(examples.groupBy(features.alias("x"), "label", fold).count())
-    moments = vector_moments(distinct, "x", size, "count")
+    rows = examples.select(features.alias("x"), "label", fold, F.lit(1).alias("count"))
+    stored = materialize(rows.groupBy("x", "label", "fold").count() if size <= FEW_FEATURES else rows)
+    moments = vector_moments(stored, "x", size, "count")
     mean, deviation = moments.mean, moments.deviation
     unit = np.where(deviation > 0, deviation, 1.0)
     ridges = np.array([[0, *(p.strength / unit ** (0 if p.scaled else 2))] for p in problems])
@@ -68,7 +73,7 @@ def fit_ridge_logistic(
             pairs = zip(points, held_out, strict=True)
             return np.array([_loss_terms(x, y, counts * (folds != out), at) for at, out in pairs])
 
-        return reduce_batches(distinct, summarize)
+        return reduce_batches(stored, summarize)
 
     solutions = _minimize(derivatives, ridges)
     return [

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.operators.clustering.points import Points
+from quern.functions.seeded import seeded_bucket
+from quern.operators.batches import block_counts, map_tiles
+from quern.operators.clustering.points import ROUNDING, Points, distance_steps
 from quern.operators.components import connected_components
 from quern.operators.reshape import rows_of
 from quern.runtime import materialize
@@ -27,6 +31,23 @@ def one_step_neighbours(points: Points) -> DataFrame:
     return one_fewer.join(ones.withColumnRenamed("point_id", "b"), "ones").select("a", "b")
 
 
+def neighbours_within(points: Points, radius: float) -> DataFrame:
+    """Pairs ``a`` and ``b`` of any vectors at most ``radius`` apart, searched tile by tile."""
+
+    def close_pairs(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = [np.empty((0, 2), dtype=int)] + [
+            np.argwhere(distances <= radius**2 * (1 + ROUNDING)) + (first, 0)
+            for first, distances in distance_steps(left["vector"], right["vector"])
+        ]
+        a, b = np.vstack(found).T
+        return pa.table({"a": left["point_id"].take(a), "b": right["point_id"].take(b)})
+
+    blocks = block_counts(points.rows.sparkSession, points.count, points.count)
+    sides = (points.rows.withColumn("block", seeded_bucket("near", n, "point_id")) for n in blocks)
+    schema = points.rows.select("point_id", "point_id").toDF("a", "b").schema
+    return map_tiles(*sides, blocks, close_pairs, schema).where(F.col("a") < F.col("b"))
+
+
 def density_clusters(
     points: Points, neighbours: DataFrame | None, min_weight: int = 3
 ) -> DataFrame:

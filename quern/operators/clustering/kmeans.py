@@ -20,7 +20,6 @@ from quern.functions.numeric import ColumnOrName
 from quern.functions.seeded import DEFAULT_SEED
 from quern.operators.batches import reduce_batches
 from quern.operators.clustering.points import Points, nearest_rows, squared_distances
-from quern.runtime import spread
 
 SEEDING_POINTS = 4096
 SEEDING_STEPS = 100
@@ -76,8 +75,8 @@ def sweep_kmeans(
 
 
 def nearest_centre(centres: np.ndarray, vector: ColumnOrName) -> Column:
-    """The number of the centre nearest to each row's vector."""
-    return nearest_centres([centres], vector)[0]
+    """The number of the centre nearest to each row's vector; null if there are no centres."""
+    return nearest_centres([centres], vector)[0] if len(centres) else F.lit(None).cast("int")
 
 
 def nearest_centres(centre_sets: Sequence[np.ndarray], vector: ColumnOrName) -> Column:
@@ -146,8 +145,9 @@ def _seed(
         centres = min(starts, key=lambda start: start[0])[1]
         return pa.table({"k": sample["k"][:1], "cells": [np.append(centres, rows[:k])]})
 
-    samples = spread(points.sample(SEEDING_POINTS, seed).withColumn("k", F.explode(F.lit(ks))), "k")
-    starts = samples.groupBy("k").applyInArrow(best_start, "k int, cells array<double>")
+    copies = points.sample(SEEDING_POINTS, seed).select("*", F.posexplode(F.lit(ks)).alias("n", "k"))
+    tasks = copies.repartitionById(len(ks), "n").groupBy("n")
+    starts = tasks.applyInArrow(best_start, "k int, cells array<double>")
     return {k: tuple(np.reshape(cells, (2, k, -1))) for k, cells in starts.collect()}
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quern.functions.arrays import to_matrix
 from quern.functions.numeric import ColumnOrName, as_column
 from quern.functions.seeded import seeded_uniform
 from quern.operators.ranking import top_k
@@ -15,6 +18,7 @@ from quern.runtime import materialize
 
 # Squared distances this small, relative to the squared lengths involved, are rounding error.
 ROUNDING = 1e-14
+CELLS_PER_STEP = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -68,6 +72,17 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return distances
 
 
+def distance_steps(
+    left: pa.ChunkedArray, right: pa.ChunkedArray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """``squared_distances`` of two vector columns a few rows at a time, with the first's number."""
+    if len(left) and len(right):
+        rows, others = to_matrix(left), to_matrix(right)
+        step = max(CELLS_PER_STEP // len(others), 1)
+        for first in range(0, len(rows), step):
+            yield first, squared_distances(rows[first : first + step], others)
+
+
 def nearest_rows(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Each vector's nearest centre; ties go to the first, whichever way rounding would tip them."""
     distances = squared_distances(vectors, centres)

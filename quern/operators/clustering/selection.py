@@ -6,13 +6,14 @@ import math
 from collections.abc import Iterable
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quern.functions.seeded import DEFAULT_SEED, seeded_uniform
 from quern.operators.clustering.kmeans import nearest_centres, sweep_kmeans
 from quern.operators.clustering.points import Points
 from quern.operators.clustering.silhouette import mean_silhouettes
+from quern.operators.ranking import top_k
 from quern.runtime import in_parallel, materialize, task_count
 from quern.sources.tables import empty_table, from_records
 
@@ -31,13 +32,16 @@ def elbow_and_silhouette(points: Points, ks: Iterable[int]) -> tuple[DataFrame,
 
     fits = sweep_kmeans(points, [1, *ks])
     labels = nearest_centres([fits[k].centres for k in ks], "vector")
-    numbered = points.rows.select("*", F.posexplode(labels).alias("labelling", "cluster"))
-    labelled = materialize(numbered.withColumn("labelling", F.lit(ks)[F.col("labelling")]))
+    labelled = materialize(points.rows.select("*", F.posexplode(labels).alias("labelling", "cluster")))
+
+    def by_k(df: DataFrame) -> DataFrame:
+        return df.withColumn("k", F.lit(ks)[F.col("labelling")]).drop("labelling")
+
     sums = [(k, points.total_weight, fits[1].within_ss.sum(), fits[k].within_ss.sum()) for k in ks]
-    silhouettes = mean_silhouettes(points, labelled, len(ks)).withColumnRenamed("labelling", "k")
-    place = F.row_number().over(Window.orderBy(F.desc("silhouette"), "k"))
+    silhouettes = by_k(mean_silhouettes(points, labelled, len(ks)))
     curves = from_records(spark, sums, CURVE_SCHEMA).join(silhouettes, "k")
-    return curves.withColumn("is_best", place == 1), labelled.withColumnRenamed("labelling", "k")
+    placed = top_k(curves, [F.desc("silhouette"), "k"], len(ks))
+    return placed.withColumn("is_best", F.col("place") == 1).drop("place"), by_k(labelled)
 
 
 def gap_statistic(

@@ -7,24 +7,20 @@ continue in another, and a tile answers with at most four rows per point whateve
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.arrays import to_matrix
 from quern.functions.numeric import ratio_or_zero
 from quern.functions.seeded import DEFAULT_SEED, seeded_bucket
-from quern.operators.batches import block_size, map_tiles
-from quern.operators.clustering.points import Points, squared_distances
+from quern.operators.batches import block_counts, map_tiles
+from quern.operators.clustering.points import Points, distance_steps
 from quern.operators.ordering import with_position
 
 # Silhouettes lie between -1 and 1, so this many probes keep the standard error below 0.008 in
 # the worst case and near 0.002 in practice.
 MAX_PROBES = 16_384
-CELLS_PER_STEP = 1 << 17
 POINT = ("labelling", "cluster", "point_id")
 
 
@@ -34,10 +30,10 @@ def point_silhouettes(
     """``own_distance``, ``other_distance`` and ``silhouette`` of each probe among all points.
 
     Both tables have the ``POINT`` columns and ``vector``, with the given number of rows per
-    labelling; ``labelled`` also has ``weight``. A labelling with a single cluster gives no rows.
+    labelling; ``labelled`` also has ``weight``. Labellings are numbered from 0, and one with a
+    single cluster gives no rows.
     """
-    size = block_size(labelled, n_points, labellings)
-    blocks = max(math.ceil(n_probes / size), 1), math.ceil(n_points / size)
+    blocks = block_counts(labelled.sparkSession, n_probes, n_points, labellings)
     in_order = with_position(labelled.select(*POINT, "vector", "weight"), POINT[1:], ["labelling"])
     shape = labelled.select(*POINT, F.col("cluster").alias("other")).withColumns(
         {"total": F.lit(0.0), "members": F.lit(0.0)}
@@ -45,11 +41,11 @@ def point_silhouettes(
     probe_block = seeded_bucket("probe", blocks[0], "point_id")
     tiles = map_tiles(
         probes.select(*POINT, "vector", probe_block.alias("block")),
-        in_order.withColumn("block", F.floor(F.col("position") / size)),
+        in_order.withColumn("block", F.floor(F.col("position") * blocks[1] / F.col("group_size"))),
         blocks,
         _distance_sums,
         shape.schema.toNullable(),
-        by=["labelling"],
+        group="labelling",
         groups=labellings,
     )
     is_own, total, members = F.col("other") == F.col("cluster"), F.col("total"), F.col("members")
@@ -97,12 +93,9 @@ def _distance_sums(probes: pa.Table, block: pa.Table) -> pa.Table:
     clusters, starts = np.unique(block["cluster"].to_numpy(), return_index=True)
     weights = block["weight"].to_numpy().astype(float)
     totals, members = np.zeros((len(probes), len(clusters))), np.add.reduceat(weights, starts)
-    if len(probes):
-        rows, others = to_matrix(probes["vector"]), to_matrix(block["vector"])
-        step = max(CELLS_PER_STEP // len(others), 64)
-        for first in range(0, len(rows), step):
-            distances = np.sqrt(squared_distances(rows[first : first + step], others))
-            totals[first : first + step] = np.add.reduceat(distances * weights, starts, axis=1)
+    for first, squares in distance_steps(probes["vector"], block["vector"]):
+        weighted = np.multiply(np.sqrt(squares, out=squares), weights, out=squares)
+        totals[first : first + len(weighted)] = np.add.reduceat(weighted, starts, axis=1)
 
     needed = probes["cluster"].to_numpy()[:, None] == clusters
     needed[:, [0, -1]] = True

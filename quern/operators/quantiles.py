@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quern.operators.ordering import SplitWindow, sorted_ranges
+from quern.runtime import materialize
 
 
 def exact_quantiles(
@@ -35,42 +36,51 @@ def exact_quantiles(
 
     window = SplitWindow(by, "_range", ["_row"])
     ranges = sorted_ranges(counts, [*by, "_value"])
-    position = F.col("_probability") * (F.col("_total") - 1)
-    ranked = (
-        window.attach(ranges, _wanted_ranges(ranges, window, probabilities))
-        .withColumn("_end", F.col("_start") + F.sum("_n").over(window.inside_part))
-        .withColumn("_probability", F.explode("_wanted"))
-        .where(_falls_near(F.col("_probability"), F.col("_end") - F.col("_n"), F.col("_end")))
+    wanted = materialize(_ranges_with_targets(ranges, window, probabilities))
+    ranked = window.attach(ranges, wanted.select(*by, "_range", "_start")).withColumn(
+        "_end", F.col("_start") + F.sum("_n").over(window.inside_part)
     )
-    low, high = _value_at(F.floor(position)), _value_at(F.ceil(position))
-    fraction = F.max((position - F.floor(position)).cast("double"))
-    return ranked.groupBy(*by, F.col("_probability").cast("double").alias("probability")).agg(
-        (low + (high - low) * fraction).alias("quantile")
+    target, end = F.col("_target"), F.col("_end")
+    neighbours = (
+        window.attach(ranked, wanted.select(*by, "_range", "_targets"))
+        .withColumn("_target", F.explode("_targets"))
+        .where(_touches(target, end - F.col("_n"), end))
+    )
+    low, high = F.min("_value"), F.max("_value")
+    return neighbours.groupBy(*by, target["probability"].alias("probability")).agg(
+        (low + (high - low) * F.max(target["fraction"])).alias("quantile")
     )
 
 
-def _wanted_ranges(
+def _ranges_with_targets(
     ranges: DataFrame, window: SplitWindow, probabilities: Sequence[float]
 ) -> DataFrame:
+    """The ranges that hold a rank next to a wanted position, with those positions."""
+
+    def target(probability: Column) -> Column:
+        position = probability * (F.col("_total") - 1)
+        return F.struct(
+            probability.cast("double").alias("probability"),
+            F.floor(position).cast("bigint").alias("below"),
+            F.ceil(position).cast("bigint").alias("above"),
+            (position - F.floor(position)).cast("double").alias("fraction"),
+        )
+
     # Positions are worked out in decimals, where 0.29 times 100 is exactly 29.
     decimals = F.split(F.lit(",".join(map(str, probabilities))), ",").cast("array<decimal(13,12)>")
+    start, size = F.col("_start"), F.sum("_n")
     summary = window.summary(
         ranges,
         {
-            "_start": F.zeroifnull(F.sum(F.sum("_n")).over(window.earlier_parts)),
-            "_size": F.sum("_n"),
-            "_total": F.sum(F.sum("_n")).over(window.all_parts),
+            "_start": F.zeroifnull(F.sum(size).over(window.earlier_parts)),
+            "_size": size,
+            "_total": F.sum(size).over(window.all_parts),
         },
     )
-    start, end = F.col("_start"), F.col("_start") + F.col("_size")
-    wanted = F.filter(decimals, lambda probability: _falls_near(probability, start, end))
-    return summary.withColumn("_wanted", wanted).where(F.array_size("_wanted") > 0)
-
-
-def _falls_near(probability: Column, start: Column, end: Column) -> Column:
-    return (probability.cast("double") * (F.col("_total") - 1)).between(start - 2, end + 1)
+    own = F.filter(F.transform(decimals, target), lambda t: _touches(t, start, start + F.col("_size")))
+    return summary.withColumn("_targets", own).where(F.array_size("_targets") > 0)
 
 
-def _value_at(rank: Column) -> Column:
-    covers = rank.between(F.col("_end") - F.col("_n"), F.col("_end") - 1)
-    return F.max(F.when(covers, F.col("_value")))
+def _touches(target: Column, start: Column, end: Column) -> Column:
+    """Whether the ranks from ``start`` to just before ``end`` include a neighbour of the target."""
+    return (target["above"] >= start) & (target["below"] < end)

@@ -62,7 +62,7 @@ def _prefix_postings(texts: DataFrame, floor: float) -> DataFrame:
         .withColumn("rest", F.sqrt(F.sum(mass).over(text.orderBy(F.desc("pos")))))
         .withColumns(bitmap | {"peak": F.sqrt(F.max("bit_mass").over(text))})
         .where(F.col("rest") >= floor)
-        .select("term", "n_documents", "text", "size", "rest", "peak", *bitmap)
+        .select("term", "text", "size", "rest", "peak", *bitmap)
     )
 
 
@@ -71,8 +71,9 @@ def _candidates(texts: DataFrame, floor: float, per_lane: int) -> DataFrame:
 
     A term held by many texts is cut into lanes, and each pair of lanes joins under its own key.
     """
-    postings = materialize(_prefix_postings(texts, floor))
-    lanes = _lane_count("n_documents", per_lane)
+    prefixes = materialize(_prefix_postings(texts, floor))
+    shared_terms = materialize(prefixes.groupBy("term").count().where(F.col("count") > 1))
+    postings, lanes = lookup(prefixes, shared_terms, "term", "inner"), _lane_count("count", per_lane)
     own, every = seeded_bucket("lane", lanes, "text"), F.explode(F.sequence(F.lit(0), lanes - 1))
     key = ["term", "lane_a", "lane_b"]
     a = spread(postings.select("*", own.alias("lane_a"), every.alias("lane_b")), *key).alias("a")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from quern.functions.arrays import to_lists, to_matrix
 from quern.functions.numeric import NORMAL_95, array_sum
 from quern.operators.timeseries.series import Series, levels_and_changes
-from quern.runtime import materialize
 
 
 def correlogram(df: DataFrame, series: Series, lags: int = 30) -> DataFrame:
@@ -22,7 +21,7 @@ def correlogram(df: DataFrame, series: Series, lags: int = 30) -> DataFrame:
     forms = levels_and_changes(series.training_spans(df, lags + 1))
     own_values = F.slice("values", F.col("lead") + 1, series.span_steps)
     totals = series.window("form").overall(
-        materialize(forms.where(F.col("length") > 2 * lags)),
+        forms.where(F.col("length") > 2 * lags),
         {
             "total": (F.sum, array_sum(own_values)),
             "low": (F.min, F.array_min("values")),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quern.functions.numeric import sum_of
 from quern.operators.timeseries.series import Series, lagged
+from quern.runtime import materialize
 
 
 def recent_values(series: Series, count: int) -> list[Column]:
@@ -34,7 +35,9 @@ def frame_deviation(frame: Sequence[Column]) -> Column:
     return F.sqrt(squares / (len(frame) - 1))
 
 
-def undifference(rows: DataFrame, series: Series, change: Column, anchor: str, level: str) -> DataFrame:
+def undifference(
+    rows: DataFrame, series: Series, change: Column, anchor: str, level: str
+) -> DataFrame:
     """Add ``level``: the ``anchor`` of each series' first row plus the running sum of changes."""
     window = series.window()
     anchored = window.overall(rows, {"_first": (F.min, F.struct(series.order, anchor))})
@@ -48,17 +51,20 @@ def input_windows(df: DataFrame, series: Series, width: int) -> DataFrame:
     Each series is scaled by ``(value - low) / scale`` to span 0 to 1 on its training rows. Test
     values are not clipped, and test windows reach back into the training rows.
     """
-    trained = F.when(~F.col("is_test"), F.col(series.value))
+    trained = F.slice("values", F.col("lead") + 1, F.col("n_training"))
     bounded = series.window().overall(
-        series.observations(df.select(*series.keys, series.order, series.value), width),
-        {"low": (F.min, trained), "high": (F.max, trained)},
+        series.spans(df, width),
+        {"low": (F.min, F.array_min(trained)), "high": (F.max, F.array_max(trained))},
     )
 
     def scaled(value: Column) -> Column:
         return (value - F.col("low")) / F.col("scale")
 
+    scale = F.coalesce(F.nullifzero(F.col("high") - F.col("low")), F.lit(1.0))
+    spans = bounded.withColumn("scale", scale).withColumn("values", F.transform("values", scaled))
     return (
-        bounded.where(F.array_size("history") == width)
-        .withColumn("scale", F.coalesce(F.nullifzero(F.col("high") - F.col("low")), F.lit(1.0)))
-        .withColumns({"inputs": F.transform("history", scaled), "target": scaled(F.col(series.value))})
+        series.observations(materialize(spans), width)
+        .where(F.array_size("history") == width)
+        .withColumnRenamed("history", "inputs")
+        .withColumn("target", scaled(F.col(series.value)))
     )

@@ -106,9 +106,9 @@ def window_forecast(
 
 
 def _with_changes(df: DataFrame, series: Series, lags: int) -> DataFrame:
-    rows = series.observations(df.select(*series.keys, series.order, series.value), lags + 1)
-    changes = {f"change{lag}": change for lag, change in enumerate(recent_changes(series, lags + 1))}
-    return rows.withColumns(changes | {"previous": lagged(1)})
+    rows = series.observations(series.spans(df, lags + 1), lags + 1)
+    changes = enumerate(recent_changes(series, lags + 1))
+    return rows.withColumns({"previous": lagged(1)} | {f"change{lag}": c for lag, c in changes})
 
 
 def _cross_products(lags: int) -> dict[str, Column]:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from quern.functions.numeric import sum_of
 from quern.operators.timeseries.series import Series, differenced, levels_and_changes
-from quern.runtime import materialize
 
 MIN_TEST_LENGTH = 40
 STATIONARY_BELOW = -2.86
@@ -48,7 +47,7 @@ def unit_root_test(df: DataFrame, series: Series) -> DataFrame:
 def select_order(df: DataFrame, series: Series, max_lags: int = 10) -> DataFrame:
     """The differences ``d`` that make each series stationary, and the best lag count ``p``."""
     keys = list(series.keys)
-    spans = materialize(series.training_spans(df, max(_test_reach(df, series), max_lags + 2)))
+    spans = series.training_spans(df, max(_test_reach(df, series), max_lags + 2))
     stationary_after = F.when(F.col("is_stationary"), (F.col("form") == "change").cast("int"))
     orders = (
         _test_forms(spans, series)

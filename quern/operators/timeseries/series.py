@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from quern.operators.ordering import SplitWindow
+from quern.runtime import materialize, spread
 
 
 @dataclass(frozen=True)
@@ -36,67 +37,65 @@ class Series:
         """Running and whole-series totals over spans or observations."""
         return SplitWindow([*self.keys, *more_keys], "span", [self.order], null_groups=False)
 
-    def observations(self, df: DataFrame, reach: int) -> DataFrame:
-        """The distinct rows, each with ``span``, ``training_length``, ``is_test`` and ``history``.
+    def spans(self, df: DataFrame, reach: int, keep: Sequence[str] = ()) -> DataFrame:
+        """A stored table with one row per ``span``, for looking back ``reach`` rows.
 
-        ``history`` holds up to ``reach`` preceding values, oldest first.
+        ``rows`` holds the span's own order, value and ``keep`` columns, of which the first
+        ``n_training`` are for training. ``values`` holds ``lead`` borrowed values and then its own.
+        ``training_length`` counts the training rows of the whole series.
         """
-        steps = self._spans(df, reach).select("*", F.posexplode("rows").alias("step", "row"))
-        available = F.col("lead") + F.col("step")
-        taken = F.least(available, F.lit(reach))
-        return steps.select(
-            *self.keys,
-            "span",
-            "row.*",
-            self._training_length().alias("training_length"),
-            (F.col("start") + F.col("step") >= self._training_length()).alias("is_test"),
-            F.slice("values", available - taken + 1, taken).alias("history"),
-        )
-
-    def training_spans(self, df: DataFrame, reach: int) -> DataFrame:
-        """``values`` per span, of which the first ``lead`` are borrowed, and the total ``length``."""
-        own = F.least(self._training_length() - F.col("start"), F.lit(self.span_steps)).cast("int")
-        return (
-            self._spans(df.select(*self.keys, self.order, self.value), reach)
-            .where(own > 0)
-            .select(
-                *self.keys,
-                "span",
-                F.slice("values", 1, F.col("lead") + own).alias("values"),
-                "lead",
-                self._training_length().alias("length"),
-            )
-        )
-
-    def _training_length(self) -> Column:
-        return F.floor(F.col("length") * F.lit(Decimal(str(self.train_share)))).cast("bigint")
-
-    def _spans(self, df: DataFrame, reach: int) -> DataFrame:
         is_date = isinstance(df.schema[self.order].dataType, DateType)
         step = F.unix_date(self.order) if is_date else F.col(self.order)
-        details = [name for name in df.columns if name not in (*self.keys, self.order)]
         spans = df.groupBy(*self.keys, F.floor(step / self.span_steps).alias("span")).agg(
-            F.sort_array(F.collect_set(F.struct(self.order, *details))).alias("rows")
+            F.sort_array(F.collect_set(F.struct(self.order, self.value, *keep))).alias("rows")
         )
-        window, own_values = self.window(), F.col("rows")[self.value]
-        size = F.sum(F.array_size("rows"))
+        window, own_values, size = self.window(), F.col("rows")[self.value], F.array_size("rows")
         recent_spans = window.all_parts.orderBy("span").rowsBetween(-reach, -1)
         recent_tails = F.collect_list(F.first(_tail(own_values, reach))).over(recent_spans)
+        length = F.sum(F.sum(size)).over(window.all_parts)
         summary = window.summary(
             spans,
             {
-                "start": F.zeroifnull(F.sum(size).over(window.earlier_parts)),
-                "length": F.sum(size).over(window.all_parts),
+                "start": F.zeroifnull(F.sum(F.sum(size)).over(window.earlier_parts)),
+                "training_length": F.floor(length * Decimal(str(self.train_share))).cast("bigint"),
                 "lead_in": _tail(F.flatten(recent_tails), reach),
             },
         )
-        return window.attach(spans, summary).withColumns(
-            {"values": F.concat("lead_in", own_values), "lead": F.array_size("lead_in")}
+        training_left = F.greatest(F.col("training_length") - F.col("start"), F.lit(0))
+        return materialize(
+            window.attach(spans, summary).select(
+                *self.keys,
+                "span",
+                "rows",
+                F.least(training_left, size).cast("int").alias("n_training"),
+                F.concat("lead_in", own_values).alias("values"),
+                F.array_size("lead_in").alias("lead"),
+                "training_length",
+            )
         )
 
+    def observations(self, spans: DataFrame, reach: int) -> DataFrame:
+        """The spans' rows, with ``is_test`` and a ``history`` of up to ``reach`` earlier values."""
+        steps = spread(spans, *self.keys, "span").select("*", F.posexplode("rows"))
+        available = F.col("lead") + F.col("pos")
+        taken = F.least(available, F.lit(reach))
+        return steps.select(
+            "*",
+            "col.*",
+            (F.col("pos") >= F.col("n_training")).alias("is_test"),
+            F.slice("values", available - taken + 1, taken).alias("history"),
+        ).drop("rows", "n_training", "values", "lead", "pos", "col")
 
-def _tail(values: Column, count: int) -> Column:
-    return F.slice(values, F.greatest(F.array_size(values) - count + 1, F.lit(1)), count)
+    def training_spans(self, df: DataFrame, reach: int) -> DataFrame:
+        """The training ``values`` per span, with their ``lead`` and their total ``length``."""
+        spans = self.spans(df, reach).where(F.col("n_training") > 0)
+        return spans.select(
+            *self.keys,
+            "span",
+            F.slice("values", 1, F.col("lead") + F.col("n_training")).alias("values"),
+            "lead",
+            F.col("training_length").alias("length"),
+        )
 
 
 def lagged(steps: int) -> Column:
@@ -105,7 +104,7 @@ def lagged(steps: int) -> Column:
 
 
 def differenced(spans: DataFrame, times: Column, most: int) -> DataFrame:
-    """Training spans of successive differences, taken ``times`` times, which is at most ``most``."""
+    """Training spans of successive differences, taken ``times`` times, at ``most`` so often."""
     values = F.col("values")
     changes = F.transform(
         F.slice(values, 2, F.array_size(values)), lambda value, index: value - values[index]
@@ -116,8 +115,9 @@ def differenced(spans: DataFrame, times: Column, most: int) -> DataFrame:
         "length": F.col("length") - 1,
     }
     for done in range(most):
+        again = times > done
         spans = spans.withColumns(
-            {name: F.when(times > done, new).otherwise(F.col(name)) for name, new in shorter.items()}
+            {name: F.when(again, new).otherwise(F.col(name)) for name, new in shorter.items()}
         )
     return spans
 
@@ -126,3 +126,7 @@ def levels_and_changes(spans: DataFrame) -> DataFrame:
     """Every training span in two forms: ``level`` as it is, and ``change`` differenced once."""
     forms = spans.withColumn("form", F.explode(F.lit(["level", "change"])))
     return differenced(forms, (F.col("form") == "change").cast("int"), most=1)
+
+
+def _tail(values: Column, count: int) -> Column:
+    return F.slice(values, F.greatest(F.array_size(values) - count + 1, F.lit(1)), count)

@@ -18,7 +18,7 @@ from quern.operators.grids import even_grid
 from quern.operators.splits import random_split
 from quern.plans.census.classifiers import TEST_SHARE, large_forest
 from quern.plans.census.records import fit_encoding, has_both_labels
-from quern.runtime import in_parallel
+from quern.runtime import in_parallel, widen
 from quern.sources.tables import empty_table, from_records
 
 # The penalty on squared scaled weights, relative to the mean loss.
@@ -123,7 +123,8 @@ def _ridge_fit(usable: DataFrame, encoding: FeatureEncoding) -> tuple[LogisticFi
     if not 0 < rate < 1:
         return None, rate
     problem = RidgeProblem(2 * MEAN_LOSS_RIDGE * n, scaled=True)
-    return fit_ridge_logistic(usable, encoding.values(), len(encoding.names), [problem])[0], rate
+    records = widen(usable, "person_id")
+    return fit_ridge_logistic(records, encoding.values(), len(encoding.names), [problem])[0], rate
 
 
 def _placed(ranked: list[tuple]) -> list[tuple]:

@@ -32,7 +32,7 @@ def rolling_features(prices: DataFrame, series: Series = OPENING_PRICES) -> Data
         "change_mean7": F.round(features.frame_mean(changes), 8),
         "change_std7": features.frame_deviation(changes),
     }
-    rows = series.observations(prices.select(*day, "close_price"), WEEK)
+    rows = series.observations(series.spans(prices, WEEK, keep=["close_price"]), WEEK)
     summed = series.window().running_sums(rows, totals)
     return summed.withColumns(lags | weekly).select(*day, *lags, *totals, *weekly)
 

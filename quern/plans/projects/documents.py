@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quern.functions.documents import is_json_object
 from quern.functions.text import strict_date
 from quern.plans.job import JobResult
+from quern.runtime import with_computed
 from quern.sources.json_files import read_json_arrays
 from quern.sources.text_files import read_lines
 
@@ -30,7 +31,7 @@ def decode_projects(records: DataFrame, column: str = "doc") -> DataFrame:
     """The records with a valid document, which is replaced by the fields of ``PROJECT_SCHEMA``."""
     others = [name for name in records.columns if name != column]
     valid = records.where(is_json_object(column))
-    decoded = valid.withColumn("_project", F.from_json(column, PROJECT_SCHEMA))
+    decoded = with_computed(valid, {"_project": F.from_json(column, PROJECT_SCHEMA)})
     return decoded.select(*others, "_project.*")
 
 

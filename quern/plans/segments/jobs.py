@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quern.operators.clustering.hierarchy import hierarchical_clusters
@@ -55,10 +57,12 @@ def member_gap_statistic(spark: SparkSession, data_dir: str, draws: int = 3) ->
     return gap_statistic(_usage(spark, data_dir).points, segmentation.SEGMENT_COUNTS, draws)
 
 
-def member_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find dense groups of members at two radii, leaving unusual members as noise."""
+def member_density_clusters(
+    spark: SparkSession, data_dir: str, radii: Sequence[float] = methods.RADII
+) -> DataFrame:
+    """Find dense groups of members at each radius, leaving unusual members as noise."""
     usage = _usage(spark, data_dir)
-    members = usage.per_member(methods.by_density(usage.points))
+    members = usage.per_member(methods.by_density(usage.points, radii))
     return members.select("radius", "memid", "kind", "cluster_id")
 
 

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quern.operators.clustering.affinity import find_exemplars
-from quern.operators.clustering.density import density_clusters, one_step_neighbours
+from quern.operators.clustering.density import (
+    density_clusters,
+    neighbours_within,
+    one_step_neighbours,
+)
 from quern.operators.clustering.hierarchy import hierarchical_clusters
 from quern.operators.clustering.kmeans import nearest_centre
 from quern.operators.clustering.points import Points
 from quern.operators.clustering.silhouette import mean_silhouettes
 from quern.operators.clustering.spectral import spectral_clusters
+from quern.operators.ranking import top_k
 from quern.operators.reshape import stack
 from quern.runtime import in_parallel, materialize
 
@@ -31,15 +35,17 @@ def by_affinity(points: Points) -> DataFrame:
 
 
 def by_density(points: Points, radii: Sequence[float] = RADII) -> DataFrame:
-    """Add ``kind`` and ``cluster_id`` for each ``radius``, which may span one facility at most."""
-    if max(radii) >= math.sqrt(2):
-        raise ValueError("the radius must stay below the distance of two facilities")
+    """Add ``kind`` and ``cluster_id`` for each ``radius``."""
 
-    def within(radius: float) -> DataFrame:
-        neighbours = one_step_neighbours(points) if radius >= 1 else None
-        return density_clusters(points, neighbours).withColumn("radius", F.lit(float(radius)))
+    def neighbours(radius: float) -> DataFrame | None:
+        if radius < 1:
+            return None
+        return one_step_neighbours(points) if radius**2 < 2 else neighbours_within(points, radius)
 
-    return stack(map(within, radii))
+    return stack(
+        density_clusters(points, neighbours(radius)).withColumn("radius", F.lit(float(radius)))
+        for radius in radii
+    )
 
 
 def with_cluster_sizes(labelled: DataFrame) -> DataFrame:
@@ -57,18 +63,18 @@ def compare_methods(points: Points) -> DataFrame:
         "hierarchical": lambda: hierarchical_clusters(points, [min(GROUPS, points.count)]),
         "density": lambda: by_density(points, RADII[:1]),
     }
-
-    def run(name: str) -> DataFrame:
-        cluster = F.col("cluster_id").cast("bigint").alias("cluster")
-        return methods[name]().select(*points.rows.columns, F.lit(name).alias("labelling"), cluster)
-
-    labelled = materialize(stack(in_parallel(points.rows.sparkSession, run, methods)))
-    counts = labelled.groupBy("labelling").agg(
-        F.sum("weight").alias("n_members"), F.count_distinct("cluster").alias("n_clusters")
+    groupings = in_parallel(points.rows.sparkSession, lambda run: run(), methods.values())
+    cluster = F.col("cluster_id").cast("bigint").alias("cluster")
+    labelled = materialize(
+        stack(
+            grouping.select(*points.rows.columns, F.lit(number).alias("labelling"), cluster)
+            for number, grouping in enumerate(groupings)
+        )
     )
-    best_first = Window.orderBy(F.desc_nulls_last("silhouette"), "method")
-    return (
-        counts.join(mean_silhouettes(points, labelled, len(methods)), "labelling", "left")
-        .withColumnRenamed("labelling", "method")
-        .withColumn("place", F.row_number().over(best_first))
+    scores = (
+        labelled.groupBy("labelling", F.lit(list(methods))[F.col("labelling")].alias("method"))
+        .agg(F.sum("weight").alias("n_members"), F.count_distinct("cluster").alias("n_clusters"))
+        .join(mean_silhouettes(points, labelled, len(methods)), "labelling", "left")
+        .drop("labelling")
     )
+    return top_k(scores, [F.desc_nulls_last("silhouette"), "method"], len(methods))

@@ -48,7 +48,7 @@ def t_tail(t, degrees):
 
 def distances(left, right):
     """Euclidean distances between all rows of two matrices."""
-    return np.linalg.norm(left[:, None] - right[None], axis=2)
+    return np.array([np.linalg.norm(right - row, axis=1) for row in left])
 
 
 def silhouettes(vectors, labels):

@@ -8,6 +8,7 @@ from quern.operators import batches
 from quern.operators.anomaly.distance import large_clusters
 from quern.operators.clustering import kmeans
 from quern.operators.clustering.affinity import find_exemplars
+from quern.operators.clustering.density import density_clusters, neighbours_within
 from quern.operators.clustering.hierarchy import complete_linkage
 from quern.operators.clustering.points import Points
 from quern.operators.clustering.selection import gap_statistic
@@ -15,7 +16,7 @@ from quern.operators.clustering.silhouette import mean_silhouettes, point_silhou
 from quern.operators.clustering.spectral import spectral_clusters
 from quern.operators.moments import vector_moments
 from quern.sources.tables import from_records
-from tests.brute_force import cluster_means, silhouettes
+from tests.brute_force import cluster_means, distances, silhouettes
 from tests.helpers import assert_rows
 
 # Three separate blobs, in which row n belongs to blob n % 3 and a third of the rows are copies.
@@ -79,6 +80,14 @@ def test_probes_estimate_the_mean_silhouette(points):
     assert estimate.silhouette == pytest.approx(silhouettes(VECTORS, BLOB).mean(), abs=0.02)
 
 
+def test_density_clusters_of_real_vectors(points, monkeypatch):
+    monkeypatch.setattr(batches, "LARGEST_BLOCK", 110)
+    neighbours = neighbours_within(points, 2.0)
+    assert_rows(neighbours, np.argwhere(np.triu(distances(VECTORS[:300], VECTORS[:300]) <= 2, 1)).tolist())
+    clusters = density_clusters(points, neighbours).select("point_id", "cluster_id")
+    assert_rows(clusters, enumerate(BLOB[:300].tolist()))
+
+
 def test_few_landmarks_find_the_blobs(points):
     pairs = spectral_clusters(points, 3, landmarks=30).select(F.col("point_id") % 3, "cluster_id")
     assert sorted(cluster for _, cluster in pairs.distinct().collect()) == [0, 1, 2]
