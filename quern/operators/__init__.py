@@ -1 +1 @@
-"""DataFrame operators that take their column names as arguments and know no dataset."""
+"""Reusable DataFrame operators, from which the jobs in ``quern.plans`` are composed."""

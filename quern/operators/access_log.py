@@ -41,7 +41,8 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = REQUEST_COLUMNS) -> D
         "content_size": lambda: fields.content_size(line),
     }
     pieces = lines.withColumns({"_stamp": fields.stamp(line), "_words": fields.request_words(line)})
-    return with_computed(pieces, {name: readers[name]() for name in columns}).drop("_stamp", "_words")
+    parsed = with_computed(pieces, {name: readers[name]() for name in columns})
+    return parsed.drop("_stamp", "_words")
 
 
 def is_request() -> Column:

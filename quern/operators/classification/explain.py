@@ -50,7 +50,8 @@ def dependence_grid(records: DataFrame, column: str, points: int = 100) -> list[
     distinct = records.select(column).distinct().limit(points).collect()
     if len(distinct) < points:
         return sorted(float(row[0]) for row in distinct)
-    low, high = sorted(row.quantile for row in exact_quantiles(records, column, GRID_PERCENTILES).collect())
+    ends = exact_quantiles(records, column, GRID_PERCENTILES).collect()
+    low, high = sorted(row.quantile for row in ends)
     return np.linspace(low, high, points).tolist()
 
 
@@ -84,7 +85,8 @@ def forest_dependence(
         _, members = trees.leaf_members(to_matrix(batch[0]), skipped=on_slot)
         return np.append(np.bitwise_count(members).sum(axis=1), batch.num_rows)
 
-    *counts, total = reduce_batches(examples.select(vector_to_array(F.col("features"))), count_members)
+    vectors = examples.select(vector_to_array(F.col("features")))
+    *counts, total = reduce_batches(vectors, count_members)
     grid_rows = np.repeat(np.array(grid)[:, None], forest.numFeatures, axis=1)
     leaves, reached = trees.leaf_members(grid_rows, skipped=~on_slot)
     votes = (trees.value[leaves] * counts) @ np.unpackbits(reached, axis=1, count=len(grid))

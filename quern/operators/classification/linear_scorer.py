@@ -41,6 +41,6 @@ class LinearScorer:
         return self.encoding.weighted_sum(self.weights) + F.lit(self.intercept)
 
     def score(self, records: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``prediction``; both are null for a record that cannot be encoded."""
+        """Add ``probability`` and ``prediction``, null if a record cannot be encoded."""
         scored = records.withColumn("probability", sigmoid(self.margin()))
         return scored.withColumn("prediction", (F.col("probability") > self.threshold).cast("int"))

@@ -39,6 +39,10 @@ class RidgeProblem:
     held_out: int | None = None
     scaled: bool = False
 
+    def penalties(self, deviations: np.ndarray) -> np.ndarray:
+        """The strength for the weight of each standardised feature."""
+        return self.strength / (np.ones_like(deviations) if self.scaled else deviations**2)
+
 
 @dataclass(frozen=True)
 class LogisticFit:
@@ -59,11 +63,15 @@ def fit_ridge_logistic(
     has_folds = any(problem.held_out is not None for problem in problems)
     fold = F.col("fold") if has_folds else F.lit(0).alias("fold")
     rows = examples.select(features.alias("x"), "label", fold, F.lit(1).alias("count"))
-    stored = materialize(rows.groupBy("x", "label", "fold").count() if size <= FEW_FEATURES else rows)
+    if size <= FEW_FEATURES:
+        rows = rows.groupBy("x", "label", "fold").count()
+    stored = materialize(rows)
+
+    # The search runs on standardised features, with the unpenalised intercept in front.
     moments = vector_moments(stored, "x", size, "count")
     mean, deviation = moments.mean, moments.deviation
     unit = np.where(deviation > 0, deviation, 1.0)
-    ridges = np.array([[0, *(p.strength / unit ** (0 if p.scaled else 2))] for p in problems])
+    ridges = np.array([[0, *problem.penalties(unit)] for problem in problems])
     held_out = [problem.held_out for problem in problems]
 
     def derivatives(points: np.ndarray) -> np.ndarray:

@@ -145,8 +145,9 @@ def _seed(
         centres = min(starts, key=lambda start: start[0])[1]
         return pa.table({"k": sample["k"][:1], "cells": [np.append(centres, rows[:k])]})
 
-    copies = points.sample(SEEDING_POINTS, seed).select("*", F.posexplode(F.lit(ks)).alias("n", "k"))
-    tasks = copies.repartitionById(len(ks), "n").groupBy("n")
+    each_k = F.posexplode(F.lit(ks)).alias("task", "k")
+    copies = points.sample(SEEDING_POINTS, seed).select("*", each_k)
+    tasks = copies.repartitionById(len(ks), "task").groupBy("task")
     starts = tasks.applyInArrow(best_start, "k int, cells array<double>")
     return {k: tuple(np.reshape(cells, (2, k, -1))) for k, cells in starts.collect()}
 

@@ -31,8 +31,8 @@ def elbow_and_silhouette(points: Points, ks: Iterable[int]) -> tuple[DataFrame,
         return empty_table(spark, f"{CURVE_SCHEMA}, silhouette double, is_best boolean"), unlabelled
 
     fits = sweep_kmeans(points, [1, *ks])
-    labels = nearest_centres([fits[k].centres for k in ks], "vector")
-    labelled = materialize(points.rows.select("*", F.posexplode(labels).alias("labelling", "cluster")))
+    labels = F.posexplode(nearest_centres([fits[k].centres for k in ks], "vector"))
+    labelled = materialize(points.rows.select("*", labels.alias("labelling", "cluster")))
 
     def by_k(df: DataFrame) -> DataFrame:
         return df.withColumn("k", F.lit(ks)[F.col("labelling")]).drop("labelling")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quern.operators.joins import lookup
 from quern.operators.reshape import rows_of
 from quern.runtime import materialize
+from quern.sources.tables import snapshot
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = materialize(handed.select(child, F.coalesce(lowest, parent).alias("parent")))
         # Small star: every node ties itself and its smaller neighbours to the smallest of them.
         tied = lookup(links, _lowest_parents(links), "child", "inner")
-        links = materialize(
+        links = snapshot(
             tied.select(F.when(parent == lowest, child).otherwise(parent), lowest)
             .toDF("child", "parent")
             .distinct()

@@ -35,7 +35,8 @@ def bin_number(value: str, bins: int) -> Column:
 def histogram(df: DataFrame, value: str, by: Sequence[str], bins: int = 10) -> DataFrame:
     """``bin``, ``bin_low``, ``bin_high`` and ``n``, empty bins included."""
     ranges = value_ranges(df, value, by)
-    counts = lookup(df, ranges, by, "inner").groupBy(*by, bin_number(value, bins).alias("bin")).count()
+    binned = lookup(df, ranges, by, "inner").withColumn("bin", bin_number(value, bins))
+    counts = binned.groupBy(*by, "bin").count()
 
     def edge(index: Column) -> Column:
         return F.col("low") + (F.col("high") - F.col("low")) * index / bins

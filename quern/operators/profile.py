@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -19,19 +17,19 @@ NUMERIC_STATISTICS = {"mean": F.avg, "std": F.stddev_samp, "min_value": F.min, "
 
 def column_overview(df: DataFrame) -> DataFrame:
     """Each column's type and non-null count, with mean, deviation and range for numbers."""
+    n_rows, none = F.count("*"), F.lit(None).cast("double")
 
     def overview(name: str) -> dict:
         kind = df.schema[name].dataType
-        number = F.col(name).cast("double")
-        return {
+        row = {
             "column_name": name,
             "data_type": kind.simpleString(),
             "n_present": F.count(name),
-            "n_missing": F.count("*") - F.count(name),
-        } | {
-            label: statistic(number) if isinstance(kind, NumericType) else F.lit(None).cast("double")
-            for label, statistic in NUMERIC_STATISTICS.items()
+            "n_missing": n_rows - F.count(name),
         }
+        for label, statistic in NUMERIC_STATISTICS.items():
+            row[label] = statistic(name).cast("double") if isinstance(kind, NumericType) else none
+        return row
 
     return df.select(rows_of(*map(overview, df.columns)))
 

@@ -68,7 +68,7 @@ def _ranges_with_targets(
 
     # Positions are worked out in decimals, where 0.29 times 100 is exactly 29.
     decimals = F.split(F.lit(",".join(map(str, probabilities))), ",").cast("array<decimal(13,12)>")
-    start, size = F.col("_start"), F.sum("_n")
+    size = F.sum("_n")
     summary = window.summary(
         ranges,
         {
@@ -77,7 +77,8 @@ def _ranges_with_targets(
             "_total": F.sum(size).over(window.all_parts),
         },
     )
-    own = F.filter(F.transform(decimals, target), lambda t: _touches(t, start, start + F.col("_size")))
+    start, end = F.col("_start"), F.col("_start") + F.col("_size")
+    own = F.filter(F.transform(decimals, target), lambda each: _touches(each, start, end))
     return summary.withColumn("_targets", own).where(F.array_size("_targets") > 0)
 
 

@@ -25,7 +25,7 @@ ROUNDING_SLACK = 1e-12
 def similar_pairs(
     vectors: DataFrame, threshold: float, documents_per_lane: int = DOCUMENTS_PER_LANE
 ) -> DataFrame:
-    """``id``, a larger ``similar_id`` and their ``similarity``, for vectors from ``tfidf_vectors``."""
+    """``id``, a larger ``similar_id`` and their ``similarity``, from ``tfidf_vectors``."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
     documents = vectors.withColumn("digest", vector_digest())
@@ -35,7 +35,7 @@ def similar_pairs(
         )
     )
     floor = threshold - ROUNDING_SLACK
-    between_texts = _score(_candidates(texts, floor, documents_per_lane), texts)
+    between_texts = _score(materialize(_candidates(texts, floor, documents_per_lane)), texts)
     among_copies = texts.where(F.col("copies") > 1).select("text", "text", F.lit(1.0))
     matches = between_texts.where(F.col("similarity") >= floor).union(among_copies)
     return _expand_copies(matches, documents, texts, documents_per_lane)
@@ -73,7 +73,8 @@ def _candidates(texts: DataFrame, floor: float, per_lane: int) -> DataFrame:
     """
     prefixes = materialize(_prefix_postings(texts, floor))
     shared_terms = materialize(prefixes.groupBy("term").count().where(F.col("count") > 1))
-    postings, lanes = lookup(prefixes, shared_terms, "term", "inner"), _lane_count("count", per_lane)
+    postings = lookup(prefixes, shared_terms, "term", "inner")
+    lanes = _lane_count("count", per_lane)
     own, every = seeded_bucket("lane", lanes, "text"), F.explode(F.sequence(F.lit(0), lanes - 1))
     key = ["term", "lane_a", "lane_b"]
     a = spread(postings.select("*", own.alias("lane_a"), every.alias("lane_b")), *key).alias("a")
@@ -97,9 +98,10 @@ def _candidates(texts: DataFrame, floor: float, per_lane: int) -> DataFrame:
 def _score(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Look up the shorter text's terms in the longer one, so that long texts are not copied."""
     weights = texts.select("text", F.inline("terms")).select("text", "term", "weight")
-    asked = lookup(materialize(candidates), weights.toDF("shorter", "term", "a"), "shorter", "inner")
+    asked = lookup(candidates, weights.toDF("shorter", "term", "a"), "shorter", "inner")
     shared = lookup(asked, weights.toDF("longer", "term", "b"), ["longer", "term"], "inner")
-    return shared.groupBy("shorter", "longer").agg(F.sum(F.col("a") * F.col("b")).alias("similarity"))
+    similarity = F.sum(F.col("a") * F.col("b"))
+    return shared.groupBy("shorter", "longer").agg(similarity.alias("similarity"))
 
 
 def _expand_copies(
@@ -117,5 +119,6 @@ def _expand_copies(
         .withColumn("a", F.explode("ids_a"))
         .withColumn("b", F.explode("ids_b"))
         .where((F.col("shorter") != F.col("longer")) | (F.col("a") < F.col("b")))
-        .select(F.least("a", "b").alias("id"), F.greatest("a", "b").alias("similar_id"), "similarity")
+        .select(F.least("a", "b"), F.greatest("a", "b"), "similarity")
+        .toDF("id", "similar_id", "similarity")
     )

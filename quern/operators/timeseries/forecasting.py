@@ -90,7 +90,9 @@ def window_forecast(
     Series without a training window are left out.
     """
     windows = input_windows(df, series, width).where(F.col("training_length") > width)
-    examples = windows.withColumns({"features": array_to_vector("inputs"), "label": F.col("target")})
+    examples = windows.withColumnRenamed("target", "label").withColumn(
+        "features", array_to_vector("inputs")
+    )
     if examples.isEmpty():
         predicted = examples.withColumn("prediction", F.col("label"))
     else:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quern.functions.seeded import seeded_bucket
 from quern.runtime import materialize
+from quern.sources.tables import snapshot
 
 EDGES_PER_RANGE = 500_000
 BLOCKS_PER_RANGE = 8
@@ -42,11 +43,11 @@ def shortest_depths(
         pending = materialize(depths.join(homes, "node").join(visits, VISIT, "left_anti"))
         if pending.isEmpty():
             return depths
-        visits = materialize(visits.unionByName(_explore_blocks(blocks, pending.select(*VISIT))))
+        visits = snapshot(visits.unionByName(_explore_blocks(blocks, pending.select(*VISIT))))
 
 
 def _cut_into_blocks(edges: DataFrame, locality: Column, edges_per_range: int) -> DataFrame:
-    """Ranges of sorted edges bound the size, even for one huge site or one page of endless links."""
+    """Ranges of sorted edges bound a block, however large a site or a page's list of links."""
     ranges = max(1, math.ceil(edges.count() / edges_per_range))
     block = F.spark_partition_id() * BLOCKS_PER_RANGE + seeded_bucket(
         "block", BLOCKS_PER_RANGE, locality

@@ -49,19 +49,26 @@ SELECT education, n AS people, bachelor_rate, bachelor_rate = max(bachelor_rate)
 FROM educations
 """
 
-COLUMN_PROFILE = f"""
-SELECT column_name, 'double' AS data_type, count(x) AS n_present, count(*) - count(x) AS n_missing,
-       count(DISTINCT x) AS n_distinct, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
-       quantile_cont(x, 0.25) AS q1, median(x) AS median, quantile_cont(x, 0.75) AS q3,
-       max(x) AS max_value
-FROM (SELECT {_pairs(NUMERIC, "column_name", "x", "if(isfinite({0}), {0}, NULL)")} FROM census)
-GROUP BY column_name
-UNION ALL BY NAME
-SELECT column_name, 'string' AS data_type, count(*) FILTER (x NOT IN ('', '?')) AS n_present,
-       count(*) - n_present AS n_missing, count(DISTINCT x) FILTER (x NOT IN ('', '?')) AS n_distinct
-FROM (SELECT {_pairs((*CATEGORICAL, "income"), "column_name", "x", "trim({}, ' ')")} FROM census)
-GROUP BY column_name
+COLUMN_PROFILE = " UNION ALL BY NAME ".join(
+    [
+        f"""
+SELECT '{name}' AS column_name, 'double' AS data_type, count(x) AS n_present,
+       count(*) - count(x) AS n_missing, count(DISTINCT x) AS n_distinct, avg(x) AS mean,
+       stddev_samp(x) AS std, min(x) AS min_value, quantile_cont(x, 0.25) AS q1,
+       median(x) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
+FROM (SELECT if(isfinite({name}), {name}, NULL) AS x FROM census)
 """
+        for name in NUMERIC
+    ]
+    + [
+        f"""
+SELECT '{name}' AS column_name, 'string' AS data_type, count(x) AS n_present,
+       count(*) - count(x) AS n_missing, count(DISTINCT x) AS n_distinct
+FROM (SELECT nullif(nullif(trim({name}, ' '), ''), '?') AS x FROM census)
+"""
+        for name in (*CATEGORICAL, "income")
+    ]
+)
 
 INCOMPLETE_RECORDS = f"""
 SELECT person_id,
@@ -79,9 +86,11 @@ sized AS (
            count(*) OVER (PARTITION BY relationship, status) AS in_both
     FROM people WHERE relationship IS NOT NULL AND status IS NOT NULL),
 sums AS (
-    SELECT count(*) AS n, sum(in_group - 1) / 2 AS group_pairs, sum(in_class - 1) / 2 AS class_pairs,
+    SELECT count(*) AS n,
+           sum(in_group - 1) / 2 AS group_pairs, sum(in_class - 1) / 2 AS class_pairs,
            sum(in_both - 1) / 2 AS shared_pairs, nullif(sum(sized.n - 1), 0) / 2 AS all_pairs,
-           avg(ln(sized.n / in_group)) AS group_entropy, avg(ln(sized.n / in_class)) AS class_entropy,
+           avg(ln(sized.n / in_group)) AS group_entropy,
+           avg(ln(sized.n / in_class)) AS class_entropy,
            avg(ln(sized.n * in_both / (in_group * in_class))) AS information
     FROM sized),
 expected AS (SELECT *, group_pairs * class_pairs / all_pairs AS by_chance FROM sums)
@@ -173,7 +182,8 @@ classes AS (
     FROM range(2) sides(positive) LEFT JOIN predicted ON true GROUP BY positive)
 SELECT * FROM classes
 UNION ALL
-SELECT 'macro', NULL, NULL, NULL, NULL, sum(support)::BIGINT, avg(COLUMNS('score|rate')), max(accuracy)
+SELECT 'macro', NULL, NULL, NULL, NULL, sum(support)::BIGINT,
+       avg(COLUMNS('score|rate')), max(accuracy)
 FROM classes
 UNION ALL
 SELECT 'weighted', NULL, NULL, NULL, NULL, sum(support)::BIGINT,

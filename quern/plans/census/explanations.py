@@ -27,7 +27,8 @@ SURFACE_MARGIN = 0.5
 
 WEIGHT_SCHEMA = "feature string, weight double, scaled_weight double, place int"
 IMPORTANCE_SCHEMA = "model string, feature string, importance double, spread double, place int"
-LEAF_SCHEMA = "leaf_id int, conditions array<string>, n_rows bigint, n_positive bigint, prediction int"
+LEAF_SCHEMA = """leaf_id int, conditions array<string>, n_rows bigint, n_positive bigint,
+    prediction int"""
 DEPENDENCE_SCHEMA = "point int, {column} double, logistic_mean double, forest_mean double"
 SURFACE_SCHEMA = "i int, j int, x double, y double, probability double, prediction int"
 

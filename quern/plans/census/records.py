@@ -28,12 +28,14 @@ HIGH_INCOME = ">50K"
 
 def trimmed(records: DataFrame) -> DataFrame:
     """Remove the outer spaces that nearly all census text carries; also works on a stream."""
-    return records.withColumns({name: F.trim(name) for name, kind in records.dtypes if kind == "string"})
+    texts = [name for name, kind in records.dtypes if kind == "string"]
+    return records.withColumns({name: F.trim(name) for name in texts})
 
 
-def labelled(records: DataFrame, target: str = "income", positive: object = HIGH_INCOME) -> DataFrame:
+def labelled(records: DataFrame, target: str = "income", positive: str = HIGH_INCOME) -> DataFrame:
     """The complete records, trimmed, with ``label`` 1 where the target has the positive value."""
-    return trimmed(complete_rows(records)).withColumn("label", (F.col(target) == positive).cast("int"))
+    label = (F.col(target) == positive).cast("int")
+    return trimmed(complete_rows(records)).withColumn("label", label)
 
 
 def positive_rate(examples: DataFrame) -> float:
@@ -54,7 +56,7 @@ def fit_encoding(usable: DataFrame) -> FeatureEncoding:
 def named_features(usable: DataFrame, encoding: FeatureEncoding) -> DataFrame:
     """The non-zero slots of every record, one row each."""
     names = F.lit(encoding.names)
-    entries = usable.select("person_id", "label", F.inline(encoding.entries()))
+    entries = usable.select("person_id", "label", encoding.entries())
     return entries.where(F.col("slot").isNotNull() & (F.col("value") != 0)).select(
         "person_id",
         "slot",

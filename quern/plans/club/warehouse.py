@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from quern.plans.job import JobResult
 from quern.runtime import in_parallel, scratch_folder

@@ -42,7 +42,7 @@ def crawl_quote_records(
 
 
 def crawl_page_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each page's title, main heading and raw next link, to check a site before scraping it."""
+    """Show each page's title, main heading and raw next link, as a first look at a site."""
     return extract_records(_pages(spark, data_dir), OUTLINE).drop("pos")
 
 
@@ -85,7 +85,9 @@ def crawl_author_profiles(
     return _export(walks.author_profiles(_pages(spark, data_dir), start_urls), output_dir)
 
 
-def crawl_quote_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def crawl_quote_store(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Scrape the quotations, merge them into a searchable store and return its content."""
     feed_dir = scratch_folder(spark, "feed")
     crawl_quote_records(spark, data_dir, feed_dir)

@@ -63,5 +63,6 @@ class QuoteStore:
         return (
             quotes.join(tag_lists, "quote_id", "left")
             .join(page_counts, "quote_id", "left")
-            .withColumns({"tags": F.coalesce("tags", F.array()), "n_pages": F.zeroifnull("n_pages")})
+            .withColumn("tags", F.coalesce("tags", F.array()))
+            .fillna({"n_pages": 0})
         )

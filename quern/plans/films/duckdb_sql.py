@@ -28,7 +28,8 @@ WITH counts AS (
           FROM movies WHERE film_year IS NOT NULL)
     GROUP BY ALL),
 busiest AS (
-    SELECT grain, start_year, row_number() OVER (ORDER BY films DESC, start_year)::INT AS recent_place
+    SELECT grain, start_year,
+           row_number() OVER (ORDER BY films DESC, start_year)::INT AS recent_place
     FROM counts WHERE grain = 'year' AND start_year >= 2000 QUALIFY recent_place <= 3)
 SELECT * FROM counts LEFT JOIN busiest USING (grain, start_year)
 """
@@ -39,7 +40,8 @@ SELECT keyword, grain, bucket, count(*) AS n_releases
 FROM (SELECT keyword, unnest(['month', 'week']) AS grain,
              unnest([month(release_date), week(release_date)])::INT AS bucket
       FROM home_releases
-      JOIN (VALUES ('Christmas'), ('Summer'), ('Action')) words(keyword) ON contains(title, keyword))
+      JOIN (VALUES ('Christmas'), ('Summer'), ('Action')) words(keyword)
+        ON contains(title, keyword))
 GROUP BY ALL
 """
 

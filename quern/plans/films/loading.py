@@ -17,7 +17,7 @@ RELEASE_SCHEMA = "movie_id bigint, country string, release_date date"
 
 
 def load_cast(spark: SparkSession, input_dir: str) -> JobResult:
-    """The credits in a folder of zipped CSV files, and a report of column types and counts."""
+    """Load the credits in a folder of zipped CSV files, and report column types and counts."""
     cast = materialize(read_zipped_csv(spark, input_dir, CAST_SCHEMA))
     return JobResult(cast, {"columns": column_overview(cast)})
 
@@ -25,7 +25,7 @@ def load_cast(spark: SparkSession, input_dir: str) -> JobResult:
 def load_titles(
     spark: SparkSession, titles_dir: str, releases_dir: str, **csv_options: str
 ) -> DataFrame:
-    """A headerless Latin-1 title list, with each film's number of releases and the first date."""
+    """Load a headerless Latin-1 title list, with each film's release count and first date."""
     titles = read_csv(
         spark,
         titles_dir,

@@ -28,8 +28,10 @@ class JobResult:
         """
         spark = self.rows.sparkSession
         folder = output_dir or scratch_folder(spark, "reports")
-        in_parallel(
-            spark, lambda name: write_json_lines(self.reports[name], f"{folder}/{name}"), self.reports
-        )
+
+        def write(name: str) -> None:
+            write_json_lines(self.reports[name], f"{folder}/{name}")
+
+        in_parallel(spark, write, self.reports)
         logger.info("wrote %s to %s", ", ".join(self.reports), folder)
         return self.rows

@@ -43,7 +43,7 @@ def backtest(prices: DataFrame, series: Series = OPENING_PRICES) -> JobResult:
 
 
 def backtest_files(spark: SparkSession, input_dir: str) -> JobResult:
-    """``backtest`` on the complete rows of price CSV files with a header."""
+    """Backtest one-step forecasts on the complete rows of price CSV files with a header."""
     return backtest(complete_rows(read_csv(spark, input_dir, PRICE_SCHEMA)))
 
 

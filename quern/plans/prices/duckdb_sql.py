@@ -14,8 +14,8 @@ listed AS (
           FROM payloads)),
 bars AS (
     SELECT ticker,
-           try_cast(regexp_extract(cells[list_position(header, 'Date')], '^\d{4}-\d\d-\d\d$') AS DATE)
-               AS trade_date,
+           try_cast(regexp_extract(cells[list_position(header, 'Date')], '^\d{4}-\d\d-\d\d$')
+                    AS DATE) AS trade_date,
            try_cast(cells[list_position(header, 'Open')] AS DOUBLE) AS open_price,
            try_cast(cells[list_position(header, 'High')] AS DOUBLE) AS high_price,
            try_cast(cells[list_position(header, 'Low')] AS DOUBLE) AS low_price,
@@ -31,7 +31,8 @@ SERIES = """
 series AS (
     SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS step,
            step > count(*) OVER (PARTITION BY ticker) * 4 // 5 AS is_test,
-           open_price - lag(open_price) OVER (PARTITION BY ticker ORDER BY trade_date) AS open_change
+           open_price - lag(open_price) OVER (PARTITION BY ticker ORDER BY trade_date)
+               AS open_change
     FROM (SELECT DISTINCT * FROM daily_prices
           WHERE isfinite(open_price) AND isfinite(high_price) AND isfinite(low_price)
             AND isfinite(close_price) AND volume IS NOT NULL))

@@ -35,7 +35,9 @@ def _succeeded() -> Column:
     return (F.col("http_status") == 200) & (F.col("content_type") == "application/json")
 
 
-def decode_bars(responses: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+def decode_bars(
+    responses: DataFrame, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Every dated bar of every readable response, within a closed date range if one is given.
 
     Cells are found by header name, so a response may order or omit columns as it likes.
@@ -49,7 +51,7 @@ def decode_bars(responses: DataFrame, start: str | None = None, end: str | None
         for name, header in headers.items()
     }
     rows = payloads.withColumns(places | {"ticker": F.col("dataset.dataset_code")}).select(
-        "ticker", "fetched_at", "fetch_id", *places, F.posexplode("dataset.data").alias("pos", "row")
+        "*", F.posexplode("dataset.data").alias("pos", "row")
     )
     cells = {name: F.get("row", f"{name}_at") for name in headers}
     bars = with_computed(rows, {"trade_date": strict_date(cells["trade_date"])}).select(
@@ -64,8 +66,9 @@ def decode_bars(responses: DataFrame, start: str | None = None, end: str | None
 
 def unusable_responses(responses: DataFrame) -> DataFrame:
     """The responses, web pages aside, that ``failed`` or are ``unreadable``."""
-    ticker = decode_object("body", "dataset struct<dataset_code: string>")["dataset"]["dataset_code"]
-    reason = F.when(_succeeded(), F.when(ticker.isNull(), "unreadable")).otherwise("failed")
+    dataset = decode_object("body", "dataset struct<dataset_code: string>")["dataset"]
+    unreadable = F.when(dataset["dataset_code"].isNull(), "unreadable")
+    reason = F.when(_succeeded(), unreadable).otherwise("failed")
     not_pages = responses.where(~F.col("content_type").eqNullSafe("text/html"))
     return with_computed(not_pages, {"reason": reason}).where(F.col("reason").isNotNull())
 

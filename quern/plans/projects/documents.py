@@ -57,7 +57,7 @@ def project_table(projects: DataFrame) -> DataFrame:
 
 
 def load_project_lines(spark: SparkSession, input_dir: str) -> JobResult:
-    """The project table from JSON Lines files; invalid lines are set aside in a report."""
+    """Load projects from JSON Lines files into a typed table, and set invalid lines aside."""
     lines = read_lines(spark, input_dir)
     return JobResult(
         project_table(decode_projects(lines, "line")),
@@ -66,5 +66,5 @@ def load_project_lines(spark: SparkSession, input_dir: str) -> JobResult:
 
 
 def load_project_arrays(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The project table from files that each hold one JSON array of documents."""
+    """Load projects from files that each hold one JSON array into a typed table."""
     return project_table(read_json_arrays(spark, input_dir, PROJECT_SCHEMA))

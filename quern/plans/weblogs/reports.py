@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,25 +26,18 @@ SIZE_SKETCH_ACCURACY = 2000
 def null_audit(parsed: DataFrame) -> DataFrame:
     """Nulls per field, and rows with any null, before and after cleaning, from a single pass."""
 
-    def stage(name: str, included: Column, values: dict[str, Column]) -> list[dict]:
-        nulls = {field: value.isNull() for field, value in values.items()}
+    def stage(name: str, included: Column, value: Callable[[str], Column]) -> list[dict]:
+        nulls = {field: value(field).isNull() for field in REQUEST_COLUMNS}
         nulls["any"] = any_of(nulls.values())
+        n_rows = F.count_if(included)
         return [
-            {
-                "stage": name,
-                "field": field,
-                "n_rows": F.count_if(included),
-                "n_null": F.count_if(included & is_null),
-            }
-            for field, is_null in nulls.items()
+            {"stage": name, "field": field, "n_rows": n_rows, "n_null": F.count_if(included & null)}
+            for field, null in nulls.items()
         ]
 
-    return parsed.select(
-        rows_of(
-            *stage("parsed", F.lit(True), {name: F.col(name) for name in REQUEST_COLUMNS}),
-            *stage("cleaned", is_request(), {name: cleaned_field(name) for name in REQUEST_COLUMNS}),
-        )
-    )
+    before = stage("parsed", F.lit(True), F.col)
+    after = stage("cleaned", is_request(), cleaned_field)
+    return parsed.select(rows_of(*before, *after))
 
 
 def traffic_summary(requests: DataFrame) -> DataFrame:
@@ -105,7 +100,7 @@ def daily_estimates(requests: DataFrame) -> DataFrame:
 def status_timeline(
     requests: DataFrame, status: int = NOT_FOUND, count: str = "not_found", worst_days: int = 3
 ) -> DataFrame:
-    """Responses with one status in total, per day and per hour of day, with the worst days marked."""
+    """One status counted in total, per day and per hour of day, with the worst days marked."""
     time = F.col("request_time")
     buckets = requests.where(F.col("status") == status).select(
         rows_of(

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quern.runtime import scratch_folder
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<data_dir>/<name>.parquet``."""
@@ -27,6 +29,15 @@ def write_table(
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def snapshot(df: DataFrame) -> DataFrame:
+    """Store the state of a loop as a table in the shared folder.
+
+    A checkpoint would keep the optimiser's size estimate, which every join multiplies until, a
+    dozen passes later, planning takes longer than the work. A table starts from its real size.
+    """
+    return write_table(df, scratch_folder(df.sparkSession, "snapshot"))
+
+
 def from_records(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Model-sized values as a table that lives in the query plan and needs no Python task."""
     fields = StructType.fromDDL(schema)

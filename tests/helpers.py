@@ -103,5 +103,5 @@ class JobRuns:
 
 def read_feed(folder):
     """The records of a folder of JSON Lines files."""
-    lines = (line for path in Path(folder).glob("*.json") for line in path.read_bytes().splitlines())
-    return [json.loads(line) for line in lines]
+    files = Path(folder).glob("*.json")
+    return [json.loads(line) for path in files for line in path.read_bytes().splitlines()]

@@ -83,7 +83,8 @@ def test_probes_estimate_the_mean_silhouette(points):
 def test_density_clusters_of_real_vectors(points, monkeypatch):
     monkeypatch.setattr(batches, "LARGEST_BLOCK", 110)
     neighbours = neighbours_within(points, 2.0)
-    assert_rows(neighbours, np.argwhere(np.triu(distances(VECTORS[:300], VECTORS[:300]) <= 2, 1)).tolist())
+    is_near = distances(VECTORS[:300], VECTORS[:300]) <= 2
+    assert_rows(neighbours, np.argwhere(np.triu(is_near, 1)).tolist())
     clusters = density_clusters(points, neighbours).select("point_id", "cluster_id")
     assert_rows(clusters, enumerate(BLOB[:300].tolist()))
 

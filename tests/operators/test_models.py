@@ -84,7 +84,8 @@ def test_logistic_search_scores_each_fold_with_its_own_optimum(records):
 
 
 def test_forest_dependence_equals_rescoring_every_row(records, encoding, examples):
-    forest, grid = RandomForestClassifier(numTrees=7, maxDepth=4, seed=1).fit(examples), [-1, 0.2, 3]
+    forest = RandomForestClassifier(numTrees=7, maxDepth=4, seed=1).fit(examples)
+    grid = [-1, 0.2, 3]
     varied = records.withColumn("x", F.explode(F.lit(grid)))
     scored = score_models({"forest": forest}, encoded(varied, encoding, ["x"]))
     expected = [mean for _, mean in sorted(scored.groupBy("x").avg("probability").collect())]
@@ -99,7 +100,8 @@ def test_many_distinct_values_get_an_even_grid(records):
 def test_a_formula_with_an_intercept_and_an_interaction(records):
     exact = records.withColumn("z", F.expr("2 + 3 * x * y - if(kind = 'a', 1, 0)"))
     estimates = {term: estimate for term, estimate, _ in fit_formula(exact, "z ~ kind + x:y")}
-    assert estimates == pytest.approx({"intercept": 2, "kind=a": -1, "kind=b": 0, "x:y": 3}, abs=1e-9)
+    expected = {"intercept": 2, "kind=a": -1, "kind=b": 0, "x:y": 3}
+    assert estimates == pytest.approx(expected, abs=1e-9)
 
 
 def test_least_squares_keeps_its_digits_far_from_the_origin(records):

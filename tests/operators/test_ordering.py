@@ -53,11 +53,10 @@ def test_values_are_carried_across_empty_parts(table, in_order):
 
 def test_quantiles_interpolate_like_numpy(table):
     shares = [0.0, 0.01, 0.29, 0.5, 0.99, 1.0]
-    expected = [
-        (group, q, float(np.quantile([v for _, key, v in ROWS if key == group and v is not None], q)))
-        for group in set(GROUPS)
-        for q in shares
-    ]
+    expected = []
+    for group in set(GROUPS):
+        values = [value for _, key, value in ROWS if key == group and value is not None]
+        expected += [(group, share, float(np.quantile(values, share))) for share in shares]
     assert_rows(exact_quantiles(table, "value", shares, ["key"]), expected)
 
 
@@ -73,8 +72,8 @@ def test_folds_equal_ntile_even_with_more_folds_than_rows(table, in_order, folds
 
 def test_holdout_is_exact_and_depends_only_on_ids_and_seed(spark):
     def held_out(partitions, seed):
-        rows = spark.range(0, 5000, numPartitions=partitions)
-        return {row.id for row in exact_holdout(rows, "id", 40, 5000, seed).where("is_test").collect()}
+        split = exact_holdout(spark.range(0, 5000, numPartitions=partitions), "id", 40, 5000, seed)
+        return {row.id for row in split.where("is_test").collect()}
 
     chosen = held_out(1, seed=1)
     assert len(chosen) == 40 and chosen == held_out(5, seed=1) != held_out(1, seed=2)
@@ -83,7 +82,8 @@ def test_holdout_is_exact_and_depends_only_on_ids_and_seed(spark):
 def test_scales_are_unclipped_and_reversible(spark):
     training = from_records(spark, [(2.0, 7.0), (6.0, 7.0)], "x double, flat double")
     x, flat = min_max_scales(training, ["x", "flat"]).values()
-    later = training.limit(1).select(x.apply(F.lit(8)), x.undo(x.apply(F.lit(8))), flat.apply("flat"))
+    beyond = x.apply(F.lit(8))
+    later = training.limit(1).select(beyond, x.undo(beyond), flat.apply("flat"))
     assert_rows(later, [(1.5, 8.0, 0.0)])
 
 

@@ -40,7 +40,8 @@ def quote(text, author="Ada", tags=()):
 
 
 def pager(**links):
-    return '<ul class="pager">' + "".join(f'<li class="{k}"><a href="{v}">' for k, v in links.items())
+    items = (f'<li class="{kind}"><a href="{href}">' for kind, href in links.items())
+    return '<ul class="pager">' + "".join(items)
 
 
 DECOYS = """<script>'<div class="quote">'</script><!-- <li class="next"><a href="/no"> -->
@@ -55,7 +56,8 @@ PAGES = {
     + pager(next="/page/3/", previous=ONE),
     TAG: quote("Tagged") + pager(next="") + pager(next=TWO),
     f"{SITE}/author/Ada": """<h3 class="author-title"> Ada\n </h3>
-        <p><span class="author-born-location">in in Town</span><div class="author-description">Hi""",
+        <p><span class="author-born-location">in in Town</span>
+        <div class="author-description">Hi""",
     f"{SITE}/author/Unlinked": '<h3 class="author-title">Nobody</h3>',
     "noslash": "",
 }
@@ -119,7 +121,11 @@ def test_walks(site):
     }
     assert_rows(
         site[jobs.crawl_tag_quotes],
-        [("wit", TAG, 0, "Tagged", "Ada"), ("wit", TWO, 0, "One", "Bo"), ("wit", TWO, 1, None, None)],
+        [
+            ("wit", TAG, 0, "Tagged", "Ada"),
+            ("wit", TWO, 0, "One", "Bo"),
+            ("wit", TWO, 1, None, None),
+        ],
     )
     assert_rows(
         site[jobs.crawl_pager_reach],
@@ -162,7 +168,7 @@ def test_quote_store_merges_repeated_loads_and_searches(spark, site, tmp_path):
 
     assert spark.read.parquet(store.tags.path).count() == 3
     assert_rows(store.search(tag="z"), [row for row in stored if row.author == "Bo"])
-    assert [row.quote_text for row in store.search(author="Ada", text="TAG").collect()] == ["Tagged"]
+    assert_rows(store.search(author="Ada", text="TAG").select("quote_text"), [("Tagged",)])
 
 
 def test_sample_sites_match_a_plain_search(sample):

@@ -255,7 +255,8 @@ def test_backtest_is_the_same_from_csv_and_with_tiny_spans(spark, odd_dir, tmp_p
 
 def test_bars_are_the_same_for_any_batching(spark, odd_dir, tmp_path):
     for batch in (RESPONSES[:1], RESPONSES[1:], RESPONSES):
-        result = payloads.ingest_payloads(from_records(spark, batch, RESPONSE_SCHEMA), str(tmp_path))
+        responses = from_records(spark, batch, RESPONSE_SCHEMA)
+        result = payloads.ingest_payloads(responses, str(tmp_path))
     assert_matches_sql(result.rows, sql.DAILY_BARS, odd_dir)
     set_aside = result.reports["unusable_responses"].select("fetch_id", "reason")
     assert_rows(set_aside, [(3, "failed"), (4, "unreadable"), (5, "unreadable")])

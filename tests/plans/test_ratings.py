@@ -96,10 +96,11 @@ def test_baselines_use_training_ratings_only(runs):
     overall, by_movie = training.rating.mean(), training.groupby("movie_id").rating
     means = test.movie_id.map(by_movie.mean()).fillna(overall)
     counts = test.movie_id.map(by_movie.size()).fillna(0)
+    weighted = (counts * means + 1000 * overall) / (counts + 1000)
 
     assert training[["mean_prediction", "weighted_prediction"]].isna().all(axis=None)
     assert np.allclose(test.mean_prediction, means)
-    assert np.allclose(test.weighted_prediction, (counts * means + 1000 * overall) / (counts + 1000))
+    assert np.allclose(test.weighted_prediction, weighted)
     errors = runs.report(jobs.ratings_baseline_recommender, "test_errors")
     rmse = {row["baseline"]: row["rmse"] for row in errors}
     assert rmse["mean"] == pytest.approx(math.sqrt(((means - test.rating) ** 2).mean()))

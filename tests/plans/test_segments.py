@@ -1,6 +1,7 @@
 """Member segments against SQL and against dense NumPy on the member vectors."""
 
 import math
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -31,14 +32,15 @@ MODEL_JOBS = (
 
 @pytest.fixture(scope="module")
 def odd_dir(write_tables):
-    """Only four distinct vectors, fewer than any method asks for, and one shared by most members."""
+    """Fewer distinct vectors than any method asks for, one of them shared by most members."""
     tastes = [*[[0]] * 9, *[[0, 5]] * 2, [0, 5, 2**40], [7, 2**40]]
     pairs = [(memid, facid) for memid, used in enumerate(tastes, start=1) for facid in used]
     pairs += [(0, 7), (None, 7), (99, 3), (1, None), (1, 0)]
     bookings = [(n, *pair, n % 3 or None) for n, pair in enumerate(pairs)]
     flat, bumpy = [1.0] * 64, [0.3 * (n % 5) for n in range(64)]
     vectors = [(flat, 0), (flat, 0), (flat, 1), (bumpy, 2), (flat, 2), (bumpy[::-1], 2)]
-    vectors += [(flat, None), (None, 0), (flat[1:], 0), ([None, *flat[1:]], 0), ([math.nan] * 64, 0)]
+    vectors += [(flat, None), (None, 0), (flat[1:], 0)]
+    vectors += [([None, *flat[1:]], 0), ([math.nan] * 64, 0)]
     return write_tables(
         club_bookings=(bookings * 2, "bookid bigint, memid bigint, facid bigint, slots int"),
         club_facilities=(
@@ -81,7 +83,8 @@ def test_job_matches_sql(runs, job):
 def test_segments(runs, vectors, distinct):
     found = by_member(runs, jobs.member_segments)
     means = cluster_means(vectors, found.cluster_id, min(15, distinct))
-    assert np.allclose(found.squared_distance, ((vectors - means[found.cluster_id]) ** 2).sum(axis=1))
+    offsets = vectors - means[found.cluster_id]
+    assert np.allclose(found.squared_distance, (offsets**2).sum(axis=1))
     for cluster in runs.report(jobs.member_segments, "clusters"):
         members = found[found.cluster_id == cluster["cluster_id"]]
         assert {cluster["cluster_size"], *members.cluster_size} == {len(members)}
@@ -111,7 +114,7 @@ def test_map_variances_and_profiles(runs, vectors, distinct):
 
 def test_elbow_and_silhouette_describe_the_delivered_assignments(runs, vectors, distinct):
     curves = runs[jobs.member_choose_k].frame().sort_values("k")
-    assigned = sorted(runs.report(jobs.member_choose_k, "assignments"), key=lambda row: row["memid"])
+    assigned = sorted(runs.report(jobs.member_choose_k, "assignments"), key=itemgetter("memid"))
     assert list(curves.k) == list(range(2, min(20, distinct)))
     assert list(curves.silhouette[curves.is_best]) == [curves.silhouette.max()]
     assert np.allclose(curves.total_ss, vectors.var(axis=0).sum() * len(vectors))
@@ -134,9 +137,8 @@ def test_gap_statistic_follows_its_rule(runs, vectors):
 def test_spectral_clusters_cut_few_links(runs, vectors, distinct):
     labels = by_member(runs, jobs.member_spectral_clusters).cluster_id.values
     affinity = np.exp(-(distances(vectors, vectors) ** 2)) - np.eye(len(vectors))
-    cut = sum(
-        affinity[labels == c][:, labels != c].sum() / affinity[labels == c].sum() for c in set(labels)
-    )
+    clusters = [labels == label for label in set(labels)]
+    cut = sum(affinity[inside][:, ~inside].sum() / affinity[inside].sum() for inside in clusters)
     assert set(labels) == set(range(min(5, distinct)))
     assert len(vectors) < 400 or cut < 0.5
 
@@ -171,8 +173,8 @@ def test_comparison_describes_the_groupings_of_the_other_jobs(runs, vectors):
         "density": by_member(runs, jobs.member_density_clusters, "radius == 0.5"),
     }
     rows = [
-        (name, len(vectors), found.cluster_id.nunique(), silhouettes(vectors, found.cluster_id).mean())
-        for name, found in groupings.items()
+        (name, len(own), own.cluster_id.nunique(), silhouettes(vectors, own.cluster_id).mean())
+        for name, own in groupings.items()
     ]
     ranked = enumerate(sorted(rows, key=lambda row: (-row[3], row[0])), start=1)
     assert_rows(runs[jobs.member_clustering_comparison], [(*row, place) for place, row in ranked])

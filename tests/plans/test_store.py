@@ -52,7 +52,8 @@ def order(number, sales, quantity, discount, profit, group=None):
 def odd_dir(write_tables):
     rng = np.random.default_rng(3)
     rows = [
-        order(n, rng.gamma(2, 50), n % 5, n % 7 / 10, rng.normal(10, 5), "Mixed") for n in range(120)
+        order(n, rng.gamma(2, 50), n % 5, n % 7 / 10, rng.normal(10, 5), "Mixed")
+        for n in range(120)
     ]
     rows += [order(200 + n, 50.0, 1, 0.1, 0.3, "Same") for n in range(60)]
     rows += [
@@ -106,7 +107,8 @@ def test_coefficient_table(runs, usable):
     table = runs[jobs.store_profit_regression].frame().set_index("term").loc[list(TERMS)]
 
     assert np.allclose(table.estimate, coefficients) and np.allclose(table.std_error, errors)
-    assert np.allclose(table.p_value, [t_tail(t, degrees) for t in coefficients / errors], atol=1e-8)
+    tails = [t_tail(t, degrees) for t in coefficients / errors]
+    assert np.allclose(table.p_value, tails, atol=1e-8)
     half_width = (table.ci_high - table.ci_low) / 2 / errors
     assert np.allclose([t_tail(t, degrees) for t in half_width], 0.05, atol=1e-8)
     [fit] = runs.report(jobs.store_profit_regression, "fit")
@@ -126,7 +128,8 @@ def test_influence_and_residual_quantiles(runs, usable):
         assert row.p_value == pytest.approx(tail, rel=1e-4, abs=1e-100)
         assert row.bonferroni_p == pytest.approx(min(1, len(x) * tail), abs=1e-6)
     quantiles = [
-        (pct, np.percentile(residuals, pct), NormalDist().inv_cdf(pct / 100)) for pct in range(1, 100)
+        (pct, np.percentile(residuals, pct), NormalDist().inv_cdf(pct / 100))
+        for pct in range(1, 100)
     ]
     assert_rows(runs[jobs.store_residual_quantiles], quantiles, 1e-8)
 
@@ -137,7 +140,8 @@ def test_refit_without_outliers(runs, usable):
     for stage, rows in (("all", usable), ("trimmed", usable[abs(studentize(x, residuals)[1]) < 3])):
         _, coefficients, left = least_squares(rows)
         adjusted = 1 - left @ left / (len(rows) - 4) / rows.profit.var()
-        expected += [(stage, *term, len(rows), adjusted) for term in zip(TERMS, coefficients, strict=True)]
+        terms = zip(TERMS, coefficients, strict=True)
+        expected += [(stage, *term, len(rows), adjusted) for term in terms]
     assert_rows(runs[jobs.store_refit_without_outliers], expected, 1e-8)
 
 
@@ -188,7 +192,8 @@ def test_isolation_scores_rise_with_extremeness(runs, orders):
         assert (rows.groupby(columns).score.nunique() == 1).all()
         assert (rows.is_outlier == (rows.score > rows.score.quantile(0.99))).all()
     assert len(runs.report(jobs.store_isolation_outliers, "score_curves")) == 200
-    assert all("city" in row for row in runs.report(jobs.store_isolation_outliers, "extreme_outliers"))
+    extremes = runs.report(jobs.store_isolation_outliers, "extreme_outliers")
+    assert extremes and all(row.get("city") == orders.city[row["row_id"]] for row in extremes)
 
 
 def test_comparison_agrees_with_the_separate_detectors(runs):

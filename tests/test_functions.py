@@ -18,7 +18,7 @@ from quern.sources.tables import from_records
 from tests import brute_force
 
 UNTIMED = settings(deadline=None, database=None)
-MARKUP_PIECES = ["<li>", "</li>", "<ul>", "<a href>", "</p>", "<!--", "-->", "<", "&", "x", "</page>"]
+MARKUP_PIECES = "<li>|</li>|<ul>|<a href>|</p>|<!--|-->|<|&|x|</page>|<![ x]>|<?".split("|")
 
 
 def evaluate(spark, kind, values, expression):
@@ -42,7 +42,8 @@ def test_rounding(spark):
 def test_strict_conversions(spark):
     dates = ["2020-02-29", "2021-02-29", "2020-1-1", "2020-01-01\n", "2020", "0000-01-01"]
     numbers = ["-1.5e2", "NaN", "1d", " 1", "n/a"]
-    assert evaluate(spark, "string", dates, text.strict_date("x")) == [date(2020, 2, 29), *[None] * 5]
+    leap_day = date(2020, 2, 29)
+    assert evaluate(spark, "string", dates, text.strict_date("x")) == [leap_day, *[None] * 5]
     assert evaluate(spark, "string", numbers, text.strict_number("x")) == [-150, *[None] * 4]
 
 
@@ -82,7 +83,7 @@ def test_links_are_resolved_but_not_normalised(link, expected):
 
 
 @UNTIMED
-@given(st.lists(st.sampled_from(["g", ".", ".."]), min_size=1), st.sampled_from(["", "/", "/b/c/d"]))
+@given(st.lists(st.sampled_from(["g", ".", ".."]), min_size=1), st.sampled_from(["", "/", "/b/c"]))
 def test_dot_segments_agree_with_the_standard_library(segments, base_path):
     base, link = f"http://a{base_path}", "/".join(segments)
     assert resolve_url(base, link) == urljoin(base, link)

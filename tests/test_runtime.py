@@ -58,5 +58,6 @@ def test_options_follow_the_job_signatures():
 
 def test_a_job_runs_from_the_command_line(spark, data_dir, tmp_path):
     result = str(tmp_path / "result")
-    cli.main(["film_earliest_titles", "--data-dir", data_dir, "--count", "2", "--result-dir", result])
+    options = ["--data-dir", data_dir, "--count", "2", "--result-dir", result]
+    cli.main(["film_earliest_titles", *options])
     assert_rows(spark.read.parquet(result).select("place"), [(1,), (2,)])
