@@ -18,6 +18,7 @@ from quern.runtime import materialize
 
 # Squared distances this small, relative to the squared lengths involved, are rounding error.
 ROUNDING = 1e-14
+FEW_DIMENSIONS = 3
 CELLS_PER_STEP = 1 << 21
 
 
@@ -64,6 +65,9 @@ class Points:
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Between every row of ``left`` and every row of ``right``; equal rows give exactly 0."""
+    if left.shape[1] <= FEW_DIMENSIONS:
+        return sum(np.subtract.outer(a, b) ** 2 for a, b in zip(left.T, right.T, strict=True))
+    # With more dimensions a matrix product is much faster, at the price of some rounding.
     left, right = left - right[0], right - right[0]
     lengths = np.add.outer(np.square(left).sum(axis=1), np.square(right).sum(axis=1))
     distances = left @ (-2 * right.T)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,12 @@ def recent_values(series: Series, count: int) -> list[Column]:
     return [F.col(series.value), *map(lagged, range(1, count))]
 
 
-def recent_changes(series: Series, count: int) -> list[Column]:
+def recent_changes(series: Series, count: int, differences: int = 1) -> list[Column]:
     """On observations, the row's own change and those before it, newest first."""
-    values = recent_values(series, count + 1)
-    return [values[index] - values[index + 1] for index in range(count)]
+    changes = recent_values(series, count + differences)
+    for _ in range(differences):
+        changes = [newer - older for newer, older in pairwise(changes)]
+    return changes
 
 
 def frame_mean(frame: Sequence[Column]) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -13,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quern.functions.arrays import to_lists, to_matrix
-from quern.functions.numeric import sum_of
-from quern.operators.timeseries.features import input_windows, recent_changes
+from quern.functions.numeric import dot, sum_of
+from quern.operators.timeseries.features import input_windows, recent_changes, recent_values
 from quern.operators.timeseries.series import Series, lagged
 
 MIN_CHANGES = 20
@@ -23,25 +25,26 @@ SINGULAR_BELOW = 1e-12
 WINDOW_RIDGE = 1e-6
 
 
-def fit_autoregression(df: DataFrame, series: Series, lags: int = 5) -> DataFrame:
-    """Regress each series' changes on their predecessors: ARIMA(lags, 1, 0) by least squares.
+def fit_autoregression(
+    df: DataFrame, series: Series, lags: int = 5, differences: int = 1
+) -> DataFrame:
+    """Fit ARIMA(lags, differences, 0) to each series by regressing changes on earlier changes.
 
     Gives ``n_obs``, the coefficients ``phi`` (most recent change first), ``residual_variance`` and
     the ``forecast`` of the next value. Series too short for a unique fit are left out.
     """
-    products = _cross_products(lags)
-    latest = F.struct(series.value, *(f"change{lag}" for lag in range(lags)))
+    base = _unchanged(recent_values(series, differences), differences).alias("base")
+    latest = F.struct(base, *(f"change{lag}" for lag in range(lags)))
     sums = (
-        _with_changes(df, series, lags)
+        _with_changes(df, series, lags, differences)
         .groupBy(*series.keys)
         .agg(
-            *(F.sum(product).alias(name) for name, product in products.items()),
+            *(F.sum(product).alias(name) for name, product in _cross_products(lags).items()),
             F.max_by(latest, series.order).alias("latest"),
         )
     )
-    phi = [F.col("phi")[index] for index in range(lags)]
-    explained = sum_of(phi[index] * F.col(f"product0_{index + 1}") for index in range(lags))
-    next_change = sum_of(phi[index] * F.col(f"latest.change{index}") for index in range(lags))
+    rss = F.col("product0_0") - _weighted(f"product0_{lag + 1}" for lag in range(lags))
+    next_change = _weighted(f"latest.change{lag}" for lag in range(lags))
     return (
         sums.withColumn("phi", _coefficients(lags))
         .where(F.col("phi").isNotNull())
@@ -49,24 +52,25 @@ def fit_autoregression(df: DataFrame, series: Series, lags: int = 5) -> DataFram
             *series.keys,
             "n_obs",
             "phi",
-            (F.greatest(F.col("product0_0") - explained, F.lit(0.0)) / F.col("n_obs")).alias(
-                "residual_variance"
-            ),
-            (F.col("latest")[series.value] + next_change).alias("forecast"),
+            (F.greatest(rss, F.lit(0.0)) / F.col("n_obs")).alias("residual_variance"),
+            (F.col("latest.base") + next_change).alias("forecast"),
         )
     )
 
 
-def rolling_backtest(df: DataFrame, series: Series, lags: int = 5) -> DataFrame:
-    """``previous``, ``actual`` and ``forecast`` per test row, refitting on all rows before it.
+def rolling_backtest(
+    df: DataFrame, series: Series, lags: int = 5, differences: int = 1
+) -> DataFrame:
+    """``actual`` and ``forecast`` per test row, with that model refitted on all rows before it.
 
     A fit needs only sums of cross products, so running sums give every refit in one pass and all
-    of them are solved side by side. The forecast is null where there is no unique fit yet.
+    of them are solved side by side. The forecast is the predicted change added to ``base``, and
+    null where there is no unique fit yet.
     """
     sums = series.window().running_sums(
-        _with_changes(df, series, lags), _cross_products(lags), inclusive=False
+        _with_changes(df, series, lags, differences), _cross_products(lags), inclusive=False
     )
-    change = sum_of(F.col("phi")[index] * F.col(f"change{index + 1}") for index in range(lags))
+    change = _weighted(f"change{lag + 1}" for lag in range(lags))
     return (
         sums.where("is_test")
         .withColumn("phi", _coefficients(lags))
@@ -74,9 +78,9 @@ def rolling_backtest(df: DataFrame, series: Series, lags: int = 5) -> DataFrame:
             *series.keys,
             "span",
             series.order,
-            "previous",
+            "base",
             F.col(series.value).alias("actual"),
-            (F.col("previous") + change).alias("forecast"),
+            (F.col("base") + change).alias("forecast"),
         )
     )
 
@@ -107,10 +111,24 @@ def window_forecast(
     )
 
 
-def _with_changes(df: DataFrame, series: Series, lags: int) -> DataFrame:
-    rows = series.observations(series.spans(df, lags + 1), lags + 1)
-    changes = enumerate(recent_changes(series, lags + 1))
-    return rows.withColumns({"previous": lagged(1)} | {f"change{lag}": c for lag, c in changes})
+def _with_changes(df: DataFrame, series: Series, lags: int, differences: int) -> DataFrame:
+    """Observations with their own ``change0``, the changes before it and their ``base``."""
+    reach = lags + differences
+    changes = recent_changes(series, lags + 1, differences)
+    base = _unchanged([lagged(steps + 1) for steps in range(differences)], differences)
+    return series.observations(series.spans(df, reach), reach).withColumns(
+        {"base": base} | {f"change{lag}": change for lag, change in enumerate(changes)}
+    )
+
+
+def _unchanged(earlier: Sequence[Column], differences: int) -> Column:
+    """The value that follows ``earlier``, newest first, if the next change is 0."""
+    weights = [(-1) ** step * math.comb(differences, step + 1) for step in range(differences)]
+    return dot(earlier[:differences], weights)
+
+
+def _weighted(columns: Iterable[str]) -> Column:
+    return sum_of(F.col("phi")[index] * F.col(name) for index, name in enumerate(columns))
 
 
 def _cross_products(lags: int) -> dict[str, Column]:

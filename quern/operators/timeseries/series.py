@@ -38,7 +38,7 @@ class Series:
         return SplitWindow([*self.keys, *more_keys], "span", [self.order], null_groups=False)
 
     def spans(self, df: DataFrame, reach: int, keep: Sequence[str] = ()) -> DataFrame:
-        """A stored table with one row per ``span``, for looking back ``reach`` rows.
+        """One row per ``span``, for looking back ``reach`` rows.
 
         ``rows`` holds the span's own order, value and ``keep`` columns, of which the first
         ``n_training`` are for training. ``values`` holds ``lead`` borrowed values and then its own.
@@ -46,9 +46,10 @@ class Series:
         """
         is_date = isinstance(df.schema[self.order].dataType, DateType)
         step = F.unix_date(self.order) if is_date else F.col(self.order)
-        spans = df.groupBy(*self.keys, F.floor(step / self.span_steps).alias("span")).agg(
-            F.sort_array(F.collect_set(F.struct(self.order, self.value, *keep))).alias("rows")
-        )
+        span = F.floor(step / self.span_steps).alias("span")
+        rows = F.sort_array(F.collect_set(F.struct(self.order, self.value, *keep))).alias("rows")
+        spans = materialize(df.groupBy(*self.keys, span).agg(rows))
+
         window, own_values, size = self.window(), F.col("rows")[self.value], F.array_size("rows")
         recent_spans = window.all_parts.orderBy("span").rowsBetween(-reach, -1)
         recent_tails = F.collect_list(F.first(_tail(own_values, reach))).over(recent_spans)
@@ -62,16 +63,14 @@ class Series:
             },
         )
         training_left = F.greatest(F.col("training_length") - F.col("start"), F.lit(0))
-        return materialize(
-            window.attach(spans, summary).select(
-                *self.keys,
-                "span",
-                "rows",
-                F.least(training_left, size).cast("int").alias("n_training"),
-                F.concat("lead_in", own_values).alias("values"),
-                F.array_size("lead_in").alias("lead"),
-                "training_length",
-            )
+        return window.attach(spans, materialize(summary)).select(
+            *self.keys,
+            "span",
+            "rows",
+            F.least(training_left, size).cast("int").alias("n_training"),
+            F.concat("lead_in", own_values).alias("values"),
+            F.array_size("lead_in").alias("lead"),
+            "training_length",
         )
 
     def observations(self, spans: DataFrame, reach: int) -> DataFrame:

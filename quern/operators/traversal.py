@@ -21,7 +21,9 @@ from quern.sources.tables import snapshot
 
 EDGES_PER_RANGE = 500_000
 BLOCKS_PER_RANGE = 8
-STARTS_PER_TASK = 20_000
+STARTS_PER_TASK = 5_000
+VISITS_PER_TASK = 2_000_000
+UNEXPLORED = -1
 VISIT = ["walk", "node", "depth", "block"]
 
 
@@ -36,7 +38,7 @@ def shortest_depths(
     """
     blocks = _cut_into_blocks(edges, locality, edges_per_range)
     homes = blocks.select(F.col("source").alias("node"), "block").distinct()
-    visits = starts.withColumns({"depth": F.lit(0), "block": F.lit(-1)}).select(*VISIT)
+    visits = starts.withColumns({"depth": F.lit(0), "block": F.lit(UNEXPLORED)}).select(*VISIT)
     while True:
         depths = visits.groupBy("walk", "node").agg(F.min("depth").alias("depth"))
         # A block must look at a node again whenever the node is nearer than the block last saw.
@@ -73,16 +75,21 @@ def _explore_blocks(blocks: DataFrame, pending: DataFrame) -> DataFrame:
 
 
 def _follow_links(pending: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """Visit nodes nearest first; whatever exceeds one task's share is left for the next pass."""
     targets = defaultdict(list)
     for source, target in zip(edges["source"], edges["target"], strict=True):
         targets[source].append(target)
+
     queue = sorted(zip(pending["depth"], pending["walk"], pending["node"], strict=True))
     depths = {}
-    while queue:
+    while queue and (not depths or len(depths) + len(queue) < VISITS_PER_TASK):
         depth, walk, node = heapq.heappop(queue)
         if (walk, node) not in depths:
             depths[walk, node] = depth
             for target in targets.get(node, ()):
                 heapq.heappush(queue, (depth + 1, walk, target))
+
     block = pending["block"].iloc[0]
-    return pd.DataFrame([(*visit, depth, block) for visit, depth in depths.items()], columns=VISIT)
+    explored = [(walk, node, depth, block) for (walk, node), depth in depths.items()]
+    postponed = [(walk, node, depth, UNEXPLORED) for depth, walk, node in queue]
+    return pd.DataFrame(explored + postponed, columns=VISIT)

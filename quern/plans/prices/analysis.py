@@ -55,8 +55,8 @@ def learned_forecast(prices: DataFrame, series: Series = OPENING_PRICES) -> JobR
 def horizon_errors(prices: DataFrame, series: Series = OPENING_PRICES) -> DataFrame:
     """Backtest errors one step ahead, and along the path that only adds up predicted changes."""
     forecasts = materialize(forecasting.rolling_backtest(prices, series)).dropna(subset="forecast")
-    predicted_change = F.col("forecast") - F.col("previous")
-    paths = features.undifference(forecasts, series, predicted_change, "previous", "path")
+    predicted_change = F.col("forecast") - F.col("base")
+    paths = features.undifference(forecasts, series, predicted_change, "base", "path")
     horizons = {"one_step": "forecast", "path": "path"}
     predictions = to_long(paths, horizons, "horizon", "prediction", keep=["ticker", "actual"])
     return error_metrics(predictions, "actual", "prediction", ["ticker", "horizon"])

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quern.functions.access_log import status
 from quern.operators.access_log import NOT_FOUND, clean_requests, parse_lines, rejected_lines
 from quern.plans.weblogs import reports
-from quern.runtime import widen
 from quern.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return widen(read_table(spark, data_dir, "access_log"), "line_id")
+    return read_table(spark, data_dir, "access_log")
 
 
 def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -21,7 +20,7 @@ def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that lack a status or a size, to see what cleaning drops or fills."""
-    return rejected_lines(read_table(spark, data_dir, "access_log"))
+    return rejected_lines(_lines(spark, data_dir))
 
 
 def access_log_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +51,6 @@ def access_log_daily_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_log_not_found_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when 404 responses happen, by day and by hour of day."""
-    lines = read_table(spark, data_dir, "access_log")
+    lines = _lines(spark, data_dir)
     not_found = lines.where(status(lines.line) == NOT_FOUND)
     return reports.status_timeline(clean_requests(not_found, ["request_time", "status"]))

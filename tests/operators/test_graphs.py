@@ -20,6 +20,7 @@ def breadth_first(edges, starts):
 
 def test_depths_are_shortest_across_blocks_and_lanes(spark, monkeypatch):
     monkeypatch.setattr(traversal, "STARTS_PER_TASK", 2)
+    monkeypatch.setattr(traversal, "VISITS_PER_TASK", 18)
     edges = [(n, (n + 1) % 60) for n in range(60)] + [(0, 50), (50, 15), (7, 7), (3, 99), (70, 71)]
     starts = {"a": [0], "b": [40, 58], "alone": [80]}
     reached = traversal.shortest_depths(

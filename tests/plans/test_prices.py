@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from quern.operators.cleaning import complete_rows
+from quern.operators.timeseries.forecasting import fit_autoregression, rolling_backtest
 from quern.plans.prices import analysis, jobs, payloads
 from quern.plans.prices import duckdb_sql as sql
 from quern.sources.csv_files import write_csv
@@ -253,6 +254,16 @@ def test_backtest_is_the_same_from_csv_and_with_tiny_spans(spark, odd_dir, tmp_p
     assert_rows(analysis.backtest(complete_rows(prices), tiny_spans).rows, from_files, 1e-7)
 
 
+def test_two_differences_forecast_the_change_of_the_change(spark, odd_dir):
+    curved = complete_rows(read_table(spark, odd_dir, "daily_prices")).where("ticker = 'CURVED'")
+    values = curved.toPandas().sort_values("trade_date").open_price.values
+    expected = [values[t - 1] + autoregression(np.diff(values[:t]))[2] for t in range(128, 161)]
+
+    tested = rolling_backtest(curved, analysis.OPENING_PRICES, differences=2).sort("trade_date")
+    fitted = fit_autoregression(curved, analysis.OPENING_PRICES, differences=2)
+    assert [row.forecast for row in tested.collect() + fitted.collect()] == pytest.approx(expected)
+
+
 def test_bars_are_the_same_for_any_batching(spark, odd_dir, tmp_path):
     for batch in (RESPONSES[:1], RESPONSES[1:], RESPONSES):
         responses = from_records(spark, batch, RESPONSE_SCHEMA)
