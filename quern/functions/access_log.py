@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quern.functions.text import extract
 
+# Month names and field layouts of the Common Log Format.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 STAMP = r"\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\]"
 QUOTED_REQUEST = r'(?s)"(.*)"'

@@ -10,7 +10,7 @@ from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,7 +36,8 @@ def reduce_batches(
 
     def packed(summaries: Iterable[Summary]) -> Iterator[pa.RecordBatch]:
         remaining = iter(summaries)
-        for first in remaining:
+        first = next(remaining, None)
+        if first is not None:
             yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, remaining, first))]})
 
     def from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,6 +91,7 @@ def map_tiles(
         start = (first_tile + F.col("block") * own_step).cast("int")
         tiles = F.sequence(start, start + (other_blocks - 1) * other_step, F.lit(other_step))
         copies = side.withColumn("_tile", F.explode(tiles)).drop("block")
+        # Fresh column names keep the sides apart when both come from the same table.
         return copies.toDF(*copies.columns).repartitionById(tasks, "_tile").groupBy("_tile")
 
     left = tiled(queries, blocks[1], 1, blocks[1])

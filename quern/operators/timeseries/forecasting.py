@@ -21,8 +21,6 @@ from quern.operators.timeseries.series import Series, lagged
 
 MIN_CHANGES = 20
 SINGULAR_BELOW = 1e-12
-# Neighbouring prices are almost collinear; this trace of a penalty keeps the fit unique.
-WINDOW_RIDGE = 1e-6
 
 
 def fit_autoregression(
@@ -91,23 +89,27 @@ def window_forecast(
     """``actual`` and ``forecast`` per test row, from the ``width`` values before it.
 
     One MLlib regressor, linear by default, learns from the scaled training windows of all series.
-    Series without a training window are left out.
+    It sees inputs and target relative to the window's last value, so a series that leaves its
+    training range is forecast as well as one that stays. Series without a training window are left
+    out.
     """
+    last = F.col("inputs")[width - 1]
+    offsets = F.transform(F.slice("inputs", 1, width - 1), lambda value: value - last)
     windows = input_windows(df, series, width).where(F.col("training_length") > width)
-    examples = windows.withColumnRenamed("target", "label").withColumn(
-        "features", array_to_vector("inputs")
+    examples = windows.withColumns(
+        {"features": array_to_vector(offsets), "label": F.col("target") - last}
     )
     if examples.isEmpty():
         predicted = examples.withColumn("prediction", F.col("label"))
     else:
-        learner = regressor or LinearRegression(solver="normal", regParam=WINDOW_RIDGE)
+        learner = regressor or LinearRegression(solver="normal", fitIntercept=False)
         model = learner.fit(examples.where(~F.col("is_test")))
         predicted = model.transform(examples.where("is_test"))
     return predicted.select(
         *series.keys,
         series.order,
         F.col(series.value).alias("actual"),
-        (F.col("low") + F.col("prediction") * F.col("scale")).alias("forecast"),
+        (F.col("low") + (last + F.col("prediction")) * F.col("scale")).alias("forecast"),
     )
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from statistics import NormalDist
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -172,4 +171,5 @@ def _p_value(statistic: float) -> float:
     if not LOWEST_STATISTIC <= statistic <= HIGHEST_STATISTIC:
         return float(statistic > HIGHEST_STATISTIC)
     terms = LEFT_TAIL_SCORE if statistic <= SWITCH_STATISTIC else RIGHT_TAIL_SCORE
-    return NormalDist().cdf(sum(term * statistic**power for power, term in enumerate(terms)))
+    score = sum(term * statistic**power for power, term in enumerate(terms))
+    return math.erfc(-score / math.sqrt(2)) / 2

@@ -11,6 +11,7 @@ from quern.sources.pages import FETCH_ORDER, html_responses
 
 ARCHIVE_SCHEMA = """url string, fetched_at timestamp_ntz, fetch_id bigint, archive_name string,
     content binary"""
+# A page's file name, filled in with the second-to-last piece of its URL.
 ARCHIVE_NAME = "quotes-%s.html"
 
 

@@ -31,7 +31,7 @@ class JobResult:
 
         def write(name: str) -> None:
             write_json_lines(self.reports[name], f"{folder}/{name}")
+            logger.info("wrote report %s/%s", folder, name)
 
         in_parallel(spark, write, self.reports)
-        logger.info("wrote %s to %s", ", ".join(self.reports), folder)
         return self.rows

@@ -42,9 +42,9 @@ def backtest(prices: DataFrame, series: Series = OPENING_PRICES) -> JobResult:
     return _scored(forecasting.rolling_backtest(prices, series))
 
 
-def backtest_files(spark: SparkSession, input_dir: str) -> JobResult:
+def backtest_files(spark: SparkSession, input_dir: str, **csv_options: object) -> JobResult:
     """Backtest one-step forecasts on the complete rows of price CSV files with a header."""
-    return backtest(complete_rows(read_csv(spark, input_dir, PRICE_SCHEMA)))
+    return backtest(complete_rows(read_csv(spark, input_dir, PRICE_SCHEMA, **csv_options)))
 
 
 def learned_forecast(prices: DataFrame, series: Series = OPENING_PRICES) -> JobResult:

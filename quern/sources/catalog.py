@@ -7,23 +7,27 @@ A drop that would take files with it is refused.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quern.runtime import scratch_folder
 from quern.sources.csv_files import CSV_DIALECT
 from quern.sources.tables import has_entries
 
 
 def recreate_database(spark: SparkSession, database: str, location: str) -> None:
-    """Drop the database if it is present, and create it anew and empty at ``location``."""
+    """Drop the database if it is present, and create it anew and empty at ``location``.
+
+    A catalog deletes a database's folder along with it, so the old database is first pointed at an
+    unused one. A Hive metastore allows that from version 3 on.
+    """
     name = {"name": database}
     if spark.catalog.databaseExists(database):
-        folder = unquote(spark.catalog.getDatabase(database).locationUri)
-        managed = any(table.tableType == "MANAGED" for table in spark.catalog.listTables(database))
-        if managed or has_entries(spark, folder):
+        if any(table.tableType == "MANAGED" for table in spark.catalog.listTables(database)):
             raise ValueError(f"dropping database {database} would delete files; drop it by hand")
+        unused = {"folder": scratch_folder(spark, "dropped")}
+        spark.sql("ALTER DATABASE IDENTIFIER(:name) SET LOCATION :folder", name | unused)
         spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", name)
     spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :folder", name | {"folder": location})
 

@@ -246,6 +246,13 @@ def test_window_forecast_beats_the_window_mean(runs, series):
     assert reported == {ticker for ticker, _ in means}
 
 
+@pytest.mark.parametrize("ticker", ["FLAT", "LINE"])
+def test_window_forecast_continues_a_series_without_noise(spark, odd_dir, ticker):
+    prices = read_table(spark, odd_dir, "daily_prices").where(f"ticker = '{ticker}'")
+    found = analysis.learned_forecast(prices).rows.toPandas()
+    assert len(found) == 18 and np.allclose(found.forecast, found.actual)
+
+
 def test_backtest_is_the_same_from_csv_and_with_tiny_spans(spark, odd_dir, tmp_path):
     prices = read_table(spark, odd_dir, "daily_prices")
     write_csv(prices, str(tmp_path / "csv"))

@@ -86,3 +86,13 @@ def test_catalog_refuses_drops_that_would_delete_files(spark, table, tmp_path):
     with pytest.raises(FileExistsError):
         catalog.save_table(table, "guarded.other", str(tmp_path / "first"))
     assert_rows(spark.table("guarded.managed"), ROWS)
+
+
+def test_recreating_a_database_forgets_its_tables_and_keeps_all_files(spark, table, tmp_path):
+    catalog.recreate_database(spark, "rebuilt", str(tmp_path / "first"))
+    catalog.save_table(table, "rebuilt.inside", str(tmp_path / "first" / "inside"))
+
+    catalog.recreate_database(spark, "rebuilt", str(tmp_path / "second"))
+
+    assert catalog.list_tables(spark, "rebuilt").isEmpty()
+    assert_rows(spark.read.parquet(str(tmp_path / "first" / "inside")), ROWS)
