@@ -142,7 +142,7 @@ def _seed(
         rows, weights = to_matrix(sample["vector"]), sample["sample_weight"].to_numpy()
         rng = np.random.default_rng([seed, k])
         starts = [_one_start(rows, weights, k, rng) for _ in range(restarts)]
-        centres = min(starts, key=lambda start: start[0])[1]
+        centres = _in_order_of_use(min(starts, key=lambda start: start[0])[1], rows)
         return pa.table({"k": sample["k"][:1], "cells": [np.append(centres, rows[:k])]})
 
     each_k = F.posexplode(F.lit(ks)).alias("task", "k")
@@ -152,6 +152,13 @@ def _seed(
     return {k: tuple(np.reshape(cells, (2, k, -1))) for k, cells in starts.collect()}
 
 
+def _in_order_of_use(centres: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Number the centres by their first row, so that equally good starts agree on the numbers."""
+    first_row = np.full(len(centres), len(rows))
+    np.minimum.at(first_row, nearest_rows(rows, centres), np.arange(len(rows)))
+    return centres[np.argsort(first_row, kind="stable")]
+
+
 def _one_start(
     rows: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
 ) -> tuple[float, np.ndarray]:
