@@ -1,26 +1,28 @@
 """Choosing a model for each series: the augmented Dickey-Fuller test and lag selection by AIC.
 
 Both compare regressions on ever more lags. Each span is reduced to the triangular QR factor of
-its lagged rows. Stacked factors give the factor of the whole series, whose last column yields
-the residual sum of squares of every nested model at once.
+its lagged rows. Factors merge into the factor of the whole series, whose last column yields the
+residual sum of squares of every nested model at once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.numeric import sum_of
+from quern.functions.numeric import ColumnOrName, sum_of
 from quern.operators.timeseries.series import Series, differenced, levels_and_changes
 
 MIN_TEST_LENGTH = 40
 STATIONARY_BELOW = -2.86
 DEPENDENT_BELOW = 1e-9
+FACTORS_PER_MERGE = 32
 
 # MacKinnon (2010), test with a constant: critical values as polynomials in 1 / observations.
 CRITICAL_VALUES = {
@@ -40,35 +42,37 @@ def unit_root_test(df: DataFrame, series: Series) -> DataFrame:
 
     Forms that are too short, or whose regressions are singular or exact, are left out.
     """
-    return _test_forms(series.training_spans(df, _test_reach(df, series)), series)
+    reach, n_spans = _extent(df, series)
+    return _test_forms(series.training_spans(df, reach), series, n_spans)
 
 
 def select_order(df: DataFrame, series: Series, max_lags: int = 10) -> DataFrame:
     """The differences ``d`` that make each series stationary, and the best lag count ``p``."""
     keys = list(series.keys)
-    spans = series.training_spans(df, max(_test_reach(df, series), max_lags + 2))
+    reach, n_spans = _extent(df, series)
+    spans = series.training_spans(df, max(reach, max_lags + 2))
     stationary_after = F.when(F.col("is_stationary"), (F.col("form") == "change").cast("int"))
     orders = (
-        _test_forms(spans, series)
+        _test_forms(spans, series, n_spans)
         .groupBy(*keys)
         .agg(F.coalesce(F.min(stationary_after), F.lit(2)).alias("d"), F.count("*").alias("forms"))
         .where(F.col("forms") == 2)
     )
-    with_constant, lags = F.col("d") == 0, F.lit(max_lags)
-    factor = _call(_autoregression_factor, "binary", "values", "lead", lags, with_constant)
+
+    with_constant = F.col("d") == 0
+    factor = _call(_lag_factor, "binary", "values", "lead", F.lit(max_lags), with_constant)
+    factors = differenced(spans.join(orders, keys), F.col("d"), most=2).withColumns(
+        {"factor": factor, "n_obs": F.col("length") - max_lags}
+    )
+    best = _call(_best_lags, "p int, aic double", "factors", "n_obs", with_constant)
     return (
-        differenced(spans.join(orders, keys), F.col("d"), most=2)
-        .withColumn("factor", factor)
-        .groupBy(*keys, "d", (F.col("length") - max_lags).alias("n_obs"))
-        .agg(F.collect_list("factor").alias("factors"))
-        .withColumn(
-            "best", _call(_best_lags, "p int, aic double", "factors", "n_obs", lags, with_constant)
-        )
+        _gather(factors, [*keys, "d", "n_obs"], n_spans)
+        .withColumn("best", best)
         .select(*keys, "d", "best.p", "n_obs", "best.aic")
     )
 
 
-def _call(function: Callable, returns: str, *arguments: Column | str) -> Column:
+def _call(function: Callable, returns: str, *arguments: ColumnOrName) -> Column:
     """Call a function once per span or per series, never per observation."""
     return F.udf(function, returns, useArrow=True)(*arguments)
 
@@ -77,22 +81,38 @@ def _max_test_lags(length: Column) -> Column:
     return F.ceil(12 * (length / 100) ** 0.25).cast("int")
 
 
-def _test_reach(df: DataFrame, series: Series) -> int:
-    lengths = df.groupBy(*series.keys).count()
-    return (lengths.agg(_max_test_lags(F.max("count"))).first()[0] or 0) + 2
+def _extent(df: DataFrame, series: Series) -> tuple[int, int]:
+    """How far back the test of the longest series looks, and the most spans a series covers."""
+    span = series.span_number(df)
+    sizes = df.groupBy(*series.keys).agg(
+        F.count("*").alias("rows"), (F.max(span) - F.min(span) + 1).alias("spans")
+    )
+    lags, spans = sizes.agg(_max_test_lags(F.max("rows")), F.max("spans")).first()
+    return (lags or 0) + 2, spans or 0
+
+
+def _gather(spans: DataFrame, keys: Sequence[str], n_spans: int, *also: Column) -> DataFrame:
+    """Each series' ``factors``, merged in stages until few are left, and any other aggregates."""
+    while n_spans > FACTORS_PER_MERGE:
+        merged = _call(_merge_packed, "binary", F.collect_list("factor")).alias("factor")
+        wider_span = F.floor(F.col("span") / FACTORS_PER_MERGE).alias("span")
+        spans = spans.groupBy(*keys, wider_span).agg(merged, *also)
+        n_spans /= FACTORS_PER_MERGE
+    return spans.groupBy(*keys).agg(F.collect_list("factor").alias("factors"), *also)
 
 
-def _test_forms(spans: DataFrame, series: Series) -> DataFrame:
+def _test_forms(spans: DataFrame, series: Series, n_spans: int) -> DataFrame:
     keys, lags = [*series.keys, "form"], F.col("lags")
-    opening = F.when(F.col("lead") <= lags, F.slice("values", 1, lags + 1))
-    outcome = "array<struct<lags_used: int, statistic: double, p_value: double>>"
-    tests = (
+    factors = (
         levels_and_changes(spans)
         .where(F.col("length") >= MIN_TEST_LENGTH)
         .withColumn("lags", _max_test_lags(F.col("length")))
         .withColumn("factor", _call(_test_factor, "binary", "values", "lead", lags))
-        .groupBy(*keys, "length", "lags")
-        .agg(F.collect_list("factor").alias("factors"), F.max(opening).alias("opening"))
+        .withColumn("opening", F.when(F.col("lead") <= lags, F.slice("values", 1, lags + 1)))
+    )
+    outcome = "array<struct<lags_used: int, statistic: double, p_value: double>>"
+    tests = (
+        _gather(factors, [*keys, "length", "lags"], n_spans, F.max("opening").alias("opening"))
         .select("*", F.inline(_call(_test_outcome, outcome, "factors", "opening", "length", lags)))
         .withColumn("n_obs", F.col("length") - 1 - F.col("lags_used"))
     )
@@ -122,18 +142,23 @@ def _test_rows(values: list[float], lead: int, lags: int) -> np.ndarray:
 
 
 def _test_factor(values: list[float], lead: int, lags: int) -> bytes:
-    return np.linalg.qr(_test_rows(values, lead, lags), mode="r").tobytes()
+    return pickle.dumps(np.linalg.qr(_test_rows(values, lead, lags), mode="r"))
 
 
-def _autoregression_factor(values: list[float], lead: int, lags: int, constant: bool) -> bytes:
+def _lag_factor(values: list[float], lead: int, lags: int, constant: bool) -> bytes:
     recent = _lagged_rows(values, lead, lags)
     rows = np.column_stack([np.ones((len(recent), int(constant))), recent[:, 1:], recent[:, 0]])
-    return np.linalg.qr(rows, mode="r").tobytes()
+    return pickle.dumps(np.linalg.qr(rows, mode="r"))
+
+
+def _merge(factors: list[bytes]) -> np.ndarray:
+    """The square factor of all the rows behind the given factors."""
+    stacked = np.vstack([pickle.loads(factor) for factor in sorted(factors)])
+    return np.linalg.qr(np.pad(stacked, [(0, stacked.shape[1]), (0, 0)]), mode="r")
 
 
-def _merge_factors(factors: list[bytes], columns: int) -> np.ndarray:
-    stacked = np.frombuffer(b"".join(sorted(factors))).reshape(-1, columns)
-    return np.linalg.qr(np.vstack([stacked, np.zeros((columns, columns))]), mode="r")
+def _merge_packed(factors: list[bytes]) -> bytes:
+    return pickle.dumps(_merge(factors))
 
 
 def _fit_scores(factor: np.ndarray, n_obs: int) -> np.ndarray:
@@ -144,16 +169,16 @@ def _fit_scores(factor: np.ndarray, n_obs: int) -> np.ndarray:
     return n_obs * np.log(np.where(unique & (rss > negligible[-1] ** 2), rss, np.inf) / n_obs)
 
 
-def _best_lags(factors: list[bytes], n_obs: int, lags: int, constant: bool) -> tuple:
+def _best_lags(factors: list[bytes], n_obs: int, constant: bool) -> tuple:
     if n_obs <= 0:
         return None, None
-    scores = _fit_scores(_merge_factors(factors, constant + lags + 1), n_obs)[int(constant) :]
-    aic = scores + 2 * np.arange(1, lags + 1)
+    scores = _fit_scores(_merge(factors), n_obs)[int(constant) :]
+    aic = scores + 2 * np.arange(1, len(scores) + 1)
     return (int(aic.argmin()) + 1, float(aic.min())) if np.isfinite(aic.min()) else (None, None)
 
 
 def _test_outcome(factors: list[bytes], opening: list[float], length: int, lags: int) -> list:
-    factor = _merge_factors(factors, lags + 3)
+    factor = _merge(factors)
     aic = _fit_scores(factor, length - 1 - lags)[1:] + 2 * np.arange(lags + 1)
     if not np.isfinite(aic).all():
         return []

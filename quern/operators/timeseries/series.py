@@ -37,6 +37,12 @@ class Series:
         """Running and whole-series totals over spans or observations."""
         return SplitWindow([*self.keys, *more_keys], "span", [self.order], null_groups=False)
 
+    def span_number(self, df: DataFrame) -> Column:
+        """The span that a row of ``df`` belongs to."""
+        is_date = isinstance(df.schema[self.order].dataType, DateType)
+        step = F.unix_date(self.order) if is_date else F.col(self.order)
+        return F.floor(step / self.span_steps)
+
     def spans(self, df: DataFrame, reach: int, keep: Sequence[str] = ()) -> DataFrame:
         """One row per ``span``, for looking back ``reach`` rows.
 
@@ -44,11 +50,8 @@ class Series:
         ``n_training`` are for training. ``values`` holds ``lead`` borrowed values and then its own.
         ``training_length`` counts the training rows of the whole series.
         """
-        is_date = isinstance(df.schema[self.order].dataType, DateType)
-        step = F.unix_date(self.order) if is_date else F.col(self.order)
-        span = F.floor(step / self.span_steps).alias("span")
         rows = F.sort_array(F.collect_set(F.struct(self.order, self.value, *keep))).alias("rows")
-        spans = materialize(df.groupBy(*self.keys, span).agg(rows))
+        spans = materialize(df.groupBy(*self.keys, self.span_number(df).alias("span")).agg(rows))
 
         window, own_values, size = self.window(), F.col("rows")[self.value], F.array_size("rows")
         recent_spans = window.all_parts.orderBy("span").rowsBetween(-reach, -1)

@@ -6,8 +6,10 @@ A drop that would take files with it is refused.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,19 +17,24 @@ from quern.runtime import scratch_folder
 from quern.sources.csv_files import CSV_DIALECT
 from quern.sources.tables import has_entries
 
+logger = logging.getLogger(__name__)
+
 
 def recreate_database(spark: SparkSession, database: str, location: str) -> None:
     """Drop the database if it is present, and create it anew and empty at ``location``.
 
     A catalog deletes a database's folder along with it, so the old database is first pointed at an
-    unused one. A Hive metastore allows that from version 3 on.
+    unused one. Where the catalog cannot do that, as before Hive 3, it is emptied and kept instead.
     """
     name = {"name": database}
     if spark.catalog.databaseExists(database):
-        if any(table.tableType == "MANAGED" for table in spark.catalog.listTables(database)):
+        tables = {table.name: table.tableType for table in spark.catalog.listTables(database)}
+        if "MANAGED" in tables.values():
             raise ValueError(f"dropping database {database} would delete files; drop it by hand")
-        unused = {"folder": scratch_folder(spark, "dropped")}
-        spark.sql("ALTER DATABASE IDENTIFIER(:name) SET LOCATION :folder", name | unused)
+        if not _relocate(spark, database, scratch_folder(spark, "dropped")):
+            for table in (table for table, kind in tables.items() if kind == "EXTERNAL"):
+                drop_table(spark, f"{database}.{table}")
+            return
         spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", name)
     spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :folder", name | {"folder": location})
 
@@ -61,3 +68,13 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
     """The names of the database's permanent tables."""
     tables = spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": database})
     return tables.where(~tables.isTemporary).select(tables.tableName.alias("table_name"))
+
+
+def _relocate(spark: SparkSession, database: str, folder: str) -> bool:
+    arguments = {"name": database, "folder": folder}
+    try:
+        spark.sql("ALTER DATABASE IDENTIFIER(:name) SET LOCATION :folder", arguments)
+    except AnalysisException as error:
+        logger.warning("keeping database %s, which cannot be moved: %s", database, error)
+        return False
+    return True

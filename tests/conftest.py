@@ -9,6 +9,8 @@ from quern.runtime import build_session
 from quern.sources.tables import from_records
 from tests.helpers import JobRuns
 
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +20,10 @@ def spark(tmp_path_factory):
     """
     settings = {
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": SHORT_LIVED_JVM,
+        "spark.broadcast.blockSize": "256k",
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

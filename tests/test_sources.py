@@ -88,7 +88,12 @@ def test_catalog_refuses_drops_that_would_delete_files(spark, table, tmp_path):
     assert_rows(spark.table("guarded.managed"), ROWS)
 
 
-def test_recreating_a_database_forgets_its_tables_and_keeps_all_files(spark, table, tmp_path):
+@pytest.mark.parametrize("can_move", [True, False])
+def test_recreating_a_database_forgets_its_tables_and_keeps_all_files(
+    spark, table, tmp_path, monkeypatch, can_move
+):
+    if not can_move:
+        monkeypatch.setattr(catalog, "_relocate", lambda *_: False)
     catalog.recreate_database(spark, "rebuilt", str(tmp_path / "first"))
     catalog.save_table(table, "rebuilt.inside", str(tmp_path / "first" / "inside"))
 
