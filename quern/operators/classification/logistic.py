@@ -83,11 +83,11 @@ def fit_ridge_logistic(
 
         return reduce_batches(stored, summarize)
 
-    solutions = _minimize(derivatives, ridges)
-    return [
-        LogisticFit(float(point[0] - point[1:] @ (mean / unit)), point[1:] / unit, deviation)
-        for point in solutions
-    ]
+    def in_own_units(point: np.ndarray) -> LogisticFit:
+        weights = np.where(deviation > 0, point[1:] / unit, 0.0)
+        return LogisticFit(float(point[0] - weights @ mean), weights, deviation)
+
+    return [in_own_units(point) for point in _minimize(derivatives, ridges)]
 
 
 @dataclass(frozen=True)

@@ -59,6 +59,7 @@ def sweep_kmeans(
         earlier = [last[k].centres if k in last else centres[k] for k in centres]
         outcomes = _lloyd_pass(points, list(centres.values()), earlier)
         for k, (clusters, moved) in zip(list(centres), outcomes, strict=True):
+            # This pass assigned by the last one's means, so it tells whether those had settled.
             if k in last and moved <= tolerance * points.total_weight:
                 settled[k] = last[k]
             elif not clusters.sizes.all():

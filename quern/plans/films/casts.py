@@ -63,7 +63,10 @@ def top_billed(cast: DataFrame, places: int = 10) -> DataFrame:
 
 
 def careers(cast: DataFrame) -> DataFrame:
-    """Roles and billing per performer and year; the career total includes undated credits."""
+    """Roles and billing per performer and year; the career total includes undated credits.
+
+    The total is a window over yearly counts, so even the busiest performer brings it few rows.
+    """
     return (
         cast.where(F.col("person").isNotNull())
         .groupBy("person", "film_year")

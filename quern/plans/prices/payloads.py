@@ -12,8 +12,9 @@ from quern.plans.job import JobResult
 from quern.runtime import with_computed
 from quern.sources.keyed_table import KeyedTable
 
+# Rows stay text at first, since a single malformed one would otherwise void the whole list.
 PAYLOAD_SCHEMA = (
-    "dataset struct<dataset_code: string, column_names: array<string>, data: array<array<string>>>"
+    "dataset struct<dataset_code: string, column_names: array<string>, data: array<string>>"
 )
 # Bar columns and their names in a payload's header.
 DATE_HEADER = "Date"
@@ -50,10 +51,11 @@ def decode_bars(
         f"{name}_at": F.array_position("dataset.column_names", header).cast("int") - 1
         for name, header in headers.items()
     }
-    rows = payloads.withColumns(places | {"ticker": F.col("dataset.dataset_code")}).select(
+    listed = payloads.withColumns(places | {"ticker": F.col("dataset.dataset_code")}).select(
         "*", F.posexplode("dataset.data").alias("pos", "row")
     )
-    cells = {name: F.get("row", f"{name}_at") for name in headers}
+    rows = with_computed(listed, {"cells": F.from_json("row", "array<string>")})
+    cells = {name: F.get("cells", f"{name}_at") for name in headers}
     bars = with_computed(rows, {"trade_date": strict_date(cells["trade_date"])}).select(
         *BAR_KEY, *(strict_number(cells[name]).alias(name) for name in NUMBER_HEADERS), *BAR_VERSION
     )

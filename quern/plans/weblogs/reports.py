@@ -71,9 +71,9 @@ def leaders(requests: DataFrame) -> DataFrame:
     return most_frequent(requests, boards, count="requests")
 
 
-def daily_hosts(requests: DataFrame) -> DataFrame:
-    """Exact distinct hosts and requests per calendar date."""
-    visits = requests.groupBy(F.to_date("request_time").alias("log_date"), "host").count()
+def daily_hosts(requests: DataFrame, day: Callable[[str], Column] = F.to_date) -> DataFrame:
+    """Exact distinct hosts and requests per date; ``day=F.dayofmonth`` pools the months."""
+    visits = requests.groupBy(day("request_time").alias("log_date"), "host").count()
     return (
         visits.where(F.col("log_date").isNotNull())
         .groupBy("log_date")

@@ -83,6 +83,13 @@ def test_logistic_search_scores_each_fold_with_its_own_optimum(records):
     assert tuned.scores == pytest.approx(expected)
 
 
+def test_logistic_search_copes_with_a_lone_positive_and_a_constant_feature(records):
+    lonely = records.withColumn("label", (F.col("id") == 0).cast("int"))
+    fit = tune_ridge_logistic(lonely, [F.col("x"), F.lit(0.1)], [1.0], folds=2).fit
+    expected = ridge_logistic(X[:, :1], np.arange(300) == 0, [1.0])
+    assert [fit.intercept, *fit.weights] == pytest.approx([*expected, 0], abs=1e-8)
+
+
 def test_forest_dependence_equals_rescoring_every_row(records, encoding, examples):
     forest = RandomForestClassifier(numTrees=7, maxDepth=4, seed=1).fit(examples)
     grid = [-1, 0.2, 3]

@@ -27,6 +27,7 @@ STATED_IN_SQL = {
     jobs.census_classification_report: sql.BASELINE_REPORT,
 }
 NEED_BOTH_LABELS = (
+    jobs.census_model_tuning,
     jobs.census_tree_models,
     jobs.census_partial_dependence,
     jobs.census_tree_tuning,
@@ -179,6 +180,15 @@ def test_tree_tuning_finds_a_depth_between_the_extremes(models, examples):
     assert best.test_accuracy > 1 - examples[1].mean()
 
 
+def test_tuned_models_beat_education_alone(models, examples):
+    trials = models[jobs.census_model_tuning].frame().sort_values("setting")
+    winners = trials.loc[trials.groupby("model").cv_auc.idxmax()]
+    assert len(trials) == 36 and trials.is_best.sum() == trials.test_auc.count() == 2
+    assert winners.is_best.all()
+    assert (winners.test_auc > roc_area(examples[0].education_num, examples[1])).all()
+    assert len(models.report(jobs.census_model_tuning, "test_classes")) == 8
+
+
 def test_ensemble_tuning_ranks_the_winners(spark, small_data_dir):
     grids = {
         "forest": Search(RandomForestClassifier(seed=1), {"maxDepth": (1, 4), "numTrees": (2, 5)}),
@@ -223,6 +233,6 @@ def test_partial_dependence(models, examples, optimum):
 
 def test_one_label_gives_no_model(write_tables, run_jobs):
     folder = census_dir(write_tables, [person(number, "<=50K") for number in range(9)])
-    unfit = [*NEED_BOTH_LABELS, jobs.census_model_tuning, jobs.census_ensemble_tuning]
+    unfit = [*NEED_BOTH_LABELS, jobs.census_ensemble_tuning]
     one_label = run_jobs(folder, unfit)
     assert not any(one_label[job].rows for job in unfit)

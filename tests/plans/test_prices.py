@@ -60,6 +60,9 @@ RESPONSES = [
             ["2017-01-05", "NaN", True, None, 8],
             ["2017-1-6", 1],
             [],
+            None,
+            7,
+            {"Date": "2017-01-09"},
         ],
     ),
     response(3, 3, ["Date"], [["2017-01-02"]], status=429),

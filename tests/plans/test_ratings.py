@@ -5,7 +5,9 @@ import math
 import numpy as np
 import pytest
 
+from quern.operators.recommend.models import predict_with_text
 from quern.operators.recommend.statistics import with_activity
+from quern.operators.text.tfidf import tfidf_vectors
 from quern.plans.ratings import duckdb_sql as sql
 from quern.plans.ratings import jobs
 from quern.plans.ratings.ingest import ingest_rating_files
@@ -151,3 +153,15 @@ def test_text_files_keep_their_blocks_across_splits(spark, odd_dir, tmp_path):
     assert_rows(result.rows.drop("line_id"), [r[1:] for r in run_sql(sql.FLAT_RATINGS, odd_dir)[1]])
     headerless = result.reports["faulty_lines"].where("reason = 'headerless'")
     assert_rows(headerless.select("line_id"), [(1,), (len(ODD_FILES["a.txt"]) + 1,)])
+
+
+def test_an_unrated_movie_is_predicted_from_its_description(spark):
+    words = ["dull slow", "witty brisk"]
+    texts = from_records(spark, [(m, words[m % 2]) for m in range(62)], "id int, text string")
+    rows = [(m, user, 2 + 2 * (m % 2), m >= 60) for m in range(62) for user in range(10)]
+    rated = from_records(spark, rows, "movie_id int, user_id int, rating int, is_test boolean")
+
+    predicted = predict_with_text(rated, tfidf_vectors(texts, "id", "text"))
+
+    unseen = predicted.where("is_test").toPandas()
+    assert len(unseen) == 20 and np.allclose(unseen.prediction, unseen.rating, atol=0.25)

@@ -4,11 +4,13 @@ import gzip
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from quern.operators.access_log import clean_requests, parse_lines
 from quern.plans.weblogs import duckdb_sql as sql
 from quern.plans.weblogs import jobs
 from quern.plans.weblogs.etl import convert_logs
+from quern.plans.weblogs.reports import daily_hosts
 from quern.sources.tables import from_records
 from quern.streaming.access_log import LINE_SCHEMA
 from tests.helpers import assert_matches_sql, assert_rows, physical_plan, read_feed, run_sql
@@ -87,6 +89,11 @@ def test_times_ignore_the_session_zone_and_its_daylight_saving_gap(spark):
     )
 
 
+def test_days_of_the_month_pool_july_and_august(spark, odd_dir):
+    requests = clean_requests(spark.read.parquet(f"{odd_dir}/access_log.parquet"))
+    assert_rows(daily_hosts(requests, day=F.dayofmonth), [(1, 2, 3), (14, 1, 1)])
+
+
 def test_filters_on_parsed_fields_do_not_repeat_the_parse(spark, odd_dir):
     lines = spark.read.parquet(f"{odd_dir}/access_log.parquet")
     timed = clean_requests(lines, ["request_time"]).where("request_time IS NOT NULL")
