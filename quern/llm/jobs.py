@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.llm import quality
+from quern.llm.decontamination import flag_leaks
 from quern.llm.jaccard_join import Similarity, jaccard_components
+from quern.llm.line_templates import TemplateTree, drop_recurring_lines
+from quern.llm.piece_model import PieceModel
 from quern.llm.suffix_dedup import remove_repeated_passages
+from quern.llm.tokenization import decoded_text, encode_documents
+from quern.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
 from quern.plans.job import JobResult
 from quern.sources.tables import read_table
 
@@ -40,6 +45,42 @@ def quality_verdicts(
     return JobResult(verdicts, {"ablations": quality.ablations(ledger)}).deliver(output_dir)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that quote a benchmark item, in whole or in part."""
+    return flag_leaks(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, after learning from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "passages",
+    )
+
+
+def piece_tokens(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Encode every document as SentencePiece ids, and check that they decode to its text."""
+    model = PieceModel.load(model_file)
+    decoded = decoded_text(F.col("token_ids"), model)
+    return encode_documents(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        (F.crc32(decoded) == F.col("text_crc32")).alias("round_trip"),
+    )
+
+
+def texts_without_boilerplate(spark: SparkSession, data_dir: str, min_texts: int = 5) -> DataFrame:
+    """Drop from every document the lines whose template recurs across documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_recurring_lines(docs, TemplateTree(min_texts=min_texts)).select("row.*", "n_dropped")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 200) -> DataFrame:
     """Tell how much of each document lies in repeated passages, with a digest of the rest."""
     trimmed = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_bytes)
