@@ -13,7 +13,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import compress
+from itertools import compress, count
 from typing import NamedTuple
 
 import numpy as np
@@ -31,12 +31,10 @@ TOKEN = re.compile(r"\w+")
 MAX_EXAMPLES, MAX_TOKENS = 50_000, 50_000
 FOLDS = 5
 FAMILY_SHINGLE_WORDS = 5
-# A token that is too rare to judge is scored by its first letters, which its inflections share.
-STEM_LETTERS = 4
 # Each token's Dirichlet prior, in documents, which the two classes share in proportion to size.
 PRIOR_DOCUMENTS = 5.0
 # A token scores only with this likelihood-ratio statistic and these log-odds at least.
-MIN_G_STATISTIC, MIN_LOG_ODDS = 16.0, 1.5
+MIN_G_STATISTIC, MIN_LOG_ODDS = 12.0, 1.5
 SIGNIFICANCE = 0.01
 
 ASSESSMENT = (
@@ -83,21 +81,15 @@ def maximal_segments(hits: Iterable[tuple[int, float]], background: float) -> li
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of telling ``words`` and ``stems``, and the ``background`` score of the rest."""
+    """The log-odds of telling tokens, and the ``background`` score of all others."""
 
-    words: Mapping[str, float]
-    stems: Mapping[str, float]
+    log_odds: Mapping[str, float]
     background: float
 
     def segments(self, tokens: Sequence[str]) -> list[Segment]:
         """The maximal scoring segments of a text's tokens."""
-        words, stems = self.words, self.stems
-        hits = [
-            (at, words.get(token) or stems[token[:STEM_LETTERS]])
-            for at, token in enumerate(tokens)
-            if token in words or token[:STEM_LETTERS] in stems
-        ]
-        return maximal_segments(hits, self.background)
+        hits = compress(count(), map(self.log_odds.__contains__, tokens))
+        return maximal_segments(((at, self.log_odds[tokens[at]]) for at in hits), self.background)
 
 
 @dataclass(frozen=True)
@@ -221,17 +213,13 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _token_counts(examples: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Candidate tokens, their documents by fold and class, and all tokens by fold and class.
-
-    A stem is counted like a token, and told from one by a closing hyphen.
-    """
+    """Candidate tokens, their documents by fold and class, and all tokens by fold and class."""
     sizes = np.zeros((FOLDS, 2))
     for fold, toxic, n_tokens in examples.groupBy("fold", "toxic").sum("n_tokens").collect():
         sizes[fold, toxic] = n_tokens
 
     def distinct_tokens(cell: int, text: str) -> Iterator[tuple]:
-        words = set(_tokens(text))
-        yield cell, [*words, *{f"{word[:STEM_LETTERS]}-" for word in words}]
+        yield cell, list(set(_tokens(text)))
 
     cells = examples.select(2 * F.col("fold") + F.col("toxic"), "text")
     clean, toxic = (F.count_if(F.col("cell") % 2 == label) for label in (0, 1))
@@ -255,7 +243,7 @@ def _token_counts(examples: DataFrame) -> tuple[list[str], np.ndarray, np.ndarra
 def _lexicon(tokens: Sequence[str], holders: np.ndarray, sizes: np.ndarray) -> Lexicon:
     """The lexicon for tokens with given document counts, in classes of ``sizes`` tokens."""
     if not sizes.all():
-        return Lexicon({}, {}, -1.0)
+        return Lexicon({}, -1.0)
     shares = sizes / sizes.sum()
     rates = (holders + PRIOR_DOCUMENTS * shares) / (sizes + PRIOR_DOCUMENTS * shares * len(tokens))
     log_odds = np.log(rates[:, 1] / rates[:, 0])
@@ -263,10 +251,6 @@ def _lexicon(tokens: Sequence[str], holders: np.ndarray, sizes: np.ndarray) -> L
     g_statistic = 2 * (holders * np.log(np.maximum(holders, 1) / expected)).sum(axis=1)
     telling = (g_statistic >= MIN_G_STATISTIC) & (log_odds >= MIN_LOG_ODDS)
     scores = dict(zip(compress(tokens, telling), log_odds[telling].tolist(), strict=True))
-    stems = {token[:-1]: score for token, score in scores.items() if token.endswith("-")}
-    words = {token: score for token, score in scores.items() if not token.endswith("-")}
-
-    counted_once = [token not in words or token[:STEM_LETTERS] not in stems for token in scores]
-    clean_rate, toxic_rate = rates[telling][counted_once].sum(axis=0).tolist()
+    clean_rate, toxic_rate = rates[telling].sum(axis=0).tolist()
     # For rare hits, the log-odds of a token being no hit is the difference of their rates.
-    return Lexicon(words, stems, clean_rate - toxic_rate)
+    return Lexicon(scores, clean_rate - toxic_rate)

@@ -74,9 +74,12 @@ def test_held_out_labels_do_not_reach_the_scores(spark, write_tables):
 
 
 def test_held_out_accuracy(spark, data_dir):
+    """Garbled sample texts keep a toxic label after losing every toxic word, so none is due."""
     folder = f"{data_dir}/../sf0.1"
-    truth = dict(stored_rows(folder, "labels", "doc_id", "toxic"))
+    labels = {row[0]: row[1:] for row in stored_rows(folder, "labels", "doc_id", "quality", "toxic")}
     scored = jobs.toxicity_scores(spark, folder).where("held_out").collect()
-    pairs = [(truth[row.doc_id], row.predicted) for row in scored if row.doc_id in truth]
-    caught, missed, wronged = (pairs.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
-    assert missed <= 0.05 * caught and wronged <= 0.05 * caught
+    cases = [(*labels[row.doc_id], row.predicted) for row in scored if row.doc_id in labels]
+    legible_toxic = [predicted for quality, toxic, predicted in cases if quality and toxic]
+    flagged = [toxic for _, toxic, predicted in cases if predicted]
+    assert sum(legible_toxic) >= 0.98 * len(legible_toxic) > 50
+    assert flagged.count(0) <= 0.05 * flagged.count(1)
