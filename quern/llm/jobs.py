@@ -9,12 +9,24 @@ from quern.llm import quality
 from quern.llm.decontamination import flag_leaks
 from quern.llm.jaccard_join import Similarity, jaccard_components
 from quern.llm.line_templates import TemplateTree, drop_recurring_lines
+from quern.llm.main_text import extract_main_text, fit_block_classifier
 from quern.llm.piece_model import PieceModel
+from quern.llm.sharding import assign_shards, equal_text_links
 from quern.llm.suffix_dedup import remove_repeated_passages
 from quern.llm.tokenization import decoded_text, encode_documents
 from quern.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
+from quern.llm.url_filter import RULE_SCHEMA, judge_urls, page_outcomes
 from quern.plans.job import JobResult
-from quern.sources.tables import read_table
+from quern.sources.tables import from_records, read_table
+
+# The crawl's standing rules, as verdict, host and path prefix.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
 
 
 def near_duplicate_groups(
@@ -75,12 +87,42 @@ def piece_tokens(spark: SparkSession, data_dir: str, model_file: str | None = No
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's url, by the standing rules or else by its host's reputation."""
+    pages, docs, labels = (read_table(spark, data_dir, t) for t in ("pages", "documents", "labels"))
+    rules = from_records(spark, URL_RULES, RULE_SCHEMA)
+    return judge_urls(pages, page_outcomes(pages, docs, labels), rules)
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str, min_texts: int = 5) -> DataFrame:
     """Drop from every document the lines whose template recurs across documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return drop_recurring_lines(docs, TemplateTree(min_texts=min_texts)).select("row.*", "n_dropped")
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article, without its menus, notices, adverts and comments."""
+    pages = read_table(spark, data_dir, "pages")
+    text = F.array_join("blocks", " ")
+    return extract_main_text(pages, fit_block_classifier(pages)).select(
+        "page_id", "url", text.alias("text"), F.length(text).cast("bigint").alias("n_chars")
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Deal the documents into shards of even bytes that keep equal texts together."""
+    docs = read_table(spark, data_dir, "documents")
+    return assign_shards(docs, equal_text_links(docs), shards).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 200) -> DataFrame:
     """Tell how much of each document lies in repeated passages, with a digest of the rest."""
     trimmed = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_bytes)
