@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.functions.documents import is_json_object
@@ -20,11 +20,16 @@ PROJECT_SCHEMA = """
     boardapprovaldate string,
     closingdate string,
     totalamt bigint,
-    mjtheme_namecode array<struct<name: string, code: string>>,
-    majorsector_percent array<struct<Name: string, Percent: bigint>>,
+    mjtheme_namecode array<string>,
+    majorsector_percent array<string>,
     sector1 struct<Name: string>,
     project_abstract struct<cdata: string>
 """
+# Lists are read as text and decoded element by element, so a junk one costs only its own fields.
+LIST_ELEMENTS = {
+    "mjtheme_namecode": "name string, code string",
+    "majorsector_percent": "Name string, Percent bigint",
+}
 
 
 def decode_projects(records: DataFrame, column: str = "doc") -> DataFrame:
@@ -32,7 +37,7 @@ def decode_projects(records: DataFrame, column: str = "doc") -> DataFrame:
     others = [name for name in records.columns if name != column]
     valid = records.where(is_json_object(column))
     decoded = with_computed(valid, {"_project": F.from_json(column, PROJECT_SCHEMA)})
-    return decoded.select(*others, "_project.*")
+    return _with_decoded_lists(decoded.select(*others, "_project.*"))
 
 
 def invalid_documents(records: DataFrame, column: str = "doc") -> DataFrame:
@@ -67,4 +72,11 @@ def load_project_lines(spark: SparkSession, input_dir: str) -> JobResult:
 
 def load_project_arrays(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load projects from files that each hold one JSON array into a typed table."""
-    return project_table(read_json_arrays(spark, input_dir, PROJECT_SCHEMA))
+    return project_table(_with_decoded_lists(read_json_arrays(spark, input_dir, PROJECT_SCHEMA)))
+
+
+def _with_decoded_lists(projects: DataFrame) -> DataFrame:
+    def decoded(name: str) -> Column:
+        return F.transform(name, lambda element: F.from_json(element, LIST_ELEMENTS[name]))
+
+    return projects.withColumns({name: decoded(name) for name in LIST_ELEMENTS})

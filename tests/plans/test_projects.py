@@ -33,6 +33,11 @@ VALID = [
     },
     {"id": "C", "mjtheme_namecode": None, "sector1": "flat", "approvalfy": 2013},
     {},
+    {
+        "id": "junk in lists",
+        "mjtheme_namecode": [{"code": "01", "name": "a"}, "junk", 7, [{"code": "9"}], {"code": "2"}],
+        "majorsector_percent": [True, {"Name": "Roads", "Percent": 40}, ""],
+    },
 ]
 # Made-up documents, broken on purpose.
 INVALID = ['{"id": "cut', '{"id": "D"} trailing', "{'id': 'E'}", '[{"id": "F"}]', "{}{}", "7", ""]
