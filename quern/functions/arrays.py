@@ -1,9 +1,13 @@
-"""Moving equally long numeric arrays between Arrow and NumPy inside tasks."""
+"""Moving numeric arrays between Arrow and NumPy inside tasks, and into MLlib vectors."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -18,3 +22,16 @@ def to_lists(matrix: np.ndarray, is_null: np.ndarray | None = None) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     mask = None if is_null is None else pa.array(is_null)
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=mask)
+
+
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector from an array of rising indexes and one of their values."""
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        indices.alias("indices"),
+        values.alias("values"),
+    )
+    # Reading a vector's stored form from JSON is the one way to build it without leaving the JVM.
+    text = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from quern.runtime import materialize
 from quern.sources.tables import from_records
 
 FEW_FEATURES = 8
+# Beyond this a Hessian is too large to gather, and ``fit_wide_logistic`` finds the same optimum.
+NEWTON_FEATURES = 512
 MAX_PASSES = 60
 # Convergence is quadratic, so the error left after a step this small is about its square.
 LAST_STEP = 1e-4
@@ -90,6 +94,16 @@ def fit_ridge_logistic(
     return [in_own_units(point) for point in _minimize(derivatives, ridges)]
 
 
+def fit_wide_logistic(examples: DataFrame, strength: float) -> LogisticFit:
+    """Minimise the mean loss plus ``strength`` / 2 times squared scaled weights, by L-BFGS.
+
+    ``features`` stay sparse and tasks return only gradients, so there may be any number of them.
+    """
+    model = LogisticRegression(regParam=strength, maxIter=1000, tol=1e-11).fit(examples)
+    deviations = examples.agg(Summarizer.std(F.col("features"))).first()[0]
+    return LogisticFit(model.intercept, model.coefficients.toArray(), deviations.toArray())
+
+
 @dataclass(frozen=True)
 class TunedLogistic:
     """The cross-validated score of each C, the best C, and its fit on all training rows."""

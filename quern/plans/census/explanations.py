@@ -12,7 +12,13 @@ from quern.functions.seeded import DEFAULT_SEED
 from quern.operators.classification import explain
 from quern.operators.classification.encoding import FeatureEncoding, training_examples
 from quern.operators.classification.linear_scorer import LinearScorer
-from quern.operators.classification.logistic import LogisticFit, RidgeProblem, fit_ridge_logistic
+from quern.operators.classification.logistic import (
+    NEWTON_FEATURES,
+    LogisticFit,
+    RidgeProblem,
+    fit_ridge_logistic,
+    fit_wide_logistic,
+)
 from quern.operators.classification.models import EVEN_ODDS, fit_models
 from quern.operators.grids import even_grid
 from quern.operators.splits import random_split
@@ -123,6 +129,9 @@ def _ridge_fit(usable: DataFrame, encoding: FeatureEncoding) -> tuple[LogisticFi
     n, rate = usable.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
     if not 0 < rate < 1:
         return None, rate
+    if len(encoding.names) > NEWTON_FEATURES:
+        examples = training_examples(usable, encoding, "person_id")
+        return fit_wide_logistic(examples, 2 * MEAN_LOSS_RIDGE), rate
     problem = RidgeProblem(2 * MEAN_LOSS_RIDGE * n, scaled=True)
     records = widen(usable, "person_id")
     return fit_ridge_logistic(records, encoding.values(), len(encoding.names), [problem])[0], rate

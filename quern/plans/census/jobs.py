@@ -22,7 +22,6 @@ from quern.plans.census import classifiers, explanations, rates, searches
 from quern.plans.census.records import (
     HIGH_INCOME,
     NUMERIC,
-    fit_encoding,
     labelled,
     named_features,
     trimmed,
@@ -66,10 +65,7 @@ def census_feature_encoding(
     spark: SparkSession, data_dir: str, encoding_dir: str | None = None
 ) -> DataFrame:
     """Encode the records as named numeric features, and save the encoding for new records."""
-    usable = _usable(spark, data_dir)
-    encoding = fit_encoding(usable)
-    encoding.save(spark, encoding_dir or scratch_folder(spark, "encoding"))
-    return named_features(usable, encoding)
+    return named_features(_usable(spark, data_dir), encoding_dir or scratch_folder(spark, "encoding"))
 
 
 def census_cv_folds(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
@@ -131,6 +127,14 @@ def census_model_tuning(
     return searches.model_tuning(_usable(spark, data_dir)).deliver(output_dir)
 
 
+def census_tuned_explanation(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Tune both income classifiers, save the winners and explain them feature by feature."""
+    folder = model_dir or scratch_folder(spark, "winners")
+    return searches.tuned_explanation(_usable(spark, data_dir), folder).deliver(output_dir)
+
+
 def census_tree_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how deep a decision tree may grow before it overfits."""
     return searches.tree_tuning(_usable(spark, data_dir))

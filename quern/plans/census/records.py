@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.operators.classification.encoding import FeatureEncoding
+from quern.operators.classification.encoding import FeatureEncoding, named_entries, vocabulary_table
 from quern.operators.cleaning import complete_rows
+from quern.sources.tables import write_table
 
 RECORD_SCHEMA = """age double, workclass string, fnlwgt double, education string,
     education_num double, marital_status string, occupation string, relationship string,
@@ -53,15 +54,9 @@ def fit_encoding(usable: DataFrame) -> FeatureEncoding:
     return FeatureEncoding.fit(usable, CATEGORICAL, NUMERIC)
 
 
-def named_features(usable: DataFrame, encoding: FeatureEncoding) -> DataFrame:
-    """The non-zero slots of every record, one row each."""
-    names = F.lit(encoding.names)
-    entries = usable.select("person_id", "label", encoding.entries())
-    return entries.where(F.col("slot").isNotNull() & (F.col("value") != 0)).select(
-        "person_id",
-        "slot",
-        names[F.col("slot")].alias("feature"),
-        F.col("value").alias("feature_value"),
-        "label",
-        F.array_size(names).alias("n_slots"),
+def named_features(usable: DataFrame, encoding_dir: str) -> DataFrame:
+    """The non-zero slots of every record, one row each. The encoding goes to ``encoding_dir``."""
+    vocabulary = write_table(vocabulary_table(usable, CATEGORICAL, NUMERIC), encoding_dir)
+    return named_entries(usable, vocabulary, ["person_id", "label"]).select(
+        "person_id", "slot", "feature", F.col("value").alias("feature_value"), "label", "n_slots"
     )

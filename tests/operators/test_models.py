@@ -8,8 +8,11 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from quern.functions.arrays import to_matrix
+from quern.operators.classification.boosting import Boosting, fit_boosted_trees
 from quern.operators.classification.encoding import FeatureEncoding, encoded, training_examples
 from quern.operators.classification.explain import dependence_grid, forest_dependence
 from quern.operators.classification.logistic import tune_ridge_logistic
@@ -67,6 +70,50 @@ def test_shared_fits_score_like_separate_fits(examples):
     assert [trial.score for trial in trials] == pytest.approx(list(expected.values()))
 
 
+def test_training_data_spans_partitions_in_proportion_to_its_rows(spark):
+    def partitions(rows):
+        records = spark.range(rows).withColumn("label", F.lit(0))
+        return training_examples(records, FeatureEncoding({}, ["id"]), "id").rdd.getNumPartitions()
+
+    assert (partitions(24_000), partitions(240_000)) == (4, 40)
+
+
+def plainly_boosted(passed, labels, is_training, settings):
+    """The probabilities of boosted trees that are grown one node at a time."""
+
+    def merit(rows):
+        return gradients[rows].sum() ** 2 / (curvatures[rows].sum() + 1)
+
+    def steps(rows, depth):
+        halves = [(rows & test, rows & ~test) for test in passed.T] if depth else []
+        sound = [pair for pair in halves if min(curvatures[half].sum() for half in pair) >= 1]
+        best = max(sound, key=lambda pair: sum(map(merit, pair)), default=())
+        if sum(map(merit, best)) > merit(rows):
+            return sum(steps(half, depth - 1) for half in best)
+        return rows * gradients[rows].sum() / (curvatures[rows].sum() + 1)
+
+    p = np.full(len(labels), 0.5)
+    for _ in range(settings.trees):
+        gradients, curvatures = (labels - p) * is_training, p * (1 - p) * is_training
+        p = 1 / (1 + (1 / p - 1) * np.exp(-settings.rate * steps(p > 0, settings.depth)))
+    return p
+
+
+def test_boosting_many_fits_at_once_grows_the_trees_of_each_alone(examples):
+    fits = [(Boosting(6, 2, 0.3), 0), (Boosting(3, 1, 0.5), None), (Boosting(6, 3), 1)]
+    styles = [(Boosting(6, symmetric=True), None), (Boosting(6, row_share=0.5), None)]
+    fitted = fit_boosted_trees(examples.repartition(3), [*fits, *styles, (Boosting(6), None)])
+    columns = "label", "fold", vector_to_array(F.col("features")), fitted.probabilities()
+    labels, folds, vectors, found = examples.select(*columns).toArrow().columns
+    found, passed = to_matrix(found).T, fitted.splits.passed(vectors)
+    for (settings, held_out), own in zip(fits, found, strict=False):
+        is_training = folds.to_numpy() != held_out
+        expected = plainly_boosted(passed, labels.to_numpy(), is_training, settings)
+        assert own[is_training] == pytest.approx(expected[is_training], abs=1e-5)
+    assert all(len(set(level[3])) == 1 for stage in fitted.stages for level in stage.levels)
+    assert not np.allclose(found[4], found[5])
+
+
 def test_ties_go_to_the_earliest_setting():
     trials = [Trial("m", n, {}, score) for n, score in enumerate([None, 0.7, 0.7, 0.1], start=1)]
     assert best_trials(trials)["m"].setting == 2

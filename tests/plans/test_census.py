@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegressionModel, RandomForestClassifier
 from pyspark.sql import functions as F
 
+from quern.operators.classification.encoding import FeatureEncoding, encoded
+from quern.operators.classification.models import score_models
 from quern.operators.classification.tuning import Search
 from quern.plans.census import duckdb_sql as sql
 from quern.plans.census import jobs, rates, searches
@@ -26,7 +28,7 @@ STATED_IN_SQL = {
     jobs.census_score_curves: sql.SCORE_CURVES,
     jobs.census_classification_report: sql.BASELINE_REPORT,
 }
-NEED_BOTH_LABELS = (
+MODEL_JOBS = (
     jobs.census_model_tuning,
     jobs.census_tree_models,
     jobs.census_partial_dependence,
@@ -36,6 +38,7 @@ NEED_BOTH_LABELS = (
     jobs.census_logistic_weights,
     jobs.census_decision_surface,
 )
+WIDE_JOBS = (jobs.census_feature_encoding, jobs.census_logistic_weights)
 
 
 def person(number, income, **changes):
@@ -83,7 +86,7 @@ def runs(request, run_jobs):
 @pytest.fixture(scope="module")
 def models(data_dir, run_jobs):
     explanations = [jobs.census_feature_importance, jobs.census_tree_leaves]
-    return run_jobs(data_dir, [*NEED_BOTH_LABELS, *explanations])
+    return run_jobs(data_dir, [*MODEL_JOBS, *explanations])
 
 
 @pytest.fixture(scope="module")
@@ -231,8 +234,65 @@ def test_partial_dependence(models, examples, optimum):
     assert curve.forest_mean.between(0.05, 0.5).all()
 
 
-def test_one_label_gives_no_model(write_tables, run_jobs):
-    folder = census_dir(write_tables, [person(number, "<=50K") for number in range(9)])
-    unfit = [*NEED_BOTH_LABELS, jobs.census_ensemble_tuning]
-    one_label = run_jobs(folder, unfit)
-    assert not any(one_label[job].rows for job in unfit)
+def test_importance_spread_is_that_over_the_trees(models):
+    table = models[jobs.census_feature_importance].frame()
+    forest = table[table.model == "forest"]
+    assert ((table.spread > 0) == (table.importance > 0)).all()
+    assert (forest.spread**2 <= forest.importance * (1 - forest.importance)).all()
+
+
+def test_the_full_ensemble_search_varies_everything(spark, small_data_dir):
+    trials = jobs.census_ensemble_tuning(spark, small_data_dir).toPandas()
+    varied = trials.groupby("model")[["trees", "depth", "learning_rate", "sampling_rate"]].nunique()
+    assert (varied.drop("forest") >= 2).all(axis=None) and len(varied) == 4
+    assert (trials.groupby("model").trees.max() >= 100).all()
+    winners = trials[trials.is_best]
+    assert sorted(winners.place) == [1, 2, 3, 4]
+    assert (winners.cv_accuracy > 1 - design_matrix(small_data_dir)[1].mean()).all()
+
+
+def test_tuned_winners_are_saved_and_explained(spark, models, examples, tmp_path):
+    table = jobs.census_tuned_explanation(spark, models.data_dir, str(tmp_path)).toPandas()
+    winners = models[jobs.census_model_tuning].frame().query("is_best").set_index("model")
+    assert (table.setting == table.model.map(winners.setting)).all()
+    assert np.allclose(table.test_auc, table.model.map(winners.test_auc))
+    (x, y), by_feature = examples, table.set_index(["model", "feature"]).sort_index()
+    weights, importances = by_feature.weight["logistic"], by_feature.importance["boosted"]
+    assert roc_area(x @ weights[x.columns], y) == pytest.approx(winners.test_auc.logistic, abs=0.06)
+    assert importances.sum() == pytest.approx(1) and importances[["age", "education_num"]].all()
+
+    encoding = FeatureEncoding.load(spark, f"{tmp_path}/encoding")
+    records = encoded(labelled(read_table(spark, models.data_dir, "census")), encoding, ["person_id"])
+    saved = {"logistic": LogisticRegressionModel.load(f"{tmp_path}/logistic")}
+    scored = score_models(saved, records).toPandas().set_index("person_id").probability[x.index]
+    assert np.allclose(scored, sigmoid(weights[["intercept", *x.columns]].values, x.values))
+
+
+def test_thousands_of_categories(write_tables, run_jobs):
+    rows = [
+        person(n, ">50K" if n % 7 < 2 else "<=50K", occupation=f"job {n % 6000}") for n in range(7000)
+    ]
+    wide = run_jobs(census_dir(write_tables, rows), WIDE_JOBS)
+    assert_matches_sql(wide[jobs.census_feature_encoding], sql.NAMED_FEATURES, wide.data_dir)
+
+    # At the optimum, each feature's mean loss gradient balances that of its penalty.
+    entries, weights = (wide[job].frame() for job in WIDE_JOBS)
+    weights, by_person = weights.set_index("feature"), entries.person_id
+    terms = entries.feature_value * entries.feature.map(weights.weight)
+    margin = terms.groupby(by_person).transform("sum") + weights.weight["intercept"]
+    pulls = entries.feature_value * (entries.label - 1 / (1 + np.exp(-margin))) / len(rows)
+    used = weights.dropna().query("weight != 0")
+    scaled_pull = pulls.groupby(entries.feature).sum()[used.index] * used.weight / used.scaled_weight
+    assert len(used) > 6000 and np.allclose(scaled_pull / 0.01, used.scaled_weight, atol=5e-4)
+
+
+@pytest.mark.parametrize("positives", [0, 4])
+def test_a_missing_or_rare_label_loses_no_rows(write_tables, run_jobs, positives):
+    rows = [person(number, ">50K" if number < positives else "<=50K") for number in range(30)]
+    expected = {jobs.census_income_models: 60, jobs.census_tree_tuning: 12}
+    if not positives:
+        expected = dict.fromkeys(MODEL_JOBS, 0) | expected
+        expected |= {jobs.census_tree_models: 90, jobs.census_model_tuning: 36}
+    runs = run_jobs(census_dir(write_tables, rows), expected)
+    assert {job: len(runs[job].rows) for job in expected} == expected
+    assert positives or {row.probability for row in runs[jobs.census_tree_models].rows} == {0}
