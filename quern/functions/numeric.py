@@ -21,6 +21,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named_column(name: str) -> Column:
+    """The column with exactly this name, which may hold dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and everywhere if there is none."""
     return reduce(operator.and_, conditions, F.lit(True))

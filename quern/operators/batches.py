@@ -76,13 +76,15 @@ def map_tiles(
     schema: StructType | str,
     group: str | None = None,
     groups: int = 1,
+    upper_half: bool = False,
 ) -> DataFrame:
     """Run ``kernel`` on each block of queries with each block of candidates.
 
     This is a blocked matrix product, for results that depend on every candidate. Both sides number
     their blocks from 0 in a ``block`` column. A task holds two bounded blocks whatever the skew,
     and the kernel reduces its tile to a few rows per query, so pairs never become rows. Independent
-    products can run together, numbered from 0 in a ``group`` column.
+    products can run together, numbered from 0 in a ``group`` column. For a table against itself,
+    ``upper_half`` leaves out the tiles whose query block comes after their candidate block.
     """
     tasks = groups * blocks[0] * blocks[1]
     first_tile = F.col(group) * blocks[0] * blocks[1] if group else F.lit(0)
@@ -91,6 +93,9 @@ def map_tiles(
         start = (first_tile + F.col("block") * own_step).cast("int")
         tiles = F.sequence(start, start + (other_blocks - 1) * other_step, F.lit(other_step))
         copies = side.withColumn("_tile", F.explode(tiles)).drop("block")
+        if upper_half:
+            in_group = F.col("_tile") % (blocks[0] * blocks[1])
+            copies = copies.where(F.floor(in_group / blocks[1]) <= in_group % blocks[1])
         # Fresh column names keep the sides apart when both come from the same table.
         return copies.toDF(*copies.columns).repartitionById(tasks, "_tile").groupBy("_tile")
 

@@ -1,94 +1,106 @@
-"""Affinity propagation (Frey and Dueck 2007), level by level (Zhang, Furtlehner and Sebag 2008).
+"""Affinity propagation (Frey and Dueck 2007) over a sparse neighbour graph.
 
-Messages between all pairs do not scale. They are passed inside bounded random blocks instead, and
-the exemplars of one level, weighted by the points they stand for, are the input of the next.
+The messages are two columns of the edge table. Responsibilities are a window over each point's
+outgoing edges and availabilities one over its incoming edges, so a task holds no more than those.
 """
 
 from __future__ import annotations
 
-import math
+import logging
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from quern.functions.arrays import to_matrix
-from quern.functions.seeded import DEFAULT_SEED, seeded_bucket
-from quern.operators.clustering.points import Points, squared_distances
-from quern.runtime import materialize, spread
+from quern.functions.seeded import seeded_uniform
+from quern.operators.clustering.points import Points
+from quern.sources.tables import snapshot
 
-POINTS_PER_BLOCK = 400
-MAX_MESSAGES = 300
-STABLE_FOR = 15
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS, STABLE_FOR, ITERATIONS_PER_SNAPSHOT = 400, 15, 5
+
+
+@dataclass(frozen=True)
+class Exemplars:
+    """The points with their ``exemplar``, and whether the choice of exemplars came to rest."""
+
+    rows: DataFrame
+    iterations: int
+    converged: bool
 
 
 def find_exemplars(
     points: Points,
-    damping: float = 0.8,
-    seed: int = DEFAULT_SEED,
-    points_per_block: int = POINTS_PER_BLOCK,
-) -> tuple[list, np.ndarray]:
-    """The ids and the vectors of the exemplars, by rising id; there is at most a block of them."""
-    rows, count, level = points.rows.select("vector", "point_id", "weight"), points.count, 0
-    if not count:
-        return [], np.empty((0, 0))
-    reluctance = 1.0
-    while True:
-        blocks = math.ceil(count / points_per_block)
-        # An exemplar costs the median distance, times the rows that a place in a block stands for.
-        cost = reluctance * max(1, points.total_weight / (blocks * points_per_block))
-        rows = _one_level(rows, blocks, f"affinity-{seed}-{level}", damping, cost)
-        if blocks == 1:
-            exemplars = rows.toArrow().sort_by("point_id")
-            return exemplars["point_id"].to_pylist(), to_matrix(exemplars["vector"])
-        before, count, level = count, rows.count(), level + 1
-        if count > before / 2:
-            reluctance *= 2
-
-
-def _one_level(rows: DataFrame, blocks: int, seed: str, damping: float, cost: float) -> DataFrame:
-    def keep_exemplars(block: pa.Table) -> pa.Table:
-        block = block.sort_by("point_id")
-        vectors, weights = to_matrix(block["vector"]), block["weight"].to_numpy()
-        distances = squared_distances(vectors, vectors)
-        similarity = -distances * weights[:, None]
-        np.fill_diagonal(similarity, -cost * np.median(distances))
-        exemplars = _pass_messages(similarity, damping)
-        represented = np.bincount(distances[:, exemplars].argmin(axis=1), weights, len(exemplars))
-        chosen = block.select(["vector", "point_id"]).take(exemplars)
-        return chosen.append_column("weight", pa.array(represented.astype(int)))
-
-    in_blocks = spread(rows.withColumn("block", seeded_bucket(seed, blocks, "point_id")), "block")
-    return materialize(in_blocks.groupBy("block").applyInArrow(keep_exemplars, rows.schema))
-
-
-def _pass_messages(similarity: np.ndarray, damping: float) -> np.ndarray:
-    """The positions of the exemplars, at least one; the diagonal holds each point's preference."""
-    index = np.arange(len(similarity))
-    if len(index) == 1:
-        return index
+    graph: DataFrame,
+    preference: float | None = None,
+    damping: float = 0.7,
+    max_iterations: int = MAX_ITERATIONS,
+) -> Exemplars:
+    """Choose exemplars on a ``neighbour_graph``; each point follows the nearest that it links to.
+
+    They maximise ``preference`` per exemplar less all rows' squared distances to theirs. The default
+    is minus the mean squared distance between two rows; a lower one gives fewer exemplars.
+    """
+    if preference is None:
+        preference = -_mean_squared_distance(points)
+    is_own = F.col("a") == F.col("b")
+    similarity = F.when(is_own, preference).otherwise(-F.col("weight_a") * F.col("squared"))
     # Exact ties make the messages oscillate, so a fixed trace of noise breaks them.
-    similarity = similarity * (1 + 1e-6 * np.random.default_rng(0).random(similarity.shape))
-    responsibility, availability = np.zeros_like(similarity), np.zeros_like(similarity)
-    exemplars, unchanged = index[:0], 0
-    for _ in range(MAX_MESSAGES):
-        offers = similarity + availability
-        favourite, best = offers.argmax(axis=1), offers.max(axis=1, keepdims=True)
-        offers[index, favourite] = -np.inf
-        update = similarity - best
-        update[index, favourite] = similarity[index, favourite] - offers.max(axis=1)
-        responsibility += (1 - damping) * (update - responsibility)
-
-        support = responsibility.clip(min=0)
-        support[index, index] = responsibility[index, index]
-        from_others = support.sum(axis=0) - support
-        update = from_others.clip(max=0)
-        update[index, index] = from_others[index, index]
-        availability += (1 - damping) * (update - availability)
-
-        evidence = responsibility[index, index] + availability[index, index]
-        previous, exemplars = exemplars, np.flatnonzero(evidence > 0)
-        unchanged = unchanged + 1 if len(exemplars) and np.array_equal(previous, exemplars) else 0
-        if unchanged == STABLE_FOR:
-            break
-    return exemplars if len(exemplars) else evidence.argmax(keepdims=True)
+    start = {
+        "similarity": similarity * (1 + 1e-3 * seeded_uniform("affinity", "a", "b")),
+        "responsibility": F.lit(0.0),
+        "availability": F.lit(0.0),
+        "is_exemplar": F.lit(False),
+        "unchanged_for": F.lit(0),
+    }
+    edges = graph.withColumns(start).drop("weight_a", "weight_b")
+
+    iterations, converged = 0, points.count < 2
+    while not converged and iterations < max_iterations:
+        for _ in range(ITERATIONS_PER_SNAPSHOT):
+            edges, iterations = _pass_messages(edges, damping), iterations + 1
+        edges = snapshot(edges)
+        is_at_rest = F.bool_or("is_exemplar") & (F.min("unchanged_for") >= STABLE_FOR)
+        converged = edges.agg(is_at_rest).first()[0]
+    if not converged:
+        logger.warning("affinity propagation had not converged after %d iterations", iterations)
+
+    offers = edges.join(edges.where("is_exemplar").select("b"), "b", "left_semi")
+    nearest = offers.groupBy(F.col("a").alias("point_id")).agg(
+        F.min(F.struct("squared", ~is_own, "b"))["b"].alias("exemplar")
+    )
+    assigned = points.rows.join(nearest, "point_id", "left")
+    exemplar = F.coalesce("exemplar", "point_id")
+    return Exemplars(snapshot(assigned.withColumn("exemplar", exemplar)), iterations, converged)
+
+
+def _mean_squared_distance(points: Points) -> float:
+    cells = points.rows.select("weight", F.posexplode("vector").alias("axis", "x"))
+    mean, square = (F.sum(F.col("weight") * F.col("x") ** n) / F.sum("weight") for n in (1, 2))
+    variances = cells.groupBy("axis").agg((square - mean**2).alias("variance"))
+    return 2 * (variances.agg(F.sum("variance").cast("float")).first()[0] or 0.0)
+
+
+def _pass_messages(edges: DataFrame, damping: float) -> DataFrame:
+    is_own = F.col("a") == F.col("b")
+    responsibility, availability = F.col("responsibility"), F.col("availability")
+
+    offer = F.col("similarity") + availability
+    ranked = Window.partitionBy("a").orderBy(F.desc("offer"))
+    best_other = F.when(F.row_number().over(ranked) == 1, F.lead("offer").over(ranked))
+    update = F.col("similarity") - F.coalesce(best_other, F.first("offer").over(ranked))
+    edges = edges.withColumn("offer", offer).withColumn(
+        "responsibility", damping * responsibility + (1 - damping) * update
+    )
+
+    support = F.when(is_own, responsibility).otherwise(F.greatest(responsibility, F.lit(0.0)))
+    from_others = F.sum(support).over(Window.partitionBy("b")) - support
+    update = F.when(is_own, from_others).otherwise(F.least(from_others, F.lit(0.0)))
+    edges = edges.drop("offer").withColumn(
+        "availability", damping * availability + (1 - damping) * update
+    )
+
+    is_exemplar = is_own & (responsibility + availability > 0)
+    unchanged_for = F.when(is_exemplar == F.col("is_exemplar"), F.col("unchanged_for") + 1)
+    return edges.withColumns({"unchanged_for": unchanged_for.otherwise(0), "is_exemplar": is_exemplar})

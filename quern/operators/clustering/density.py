@@ -62,12 +62,15 @@ def density_clusters(
         labelled = points.rows.withColumns({"own": own, "touched": own})
     else:
         labelled = _spread_labels(points, materialize(neighbours), min_weight)
+    return with_kinds(labelled).select(*points.rows.columns, "kind", "cluster_id")
+
+
+def with_kinds(labelled: DataFrame) -> DataFrame:
+    """Turn each point's ``own`` cluster and the one it has ``touched`` into ``kind`` and cluster."""
     kind = F.when(F.col("own").isNotNull(), "core").when(F.col("touched").isNotNull(), "border")
-    return labelled.select(
-        *points.rows.columns,
-        kind.otherwise("noise").alias("kind"),
-        F.coalesce("own", "touched", F.lit(NOISE)).alias("cluster_id"),
-    )
+    cluster_id = F.coalesce("own", "touched", F.lit(NOISE))
+    outcome = {"kind": kind.otherwise("noise"), "cluster_id": cluster_id}
+    return labelled.withColumns(outcome).drop("own", "touched")
 
 
 def _spread_labels(points: Points, neighbours: DataFrame, min_weight: int) -> DataFrame:

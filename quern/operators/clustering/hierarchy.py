@@ -1,19 +1,25 @@
-"""Complete-linkage clustering, started from a bounded number of small groups of near points."""
+"""Complete-linkage clustering, started from small groups of near points."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.operators.clustering.kmeans import fit_kmeans, nearest_centre
-from quern.operators.clustering.points import Points, squared_distances
-from quern.runtime import materialize
+from quern.functions.arrays import to_matrix
+from quern.functions.seeded import seeded_bucket
+from quern.operators.batches import block_counts, map_tiles
+from quern.operators.clustering.kmeans import nearest_centre
+from quern.operators.clustering.points import Points, distance_steps
+from quern.runtime import materialize, spread
 from quern.sources.tables import from_records
 
-SMALL_GROUPS = 128
+SMALL_GROUPS = 1024
+SHRINK_FACTOR = 16
 
 
 def hierarchical_clusters(
@@ -21,15 +27,17 @@ def hierarchical_clusters(
 ) -> DataFrame:
     """Each point once per ``k`` that the points allow, with its cluster's smallest point id.
 
-    K-means forms the small groups over all points, and only their means are merged. The cuts are
-    nested: one cluster fewer means that exactly two were merged.
+    The points gather around at most ``groups`` centres that are chosen farthest first, which keeps
+    the widest group narrow (Gonzalez 1985). Groups then merge by the exact distance between their
+    farthest members. The cuts are nested: one cluster fewer means that exactly two were merged.
     """
-    small = fit_kmeans(points, groups, restarts=1, tolerance=0.05)
-    grouped = materialize(points.rows.withColumn("group", nearest_centre(small.centres, "vector")))
+    centres = _farthest_first(points, groups)
+    grouped = materialize(points.rows.withColumn("group", nearest_centre(centres, "vector")))
     first_ids = dict(grouped.groupBy("group").agg(F.min("point_id")).collect())
-    cuts = complete_linkage(small.means)
+    filled = sorted(first_ids)
+    cuts = complete_linkage(_farthest_members(grouped, points.count, groups)[np.ix_(filled, filled)])
     names = [
-        (group, k, min(first_ids[member] for member in cluster))
+        (filled[group], k, min(first_ids[filled[member]] for member in cluster))
         for k in ks
         for cluster in cuts.get(k, [])
         for group in cluster
@@ -39,18 +47,61 @@ def hierarchical_clusters(
     return grouped.join(F.broadcast(table), "group").drop("group")
 
 
-def complete_linkage(centres: np.ndarray) -> dict[int, list[list[int]]]:
-    """For every number of clusters, the positions of the centres in each cluster."""
-    clusters = {position: [position] for position in range(len(centres))}
+def complete_linkage(distances: np.ndarray) -> dict[int, list[list[int]]]:
+    """For every number of clusters, which rows of a symmetric distance matrix each cluster holds."""
+    clusters = {position: [position] for position in range(len(distances))}
     if not clusters:
         return {}
     cuts = {len(clusters): list(clusters.values())}
-    farthest = squared_distances(centres, centres)
+    farthest = distances.astype(float)
     np.fill_diagonal(farthest, np.inf)
     while len(clusters) > 1:
-        kept, merged = divmod(int(farthest.argmin()), len(centres))
+        kept, merged = divmod(int(farthest.argmin()), len(distances))
         farthest[kept] = farthest[:, kept] = np.maximum(farthest[kept], farthest[merged])
         farthest[merged] = farthest[:, merged] = np.inf
         clusters[kept] = clusters[kept] + clusters.pop(merged)
         cuts[len(clusters)] = list(clusters.values())
     return cuts
+
+
+def _farthest_first(points: Points, groups: int) -> np.ndarray:
+    """Up to ``groups`` well-spread vectors by rising id: those of blocks, and then theirs in turn."""
+
+    def spread_out(block: pa.Table) -> pa.Table:
+        block = block.sort_by("point_id")
+        vectors, gaps = to_matrix(block["vector"]), np.full(len(block), np.inf)
+        for _ in range(min(groups, len(block))):
+            farthest = gaps.argmax()
+            gaps = np.minimum(gaps, np.square(vectors - vectors[farthest]).sum(axis=1))
+            gaps[farthest] = -1
+        return block.filter(gaps < 0).drop_columns("block")
+
+    rows, most = points.rows.select("point_id", "vector"), points.count
+    while most > groups:
+        blocks = math.ceil(most / (SHRINK_FACTOR * groups))
+        dealt = spread(rows.withColumn("block", seeded_bucket(most, blocks, "point_id")), "block")
+        rows, most = dealt.groupBy("block").applyInArrow(spread_out, rows.schema), blocks * groups
+    return to_matrix(rows.toArrow().sort_by("point_id")["vector"]) if most else np.empty((0, 0))
+
+
+def _farthest_members(grouped: DataFrame, n_points: int, groups: int) -> np.ndarray:
+    """The greatest squared distance between the members of each two groups."""
+
+    def farthest_in_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+        right, found = right.sort_by("group"), np.zeros((groups, groups))
+        theirs, starts = np.unique(right["group"].to_numpy(), return_index=True)
+        for first, distances in distance_steps(left["vector"], right["vector"]):
+            ours = left["group"].to_numpy()[first : first + len(distances), None]
+            np.maximum.at(found, (ours, theirs), np.maximum.reduceat(distances, starts, axis=1))
+        a, b = np.nonzero(upper := np.triu(np.maximum(found, found.T), 1))
+        # Single precision hides the rounding that differs from one tile to the next.
+        return pa.table({"a": a, "b": b, "squared": upper[a, b].astype(np.float32)})
+
+    blocks = max(block_counts(grouped.sparkSession, n_points, n_points))
+    side = grouped.withColumn("block", seeded_bucket("far", blocks, "point_id"))
+    schema = "a long, b long, squared float"
+    tiles = map_tiles(side, side, (blocks, blocks), farthest_in_tile, schema, upper_half=True)
+    a, b, squared = tiles.groupBy("a", "b").max("squared").toArrow().columns
+    farthest = np.zeros((groups, groups))
+    farthest[a.to_numpy(), b.to_numpy()] = squared.to_numpy()
+    return farthest + farthest.T

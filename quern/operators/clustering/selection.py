@@ -23,7 +23,9 @@ GAP_SCHEMA = """k int, n_members bigint, n_draws int, log_ss double, baseline_lo
     gap double, gap_error double, is_chosen boolean"""
 
 
-def elbow_and_silhouette(points: Points, ks: Iterable[int]) -> tuple[DataFrame, DataFrame]:
+def elbow_and_silhouette(
+    points: Points, ks: Iterable[int], max_probes: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Both curves for the ``ks`` below the number of points, and each k's ``cluster`` per point."""
     spark, ks = points.rows.sparkSession, [k for k in ks if 1 < k < points.count]
     if not ks:
@@ -38,7 +40,7 @@ def elbow_and_silhouette(points: Points, ks: Iterable[int]) -> tuple[DataFrame,
         return df.withColumn("k", F.lit(ks)[F.col("labelling")]).drop("labelling")
 
     sums = [(k, points.total_weight, fits[1].within_ss.sum(), fits[k].within_ss.sum()) for k in ks]
-    silhouettes = by_k(mean_silhouettes(points, labelled, len(ks)))
+    silhouettes = by_k(mean_silhouettes(points, labelled, len(ks), max_probes))
     curves = from_records(spark, sums, CURVE_SCHEMA).join(silhouettes, "k")
     placed = top_k(curves, [F.desc("silhouette"), "k"], len(ks))
     return placed.withColumn("is_best", F.col("place") == 1).drop("place"), by_k(labelled)
@@ -51,16 +53,10 @@ def gap_statistic(
     spark, ks = points.rows.sparkSession, sorted(k for k in ks if k < points.count)
     if not ks:
         return empty_table(spark, GAP_SCHEMA)
-    cells = points.rows.select(F.posexplode("vector"))
-    box = sorted(cells.groupBy("pos").agg(F.min("col"), F.max("col")).collect())
 
     def log_sums(draw: int | None) -> np.ndarray:
-        if draw is None:
-            fits = sweep_kmeans(points, ks, seed)
-        else:
-            # Without structure all local optima are alike, and late passes barely lower the sum.
-            uniform = _uniform_points(points, box, f"baseline-{seed}-{draw}")
-            fits = sweep_kmeans(uniform, ks, seed, restarts=1, tolerance=0.03)
+        sample = points if draw is None else uniform_baseline(points, draw, seed)
+        fits = sweep_kmeans(sample, ks, seed)
         return np.log([fits[k].within_ss.sum() for k in ks])
 
     observed, *baselines = in_parallel(spark, log_sums, [None, *range(draws)])
@@ -74,9 +70,12 @@ def gap_statistic(
     return from_records(spark, rows, GAP_SCHEMA)
 
 
-def _uniform_points(points: Points, box: list[tuple], seed: str) -> Points:
-    spark, n = points.rows.sparkSession, points.total_weight
-    cells = (low + (high - low) * seeded_uniform(f"{seed}-{axis}", "id") for axis, low, high in box)
+def uniform_baseline(points: Points, draw: int, seed: int = DEFAULT_SEED) -> Points:
+    """As many points as there are rows, drawn evenly from their bounding box."""
+    spark, n, name = points.rows.sparkSession, points.total_weight, f"baseline-{seed}-{draw}"
+    by_axis = points.rows.select(F.posexplode("vector")).groupBy("pos")
+    box = sorted(by_axis.agg(F.min("col"), F.max("col")).collect())
+    cells = (low + (high - low) * seeded_uniform(f"{name}-{axis}", "id") for axis, low, high in box)
     rows = spark.range(0, n, numPartitions=task_count(spark, n, POINTS_PER_TASK)).select(
         F.array(*cells).alias("vector"), F.col("id").alias("point_id"), F.lit(1).alias("weight")
     )

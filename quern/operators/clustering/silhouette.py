@@ -3,6 +3,7 @@
 A point's silhouette depends on its distance to every other point. Those distances exist only
 inside tiles. Points are blocked in cluster order, so just the first and last cluster of a block can
 continue in another, and a tile answers with at most four rows per point whatever the cluster count.
+Each two blocks meet once, and their distances serve the points of both.
 """
 
 from __future__ import annotations
@@ -18,35 +19,41 @@ from quern.operators.batches import block_counts, map_tiles
 from quern.operators.clustering.points import Points, distance_steps
 from quern.operators.ordering import with_position
 
-# Silhouettes lie between -1 and 1, so this many probes keep the standard error below 0.008 in
-# the worst case and near 0.002 in practice.
-MAX_PROBES = 16_384
 POINT = ("labelling", "cluster", "point_id")
 
 
 def point_silhouettes(
-    labelled: DataFrame, n_points: int, probes: DataFrame, n_probes: int, labellings: int = 1
+    labelled: DataFrame, n_points: int, labellings: int = 1, probes: DataFrame | None = None
 ) -> DataFrame:
-    """``own_distance``, ``other_distance`` and ``silhouette`` of each probe among all points.
+    """``own_distance``, ``other_distance`` and ``silhouette`` of each point among all points.
 
-    Both tables have the ``POINT`` columns and ``vector``, with the given number of rows per
-    labelling; ``labelled`` also has ``weight``. Labellings are numbered from 0, and one with a
-    single cluster gives no rows.
+    ``labelled`` has the ``POINT`` columns, ``vector`` and ``weight``, with ``n_points`` rows per
+    labelling. Labellings are numbered from 0, and one with a single cluster gives no rows. With
+    ``probes``, only each ``point_id`` listed there is answered.
     """
+    n_probes = n_points if probes is None else probes.count()
     blocks = block_counts(labelled.sparkSession, n_probes, n_points, labellings)
+    if probes is None:
+        blocks = (max(blocks),) * 2
     in_order = with_position(labelled.select(*POINT, "vector", "weight"), POINT[1:], ["labelling"])
+    askers = everyone = in_order.withColumn(
+        "block", F.floor(F.col("position") * blocks[1] / F.col("group_size"))
+    )
+    if probes is not None:
+        probe_block = seeded_bucket("probe", blocks[0], "point_id")
+        askers = in_order.join(probes, "point_id", "left_semi").withColumn("block", probe_block)
     shape = labelled.select(*POINT, F.col("cluster").alias("other")).withColumns(
         {"total": F.lit(0.0), "members": F.lit(0.0)}
     )
-    probe_block = seeded_bucket("probe", blocks[0], "point_id")
     tiles = map_tiles(
-        probes.select(*POINT, "vector", probe_block.alias("block")),
-        in_order.withColumn("block", F.floor(F.col("position") * blocks[1] / F.col("group_size"))),
+        askers,
+        everyone,
         blocks,
-        _distance_sums,
+        _mutual_sums if probes is None else _probe_sums,
         shape.schema.toNullable(),
         group="labelling",
         groups=labellings,
+        upper_half=probes is None,
     )
     is_own, total, members = F.col("other") == F.col("cluster"), F.col("total"), F.col("members")
     own, other = F.col("own_distance"), F.col("other_distance")
@@ -67,36 +74,62 @@ def mean_silhouettes(
     points: Points,
     labelled: DataFrame,
     labellings: int,
-    max_probes: int | None = MAX_PROBES,
+    max_probes: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The mean ``silhouette`` of each ``labelling`` of the points.
 
-    It is exact up to ``max_probes`` distinct points, or always if that is None. Beyond, it averages
-    the exact silhouettes of a weighted sample, which keeps the work linear in the number of points.
+    It is exact, and takes every pair of distinct points. With ``max_probes`` it averages the exact
+    silhouettes of a weighted sample of that size instead, which takes linear work.
     """
     n_probes = min(points.count, max_probes or points.count)
     sample = points.sample(n_probes, seed).select("point_id", "sample_weight")
-    probes = labelled.join(sample, "point_id", "left_semi")
     mean = F.sum(F.col("silhouette") * F.col("sample_weight")) / F.sum("sample_weight")
     return (
-        point_silhouettes(labelled, points.count, probes, n_probes, labellings)
+        point_silhouettes(labelled, points.count, labellings, sample if max_probes else None)
         .join(sample, "point_id")
         .groupBy("labelling")
         .agg(mean.alias("silhouette"))
     )
 
 
-def _distance_sums(probes: pa.Table, block: pa.Table) -> pa.Table:
-    """Per probe, the distance sums to its own, the two outer and the nearest inner cluster."""
-    block = block.sort_by("position")
-    clusters, starts = np.unique(block["cluster"].to_numpy(), return_index=True)
-    weights = block["weight"].to_numpy().astype(float)
-    totals, members = np.zeros((len(probes), len(clusters))), np.add.reduceat(weights, starts)
-    for first, squares in distance_steps(probes["vector"], block["vector"]):
-        weighted = np.multiply(np.sqrt(squares, out=squares), weights, out=squares)
-        totals[first : first + len(weighted)] = np.add.reduceat(weighted, starts, axis=1)
+class _Block:
+    """A block's points in cluster order, and the clusters that they make up."""
+
+    def __init__(self, points: pa.Table) -> None:
+        self.points = points.sort_by("position")
+        self.clusters, self.starts, self.cluster_of = np.unique(
+            self.points["cluster"].to_numpy(), return_index=True, return_inverse=True
+        )
+        self.weights = self.points["weight"].to_numpy().astype(float)
+
+
+def _probe_sums(probes: pa.Table, points: pa.Table) -> pa.Table:
+    return _distance_sums(_Block(probes), _Block(points), both_ways=False)
 
+
+def _mutual_sums(left: pa.Table, right: pa.Table) -> pa.Table:
+    ours, theirs = _Block(left), _Block(right)
+    return _distance_sums(ours, theirs, ours.points["position"] != theirs.points["position"])
+
+
+def _distance_sums(ours: _Block, theirs: _Block, both_ways: bool) -> pa.Table:
+    """The sums from our points to their clusters, and if asked, from their points to ours."""
+    outward = np.zeros((len(ours.weights), len(theirs.clusters)))
+    inward = np.zeros((len(ours.clusters), len(theirs.weights) * both_ways))
+    for first, squares in distance_steps(ours.points["vector"], theirs.points["vector"]):
+        rows, distances = slice(first, first + len(squares)), np.sqrt(squares, out=squares)
+        outward[rows] = np.add.reduceat(distances * theirs.weights, theirs.starts, axis=1)
+        if both_ways:
+            clusters, starts = np.unique(ours.cluster_of[rows], return_index=True)
+            inward[clusters] += np.add.reduceat(distances * ours.weights[rows, None], starts)
+    directions = [(ours.points, theirs, outward), (theirs.points, ours, inward.T)]
+    return pa.concat_tables(_needed_sums(*direction) for direction in directions[: 1 + both_ways])
+
+
+def _needed_sums(probes: pa.Table, block: _Block, totals: np.ndarray) -> pa.Table:
+    """Per probe, the distance sums to its own, the two outer and the nearest inner cluster."""
+    clusters, members = block.clusters, np.add.reduceat(block.weights, block.starts)
     needed = probes["cluster"].to_numpy()[:, None] == clusters
     needed[:, [0, -1]] = True
     nearest_inner = np.where(needed, np.inf, totals / members).argmin(axis=1)

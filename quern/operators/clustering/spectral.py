@@ -1,59 +1,104 @@
-"""Spectral clustering through landmarks (Chen and Cai 2011), with affinity exp(-gamma d^2).
+"""Spectral clustering (Ng, Jordan and Weiss 2001) of a sparse graph with affinity exp(-gamma d^2).
 
-Every point is linked to a bounded set of landmarks rather than to every other point. One pass adds
-up how strongly each two landmarks are connected through the points between them. The eigenvectors
-of that small matrix then place every point, and k-means groups the places.
+The leading eigenvectors are columns of a table with one row per point, and multiplying them by the
+graph is a join and a sum. They are found by subspace iteration with a Chebyshev filter (Zhou and
+Saad 2007), for which only their small cross-product matrices are collected.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quern.functions.arrays import to_lists, to_matrix
-from quern.functions.seeded import DEFAULT_SEED
+from quern.functions.numeric import dot, sum_of
+from quern.functions.seeded import DEFAULT_SEED, seeded_uniform
 from quern.operators.batches import reduce_batches
 from quern.operators.clustering.kmeans import fit_kmeans, nearest_centre
-from quern.operators.clustering.points import Points, squared_distances
+from quern.operators.clustering.points import Points
 from quern.runtime import materialize
+from quern.sources.tables import snapshot
+
+logger = logging.getLogger(__name__)
 
-LANDMARKS = 512
 WEAKEST_AFFINITY = 1e-100
+SPARE_VECTORS, FILTER_DEGREE, MAX_FILTERS, TOLERANCE = 5, 6, 40, 1e-3
 
 
 def spectral_clusters(
-    points: Points, k: int, gamma: float = 1.0, seed: int = DEFAULT_SEED, landmarks: int = LANDMARKS
+    points: Points, graph: DataFrame, k: int, gamma: float = 1.0, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add a ``cluster_id`` from 0, such that little affinity leads from one cluster to another."""
-    place = F.col("vector") if points.count <= k else _embedding(points, k, gamma, seed, landmarks)
-    placed = materialize(points.rows.withColumn("place", place))
+    """Add a ``cluster_id`` from 0, such that little affinity of a ``neighbour_graph`` is cut."""
+    if points.count <= k:
+        placed = points.rows.withColumn("place", F.col("vector"))
+    else:
+        vectors = _leading_vectors(points, _normalized(graph, gamma), k, seed)
+        axes = [F.col(name) for name in vectors.columns[1:]]
+        length = F.greatest(F.sqrt(sum_of(x * x for x in axes)), F.lit(WEAKEST_AFFINITY))
+        places = vectors.select("point_id", F.array(*(x / length for x in axes)).alias("place"))
+        placed = materialize(points.rows.join(places, "point_id"))
     clusters = fit_kmeans(Points.of(placed, "point_id", "place", "weight"), k, seed=seed)
     return placed.withColumn("cluster_id", nearest_centre(clusters.centres, "place")).drop("place")
 
 
-def _embedding(points: Points, k: int, gamma: float, seed: int, landmarks: int) -> Column:
-    sample = points.sample(landmarks, seed).toArrow().sort_by("point_id")
-    marks, mark_weights = to_matrix(sample["vector"]), sample["sample_weight"].to_numpy()
+def _normalized(graph: DataFrame, gamma: float) -> DataFrame:
+    """Each edge's ``affinity`` between all its rows, over the root of both ends' totals."""
+    # A row has no affinity to itself, or every outlier would form a cluster of its own.
+    pairs = F.col("weight_a") * (F.col("weight_b") - (F.col("a") == F.col("b")).cast("double"))
+    affinity = F.greatest(pairs * F.exp(-gamma * F.col("squared")), F.lit(WEAKEST_AFFINITY))
+    edges = graph.select("a", "b", affinity.alias("affinity"))
+    totals = edges.groupBy("a").agg(F.sqrt(F.sum("affinity")).alias("root_a"))
+    both = edges.join(totals, "a").join(totals.toDF("b", "root_b"), "b")
+    scaled = F.col("affinity") / F.col("root_a") / F.col("root_b")
+    return snapshot(both.select("a", F.col("b").alias("point_id"), scaled.alias("affinity")))
+
+
+def _leading_vectors(points: Points, edges: DataFrame, k: int, seed: int) -> DataFrame:
+    """``point_id`` and the eigenvectors of the ``k`` largest eigenvalues."""
+    width = min(k + SPARE_VECTORS, points.count)
+    now, before = ([f"{age}{n}" for n in range(width)] for age in ("now", "before"))
+    is_own = (F.col("a") == F.col("point_id")).cast("double")
 
-    def links(vectors: pa.Array) -> np.ndarray:
-        distances = squared_distances(to_matrix(vectors), marks)
-        # A row has no affinity to itself, or every outlier would form a cluster of its own.
-        others = mark_weights - (distances == 0)
-        return (np.exp(-gamma * distances) * others).clip(min=WEAKEST_AFFINITY)
+    def multiplied(vectors: DataFrame, shift: float, scale: float, memory: float) -> DataFrame:
+        """``scale * (graph - shift) * now - memory * before``, with ``now`` as the new ``before``."""
+        factor = scale * (F.col("affinity") - shift * is_own)
+        sums = {old: F.sum(is_own * F.col(new)) for new, old in zip(now, before, strict=True)}
+        for new, old in zip(now, before, strict=True):
+            sums[new] = F.sum(factor * F.col(new) - memory * is_own * F.col(old if memory else new))
+        by_point = edges.join(vectors, "point_id").groupBy(F.col("a").alias("point_id"))
+        return by_point.agg(*(total.alias(name) for name, total in sums.items()))
 
-    def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        linked = links(batch["vector"])
-        linked *= np.sqrt(batch["weight"].to_numpy() / linked.sum(axis=1))[:, None]
-        return linked.T @ linked
+    def cross_products(batch: pa.RecordBatch) -> np.ndarray:
+        columns = np.array([batch[name].to_numpy() for name in before + now])
+        return columns @ columns.T
 
-    connections = reduce_batches(points.rows, summarize)
-    scale = connections.sum(axis=1) ** -0.5
-    axes = np.linalg.eigh(connections * np.outer(scale, scale))[1][:, -k:] * scale[:, None]
+    noise = ((seeded_uniform(f"{seed}-{name}", "point_id") - 0.5).alias(name) for name in now)
+    vectors = points.rows.select("point_id", *noise)
+    for _ in range(MAX_FILTERS):
+        stored = snapshot(multiplied(vectors, shift=0.0, scale=1.0, memory=0.0))
+        values, mix, residuals = _ritz_pairs(reduce_batches(stored, cross_products))
+        mixed = (dot(before, weights).alias(name) for weights, name in zip(mix.T, now, strict=True))
+        vectors = best = stored.select("point_id", *mixed)
+        if residuals[:k].max() < TOLERANCE:
+            break
+        # The filter damps all eigenvalues from -1 up to the smallest one in hand.
+        half = (1 + max(values[-1], -0.5)) / 2
+        for degree in range(FILTER_DEGREE):
+            is_later = float(degree > 0)
+            vectors = multiplied(vectors, half - 1, (1 + is_later) / half, is_later)
+    else:
+        logger.warning("eigenvectors still had a residual of %.2g", residuals[:k].max())
+    return best.select("point_id", *now[:k])
 
-    def embed(vectors: pa.Array) -> pa.Array:
-        places = links(vectors) @ axes
-        return to_lists(places / np.linalg.norm(places, axis=1, keepdims=True))
 
-    return F.arrow_udf(embed, "array<double>")("vector")
+def _ritz_pairs(products: np.ndarray) -> tuple[list[float], np.ndarray, np.ndarray]:
+    """From the cross-products of vectors and their images: falling eigenvalues, mixes, residuals."""
+    (plain, crossed), (_, imaged) = (np.hsplit(half, 2) for half in np.vsplit(products, 2))
+    lengths, axes = np.linalg.eigh(plain)
+    whitening = axes / np.sqrt(lengths.clip(min=1e-14 * lengths[-1]))
+    values, rotation = np.linalg.eigh(whitening.T @ crossed @ whitening)
+    values, mix = values[::-1], whitening @ rotation[:, ::-1]
+    return values.tolist(), mix, np.sqrt((np.diag(mix.T @ imaged @ mix) - values**2).clip(min=0))

@@ -1,4 +1,4 @@
-"""One-step forecasts: autoregression on changes, its backtest, and a learned window model."""
+"""Forecasts: autoregression on changes, its backtest, and a learned window model."""
 
 from __future__ import annotations
 
@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quern.functions.arrays import to_lists, to_matrix
-from quern.functions.numeric import dot, sum_of
+from quern.functions.numeric import array_sum, dot, sum_of
 from quern.operators.timeseries.features import input_windows, recent_changes, recent_values
 from quern.operators.timeseries.series import Series, lagged
+from quern.runtime import with_computed
 
 MIN_CHANGES = 20
 SINGULAR_BELOW = 1e-12
@@ -31,8 +32,50 @@ def fit_autoregression(
     Gives ``n_obs``, the coefficients ``phi`` (most recent change first), ``residual_variance`` and
     the ``forecast`` of the next value. Series too short for a unique fit are left out.
     """
+    return _fitted(df, series, lags, differences).drop("latest")
+
+
+def forecast_ahead(df: DataFrame, series: Series, steps: int, lags: int = 5) -> DataFrame:
+    """Each series' ``forecast`` and its ``std_error`` at every ``horizon`` up to ``steps``.
+
+    The model is that of ``fit_autoregression`` on changes, with predicted changes standing in for
+    unknown ones. The series' order column holds its last known position.
+    """
+    if steps < 1:
+        raise ValueError("steps must be positive")
+
+    def following(recent: Column, constant: float) -> Column:
+        predicted = sum_of(F.col("phi")[lag] * recent[lag] for lag in range(lags))
+        return F.array_prepend(recent, constant + predicted)
+
+    def continued(recent: Column, constant: float) -> Column:
+        every_step = F.sequence(F.lit(1), F.lit(steps))
+        newest_first = F.aggregate(every_step, recent, lambda known, _: following(known, constant))
+        return F.reverse(F.slice(newest_first, 1, steps))
+
+    paths = {
+        "changes": continued(F.array(*(f"latest.change{lag}" for lag in range(lags))), 0.0),
+        "echoes": continued(F.array_repeat(F.lit(0.0), lags), 1.0),
+    }
+    changes, echoes = (F.slice(path, 1, F.col("horizon")) for path in paths)
+    variance = F.col("residual_variance") * array_sum(F.transform(echoes, lambda g: g * g))
+    return (
+        with_computed(_fitted(df, series, lags, differences=1), paths)
+        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(steps))))
+        .select(
+            *series.keys,
+            "horizon",
+            f"latest.{series.order}",
+            (F.col("latest.base") + array_sum(changes)).alias("forecast"),
+            F.sqrt(variance).alias("std_error"),
+        )
+    )
+
+
+def _fitted(df: DataFrame, series: Series, lags: int, differences: int) -> DataFrame:
+    """The columns of ``fit_autoregression``, and the ``latest`` row's position and changes."""
     base = _unchanged(recent_values(series, differences), differences).alias("base")
-    latest = F.struct(base, *(f"change{lag}" for lag in range(lags)))
+    latest = F.struct(series.order, base, *(f"change{lag}" for lag in range(lags)))
     sums = (
         _with_changes(df, series, lags, differences)
         .groupBy(*series.keys)
@@ -50,6 +93,7 @@ def fit_autoregression(
             *series.keys,
             "n_obs",
             "phi",
+            "latest",
             (F.greatest(rss, F.lit(0.0)) / F.col("n_obs")).alias("residual_variance"),
             (F.col("latest.base") + next_change).alias("forecast"),
         )

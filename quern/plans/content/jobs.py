@@ -1,4 +1,7 @@
-"""Jobs over the descriptions in the ``movies`` table."""
+"""Jobs over the descriptions in the ``movies`` table.
+
+``stop_words`` replaces the ten default ones; ``@english`` among them adds a full English list.
+"""
 
 from __future__ import annotations
 
@@ -8,24 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.operators.text.similar_pairs import similar_pairs
-from quern.plans.content.descriptions import description_vectors, recommend_similar
+from quern.plans.content.descriptions import STOP_WORDS, description_vectors, recommend_similar
 from quern.sources.tables import read_table
 
 
-def movie_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_term_weights(
+    spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Weigh the words of each description by how well they set the film apart."""
-    vectors = description_vectors(read_table(spark, data_dir, "movies"))
+    vectors = description_vectors(read_table(spark, data_dir, "movies"), stop_words)
     return vectors.select(F.col("id").alias("movie_id"), F.inline("terms")).drop("n_documents")
 
 
 def movie_content_recommender(
-    spark: SparkSession, data_dir: str, titles: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    titles: Sequence[str] = (),
+    stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """Recommend the ten most similarly described films, for all films or for given titles."""
-    return recommend_similar(read_table(spark, data_dir, "movies"), titles)
+    return recommend_similar(read_table(spark, data_dir, "movies"), titles, stop_words=stop_words)
 
 
-def movie_similar_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def movie_similar_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = 0.5,
+    stop_words: Sequence[str] = STOP_WORDS,
+) -> DataFrame:
     """Find every pair of films with closely similar descriptions, such as remakes and re-issues."""
-    vectors = description_vectors(read_table(spark, data_dir, "movies"))
+    vectors = description_vectors(read_table(spark, data_dir, "movies"), stop_words)
     return similar_pairs(vectors, threshold).withColumnRenamed("id", "movie_id")

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from quern.operators.cleaning import complete_rows
 from quern.operators.timeseries.correlogram import correlogram
 from quern.operators.timeseries.features import input_windows
-from quern.operators.timeseries.forecasting import fit_autoregression
+from quern.operators.timeseries.forecasting import fit_autoregression, forecast_ahead
 from quern.operators.timeseries.identification import select_order, unit_root_test
 from quern.plans.prices import analysis, payloads
 from quern.plans.prices.analysis import OPENING_PRICES
 from quern.runtime import scratch_folder
 from quern.sources.tables import read_table
 
+# Standard errors on either side of a forecast that make a 95% interval.
+BAND_ERRORS = 1.96
+
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(read_table(spark, data_dir, "daily_prices"))
@@ -76,6 +79,16 @@ def price_ar_model(spark: SparkSession, data_dir: str, lags: int = 5) -> DataFra
     )
 
 
+def price_multi_step_forecast(spark: SparkSession, data_dir: str, days: int = 10) -> DataFrame:
+    """Forecast each share's opening price some trading days ahead, with 95% intervals."""
+    forecast, margin = F.col("forecast"), BAND_ERRORS * F.col("std_error")
+    return (
+        forecast_ahead(_prices(spark, data_dir), OPENING_PRICES, days)
+        .withColumnRenamed("trade_date", "last_date")
+        .withColumns({"band_low": forecast - margin, "band_high": forecast + margin})
+    )
+
+
 def price_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each share's backtest one step ahead and as a rebuilt price path."""
     return analysis.horizon_errors(_prices(spark, data_dir))

@@ -1,5 +1,7 @@
 """What the rating jobs without a random split return, stated in DuckDB SQL."""
 
+from quern.plans.content.duckdb_sql import WEIGHTS
+
 RATINGS = r"""
 blocks AS (
     SELECT line_id, line,
@@ -69,3 +71,35 @@ SELECT year(rating_date)::INT AS rating_year,
        {", ".join(f"count(*) FILTER (rating = {n}) AS stars_{n}" for n in range(1, 6))}
 FROM ratings GROUP BY ALL
 """
+
+RATED_ALIKE = f"""
+WITH {RATINGS},
+cells AS (SELECT user_id, movie_id, avg(rating) AS mean FROM ratings GROUP BY ALL),
+units AS (SELECT *, mean / sqrt(sum(mean * mean) OVER (PARTITION BY movie_id)) AS x FROM cells),
+pairs AS (
+    SELECT a.movie_id, b.movie_id AS similar_id, sum(a.x * b.x) AS similarity, count(*) AS n_common
+    FROM units a JOIN units b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL)
+SELECT p.movie_id, row_number() OVER best::INT AS place, similar_id, title AS similar_title,
+       similarity, n_common
+FROM pairs p LEFT JOIN movies m ON m.movie_id = similar_id
+WINDOW best AS (PARTITION BY p.movie_id ORDER BY round(similarity, 9) DESC, similar_id)
+QUALIFY place <= 10
+"""
+
+PROFILE_MATCHES = f"""
+WITH {RATINGS}, {WEIGHTS},
+liked AS (
+    SELECT * FROM (SELECT DISTINCT user_id, movie_id FROM ratings WHERE rating >= 4)
+    JOIN weights USING (movie_id)),
+sizes AS (SELECT user_id, count(DISTINCT movie_id) AS n_liked FROM liked GROUP BY ALL),
+sums AS (SELECT user_id, term, sum(weight) AS total FROM liked GROUP BY ALL),
+profiles AS (SELECT *, total / sqrt(sum(total * total) OVER (PARTITION BY user_id)) AS x FROM sums),
+scores AS (
+    SELECT user_id, movie_id, sum(x * weight) AS similarity
+    FROM profiles JOIN weights USING (term) GROUP BY ALL)
+SELECT user_id, row_number() OVER best::INT AS place, movie_id, title, similarity, n_liked
+FROM scores ANTI JOIN ratings USING (user_id, movie_id)
+JOIN movies USING (movie_id) JOIN sizes USING (user_id)
+WINDOW best AS (PARTITION BY user_id ORDER BY round(similarity, 9) DESC, movie_id)
+QUALIFY place <= 10
+"""

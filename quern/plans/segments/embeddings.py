@@ -23,8 +23,7 @@ def silhouettes(embeddings: DataFrame, dimensions: int) -> DataFrame:
         .agg(F.min("vec_id").alias("point_id"), F.count("*").alias("weight"))
         .withColumn("labelling", F.lit(0))
     )
-    n_points = points.count()
-    scores = point_silhouettes(points, n_points, points, n_points).drop("labelling", "cluster")
+    scores = point_silhouettes(points, points.count()).drop("labelling", "cluster")
     scored = materialize(points.join(scores, "point_id"))
     mean = F.sum(F.col("silhouette") * F.col("weight")) / F.sum("weight")
     clusters = materialize(scored.groupBy("cluster").agg(mean.alias("cluster_silhouette")))

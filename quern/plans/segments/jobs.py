@@ -1,4 +1,7 @@
-"""Jobs over ``club_bookings`` and ``club_facilities``, and over the ``embeddings`` table."""
+"""Jobs over ``club_bookings`` and ``club_facilities``, and over the ``embeddings`` table.
+
+Mean silhouettes are exact unless ``max_probes`` asks for an estimate from that many vectors.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quern.operators.clustering.hierarchy import hierarchical_clusters
+from quern.operators.clustering.graph import NEIGHBOURS, neighbour_graph
+from quern.operators.clustering.hierarchy import SMALL_GROUPS, hierarchical_clusters
 from quern.operators.clustering.selection import gap_statistic
 from quern.operators.clustering.spectral import spectral_clusters
 from quern.plans.segments import embeddings, methods, segmentation
@@ -47,9 +51,11 @@ def member_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.explained_variance(_usage(spark, data_dir))
 
 
-def member_choose_k(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def member_choose_k(
+    spark: SparkSession, data_dir: str, max_probes: int | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Choose the number of segments from the elbow and silhouette curves."""
-    return segmentation.choose_k(_usage(spark, data_dir)).deliver(output_dir)
+    return segmentation.choose_k(_usage(spark, data_dir), max_probes).deliver(output_dir)
 
 
 def member_gap_statistic(spark: SparkSession, data_dir: str, draws: int = 3) -> DataFrame:
@@ -66,32 +72,44 @@ def member_density_clusters(
     return members.select("radius", "memid", "kind", "cluster_id")
 
 
-def member_affinity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_affinity_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    preference: float | None = None,
+    neighbours: int = NEIGHBOURS,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Pick typical members as exemplars, as many as needed, and group the rest around them."""
     usage = _usage(spark, data_dir)
-    members = usage.per_member(methods.with_cluster_sizes(methods.by_affinity(usage.points)))
+    found = methods.by_affinity(usage.points, neighbour_graph(usage.points, neighbours), preference)
+    members = usage.per_member(methods.with_cluster_sizes(found.deliver(output_dir)))
     return members.select("memid", "cluster_id", "exemplar_memid", "cluster_size")
 
 
-def member_spectral_clusters(spark: SparkSession, data_dir: str, k: int = GROUPS) -> DataFrame:
+def member_spectral_clusters(
+    spark: SparkSession, data_dir: str, k: int = GROUPS, neighbours: int = NEIGHBOURS
+) -> DataFrame:
     """Cut the members' similarity graph where its links are weakest."""
     usage = _usage(spark, data_dir)
-    members = usage.per_member(methods.with_cluster_sizes(spectral_clusters(usage.points, k)))
+    clusters = spectral_clusters(usage.points, neighbour_graph(usage.points, neighbours), k)
+    members = usage.per_member(methods.with_cluster_sizes(clusters))
     return members.select("memid", "cluster_id", "cluster_size")
 
 
 def member_hierarchical_clusters(
-    spark: SparkSession, data_dir: str, max_k: int = GROUPS
+    spark: SparkSession, data_dir: str, max_k: int = GROUPS, groups: int = SMALL_GROUPS
 ) -> DataFrame:
     """Build a hierarchy of members and cut it into two and more nested groups."""
     usage = _usage(spark, data_dir)
-    members = usage.per_member(hierarchical_clusters(usage.points, range(2, max_k + 1)))
+    members = usage.per_member(hierarchical_clusters(usage.points, range(2, max_k + 1), groups))
     return members.select("k", "memid", "cluster_id")
 
 
-def member_clustering_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_clustering_comparison(
+    spark: SparkSession, data_dir: str, max_probes: int | None = None
+) -> DataFrame:
     """Rank four clustering methods by how well they separate the members."""
-    return methods.compare_methods(_usage(spark, data_dir).points)
+    return methods.compare_methods(_usage(spark, data_dir).points, max_probes)
 
 
 def embedding_silhouette(spark: SparkSession, data_dir: str, dimensions: int = 64) -> DataFrame:

@@ -13,25 +13,32 @@ from quern.operators.clustering.density import (
     neighbours_within,
     one_step_neighbours,
 )
+from quern.operators.clustering.graph import neighbour_graph
 from quern.operators.clustering.hierarchy import hierarchical_clusters
-from quern.operators.clustering.kmeans import nearest_centre
 from quern.operators.clustering.points import Points
 from quern.operators.clustering.silhouette import mean_silhouettes
 from quern.operators.clustering.spectral import spectral_clusters
+from quern.operators.joins import lookup
+from quern.operators.ordering import dense_ids
 from quern.operators.ranking import top_k
 from quern.operators.reshape import stack
+from quern.plans.job import JobResult
 from quern.runtime import in_parallel, materialize
+from quern.sources.tables import from_records
 
 GROUPS = 5
 RADII = (0.5, 1.0)
 
 
-def by_affinity(points: Points) -> DataFrame:
-    """Add ``cluster_id`` and ``exemplar_memid``: every point follows its nearest exemplar."""
-    ids, vectors = find_exemplars(points)
-    exemplar = F.lit(ids).cast("array<bigint>")[F.col("cluster_id")]
-    assigned = points.rows.withColumn("cluster_id", nearest_centre(vectors, "vector"))
-    return assigned.withColumn("exemplar_memid", exemplar)
+def by_affinity(points: Points, graph: DataFrame, preference: float | None = None) -> JobResult:
+    """Add ``exemplar_memid`` and its rank as ``cluster_id``, and report on convergence."""
+    found = find_exemplars(points, graph, preference)
+    numbers = materialize(dense_ids(found.rows, "exemplar", "exemplar").drop("first_seen"))
+    names = {"exemplar": "exemplar_memid", "dense_id": "cluster_id"}
+    rows = lookup(found.rows, numbers, "exemplar").withColumnsRenamed(names)
+    outcome = [(found.iterations, found.converged)]
+    convergence = from_records(graph.sparkSession, outcome, "iterations int, converged boolean")
+    return JobResult(rows, {"convergence": convergence})
 
 
 def by_density(points: Points, radii: Sequence[float] = RADII) -> DataFrame:
@@ -49,17 +56,18 @@ def by_density(points: Points, radii: Sequence[float] = RADII) -> DataFrame:
 
 
 def with_cluster_sizes(labelled: DataFrame) -> DataFrame:
-    """Add ``cluster_size`` to points that fall into a bounded number of clusters."""
+    """Add ``cluster_size`` to points that have a ``cluster_id``."""
     stored = materialize(labelled)
     sizes = stored.groupBy("cluster_id").agg(F.sum("weight").alias("cluster_size"))
-    return stored.join(F.broadcast(sizes), "cluster_id")
+    return lookup(stored, materialize(sizes), "cluster_id", "inner")
 
 
-def compare_methods(points: Points) -> DataFrame:
+def compare_methods(points: Points, max_probes: int | None = None) -> DataFrame:
     """Four methods, run side by side and placed by mean silhouette; all noise is one cluster."""
+    graph = neighbour_graph(points)
     methods = {
-        "affinity": lambda: by_affinity(points),
-        "spectral": lambda: spectral_clusters(points, GROUPS),
+        "affinity": lambda: by_affinity(points, graph).rows,
+        "spectral": lambda: spectral_clusters(points, graph, GROUPS),
         "hierarchical": lambda: hierarchical_clusters(points, [min(GROUPS, points.count)]),
         "density": lambda: by_density(points, RADII[:1]),
     }
@@ -74,7 +82,7 @@ def compare_methods(points: Points) -> DataFrame:
     scores = (
         labelled.groupBy("labelling", F.lit(list(methods))[F.col("labelling")].alias("method"))
         .agg(F.sum("weight").alias("n_members"), F.count_distinct("cluster").alias("n_clusters"))
-        .join(mean_silhouettes(points, labelled, len(methods)), "labelling", "left")
+        .join(mean_silhouettes(points, labelled, len(methods), max_probes), "labelling", "left")
         .drop("labelling")
     )
     return top_k(scores, [F.desc_nulls_last("silhouette"), "method"], len(methods))

@@ -38,9 +38,9 @@ def segments(usage: Usage, k: int) -> JobResult:
     return JobResult(assigned, {"clusters": summary})
 
 
-def choose_k(usage: Usage) -> JobResult:
+def choose_k(usage: Usage, max_probes: int | None = None) -> JobResult:
     """Elbow and silhouette curves, with every k's assignments as a report."""
-    curves, labelled = elbow_and_silhouette(usage.points, SEGMENT_COUNTS)
+    curves, labelled = elbow_and_silhouette(usage.points, SEGMENT_COUNTS, max_probes)
     members = usage.per_member(labelled.withColumnRenamed("cluster", "cluster_id"))
     return JobResult(curves, {"assignments": members.select("k", "memid", "cluster_id")})
 

@@ -133,3 +133,10 @@ def store_detector_comparison(
 ) -> DataFrame:
     """Compare the three detectors by threshold, outlier count and agreement."""
     return outliers.detector_comparison(_orders(spark, data_dir)).deliver(output_dir)
+
+
+def store_density_clusters(
+    spark: SparkSession, data_dir: str, radii: Sequence[float] = (0.01, 0.1, 0.5)
+) -> DataFrame:
+    """Find dense groups of lines by scaled discount and profit, and mark the rest as noise."""
+    return outliers.density_clusters(_orders(spark, data_dir), radii)

@@ -11,7 +11,10 @@ from quern.operators.anomaly import flags
 from quern.operators.anomaly.distance import cluster_scores, reconstruction_score
 from quern.operators.anomaly.isolation import isolation_score
 from quern.operators.cleaning import complete_rows
+from quern.operators.clustering.grid import grid_density_clusters
+from quern.operators.clustering.points import Points
 from quern.operators.grids import even_grid
+from quern.operators.joins import lookup
 from quern.operators.reshape import stack, to_long
 from quern.operators.scaling import Scale, min_max_scales
 from quern.plans.job import JobResult
@@ -74,6 +77,15 @@ def cluster_outliers(orders: DataFrame) -> JobResult:
     return _flag_pairs(rows.withColumns(scores).select("row_id", *scores), orders)
 
 
+def density_clusters(orders: DataFrame, radii: Sequence[float]) -> DataFrame:
+    """Each line's ``kind`` and ``cluster_id`` per ``radius``; the outliers here are the noise."""
+    rows, _ = _scaled(orders, PAIR)
+    lines = rows.select("row_id", F.array(*SCALED_PAIR).alias("vector"))
+    labelled = grid_density_clusters(Points.of(lines, "row_id", "vector"), len(PAIR), radii)
+    by_vector = materialize(labelled.drop("point_id", "weight"))
+    return lookup(lines, by_vector, "vector", "inner").select("radius", "row_id", "kind", "cluster_id")
+
+
 def reconstruction_outliers(orders: DataFrame) -> JobResult:
     """Discount and profit combinations that one number per line cannot rebuild."""
     rows, _ = _scaled(orders, PAIR)

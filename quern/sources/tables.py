@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quern.functions.numeric import named_column
 from quern.runtime import scratch_folder
 
 
@@ -26,7 +27,8 @@ def write_table(
     """
     arranged = df.sortWithinPartitions(*partition_by, *sort_by) if sort_by else df
     arranged.write.partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*map(named_column, df.columns))
 
 
 def snapshot(df: DataFrame) -> DataFrame:

@@ -70,3 +70,14 @@ def cluster_means(vectors, labels, k):
     to_means = distances(vectors, means)
     assert np.mean(to_means[np.arange(len(labels)), labels] <= to_means.min(axis=1) + 1e-12) >= 0.99
     return means
+
+
+def dbscan(vectors, radius):
+    """Each row's kind and the smallest core row of its cluster, for three rows to a core."""
+    is_near, none = distances(vectors, vectors) <= radius + 1e-12, len(vectors)
+    is_core = is_near.sum(axis=1) >= 3
+    labels, before = np.where(is_core, np.arange(none), none), None
+    while not np.array_equal(labels, before):
+        labels, before = np.where(is_near & is_core, labels, none).min(axis=1), labels
+    kinds = np.where(is_core, "core", np.where(labels < none, "border", "noise"))
+    return list(zip(kinds.tolist(), np.where(labels < none, labels, -1).tolist(), strict=True))

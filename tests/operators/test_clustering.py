@@ -1,4 +1,4 @@
-"""The paths that clustering takes only when the points outgrow a sample, a block or a tile."""
+"""Clustering against dense solutions, on points that outgrow a sample, a block or a tile."""
 
 import numpy as np
 import pytest
@@ -9,20 +9,25 @@ from quern.operators.anomaly.distance import large_clusters
 from quern.operators.clustering import kmeans
 from quern.operators.clustering.affinity import find_exemplars
 from quern.operators.clustering.density import density_clusters, neighbours_within
-from quern.operators.clustering.hierarchy import complete_linkage
+from quern.operators.clustering.graph import NEIGHBOURS, neighbour_graph
+from quern.operators.clustering.grid import grid_density_clusters
+from quern.operators.clustering.hierarchy import complete_linkage, hierarchical_clusters
 from quern.operators.clustering.points import Points
-from quern.operators.clustering.selection import gap_statistic
+from quern.operators.clustering.selection import gap_statistic, uniform_baseline
 from quern.operators.clustering.silhouette import mean_silhouettes, point_silhouettes
 from quern.operators.clustering.spectral import spectral_clusters
 from quern.operators.moments import vector_moments
 from quern.sources.tables import from_records
-from tests.brute_force import cluster_means, distances, silhouettes
+from tests.brute_force import cluster_means, dbscan, distances, silhouettes
 from tests.helpers import assert_rows
 
 # Three separate blobs, in which row n belongs to blob n % 3 and a third of the rows are copies.
 BLOB = np.arange(450) % 3
 VECTORS = 6 * np.eye(3)[BLOB] + np.random.default_rng(5).normal(0, 0.5, (450, 3))
 VECTORS[300:] = VECTORS[BLOB[300:]]
+# Four blobs that touch, with over a thousand distinct points.
+CLOUD = 3 * np.eye(4)[np.arange(1100) % 4] + np.random.default_rng(6).normal(0, 0.8, (1100, 4))
+SQUARED = distances(CLOUD, CLOUD) ** 2
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +76,7 @@ def test_silhouettes_are_exact_over_many_tiles(points, monkeypatch, clusters):
     monkeypatch.setattr(batches, "LARGEST_BLOCK", 70)
     rows = labelled(points, clusters)
     expected = silhouettes(VECTORS, np.append(np.arange(300), BLOB[300:]) % clusters)[:300]
-    found = point_silhouettes(rows, 300, rows, 300).select("point_id", "silhouette")
+    found = point_silhouettes(rows, 300).select("point_id", "silhouette")
     assert_rows(found, enumerate(expected))
 
 
@@ -89,14 +94,92 @@ def test_density_clusters_of_real_vectors(points, monkeypatch):
     assert_rows(clusters, enumerate(BLOB[:300].tolist()))
 
 
-def test_few_landmarks_find_the_blobs(points):
-    pairs = spectral_clusters(points, 3, landmarks=30).select(F.col("point_id") % 3, "cluster_id")
-    assert sorted(cluster for _, cluster in pairs.distinct().collect()) == [0, 1, 2]
+@pytest.fixture(scope="module")
+def cloud(spark):
+    rows = from_records(spark, enumerate(CLOUD), "id int, vector array<double>")
+    return Points.of(rows, "id", "vector")
+
+
+@pytest.fixture(scope="module")
+def graph(cloud):
+    return neighbour_graph(cloud)
+
+
+def labels_of(clustered, column="cluster_id"):
+    return np.array([row[column] for row in clustered.orderBy("point_id").collect()])
+
+
+def same_grouping(ours, theirs):
+    """The share of pairs that both labellings put together, or both apart."""
+    return ((ours[:, None] == ours) == (theirs[:, None] == theirs)).mean()
+
+
+def dense_exemplars(similarity):
+    responsibility, availability = np.zeros((2, *similarity.shape))
+    is_own = np.eye(len(similarity), dtype=bool)
+    for _ in range(80):
+        offers = similarity + availability
+        second, best = np.partition(offers, -2)[:, -2:].T[..., None]
+        update = similarity - np.where(offers == best, second, best)
+        responsibility = 0.7 * responsibility + 0.3 * update
+        support = np.where(is_own, responsibility, responsibility.clip(min=0))
+        update = support.sum(axis=0) - support
+        availability = 0.7 * availability + 0.3 * np.where(is_own, update, update.clip(max=0))
+    return np.flatnonzero((responsibility + availability).diagonal() > 0)
+
+
+def test_the_graph_links_the_exactly_nearest(graph):
+    is_near = SQUARED.argsort(axis=1).argsort(axis=1) <= NEIGHBOURS
+    assert_rows(graph.select("a", "b"), np.argwhere(is_near | is_near.T).tolist())
+
+
+def test_exemplars_are_as_many_and_as_good_as_the_dense_ones(cloud, graph):
+    found = find_exemplars(cloud, graph, preference=-15.0)
+    ours = np.unique(labels_of(found.rows, "exemplar"))
+    theirs = dense_exemplars(-SQUARED - 15 * np.eye(len(CLOUD)))
+    costs = [15 * len(chosen) + SQUARED[:, chosen].min(axis=1).sum() for chosen in (ours, theirs)]
+    assert found.converged and len(ours) == pytest.approx(len(theirs), rel=0.05)
+    assert costs[0] == pytest.approx(costs[1], rel=0.01)
+    assert not find_exemplars(cloud, graph, max_iterations=5).converged
+
+
+def test_spectral_clusters_agree_with_the_dense_eigenvectors(cloud, graph):
+    affinity = np.exp(-SQUARED) - np.eye(len(CLOUD))
+    scale = affinity.sum(axis=1) ** -0.5
+    places = np.linalg.eigh(affinity * np.outer(scale, scale))[1][:, -4:]
+    places /= np.linalg.norm(places, axis=1, keepdims=True)
+    labels = labels_of(spectral_clusters(cloud, graph, 4))
+    means = np.array([places[labels == label].mean(axis=0) for label in range(4)])
+    assert (distances(places, means).argmin(axis=1) == labels).mean() > 0.99
+    assert same_grouping(labels, np.arange(len(CLOUD)) % 4) > 0.95
+
+
+def test_hierarchy_agrees_with_dense_complete_linkage(cloud):
+    dense = np.zeros(len(CLOUD), int)
+    for cluster in complete_linkage(SQUARED)[4]:
+        dense[cluster] = min(cluster)
+    assert (labels_of(hierarchical_clusters(cloud, [4], groups=len(CLOUD))) == dense).all()
+    for groups in (1024, 60):
+        labels = labels_of(hierarchical_clusters(cloud, [4], groups))
+        widest = [SQUARED[own[:, None] == own].max() ** 0.5 for own in (labels, dense)]
+        assert widest[0] <= 1.15 * widest[1]
+
+
+def test_gap_baselines_are_fitted_like_the_data(points):
+    fits = [kmeans.sweep_kmeans(uniform_baseline(points, draw), [2, 9]) for draw in range(3)]
+    expected = [(k, np.mean([np.log(fit[k].within_ss.sum()) for fit in fits])) for k in (2, 9)]
+    assert_rows(gap_statistic(points, [2, 9]).select("k", "baseline_log_ss"), expected)
 
 
-def test_exemplars_cover_the_blobs_after_several_levels(points):
-    ids, vectors = find_exemplars(points, points_per_block=20)
-    assert sorted(BLOB[ids]) == [0, 1, 2] and np.array_equal(vectors, VECTORS[ids])
+def test_grid_clusters_equal_those_from_all_pairs(spark):
+    rng, radii = np.random.default_rng(1), (0.02, 0.1, 0.25)
+    stripes = [(x + gap, x) for x in np.linspace(0, 1, 300) for gap in (2, 2.1415, 2.2829)]
+    vectors = np.vstack([rng.random((400, 2)) ** 3, stripes, [(5, 0)] * 2, [(5.1, 0), (5.2, 0)]])
+    rows = from_records(spark, enumerate(vectors), "id int, vector array<double>")
+    found = grid_density_clusters(Points.of(rows, "id", "vector"), 2, radii)
+    firsts = np.unique(vectors, axis=0, return_index=True)[1].tolist()
+    expected = [(r, n, *dense[n]) for r in radii for dense in [dbscan(vectors, r)] for n in firsts]
+    assert_rows(found.select("radius", "point_id", "kind", "cluster_id"), expected)
 
 
 def test_the_gap_statistic_counts_the_blobs(points):
@@ -104,7 +187,8 @@ def test_the_gap_statistic_counts_the_blobs(points):
 
 
 def test_complete_linkage_does_not_chain():
-    cuts = complete_linkage(np.array([[0.0], [1.0], [2.1], [3.3]]))
+    line = np.array([[0.0], [1.0], [2.1], [3.3]])
+    cuts = complete_linkage(distances(line, line))
     assert cuts[3] == [[0, 1], [2], [3]] and cuts[2] == [[0, 1], [2, 3]]
 
 

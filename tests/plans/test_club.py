@@ -8,6 +8,7 @@ import pytest
 
 from quern.plans.club import duckdb_sql as sql
 from quern.plans.club import jobs
+from quern.plans.club.inferred_load import load_inferred
 from quern.plans.club.warehouse import EXPORT_SCHEMAS, load_warehouse
 from tests.helpers import assert_matches_sql, assert_rows
 
@@ -94,3 +95,25 @@ def test_warehouse_keeps_every_value_and_can_be_rebuilt(spark, tmp_path):
 
     assert_rows(result.reports["tables"], [(name,) for name in ODD_TABLES])
     assert list((tmp_path / "first" / "bookings").glob("*.parquet"))
+
+
+def test_types_are_inferred_from_every_row(spark, tmp_path):
+    (tmp_path / "things.csv").mkdir()
+    header = "small;big;real.x;time;padded;mixed;none\n"
+    (tmp_path / "things.csv/a").write_text(header + '1;1;1;2021-03-14 02:30:00;1;1;""\n' * 500)
+    (tmp_path / "things.csv/b").write_text(header + '"-2";4294967296;NaN;;" 2";2021-01-01;\n')
+    found = load_inferred(spark, [f"{tmp_path}/things.csv"], str(tmp_path), delimiter=";")
+
+    time, unknown = datetime(2021, 3, 14, 2, 30), (None, None)
+    columns = [
+        ("small", 0, "int", 501, 0, 2, -2.0, 1.0, *unknown),
+        ("big", 1, "bigint", 501, 0, 2, 1.0, 2.0**32, *unknown),
+        ("real.x", 2, "double", 501, 0, 2, 1.0, 1.0, *unknown),
+        ("time", 3, "timestamp", 501, 1, 1, *unknown, time, time),
+        ("padded", 4, "string", 501, 0, 2, *unknown, *unknown),
+        ("mixed", 5, "string", 501, 0, 2, *unknown, *unknown),
+        ("none", 6, "string", 501, 501, 0, *unknown, *unknown),
+    ]
+    assert_rows(found, [("things", *column) for column in columns])
+    stored = [kind for _, kind in spark.read.parquet(f"{tmp_path}/things.parquet").dtypes]
+    assert stored[:5] == ["int", "bigint", "double", "timestamp_ntz", "string"]

@@ -61,3 +61,10 @@ def test_pairs_are_the_same_when_terms_and_copies_are_cut_into_lanes(spark, odd_
     vectors = description_vectors(read_table(spark, odd_dir, "movies"))
     pairs = similar_pairs(vectors, 0.5, documents_per_lane=4).withColumnRenamed("id", "movie_id")
     assert_matches_sql(pairs, sql.SIMILAR_PAIRS, odd_dir)
+
+
+def test_callers_choose_the_stop_words(spark, odd_dir):
+    def terms(*stop_words):
+        return {row.term for row in jobs.movie_term_weights(spark, odd_dir, stop_words).collect()}
+
+    assert terms("x") - terms("@english", "Story") == {"the", "of", "same", "story"}

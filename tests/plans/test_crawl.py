@@ -13,6 +13,7 @@ from quern.plans.crawl import duckdb_sql as sql
 from quern.plans.crawl import jobs
 from quern.plans.crawl.archive import PageArchive
 from quern.plans.crawl.quote_store import QuoteStore
+from quern.plans.crawl.saved_pages import scrape_saved_pages
 from quern.sources.pages import RESPONSE_SCHEMA
 from quern.sources.tables import from_records
 from tests.helpers import assert_matches_sql, assert_rows, run_sql
@@ -188,3 +189,20 @@ def test_sample_sites_match_a_plain_search(sample):
                 )
                 expected.append((url, pos, depth, *(text or [None]), *(author or [None]), tags))
     assert_rows(sample[jobs.crawl_site_quotes], expected)
+
+
+def test_saved_pages_become_one_feed(spark, tmp_path):
+    # Made-up pages, some of them empty or broken.
+    quote = '<div class="quote"><span class="text">Où?</span><small class="author">Ann</small></div>'
+    profile = '<h3 class="author-title"> Ann </h3><span class="author-born-date">1900</span>'
+    pages = {"a b+c": quote * 2 + profile, "copy": quote, "empty": "", "odd": f"<!--{profile}--><"}
+    (tmp_path / "pages").mkdir()
+    for name, body in pages.items():
+        (tmp_path / "pages" / f"{name}.html").write_text(body, encoding="utf-8")
+
+    items = scrape_saved_pages(spark, f"{tmp_path}/pages", f"{tmp_path}/feed")
+
+    quoted = "Ann", "Où?", [], None, None, None
+    expected = [("a b+c.html", "quote", n, *quoted) for n in (0, 1)]
+    expected += [("a b+c.html", "profile", 0, "Ann", None, None, "1900", "", "")]
+    assert_rows(items, [*expected, ("copy.html", "quote", 0, *quoted)])

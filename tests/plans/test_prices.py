@@ -281,3 +281,19 @@ def test_bars_are_the_same_for_any_batching(spark, odd_dir, tmp_path):
     assert_matches_sql(result.rows, sql.DAILY_BARS, odd_dir)
     set_aside = result.reports["unusable_responses"].select("fetch_id", "reason")
     assert_rows(set_aside, [(3, "failed"), (4, "unreadable"), (5, "unreadable")])
+
+
+def test_forecasts_ahead_continue_the_fitted_model(spark, small_data_dir):
+    prices = complete_rows(read_table(spark, small_data_dir, "daily_prices")).distinct().toPandas()
+    expected = []
+    for ticker, _, *phi, variance, _ in jobs.price_ar_model(spark, small_data_dir).collect():
+        own = prices[prices.ticker == ticker].sort_values("trade_date")
+        values, echoes = list(own.open_price), [0.0] * 5
+        for horizon in range(1, 8):
+            values.append(values[-1] + np.diff(values)[:-6:-1] @ phi)
+            echoes.append(1 + np.dot(echoes[:-6:-1], phi))
+            value, error = float(values[-1]), float(np.sqrt(variance * np.square(echoes).sum()))
+            band = value - 1.96 * error, value + 1.96 * error
+            expected.append((ticker, horizon, own.trade_date.max(), value, error, *band))
+    assert expected
+    assert_rows(jobs.price_multi_step_forecast(spark, small_data_dir, days=7), expected)

@@ -3,8 +3,11 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from quern.operators.recommend.factors import fit_factors, in_lanes
+from quern.operators.recommend.lists import rated_alike
 from quern.operators.recommend.models import predict_with_text
 from quern.operators.recommend.statistics import with_activity
 from quern.operators.text.tfidf import tfidf_vectors
@@ -39,6 +42,8 @@ STATED_IN_SQL = {
     jobs.ratings_sparse_filter: sql.ACTIVITY_FILTER,
     jobs.ratings_dense_ids: sql.DENSE_IDS,
     jobs.ratings_movie_ranking: sql.MOVIE_RANKING,
+    jobs.ratings_neighbour_recommender: sql.RATED_ALIKE,
+    jobs.ratings_profile_recommender: sql.PROFILE_MATCHES,
 }
 LEARNERS = (jobs.ratings_hybrid_recommender, jobs.ratings_factor_recommender)
 RANDOM_JOBS = (jobs.ratings_baseline_recommender, jobs.ratings_holdout_split, jobs.ratings_sample)
@@ -165,3 +170,33 @@ def test_an_unrated_movie_is_predicted_from_its_description(spark):
 
     unseen = predicted.where("is_test").toPandas()
     assert len(unseen) == 20 and np.allclose(unseen.prediction, unseen.rating, atol=0.25)
+
+
+def test_top_unseen_lists_follow_the_saved_factors(spark, runs, ratings, tmp_path):
+    found = jobs.ratings_top_unseen(spark, runs.data_dir, factor_dir=str(tmp_path)).toPandas()
+    users, movies = (pd.read_parquet(tmp_path / side) for side in ("users", "movies"))
+    rated = pd.DataFrame(ratings, columns=["line_id", "movie_id", "user_id", "rating"])
+    products = np.stack(users.user_factors).astype(float) @ np.stack(movies.movie_factors).T
+    scores = pd.DataFrame(products, users.user_id, movies.movie_id).stack()
+    unseen = scores[~scores.index.isin(rated.set_index(["user_id", "movie_id"]).index)]
+    best = unseen.sort_values().groupby("user_id").tail(10)
+
+    listed = found.set_index(["user_id", "movie_id"], verify_integrity=True).score
+    assert np.allclose(listed, unseen[listed.index]) and np.allclose(sorted(listed), best)
+    assert (found.n_candidates == found.user_id.map(unseen.groupby("user_id").size())).all()
+    if len(users) >= 500:
+        by_movie, by_user = (rated.groupby(side).rating.mean() for side in ("movie_id", "user_id"))
+        assert found.movie_id.map(by_movie).mean() > rated.rating.mean()
+        assert found.groupby("user_id").score.max().corr(by_user) > 0
+
+
+def test_lanes_split_hot_movies_and_users_without_changing_results(spark):
+    rng = np.random.default_rng(0)
+    rows = [(n, rng.integers(20) * (n % 3 > 0), n // 4, rng.integers(1, 6)) for n in range(900)]
+    rated = from_records(spark, rows, "line_id long, movie_id long, user_id long, rating int")
+    lanes = in_lanes(rated, "movie", 40).groupBy("movie_id", "lane").count()
+    assert max(row["count"] for row in lanes.collect()) < 80
+
+    whole, split = (fit_factors(rated, 6, 0.2, 2, ratings_per_lane=n).movies for n in (900, 40))
+    assert_rows(split, whole.collect(), tolerance=1e-5)
+    assert_rows(rated_alike(rated, 3, movies_per_lane=2), rated_alike(rated, 3).collect())

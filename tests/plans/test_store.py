@@ -11,8 +11,8 @@ import pytest
 from quern.plans.store import duckdb_sql as sql
 from quern.plans.store import jobs
 from quern.plans.store.regressions import PREDICTORS
-from tests.brute_force import cluster_means, distances, t_tail
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.brute_force import cluster_means, dbscan, distances, t_tail
+from tests.helpers import assert_matches_sql, assert_rows, run_sql
 
 ORDER_SCHEMA = """row_id bigint, order_date date, city string, category string, sub_category string,
     product_name string, sales_amount double, quantity int, discount double, profit double"""
@@ -218,3 +218,15 @@ def test_collinear_predictors_are_reported_and_give_no_rows(write_tables, run_jo
     assert [row.k for row in collinear[jobs.store_model_comparison].rows] == [1]
     assert not any(collinear[job].rows for job in REGRESSIONS[:-1])
     assert "collinear" in collinear.report(jobs.store_profit_regression, "problems")[0]["problem"]
+
+
+def test_density_clusters_match_all_pairs(spark, small_data_dir):
+    usable = "SELECT row_id, discount, profit FROM store_orders WHERE isfinite(discount + profit)"
+    ids, *columns = zip(*sorted(run_sql(usable, small_data_dir)[1]), strict=True)
+    scaled = np.transpose([(np.array(column) - min(column)) / np.ptp(column) for column in columns])
+    expected = [
+        (radius, row_id, kind, ids[first] if first >= 0 else -1)
+        for radius in (0.01, 0.1, 0.5)
+        for row_id, (kind, first) in zip(ids, dbscan(scaled, radius), strict=True)
+    ]
+    assert_rows(jobs.store_density_clusters(spark, small_data_dir), expected)
