@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from quern.functions.seeded import seeded_bucket
 from quern.llm.rows import ROW_KEY, broadcast_if_small, keyed_rows, row_key, text_or_empty
 from quern.llm.simhash import hamming_blocks, with_simhash
+from quern.operators.reshape import stack
 from quern.runtime import with_computed
 from quern.sources.tables import snapshot
 
@@ -41,9 +41,9 @@ class LeakRule:
     """When a document leaks an item.
 
     Windows match within ``radius`` bits. A five-word shingle that ``n`` items share weighs ``1/n``,
-    so stock phrases count little. A match is a leak if it holds ``similarity`` of the item's weight,
-    or ``excerpt_weight`` outright: by default that of 13 consecutive words found in no other item.
-    Items under ``min_item_words`` are too short to be told from chance.
+    so stock phrases count little. A match is a leak if it holds ``similarity`` of the item's
+    weight, or ``excerpt_weight`` outright: by default that of 13 consecutive words found in no
+    other item. Items under ``min_item_words`` are too short to be told from chance.
     """
 
     radius: int = 3
@@ -77,8 +77,8 @@ def find_leaks(
     scan = seeded_bucket("scan", scans, "item", "offset")
 
     windows = _document_windows(docs, sorted(rows_by_width))
-    shares = (snapshot(_matches(windows, index.where(scan == n), rule.radius)) for n in range(scans))
-    candidates = reduce(DataFrame.unionByName, shares)
+    shares = (index.where(scan == number) for number in range(scans))
+    candidates = stack(snapshot(_matches(windows, share, rule.radius)) for share in shares)
 
     found = F.filter("shingles", lambda shingle: F.contains("passage", shingle["shingle"]))
     verified = with_computed(

@@ -3,7 +3,7 @@
 As in log parsing (He et al. 2017), a line descends by its token count and then by its leading
 tokens to a *leaf*. Within a leaf the tokens vote position by position, and those with too little
 support become the wildcard, so that "Posted in News by Ann" and "Posted in News by Bo" can share a
-template. Voting takes the place of one-by-one insertion: it needs no order and no task holds a leaf.
+template. Unlike one-by-one insertion, voting needs no order and no task holds a leaf.
 """
 
 from __future__ import annotations
@@ -146,7 +146,7 @@ def _templates(suspects: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _with_wildcards(tokens: Column, constant: Column, depth: int) -> Column:
-    """The line with a wildcard for each token that is neither leading nor at a ``constant`` place."""
+    """The line with a wildcard for all tokens but the leading and the ``constant`` ones."""
     places = F.sequence(F.lit(0), F.size(tokens) - 1)
     variable = F.array_except(F.filter(places, lambda at: at >= depth), constant)
     kept = F.transform(

@@ -60,7 +60,8 @@ def fit_block_classifier(
     share = sample_pages / max(pages.count(), 1)
     sample = pages.where(seeded_uniform("blocks", "page_id", "url") < share).select(_html())
     examples = flat_map_rows(sample, examples_of, "label int, features array<double>")
-    rows = examples.orderBy(seeded_hash("blocks", "features"), "label").limit(max_examples).collect()
+    shuffled = examples.orderBy(seeded_hash("blocks", "features"), "label")
+    rows = shuffled.limit(max_examples).collect()
     x = np.array([row.features for row in rows]).reshape(-1, len(PRIOR_WEIGHTS))
     y, prior = np.array([row.label for row in rows]), np.array(list(PRIOR_WEIGHTS.values()))
     return fit_logistic(x, y, prior, penalty=1 + 0.05 * len(rows)).tolist()
@@ -69,10 +70,11 @@ def fit_block_classifier(
 def extract_main_text(
     pages: DataFrame, weights: Sequence[float] = tuple(PRIOR_WEIGHTS.values())
 ) -> DataFrame:
-    """For each page: ``page_id``, ``url``, its content ``blocks`` in order and all its ``n_blocks``.
+    """For each page: ``page_id``, ``url``, its content ``blocks`` and its total ``n_blocks``.
 
-    Null or empty HTML has no blocks, and broken HTML is read as far as it goes. Pages are cut alone,
-    so null and repeated ids pass through. Pages of any length are read whole; other columns are not.
+    Null or empty HTML has no blocks, and broken HTML is read as far as it goes. Pages are cut
+    alone, so null and repeated ids pass through. Pages of any length are read whole; other columns
+    are ignored.
     """
 
     def extract(page_id: int | None, url: str | None, html: str) -> Iterator[tuple]:
@@ -90,8 +92,8 @@ def extract_main_text(
 def source_side(terminals: Sequence[int], edges: Iterable[tuple[int, int, int]]) -> set[int]:
     """The smallest source side of a minimum cut, by shortest augmenting paths.
 
-    ``terminals`` has each node's capacity from the source, or if negative to the sink, and ``edges``
-    are undirected. Nodes from which no sink can be reached are settled and never searched again.
+    ``terminals`` has each node's capacity from the source, or if negative to the sink. Edges are
+    undirected. Nodes from which no sink can be reached are settled and never searched again.
     """
     surplus, settled = list(terminals), set()
     residual = [Counter() for _ in surplus]

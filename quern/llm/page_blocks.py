@@ -11,7 +11,9 @@ CONTENT, UNMARKED, BOILERPLATE = 1, 0, -1
 
 # HTML elements without an end tag, without visible prose, and that do not break a line.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN_TAGS = frozenset("button iframe noscript script select style svg template textarea title".split())
+UNSEEN_TAGS = frozenset(
+    "button iframe noscript script select style svg template textarea title".split()
+)
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
     "span strike strong sub sup time tt u var wbr".split()

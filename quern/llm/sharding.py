@@ -3,7 +3,7 @@
 This is balanced label propagation (Ugander and Backstrom 2013). Linked documents start out spread
 at random. In each pass they ask for the shard that holds most of their neighbours, and the requests
 are granted by gain, within quotas made of the target's free room and of the bytes that want to go
-the other way. At the end, documents without links and those that overfill a shard even out the sizes.
+the other way. Last, documents without links and those that overfill a shard even out the sizes.
 """
 
 from __future__ import annotations
@@ -115,7 +115,8 @@ def _unopposed(requests: DataFrame, edges: DataFrame) -> DataFrame:
     """The requests but for those that chase a better-linked neighbour which is about to leave."""
     ranked = requests.withColumn("rank", F.struct("degree", "node"))
     leaving = ranked.select("node", "shard", "rank").toDF("neighbour", "target", "rival")
-    rivals = edges.join(leaving, "neighbour").groupBy("node", "target").agg(F.max("rival").alias("rival"))
+    by_wish = edges.join(leaving, "neighbour").groupBy("node", "target")
+    rivals = by_wish.agg(F.max("rival").alias("rival"))
     opposed = F.coalesce(F.col("rival") > F.col("rank"), F.lit(False))
     contested = ranked.join(rivals, ["node", "target"], "left")
     return snapshot(contested.where(~opposed).select(*requests.columns))

@@ -159,11 +159,13 @@ def _shrink(groups: DataFrame) -> DataFrame:
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """For each ``host``, the ``rules`` of itself and its ancestors; the greatest has precedence."""
     scope, path = _ascii_lower(F.col("host")), text_or_empty("path")
-    name = F.concat(scope, path)
-    rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"), path.alias("path"))
+    name = F.concat(scope, path).alias("name")
+    rule = F.struct(F.length(name).alias("length"), "verdict", name, path.alias("path"))
     listed = rules.where(F.col("verdict").isin("allow", "block")).select(scope, rule).distinct()
-    labels = F.sequence(F.lit(1), F.size(F.split("host", r"\.")))
-    ancestors = F.transform(labels, lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+    ancestors = F.transform(
+        F.sequence(F.lit(1), F.size(F.split("host", r"\."))),
+        lambda labels: F.call_function("substring_index", "host", F.lit("."), -labels),
+    )
     scoped = hosts.select("host", F.explode(ancestors).alias("scope"))
     fitting = lookup(scoped, snapshot(listed.toDF("scope", "rule")), "scope", "inner")
     return fitting.groupBy("host").agg(F.collect_list("rule").alias("rules"))

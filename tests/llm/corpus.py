@@ -25,7 +25,7 @@ ODD_ROWS = [
 def prose(seed, words, vocabulary=50_000):
     """Random words of plain letters."""
     picks = random.Random(seed).choices(range(vocabulary), k=words)
-    return " ".join(str(pick).translate(str.maketrans("0123456789", "etaoinshrd")) for pick in picks)
+    return " ".join(map(str, picks)).translate(str.maketrans("0123456789", "etaoinshrd"))
 
 
 def edited(text, seed, edits):

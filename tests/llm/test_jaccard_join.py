@@ -81,7 +81,9 @@ def test_empty_table(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=40), st.integers(1, 100))
+@given(
+    st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=40), st.integers(1, 100)
+)
 def test_traversal_prunes_no_link(sets, percent):
     sizes = np.array(list(map(len, sets)))
     leaves = Level(shared_bitmaps(pa.array(map(list, sets))), sizes, sizes)

@@ -47,7 +47,7 @@ def test_job_measures_and_applies_the_base_rules(spark, data_dir):
     flagged = [(*row, row[1] < 50 or 2 * row[5] > row[1]) for row in expected]
     assert_rows(verdicts.select(*BASE, "base_failed"), flagged)
     assert verdicts.where("kept and base_failed").isEmpty()
-    good = {doc_id for doc_id, label in stored_rows(data_dir, "labels", "doc_id", "quality") if label}
+    good = {n for n, label in stored_rows(data_dir, "labels", "doc_id", "quality") if label}
     judged = [row.kept for row in verdicts.where("not base_failed").collect() if row.doc_id in good]
     assert sum(judged) >= 0.98 * len(judged)
 

@@ -76,7 +76,8 @@ def test_held_out_labels_do_not_reach_the_scores(spark, write_tables):
 def test_held_out_accuracy(spark, data_dir):
     """Garbled sample texts keep a toxic label after losing every toxic word, so none is due."""
     folder = f"{data_dir}/../sf0.1"
-    labels = {row[0]: row[1:] for row in stored_rows(folder, "labels", "doc_id", "quality", "toxic")}
+    stored = stored_rows(folder, "labels", "doc_id", "quality", "toxic")
+    labels = {row[0]: row[1:] for row in stored}
     scored = jobs.toxicity_scores(spark, folder).where("held_out").collect()
     cases = [(*labels[row.doc_id], row.predicted) for row in scored if row.doc_id in labels]
     legible_toxic = [predicted for quality, toxic, predicted in cases if quality and toxic]

@@ -44,8 +44,9 @@ def test_labels_reach_the_pages_that_carry_their_texts(spark, data_dir):
 
 def test_odd_urls_and_empty_tables(spark):
     urls = [None, "", "example.org/es/", "://", "http://EXAMPLE.org/en/12?x#y", "http://a.org"]
-    urls += ["x://É.org?/es/", "http://notexample.org/es/", "http://com/de/\n", "http://a.com:1/de/"]
-    urls += ["a://b://example.org/es/", "http://w.example.org/es/" + "x" * 100_000]
+    urls += ["x://É.org?/es/", "http://notexample.org/es/", "http://com/de/\n"]
+    urls += ["http://a.com:1/de/", "a://b://example.org/es/"]
+    urls += ["http://w.example.org/es/" + "x" * 100_000]
     rows = [*enumerate(urls), (None, urls[4]), (4, urls[4])]
     rules, outcomes = from_records(spark, jobs.URL_RULES, RULE_SCHEMA), outcomes_of(spark, [])
     judged = judge_urls(documents(spark, rows, PAGE_SCHEMA), outcomes, rules)
