@@ -39,8 +39,8 @@ def find_exemplars(
 ) -> Exemplars:
     """Choose exemplars on a ``neighbour_graph``; each point follows the nearest that it links to.
 
-    They maximise ``preference`` per exemplar less all rows' squared distances to theirs. The default
-    is minus the mean squared distance between two rows; a lower one gives fewer exemplars.
+    They maximise ``preference`` per exemplar less all rows' squared distances to theirs. The
+    default is minus the mean squared distance between two rows; a lower one gives fewer exemplars.
     """
     if preference is None:
         preference = -_mean_squared_distance(points)
@@ -103,4 +103,5 @@ def _pass_messages(edges: DataFrame, damping: float) -> DataFrame:
 
     is_exemplar = is_own & (responsibility + availability > 0)
     unchanged_for = F.when(is_exemplar == F.col("is_exemplar"), F.col("unchanged_for") + 1)
-    return edges.withColumns({"unchanged_for": unchanged_for.otherwise(0), "is_exemplar": is_exemplar})
+    status = {"unchanged_for": unchanged_for.otherwise(0), "is_exemplar": is_exemplar}
+    return edges.withColumns(status)

@@ -66,7 +66,7 @@ def density_clusters(
 
 
 def with_kinds(labelled: DataFrame) -> DataFrame:
-    """Turn each point's ``own`` cluster and the one it has ``touched`` into ``kind`` and cluster."""
+    """Turn each point's ``own`` and ``touched`` clusters into ``kind`` and ``cluster_id``."""
     kind = F.when(F.col("own").isNotNull(), "core").when(F.col("touched").isNotNull(), "border")
     cluster_id = F.coalesce("own", "touched", F.lit(NOISE))
     outcome = {"kind": kind.otherwise("noise"), "cluster_id": cluster_id}

@@ -29,7 +29,7 @@ SLACK = 1e-12
 def grid_density_clusters(
     points: Points, dimensions: int, radii: Sequence[float], min_weight: int = 3
 ) -> DataFrame:
-    """Each point once per ``radius``, with its ``kind`` and ``cluster_id`` as ``density_clusters``."""
+    """Each point once per ``radius``, labelled as by ``density_clusters``."""
     if min(radii) <= 0:
         raise ValueError("radii must be positive")
     axes, side = range(dimensions), F.col("radius") / math.sqrt(dimensions)
@@ -44,7 +44,8 @@ def grid_density_clusters(
         return shifted.withColumn("cell", cell_at(F.col("offset")))
 
     key, per_radius = ["radius", "point_id"], F.explode(F.lit(sorted(set(map(float, radii)))))
-    placed = points.rows.withColumn("radius", per_radius).withColumn("cell", cell_at([0] * len(axes)))
+    placed = points.rows.withColumn("radius", per_radius)
+    placed = placed.withColumn("cell", cell_at([0] * dimensions))
     loads = snapshot(placed.groupBy("cell").agg((F.sum("weight") < min_weight).alias("is_thin")))
     placed = snapshot(lookup(placed, loads, "cell"))
 
@@ -56,7 +57,8 @@ def grid_density_clusters(
     )
     support = near.groupBy("radius", "asker").agg(F.sum("weight")).toDF(*key, "support")
     is_core = ~F.col("is_thin") | (F.col("support") >= min_weight)
-    cores = snapshot(placed.join(support, key, "left").where(is_core).select(*key, "cell", "vector"))
+    supported = placed.join(support, key, "left")
+    cores = snapshot(supported.where(is_core).select(*key, "cell", "vector"))
 
     cells = snapshot(
         cores.groupBy("radius", F.col("cell").alias("a")).agg(
@@ -65,7 +67,8 @@ def grid_density_clusters(
     )
     adjacent = around(cells).where(F.col("a") < F.col("cell")).select("radius", "a", "cell")
     roots = connected_components(_touching(cores, adjacent.toDF("radius", "a", "b"), axes))
-    rooted = cells.join(roots.toDF("a", "root"), "a", "left").withColumn("root", F.coalesce("root", "a"))
+    rooted = cells.join(roots.toDF("a", "root"), "a", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "a"))
     names = snapshot(rooted.groupBy("root").agg(F.min("first").alias("own")))
     named = snapshot(rooted.join(names, "root").select(F.col("a").alias("cell"), "own"))
 
@@ -87,18 +90,19 @@ def _touching(cores: DataFrame, adjacent: DataFrame, axes: range) -> DataFrame:
     is_linked = _within([left["sample"][n] - right["sample"][n] for n in axes])
     gaps = ((left["low"][n] - right["high"][n], right["low"][n] - left["high"][n]) for n in axes)
     is_possible = _within([F.greatest(*gap, F.lit(0.0)) for gap in gaps])
-    upper_halves = [vector[n] - F.col("box.low")[n] > F.col("box.high")[n] - vector[n] for n in axes]
+    own = F.col("box")
+    upper_halves = [vector[n] - own["low"][n] > own["high"][n] - vector[n] for n in axes]
 
     members = cores.select("cell", "cell", "vector").toDF("parent", "node", "vector")
-    pairs, links = adjacent.withColumns({"left": F.col("a"), "right": F.col("b")}), adjacent.limit(0)
+    pairs = adjacent.withColumns({"left": F.col("a"), "right": F.col("b")})
+    links = adjacent.limit(0)
     while True:
         boxes = snapshot(members.groupBy("parent", "node").agg(box.alias("box")))
         for end in ("left", "right"):
             parts = boxes.toDF(end, "part", f"{end}_box")
             pairs = pairs.join(parts, end).drop(end).withColumnRenamed("part", end)
-        judged = snapshot(
-            pairs.where(is_possible).withColumn("is_linked", is_linked).drop("left_box", "right_box")
-        )
+        possible = pairs.where(is_possible).withColumn("is_linked", is_linked)
+        judged = snapshot(possible.drop("left_box", "right_box"))
         linked = judged.where("is_linked").select(*adjacent.columns).distinct()
         links, pairs = links.union(linked), snapshot(judged.join(linked, ["a", "b"], "left_anti"))
         if pairs.isEmpty():
@@ -106,4 +110,5 @@ def _touching(cores: DataFrame, adjacent: DataFrame, axes: range) -> DataFrame:
         open_nodes = pairs.select(F.explode(F.array("left", "right")).alias("node"))
         open_boxes = snapshot(boxes.join(open_nodes, "node", "left_semi").drop("parent"))
         halves = {"parent": F.col("node"), "node": F.xxhash64("node", *upper_halves)}
-        members = snapshot(lookup(members, open_boxes, "node", "inner").withColumns(halves).drop("box"))
+        boxed = lookup(members, open_boxes, "node", "inner")
+        members = snapshot(boxed.withColumns(halves).drop("box"))

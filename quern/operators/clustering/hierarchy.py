@@ -34,8 +34,8 @@ def hierarchical_clusters(
     centres = _farthest_first(points, groups)
     grouped = materialize(points.rows.withColumn("group", nearest_centre(centres, "vector")))
     first_ids = dict(grouped.groupBy("group").agg(F.min("point_id")).collect())
-    filled = sorted(first_ids)
-    cuts = complete_linkage(_farthest_members(grouped, points.count, groups)[np.ix_(filled, filled)])
+    filled, farthest = sorted(first_ids), _farthest_members(grouped, points.count, groups)
+    cuts = complete_linkage(farthest[np.ix_(filled, filled)])
     names = [
         (filled[group], k, min(first_ids[filled[member]] for member in cluster))
         for k in ks
@@ -48,7 +48,7 @@ def hierarchical_clusters(
 
 
 def complete_linkage(distances: np.ndarray) -> dict[int, list[list[int]]]:
-    """For every number of clusters, which rows of a symmetric distance matrix each cluster holds."""
+    """For every number of clusters, the rows of a distance matrix that each cluster holds."""
     clusters = {position: [position] for position in range(len(distances))}
     if not clusters:
         return {}
@@ -65,7 +65,7 @@ def complete_linkage(distances: np.ndarray) -> dict[int, list[list[int]]]:
 
 
 def _farthest_first(points: Points, groups: int) -> np.ndarray:
-    """Up to ``groups`` well-spread vectors by rising id: those of blocks, and then theirs in turn."""
+    """Up to ``groups`` well-spread vectors by rising id: picked from the picks of blocks."""
 
     def spread_out(block: pa.Table) -> pa.Table:
         block = block.sort_by("point_id")

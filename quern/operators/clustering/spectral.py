@@ -63,7 +63,7 @@ def _leading_vectors(points: Points, edges: DataFrame, k: int, seed: int) -> Dat
     is_own = (F.col("a") == F.col("point_id")).cast("double")
 
     def multiplied(vectors: DataFrame, shift: float, scale: float, memory: float) -> DataFrame:
-        """``scale * (graph - shift) * now - memory * before``, with ``now`` as the new ``before``."""
+        """``scale * (graph - shift) * now - memory * before``; ``now`` becomes ``before``."""
         factor = scale * (F.col("affinity") - shift * is_own)
         sums = {old: F.sum(is_own * F.col(new)) for new, old in zip(now, before, strict=True)}
         for new, old in zip(now, before, strict=True):
@@ -95,7 +95,7 @@ def _leading_vectors(points: Points, edges: DataFrame, k: int, seed: int) -> Dat
 
 
 def _ritz_pairs(products: np.ndarray) -> tuple[list[float], np.ndarray, np.ndarray]:
-    """From the cross-products of vectors and their images: falling eigenvalues, mixes, residuals."""
+    """Falling eigenvalues, mixes and residuals, from the cross-products of vectors and images."""
     (plain, crossed), (_, imaged) = (np.hsplit(half, 2) for half in np.vsplit(products, 2))
     lengths, axes = np.linalg.eigh(plain)
     whitening = axes / np.sqrt(lengths.clip(min=1e-14 * lengths[-1]))

@@ -65,7 +65,8 @@ def census_feature_encoding(
     spark: SparkSession, data_dir: str, encoding_dir: str | None = None
 ) -> DataFrame:
     """Encode the records as named numeric features, and save the encoding for new records."""
-    return named_features(_usable(spark, data_dir), encoding_dir or scratch_folder(spark, "encoding"))
+    folder = encoding_dir or scratch_folder(spark, "encoding")
+    return named_features(_usable(spark, data_dir), folder)
 
 
 def census_cv_folds(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:

@@ -16,6 +16,7 @@ from quern.sources.inference import infer_types, with_types
 from quern.sources.tables import from_records, write_table
 
 NUMBER_TYPES = ("int", "bigint", "double")
+HEADER_SCHEMA = "column_name string, pos int, data_type string"
 
 
 def load_inferred(
@@ -23,8 +24,8 @@ def load_inferred(
 ) -> DataFrame:
     """Store CSV exports as typed tables, and describe each column of what was loaded.
 
-    A path is a file or folder with a header. Its name, less the extension, names the new table under
-    ``table_dir``. Quoted cells may span lines, so a task reads a whole file.
+    A path is a file or folder with a header. Its name, less the extension, names the new table
+    under ``table_dir``. Quoted cells may span lines, so a task reads a whole file.
     """
 
     def load(path: str) -> DataFrame:
@@ -60,5 +61,5 @@ def _described(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
         .agg(*(measure.alias(name) for name, measure in (counts | extremes).items()))
     )
     header = [(name, pos, kind) for pos, (name, kind) in enumerate(types.items())]
-    columns = from_records(table.sparkSession, header, "column_name string, pos int, data_type string")
+    columns = from_records(table.sparkSession, header, HEADER_SCHEMA)
     return columns.join(found, "column_name", "left").fillna(0, list(counts))

@@ -82,8 +82,8 @@ def density_clusters(orders: DataFrame, radii: Sequence[float]) -> DataFrame:
     rows, _ = _scaled(orders, PAIR)
     lines = rows.select("row_id", F.array(*SCALED_PAIR).alias("vector"))
     labelled = grid_density_clusters(Points.of(lines, "row_id", "vector"), len(PAIR), radii)
-    by_vector = materialize(labelled.drop("point_id", "weight"))
-    return lookup(lines, by_vector, "vector", "inner").select("radius", "row_id", "kind", "cluster_id")
+    per_line = lookup(lines, materialize(labelled.drop("point_id", "weight")), "vector", "inner")
+    return per_line.select("radius", "row_id", "kind", "cluster_id")
 
 
 def reconstruction_outliers(orders: DataFrame) -> JobResult:

@@ -36,8 +36,8 @@ def read_csv(
     """Read CSV files; empty cells and cells that do not fit their type become null.
 
     ``schema`` names and types the columns by position. Without it they are inferred, which costs a
-    scan, or stay text if ``infer`` is off. ``columns`` keeps a subset. Set ``line_breaks`` if quoted
-    cells may span lines, at the price of one task per file. ``options`` go to Spark, such as
+    scan, or stay text if ``infer`` is off. ``columns`` keeps a subset. Set ``line_breaks`` if
+    quoted cells may span lines, at the price of one task per file. ``options`` go to Spark, such as
     ``encoding`` or ``dateFormat``.
     """
     reader = spark.read.options(**CSV_DIALECT | options, header=header, multiLine=line_breaks)

@@ -39,8 +39,8 @@ def infer_types(texts: DataFrame) -> dict[str, str]:
 
 def with_types(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """The table cast to the types from ``infer_types``."""
-    typed = (name for name, kind in types.items() if kind in TYPES)
-    return texts.withColumns({name: named_column(name).cast(TYPES[types[name]][0]) for name in typed})
+    typed = {name: TYPES[kind][0] for name, kind in types.items() if kind in TYPES}
+    return texts.withColumns({name: named_column(name).cast(kind) for name, kind in typed.items()})
 
 
 def _casts(cell: Column, spark_type: str) -> Column:

@@ -262,7 +262,8 @@ def test_tuned_winners_are_saved_and_explained(spark, models, examples, tmp_path
     assert importances.sum() == pytest.approx(1) and importances[["age", "education_num"]].all()
 
     encoding = FeatureEncoding.load(spark, f"{tmp_path}/encoding")
-    records = encoded(labelled(read_table(spark, models.data_dir, "census")), encoding, ["person_id"])
+    usable = labelled(read_table(spark, models.data_dir, "census"))
+    records = encoded(usable, encoding, ["person_id"])
     saved = {"logistic": LogisticRegressionModel.load(f"{tmp_path}/logistic")}
     scored = score_models(saved, records).toPandas().set_index("person_id").probability[x.index]
     assert np.allclose(scored, sigmoid(weights[["intercept", *x.columns]].values, x.values))
@@ -270,7 +271,8 @@ def test_tuned_winners_are_saved_and_explained(spark, models, examples, tmp_path
 
 def test_thousands_of_categories(write_tables, run_jobs):
     rows = [
-        person(n, ">50K" if n % 7 < 2 else "<=50K", occupation=f"job {n % 6000}") for n in range(7000)
+        person(n, ">50K" if n % 7 < 2 else "<=50K", occupation=f"job {n % 6000}")
+        for n in range(7000)
     ]
     wide = run_jobs(census_dir(write_tables, rows), WIDE_JOBS)
     assert_matches_sql(wide[jobs.census_feature_encoding], sql.NAMED_FEATURES, wide.data_dir)
@@ -282,7 +284,8 @@ def test_thousands_of_categories(write_tables, run_jobs):
     margin = terms.groupby(by_person).transform("sum") + weights.weight["intercept"]
     pulls = entries.feature_value * (entries.label - 1 / (1 + np.exp(-margin))) / len(rows)
     used = weights.dropna().query("weight != 0")
-    scaled_pull = pulls.groupby(entries.feature).sum()[used.index] * used.weight / used.scaled_weight
+    deviation = used.scaled_weight / used.weight
+    scaled_pull = pulls.groupby(entries.feature).sum()[used.index] / deviation
     assert len(used) > 6000 and np.allclose(scaled_pull / 0.01, used.scaled_weight, atol=5e-4)
 
 

@@ -193,7 +193,8 @@ def test_sample_sites_match_a_plain_search(sample):
 
 def test_saved_pages_become_one_feed(spark, tmp_path):
     # Made-up pages, some of them empty or broken.
-    quote = '<div class="quote"><span class="text">Où?</span><small class="author">Ann</small></div>'
+    quote = '<div class="quote"><span class="text">Où?</span>'
+    quote += '<small class="author">Ann</small></div>'
     profile = '<h3 class="author-title"> Ann </h3><span class="author-born-date">1900</span>'
     pages = {"a b+c": quote * 2 + profile, "copy": quote, "empty": "", "odd": f"<!--{profile}--><"}
     (tmp_path / "pages").mkdir()
