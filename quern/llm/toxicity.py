@@ -111,7 +111,7 @@ class ToxicityModel:
             for segment, surprise in zip(segments, surprises, strict=True)
             if math.exp(-surprise) <= SIGNIFICANCE
         ]
-        return float(sigmoid(self.intercept + self.slope * math.log1p(sum(surprises)))), passages
+        return float(sigmoid(self.intercept + self.slope * _evidence(surprises))), passages
 
     def assessment(self) -> Column:
         """``assess`` of the ``text`` column, as a struct of ``score`` and ``passages``."""
@@ -153,10 +153,13 @@ def fit_toxicity(
     by_chance = sum(len(trial.scores) for trial in trials if not trial.toxic)
     chance_rate = float((by_chance + 1) * math.exp(MIN_LOG_ODDS) / (sizes[:, 0].sum() + 1))
 
-    evidence = [math.log1p(sum(_surprises(t.scores, chance_rate * t.n_tokens))) for t in trials]
+    evidence = [_evidence(_surprises(t.scores, chance_rate * t.n_tokens)) for t in trials]
     x = np.column_stack([np.ones(len(trials)), evidence])
     line = fit_logistic(x, np.array([t.toxic for t in trials]), np.array([-2.0, 1.0]), penalty=0.1)
-    lexicon = _lexicon(tokens, holders.sum(axis=1), sizes.sum(axis=0))
+    # The calibration knows nothing of a token that tells in only a few of the folds' lexicons.
+    is_steady = [2 * sum(token in own.log_odds for own in held_out) > FOLDS for token in tokens]
+    steady = list(compress(tokens, is_steady))
+    lexicon = _lexicon(steady, holders[is_steady].sum(axis=1), sizes.sum(axis=0))
     return ToxicityModel(lexicon, chance_rate, *line.tolist())
 
 
@@ -184,6 +187,12 @@ def _surprises(scores: Iterable[float], chances: float) -> list[float]:
     return [x if x > 30 else -math.log(-math.expm1(-math.exp(-x))) for x in excesses]
 
 
+def _evidence(surprises: Sequence[float]) -> float:
+    """All significant segments together or, without one, the best, on a logarithmic scale."""
+    significant = sum(surprise for surprise in surprises if math.exp(-surprise) <= SIGNIFICANCE)
+    return math.log1p(significant or max(surprises, default=0.0))
+
+
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``fold``, ``toxic``, ``n_tokens`` and ``text``, with one text per family of near copies.
 

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from quern.llm import jobs
 from quern.llm.toxicity import drop_toxic, fit_toxicity, maximal_segments, score_toxicity
 from quern.sources.tables import from_records
+from tests.conftest import sample_folder
 from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows
 
@@ -73,9 +74,9 @@ def test_held_out_labels_do_not_reach_the_scores(spark, write_tables):
     assert_rows(jobs.toxicity_scores(spark, first), jobs.toxicity_scores(spark, second).collect())
 
 
-def test_held_out_accuracy(spark, data_dir):
-    """Garbled sample texts keep a toxic label after losing every toxic word, so none is due."""
-    folder = f"{data_dir}/../sf0.1"
+def test_held_out_accuracy(spark):
+    """Recall counts legible texts, as garbled samples keep a toxic label but no toxic word."""
+    folder = sample_folder("sf0.1")
     stored = stored_rows(folder, "labels", "doc_id", "quality", "toxic")
     labels = {row[0]: row[1:] for row in stored}
     scored = jobs.toxicity_scores(spark, folder).where("held_out").collect()
