@@ -25,13 +25,14 @@ def isolation_score(
     n_trees: int = 100,
     sample_size: int = 256,
     seed: int = DEFAULT_SEED,
+    n_rows: int | None = None,
 ) -> Column:
     """Grow a forest on ``df`` and return its score, above 0 and at most 1, for any such rows.
 
     Each tree is grown in a task on its own random sample, as the method prescribes, so the size of
-    the forest does not depend on the data.
+    the forest does not depend on the data. A known ``n_rows`` spares counting them.
     """
-    rows, n = df.select(id_column, *columns), df.count()
+    rows, n = df.select(id_column, *columns), df.count() if n_rows is None else n_rows
     if n < 2:
         return F.lit(0.5)
 

@@ -40,7 +40,8 @@ def find_exemplars(
     """Choose exemplars on a ``neighbour_graph``; each point follows the nearest that it links to.
 
     They maximise ``preference`` per exemplar less all rows' squared distances to theirs. The
-    default is minus the mean squared distance between two rows; a lower one gives fewer exemplars.
+    default is minus the mean squared distance between two points, however many rows each stands
+    for; a lower one gives fewer exemplars.
     """
     if preference is None:
         preference = -_mean_squared_distance(points)
@@ -76,9 +77,8 @@ def find_exemplars(
 
 
 def _mean_squared_distance(points: Points) -> float:
-    cells = points.rows.select("weight", F.posexplode("vector").alias("axis", "x"))
-    mean, square = (F.sum(F.col("weight") * F.col("x") ** n) / F.sum("weight") for n in (1, 2))
-    variances = cells.groupBy("axis").agg((square - mean**2).alias("variance"))
+    cells = points.rows.select(F.posexplode("vector"))
+    variances = cells.groupBy("pos").agg(F.var_pop("col").alias("variance"))
     return 2 * (variances.agg(F.sum("variance").cast("float")).first()[0] or 0.0)
 
 

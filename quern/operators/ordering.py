@@ -172,6 +172,9 @@ def carry_forward(
     closing = parts.groupBy(*by, part).agg(
         F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias(value)
     )
+    if len(level_bits) > 1:
+        # Each upper level reads its input twice, which would scan the rows again.
+        closing = materialize(closing)
     openings = carry_forward(closing, value, part, by, opening, level_bits[1:]).drop(value)
     earlier = Window.partitionBy(*by, part).orderBy(order).rowsBetween(*before)
     return (

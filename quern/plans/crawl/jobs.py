@@ -11,14 +11,14 @@ from quern.plans.crawl import walks
 from quern.plans.crawl.archive import PageArchive
 from quern.plans.crawl.quote_store import QuoteStore
 from quern.plans.crawl.rules import OUTLINE, QUOTATIONS
-from quern.runtime import scratch_folder, spread
+from quern.runtime import scratch_folder
 from quern.sources.json_files import write_json_lines
 from quern.sources.pages import latest_pages
 from quern.sources.tables import read_table
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(latest_pages(read_table(spark, data_dir, "web_responses")), "fetch_id")
+    return latest_pages(read_table(spark, data_dir, "web_responses"))
 
 
 def _export(items: DataFrame, output_dir: str | None) -> DataFrame:

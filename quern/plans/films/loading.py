@@ -23,9 +23,16 @@ def load_cast(spark: SparkSession, input_dir: str) -> JobResult:
 
 
 def load_titles(
-    spark: SparkSession, titles_dir: str, releases_dir: str, **csv_options: str
+    spark: SparkSession,
+    titles_dir: str,
+    releases_dir: str,
+    line_breaks: bool = False,
+    **csv_options: str,
 ) -> DataFrame:
-    """Load a headerless Latin-1 title list, with each film's release count and first date."""
+    """Load a headerless Latin-1 title list, with each film's release count and first date.
+
+    Set ``line_breaks`` if the releases' cells may span lines too, which stops files being split.
+    """
     titles = read_csv(
         spark,
         titles_dir,
@@ -40,7 +47,7 @@ def load_titles(
         releases_dir,
         RELEASE_SCHEMA,
         columns=["movie_id", "release_date"],
-        line_breaks=True,
+        line_breaks=line_breaks,
         dateFormat="yyyy-MM-dd",
         **csv_options,
     )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quern.functions.numeric import is_finite
 from quern.operators.anomaly import flags
 from quern.operators.anomaly.distance import cluster_scores, reconstruction_score
 from quern.operators.anomaly.isolation import isolation_score
@@ -15,10 +16,10 @@ from quern.operators.clustering.grid import grid_density_clusters
 from quern.operators.clustering.points import Points
 from quern.operators.grids import even_grid
 from quern.operators.joins import lookup
-from quern.operators.reshape import stack, to_long
+from quern.operators.reshape import rows_of, stack, to_long
 from quern.operators.scaling import Scale, min_max_scales
 from quern.plans.job import JobResult
-from quern.runtime import in_parallel, materialize
+from quern.runtime import in_parallel, materialize, widen
 
 DETAILS = ("city", "category", "sub_category", "product_name", "quantity")
 SIGMA_RULES = (
@@ -50,20 +51,33 @@ def sigma_outliers(orders: DataFrame) -> JobResult:
 def isolation_outliers(orders: DataFrame) -> JobResult:
     """One isolation forest per feature set; also reports the score along each single column."""
     spark = orders.sparkSession
+    is_complete = {name: is_finite(*columns) for name, columns in FEATURE_SETS.items()}
 
-    def score_set(name: str) -> tuple[DataFrame, DataFrame | None]:
-        rows, scales = _scaled(orders, FEATURE_SETS[name])
-        score = isolation_score(rows, [f"{column}_scaled" for column in scales], "row_id")
-        labels = [F.lit(name).alias("feature_set"), score.alias("score")]
-        if len(scales) > 1:
-            return rows.select(*labels, "row_id"), None
-        line = even_grid(spark, {f"{name}_scaled": (0, 1)})
-        value = scales[name].undo(f"{name}_scaled").alias("value")
-        return rows.select(*labels, "row_id"), line.select(*labels, value)
-
-    scored, curves = zip(*in_parallel(spark, score_set, FEATURE_SETS), strict=True)
-    flagged = flags.flag_top_share(stack(scored), ["feature_set"])
-    curves = stack(curve for curve in curves if curve is not None)
+    def extent(name: str) -> Column:
+        first = F.when(is_complete[name], F.col(FEATURE_SETS[name][0]))
+        return F.struct(F.count(first), F.min(first), F.max(first)).alias(name)
+
+    extents = orders.agg(*map(extent, FEATURE_SETS)).first()
+
+    def fit(name: str) -> Column:
+        rows = orders.where(is_complete[name])
+        return isolation_score(rows, FEATURE_SETS[name], "row_id", n_rows=extents[name][0])
+
+    def curve(name: str) -> DataFrame:
+        low, high = (bound or 0.0 for bound in extents[name][1:])
+        labels = F.lit(name).alias("feature_set"), scores[name].alias("score")
+        line = even_grid(spark, {name: (low, high)})
+        return line.select(*labels, F.col(name).alias("value"))
+
+    # Cuts fall evenly between a node's extremes, so the forests need no scaling of their columns.
+    scores = dict(zip(FEATURE_SETS, in_parallel(spark, fit, FEATURE_SETS), strict=True))
+    per_set = (
+        {"feature_set": name, "score": score, "is_complete": is_complete[name]}
+        for name, score in scores.items()
+    )
+    scored = widen(orders, "row_id").select(rows_of(*per_set), "row_id").where("is_complete")
+    flagged = flags.flag_top_share(scored.drop("is_complete"), ["feature_set"])
+    curves = stack(curve(name) for name, columns in FEATURE_SETS.items() if len(columns) == 1)
     return JobResult(
         flagged.select("feature_set", "row_id", "score", "is_outlier"),
         _outlier_reports(flagged, orders) | {"score_curves": curves},

@@ -70,6 +70,18 @@ def test_shared_fits_score_like_separate_fits(examples):
     assert [trial.score for trial in trials] == pytest.approx(list(expected.values()))
 
 
+def test_a_forest_cut_short_scores_like_its_first_trees(examples):
+    forest = RandomForestClassifier(numTrees=7, maxDepth=3, seed=1)
+    [three, _] = cross_validate({"f": Search(forest, {"numTrees": (3, 7)})}, examples, 2, accuracy)
+    hits = []
+    for fold in (0, 1):
+        trees = forest.fit(examples.where(F.col("fold") != fold)).trees[:3]
+        for row in examples.where(F.col("fold") == fold).collect():
+            votes = [tree.predictProbability(row.features)[1] for tree in trees]
+            hits.append((np.mean(votes) > 0.5) == row.label)
+    assert three.score == pytest.approx(np.mean(hits))
+
+
 def test_training_data_spans_partitions_in_proportion_to_its_rows(spark):
     def partitions(rows):
         records = spark.range(rows).withColumn("label", F.lit(0))

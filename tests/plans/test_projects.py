@@ -35,7 +35,7 @@ VALID = [
     {},
     {
         "id": "junk in lists",
-        "mjtheme_namecode": [{"code": "01", "name": "a"}, "junk", 7, [{"code": "9"}], {"code": "2"}],
+        "mjtheme_namecode": [{"code": "01", "name": "a"}, "x", 7, [{"code": "9"}], {"code": "2"}],
         "majorsector_percent": [True, {"Name": "Roads", "Percent": 40}, ""],
     },
 ]

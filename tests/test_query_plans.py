@@ -10,6 +10,7 @@ from quern.plans.films import jobs as films
 from quern.plans.projects import jobs as projects
 from quern.plans.store import jobs as store
 from quern.plans.weblogs import jobs as weblogs
+from quern.sources.pages import latest_pages
 from quern.sources.tables import read_table
 from tests.helpers import physical_plan
 
@@ -59,3 +60,10 @@ def test_rating_lines_are_shuffled_by_parts_and_never_by_file_alone(plan_of):
     plan = plan_of(lambda *source: ratings_in(classify_lines(read_table(*source, "rating_lines"))))
     [over_lines] = [line for line in plan.splitlines() if "Window" in line and "line_id" in line]
     assert "_part" in over_lines
+    assert plan.count("FileScan") == 1
+
+
+def test_page_bodies_are_shuffled_once_and_never_aggregated(plan_of):
+    plan = plan_of(lambda *source: latest_pages(read_table(*source, "web_responses")))
+    assert not re.search("Aggregate.*body", plan)
+    assert plan.count("REPARTITION_BY_NUM") == 2 and plan.count("Exchange") == 3
