@@ -12,18 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quern.llm.piece_model import PieceModel
+from quern.runtime import with_computed
 from quern.sources.tables import from_records, snapshot
 
 MAX_WORD_BYTES = 256
 
 
 def piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:
-    """Each ``piece`` that merging can reach, its ``id``, and the scores of the ``merges`` in it."""
+    """Each ``piece`` that merging can reach, its ``id``, and the scores of any ``merges`` in it."""
     rows = []
     for piece, number in model.ids.items():
         symbols, merges = model.merge(piece)
         if len(symbols) == 1:
-            rows.append((piece, number, [-(rank * MAX_WORD_BYTES + at) for rank, at in merges]))
+            scores = [-(rank * MAX_WORD_BYTES + boundary) for rank, boundary in merges]
+            rows.append((piece, number, scores or None))
     return snapshot(from_records(spark, rows, "piece string, id int, merges array<int>"))
 
 
@@ -32,42 +34,59 @@ def segment_words(words: DataFrame, pieces: DataFrame, model: PieceModel) -> Dat
 
     Edges are grouped by all input columns, so input partitioned by some of them is not shuffled.
     """
-    stop, start = F.col("stop"), F.col("start")
-    earliest = F.greatest(stop - max(map(len, model.ids)), F.lit(0))
+    stop, start, longest = F.col("stop"), F.col("start"), max(map(len, model.ids))
     substrings = (
         words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(earliest, stop - 1)))
+        .withColumn("start", F.explode(F.sequence(F.greatest(stop - longest, F.lit(0)), stop - 1)))
         .withColumn("piece", F.col("word").substr(start + 1, stop - start))
     )
     # A character without a piece stays as an edge, marked by its negated position.
-    edge = F.struct(stop, start, F.coalesce("id", -stop).alias("id"), "merges")
+    edge = F.struct(_span(start, stop).alias("span"), F.coalesce("id", -stop).alias("id"), "merges")
     lattices = (
         substrings.join(F.broadcast(pieces), "piece", "left")
         .where(F.isnotnull("id") | (stop - start == 1))
         .groupBy(*words.columns)
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     )
-    nothing = F.array().cast("array<int>")
-    ids = F.aggregate(
-        "edges",
-        F.array(F.struct(nothing.alias("score"), nothing.alias("ids"))),
-        _relax,
-        lambda best: _with_byte_fallback(F.element_at(best, -1)["ids"], model),
-    )
-    return lattices.select(*words.columns, ids.alias("ids"))
+    lattices = with_computed(lattices, {"spans": F.col("edges.span")})
+    # The edge of a single character, which has no merges, closes the edges with the same end.
+    closing = F.transform("edges", lambda edge, at: F.when(F.isnull(edge["merges"]), at + 1))
+    lattices = with_computed(lattices, {"bounds": F.array_prepend(F.array_compact(closing), 0)})
+    positions = F.sequence(F.lit(1), F.length("word"))
+    no_merges = F.array(F.array()).cast("array<array<int>>")
+    folded = with_computed(lattices, {"cuts": F.aggregate(positions, no_merges, _extend, _cuts)})
+    chosen = with_computed(folded, {"ids": F.transform(F.array_remove("cuts", 0), _piece_id)})
+    return chosen.select(*words.columns, _with_byte_fallback(F.col("ids"), model).alias("ids"))
 
 
-def _relax(best: Column, edge: Column) -> Column:
-    """One Viterbi step. ``best[i]`` is the best path so far over the first ``i`` characters."""
-    path = F.get(best, edge["start"])
-    merges = F.transform(edge["merges"], lambda score: score - edge["start"])
-    merged = F.sort_array(F.concat(path["score"], merges), asc=False)
-    extended = F.struct(
-        F.when(edge["stop"] - edge["start"] > 1, merged).otherwise(path["score"]).alias("score"),
-        F.concat(path["ids"], F.array(edge["id"])).alias("ids"),
-    )
-    winner = F.greatest(extended, F.get(best, edge["stop"]))
-    return F.concat(F.slice(best, 1, edge["stop"]), F.array(winner))
+def _span(start: Column, stop: Column) -> Column:
+    """An edge's key, which sorts by end and then by start."""
+    return stop * MAX_WORD_BYTES + start
+
+
+def _extend(best: Column, stop: Column) -> Column:
+    """One Viterbi step. ``best[n]`` scores the best path over the first ``n`` characters."""
+
+    def through(edge: Column) -> Column:
+        start = edge["span"] % MAX_WORD_BYTES
+        placed = F.transform(edge["merges"], lambda score: score - start)
+        merged = F.sort_array(F.concat(F.get(best, start), placed), asc=False)
+        return F.when(F.isnull(edge["merges"]), F.get(best, start)).otherwise(merged)
+
+    first = F.get("bounds", stop - 1)
+    arriving = F.slice("edges", first + 1, F.get("bounds", stop) - first)
+    return F.array_append(best, F.array_max(F.transform(arriving, through)))
+
+
+def _cuts(best: Column) -> Column:
+    """The positions in the word that the best path's merges leave open."""
+    closed = F.transform(F.element_at(best, -1), lambda score: -score % MAX_WORD_BYTES)
+    return F.array_except(F.sequence(F.lit(0), F.length("word")), closed)
+
+
+def _piece_id(stop: Column, number: Column) -> Column:
+    place = F.array_position("spans", _span(F.get("cuts", number), stop))
+    return F.element_at("edges", place.cast("int"))["id"]
 
 
 def _with_byte_fallback(ids: Column, model: PieceModel) -> Column:
