@@ -48,7 +48,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give ``doc_id``, ``text_crc32``, SentencePiece ``token_ids`` and ``n_tokens``."""
+    """Give ``doc_id``, SentencePiece ``token_ids``, ``round_trip`` and ``n_tokens``."""
     encoded = encode_documents(docs, PieceModel.load())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 

@@ -13,7 +13,7 @@ from quern.llm.main_text import extract_main_text, fit_block_classifier
 from quern.llm.piece_model import PieceModel
 from quern.llm.sharding import assign_shards, equal_text_links
 from quern.llm.suffix_dedup import remove_repeated_passages
-from quern.llm.tokenization import decoded_text, encode_documents
+from quern.llm.tokenization import encode_documents
 from quern.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
 from quern.llm.url_filter import RULE_SCHEMA, judge_urls, page_outcomes
 from quern.plans.job import JobResult
@@ -77,14 +77,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_tokens(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, and check that they decode to its text."""
-    model = PieceModel.load(model_file)
-    decoded = decoded_text(F.col("token_ids"), model)
-    return encode_documents(read_table(spark, data_dir, "documents"), model).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.crc32(decoded) == F.col("text_crc32")).alias("round_trip"),
-    )
+    docs = read_table(spark, data_dir, "documents")
+    encoded = encode_documents(docs, PieceModel.load(model_file))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +92,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_without_boilerplate(spark: SparkSession, data_dir: str, min_texts: int = 5) -> DataFrame:
     """Drop from every document the lines whose template recurs across documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return drop_recurring_lines(docs, TemplateTree(min_texts=min_texts)).select("row.*", "n_dropped")
+    trimmed = drop_recurring_lines(docs, TemplateTree(min_texts=min_texts))
+    return trimmed.select("row.*", "n_dropped")
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,12 +48,12 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a few megabytes, which bounds a task's working memory."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``size`` bytes, which bounds a task's working memory."""
     for batch in batches:
-        if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
+        if batch.num_rows > 1 and batch.nbytes > size:
             half = batch.num_rows // 2
-            yield from slices([batch.slice(0, half), batch.slice(half)])
+            yield from slices([batch.slice(0, half), batch.slice(half)], size)
         elif batch.num_rows:
             yield batch
 

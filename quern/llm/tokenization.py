@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quern.functions.seeded import seeded_uniform
 from quern.llm.piece_lattice import MAX_WORD_BYTES, piece_table, segment_words
 from quern.llm.piece_model import SPACE_MARK, PieceModel, spell
-from quern.llm.rows import flat_map_rows, row_key, slices, text_or_empty
+from quern.llm.rows import arrow_schema, flat_map_rows, row_key, slices, text_or_empty
 from quern.runtime import task_count
 
 COMMON_WORDS = 500_000
@@ -29,12 +29,15 @@ SAMPLE_BYTES = 128 << 20
 # Text per lattice task, and input partitions whose requests for a word are answered together.
 BYTES_PER_TASK = 12 << 20
 PARTITIONS_PER_LANE = 256
+PACKED_SLICE_BYTES = 2 << 20
+
+ENCODED = "doc_id long, token_ids array<int>, round_trip boolean"
 
 
 def encode_documents(
     docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``text_crc32`` and the ``token_ids`` that SentencePiece gives.
+    """For each row: ``doc_id``, SentencePiece's ``token_ids`` and whether they ``round_trip``.
 
     At most ``common_words`` words are broadcast. A word over ``MAX_WORD_BYTES``, such as a long run
     of one letter, is merged inside its task, as a lattice would take quadratic time. A null or
@@ -44,7 +47,8 @@ def encode_documents(
     spark, text = docs.sparkSession, text_or_empty()
     spaced = F.replace(F.make_valid_utf8(text), F.lit(SPACE_MARK), F.lit(" "))
     data = F.when(text != "", F.concat(F.lit(" "), spaced)).otherwise("").cast("binary")
-    texts = docs.select(*row_key(), "doc_id", F.crc32(text).alias("text_crc32"), data.alias("data"))
+    is_spellable = (F.is_valid_utf8(text) & ~text.contains(SPACE_MARK)).alias("is_spellable")
+    texts = docs.select(*row_key(), "doc_id", is_spellable, data.alias("data"))
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     tasks = task_count(spark, total_bytes, BYTES_PER_TASK)
     pieces, joinable = piece_table(spark, model), model.joinable()
@@ -139,10 +143,10 @@ def _rare_words(
 def _compressed(texts: DataFrame) -> DataFrame:
     """The texts ``packed`` for their one shuffle, whose own codec does little for prose."""
 
-    def pack(doc_key: int, doc_id: int | None, text_crc32: int, data: bytes) -> Iterator[tuple]:
-        yield doc_key, doc_id, text_crc32, zstandard.compress(data, 1)
+    def pack(doc_key: int, doc_id: int | None, is_spellable: bool, data: bytes) -> Iterator[tuple]:
+        yield doc_key, doc_id, is_spellable, zstandard.compress(data, 1)
 
-    schema = "doc_key long, doc_id long, text_crc32 long, packed binary"
+    schema = "doc_key long, doc_id long, is_spellable boolean, packed binary"
     return flat_map_rows(texts.drop("text_key"), pack, schema)
 
 
@@ -150,11 +154,12 @@ def _assemble(
     answered: DataFrame, joinable: np.ndarray, common: Broadcast, model: PieceModel
 ) -> DataFrame:
     """Join up the ids of each text's words. An answer names its word by spelling it."""
+    schema, surfaces = arrow_schema(ENCODED), model.surfaces
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common_ids = common.value.cast(pa.list_(pa.int32()))
-        common_words = spell(common_ids, model.surfaces)
-        for batch in slices(batches):
+        common_words = spell(common_ids, surfaces)
+        for batch in slices(batches, PACKED_SLICE_BYTES):
             texts = pa.array(map(zstandard.decompress, batch["packed"].to_pylist()), pa.binary())
             by_text = _words(texts, joinable)
             words = by_text.flatten()
@@ -162,10 +167,11 @@ def _assemble(
             merged = pa.array([model.encode_word(w.decode()) for w in long_words], common_ids.type)
             own_ids = pa.concat_arrays([batch["rare"].flatten().cast(common_ids.type), merged])
 
-            known = pa.concat_arrays([common_words, spell(own_ids, model.surfaces)])
+            known = pa.concat_arrays([common_words, spell(own_ids, surfaces)])
             ids = pa.concat_arrays([common_ids, own_ids]).take(pc.index_in(words, known))
             ends = np.append(0, np.cumsum(ids.value_lengths().to_numpy()))
             token_ids = pa.ListArray.from_arrays(ends[by_text.offsets], ids.flatten())
-            yield batch.select(["doc_id", "text_crc32"]).append_column("token_ids", token_ids)
+            round_trip = pc.and_(batch["is_spellable"], pc.equal(spell(token_ids, surfaces), texts))
+            yield pa.record_batch([batch["doc_id"], token_ids, round_trip], schema)
 
-    return answered.mapInArrow(assemble, "doc_id long, text_crc32 long, token_ids array<int>")
+    return answered.mapInArrow(assemble, ENCODED)

@@ -46,6 +46,7 @@ def test_odd_texts_encode_and_decode(spark, model, library, common_words):
     expected = [(n, library.encode(text or ""), (text or "").replace("▁", " ")) for n, text in rows]
     decoded = decoded_text(F.col("token_ids"), model)
     assert_rows(encoded.select("doc_id", "token_ids", decoded), expected)
+    assert_rows(encoded.where("not round_trip").select("doc_id"), [(texts.index("a▁b"),)])
 
 
 def test_decoding_skips_control_ids_and_marks_broken_bytes(spark, model, library):
@@ -57,7 +58,7 @@ def test_decoding_skips_control_ids_and_marks_broken_bytes(spark, model, library
 
 def test_job_matches_the_library(spark, library, data_dir):
     rows = stored_rows(data_dir, "documents", "doc_id", "text")
-    expected = [(doc_id, ids := library.encode(text), len(ids), True) for doc_id, text in rows]
+    expected = [(doc_id, ids := library.encode(text), True, len(ids)) for doc_id, text in rows]
     assert_rows(jobs.piece_tokens(spark, data_dir), expected)
 
 
