@@ -132,7 +132,10 @@ def _html() -> Column:
 
 def _features(blocks: Sequence[Block]) -> np.ndarray:
     """One row per block, in the order of ``PRIOR_WEIGHTS``."""
-    page_prose = 1 + sum(len(block.text) * (1 - block.link_share) for block in blocks)
+    prose = Counter()
+    for block in blocks:
+        prose[block.container] += len(block.text) * (1 - block.link_share)
+    page_prose = 1 + prose.total()
     rows = [
         (
             1.0,
@@ -141,7 +144,7 @@ def _features(blocks: Sequence[Block]) -> np.ndarray:
             block.text[-1] in ".!?。",
             block.element.tag in ("p", "pre", "blockquote"),
             block.element.tag in ("h1", "h2", "h3"),
-            max(block.element.container.child_prose, block.element.child_prose) / page_prose,
+            prose[block.container] / page_prose,
         )
         for block in blocks
     ]
@@ -154,6 +157,6 @@ def _smoothness(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
     for at, block in enumerate(blocks):
         if at:
             yield at - 1, at, round(ADJACENT_COST * CAPACITY_UNITS)
-        if (container := block.element.container) in last_in:
+        if (container := block.container) in last_in:
             yield last_in[container], at, round(SIBLING_COST * CAPACITY_UNITS)
         last_in[container] = at

@@ -20,6 +20,9 @@ INLINE_TAGS = frozenset(
 )
 # Elements that end where the next of their kind begins.
 SELF_CLOSING_SIBLINGS = frozenset("dd dt li td th tr".split())
+# Elements that are one paragraph, and elements that lay out the unrelated parts of a page.
+PARAGRAPH_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
+LAYOUT_TAGS = frozenset(["", "body", "html", "tr"])
 # The tags, and the words in a class, id or role, by which authors mark articles and the rest.
 CONTENT_TAGS = frozenset("article main".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -35,7 +38,7 @@ BOILERPLATE_WORDS = frozenset(
 
 @dataclass(eq=False)
 class Element:
-    """An element with its own ``mark``, and the unlinked characters and landmarks beneath it."""
+    """An element with its own ``mark``, and the unlinked text, blocks and landmarks in it."""
 
     tag: str
     parent: Element | None
@@ -44,7 +47,7 @@ class Element:
     is_linked: bool = False
     is_inline: bool = False
     prose: int = 0
-    child_prose: int = 0
+    n_blocks: int = 0
     has_landmark: bool = False
 
     def __post_init__(self) -> None:
@@ -64,6 +67,13 @@ class Block:
     link_share: float
     element: Element
 
+    @property
+    def container(self) -> Element:
+        """The element that holds the block together with the other blocks of the same text."""
+        own, around = self.element, self.element.container
+        acts_as_paragraph = own.n_blocks == 1 and around.tag not in LAYOUT_TAGS
+        return around if own.tag in PARAGRAPH_TAGS or acts_as_paragraph else own
+
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and single spaces.
@@ -80,6 +90,7 @@ def read_blocks(html: str) -> list[Block]:
     root, *inner = reader.elements
     for element in reversed(inner):
         element.parent.prose += element.prose
+        element.parent.n_blocks += element.n_blocks
         element.parent.has_landmark |= element.has_landmark
     for element in inner:
         is_wrapper = element.has_landmark and 2 * element.prose > root.prose
@@ -149,6 +160,6 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(self.pieces).split()):
             box, prose = self.path[-1].box, max(len(text) - self.linked, 0)
             box.prose += prose
-            box.container.child_prose += prose
+            box.n_blocks += 1
             self.blocks.append(Block(text, 1 - prose / len(text), box))
         self.pieces, self.linked = [], 0

@@ -25,6 +25,9 @@ PAGES = [
     ("", []),
     (f"<nav>{MENU}</nav><script>'<p>no</p>'</script><!-- no --><![if x]><![bad[", []),
     (f"<div>{MENU}</div><div>{STORY}</div><div><p>Buy more things.</p>{MENU}</div>", STORY_BLOCKS),
+    (f"<div>{CHATTER}</div><div><h1>Title</h1>{ONE}<br>Yes<br>{TWO}</div>{MENU}", STORY_BLOCKS),
+    (f"<div><div>{ONE}</div><div>{TWO}</div></div><div>{CHATTER}</div>", [ONE, TWO]),
+    (f"<article>{STORY}<ul><li>Salt<li>Rye</ul></article>", [*STORY_BLOCKS, "Salt", "Rye"]),
     (f"<table><tr><td>{MENU}<td>{STORY}<td><p>All rights reserved</table>", STORY_BLOCKS),
     (f'<body class="sidebar"><form><header><h1>Site</h1></header><main>{STORY}', STORY_BLOCKS),
     (
