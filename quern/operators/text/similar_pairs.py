@@ -1,16 +1,26 @@
-"""All pairs of documents above a cosine threshold, found without comparing every pair.
+"""Pairs of documents above a cosine threshold, found without comparing every pair.
 
-Two exact filters cut the candidates down. With terms ordered rarest first, a pair must meet in a
-term that still has enough weight from there on in both documents, which leaves common terms out of
-the join (Bayardo, Ma and Srikant 2007). A bitmap of each document's terms then bounds what else
-the two can share (Sandes, Teodoro and Melo 2017). Only the survivors are scored.
+Candidates come from one of two searches, and only they are scored, exactly.
+
+Banded signatures find nearly all pairs. Each signature draws one of a text's terms with a chance of
+its squared weight, and texts draw alike as far as they can (Moulton and Jiang 2018).
+
+Two exact filters find every pair, among far more candidates. With terms ordered rarest first, a
+pair must meet in a term that still has enough weight from there on in both documents, which leaves
+common terms out of the join (Bayardo, Ma and Srikant 2007). A bitmap of each document's terms then
+bounds what else the two can share (Sandes, Teodoro and Melo 2017).
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quern.functions.arrays import to_lists
 from quern.functions.numeric import sum_of
 from quern.functions.seeded import seeded_bucket
 from quern.operators.joins import lookup
@@ -20,12 +30,22 @@ from quern.runtime import materialize, spread
 BITMAP_WORDS = 8
 DOCUMENTS_PER_LANE = 2000
 ROUNDING_SLACK = 1e-12
+# Below the threshold, bands of several draws would have to be too many, and hold just one.
+DRAWS_PER_BAND, LOW_THRESHOLD = 3, 0.4
+# The chance to find a pair right at the threshold, even if one text is a mere part of the other.
+BORDERLINE_RECALL = 0.9
 
 
 def similar_pairs(
-    vectors: DataFrame, threshold: float, documents_per_lane: int = DOCUMENTS_PER_LANE
+    vectors: DataFrame,
+    threshold: float,
+    documents_per_lane: int = DOCUMENTS_PER_LANE,
+    exact: bool = True,
 ) -> DataFrame:
-    """``id``, a larger ``similar_id`` and their ``similarity``, from ``tfidf_vectors``."""
+    """``id``, a larger ``similar_id`` and their ``similarity``, from ``tfidf_vectors``.
+
+    Unless ``exact``, a few pairs near the threshold may be missed, but never one of equal weights.
+    """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
     documents = vectors.withColumn("digest", vector_digest())
@@ -35,7 +55,8 @@ def similar_pairs(
         )
     )
     floor = threshold - ROUNDING_SLACK
-    between_texts = _score(materialize(_candidates(texts, floor, documents_per_lane)), texts)
+    search = _filtered_candidates if exact else _banded_candidates
+    between_texts = _score(materialize(search(texts, floor, documents_per_lane)), texts)
     among_copies = texts.where(F.col("copies") > 1).select("text", "text", F.lit(1.0))
     matches = between_texts.where(F.col("similarity") >= floor).union(among_copies)
     return _expand_copies(matches, documents, texts, documents_per_lane)
@@ -66,30 +87,59 @@ def _prefix_postings(texts: DataFrame, floor: float) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, floor: float, per_lane: int) -> DataFrame:
-    """Pairs of a ``shorter`` and a ``longer`` text that pass both filters.
+def _filtered_candidates(texts: DataFrame, floor: float, per_lane: int) -> DataFrame:
+    shared_bits = sum_of(
+        F.bit_count(F.col(f"a.word{word}").bitwiseAND(F.col(f"b.word{word}")))
+        for word in range(BITMAP_WORDS)
+    )
+    has_weight_left = F.col("a.rest") * F.col("b.rest") >= floor
+    shares_enough = shared_bits * F.col("a.peak") * F.col("b.peak") >= floor
+    prefixes = materialize(_prefix_postings(texts, floor))
+    return _meetings(prefixes, has_weight_left & shares_enough, per_lane)
+
+
+def _banded_candidates(texts: DataFrame, floor: float, per_lane: int) -> DataFrame:
+    draws = DRAWS_PER_BAND if floor > LOW_THRESHOLD else 1
+    bands = math.ceil(math.log1p(-BORDERLINE_RECALL) / math.log1p(-(floor ** (2 * draws))))
+    salts = np.random.default_rng(0).integers(2**63, size=(2, bands, draws), dtype=np.uint64) | 1
+
+    @F.arrow_udf("array<long>")
+    def band_keys(hashes: pa.Array, weights: pa.Array) -> pa.Array:
+        keys = np.zeros((len(hashes), bands), np.uint64)
+        for row, (own, weight) in enumerate(zip(hashes, weights, strict=True)):
+            terms = own.values.to_numpy().view(np.uint64)
+            mixed = salts[0, ..., None] * terms
+            uniform = ((mixed ^ mixed >> 32) * salts[1, ..., None] + 1.0) / 2.0**64
+            drawn = (np.log(uniform) / weight.values.to_numpy() ** 2).argmax(axis=2)
+            keys[row] = (terms[drawn] * salts[0]).sum(axis=1)
+        return to_lists(keys.view(np.int64))
+
+    hashes = F.transform("terms.term", lambda term: F.xxhash64(term))
+    signed = spread(texts, "text").select(
+        "text", F.array_size("terms").alias("size"), band_keys(hashes, "terms.weight").alias("keys")
+    )
+    postings = materialize(signed).select("text", "size", F.explode("keys").alias("term"))
+    return _meetings(postings, F.lit(True), per_lane)
+
+
+def _meetings(listed: DataFrame, condition: Column, per_lane: int) -> DataFrame:
+    """Pairs of a ``shorter`` text ``a`` and a ``longer`` one ``b`` that share a ``term`` and pass.
 
     A term held by many texts is cut into lanes, and each pair of lanes joins under its own key.
     """
-    prefixes = materialize(_prefix_postings(texts, floor))
-    shared_terms = materialize(prefixes.groupBy("term").count().where(F.col("count") > 1))
-    postings = lookup(prefixes, shared_terms, "term", "inner")
+    shared_terms = materialize(listed.groupBy("term").count().where(F.col("count") > 1))
+    postings = lookup(listed, shared_terms, "term", "inner")
     lanes = _lane_count("count", per_lane)
     own, every = seeded_bucket("lane", lanes, "text"), F.explode(F.sequence(F.lit(0), lanes - 1))
     key = ["term", "lane_a", "lane_b"]
     a = spread(postings.select("*", own.alias("lane_a"), every.alias("lane_b")), *key).alias("a")
     b = spread(postings.select("*", every.alias("lane_a"), own.alias("lane_b")), *key).alias("b")
-    shared_bits = sum_of(
-        F.bit_count(F.col(f"a.word{word}").bitwiseAND(F.col(f"b.word{word}")))
-        for word in range(BITMAP_WORDS)
-    )
     a_is_shorter = (F.col("a.size") < F.col("b.size")) | (
         (F.col("a.size") == F.col("b.size")) & (F.col("a.text") < F.col("b.text"))
     )
     return (
         a.join(b.hint("merge"), key)
-        .where(a_is_shorter & (F.col("a.rest") * F.col("b.rest") >= floor))
-        .where(shared_bits * F.col("a.peak") * F.col("b.peak") >= floor)
+        .where(a_is_shorter & condition)
         .select(F.col("a.text").alias("shorter"), F.col("b.text").alias("longer"))
         .distinct()
     )

@@ -37,8 +37,12 @@ def movie_similar_pairs(
     spark: SparkSession,
     data_dir: str,
     threshold: float = 0.5,
+    exact: bool = False,
     stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
-    """Find every pair of films with closely similar descriptions, such as remakes and re-issues."""
+    """Find the pairs of films with closely similar descriptions, such as remakes and re-issues.
+
+    Nearly all are found by signatures. ``exact`` finds every one, at a cost that grows faster.
+    """
     vectors = description_vectors(read_table(spark, data_dir, "movies"), stop_words)
-    return similar_pairs(vectors, threshold).withColumnRenamed("id", "movie_id")
+    return similar_pairs(vectors, threshold, exact=exact).withColumnRenamed("id", "movie_id")

@@ -11,10 +11,9 @@ from quern.plans.content import duckdb_sql as sql
 from quern.plans.content import jobs
 from quern.plans.content.descriptions import description_vectors
 from quern.sources.tables import read_table
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, run_sql
 
 STATED_IN_SQL = {
-    jobs.movie_similar_pairs: sql.SIMILAR_PAIRS,
     jobs.movie_content_recommender: sql.NEAREST_MOVIES,
     jobs.movie_term_weights: sql.TERM_WEIGHTS,
 }
@@ -47,6 +46,20 @@ def test_job_matches_sql(runs, job):
     assert_matches_sql(runs[job], STATED_IN_SQL[job], runs.data_dir)
 
 
+def test_exact_pairs_match_sql(spark, runs):
+    pairs = jobs.movie_similar_pairs(spark, runs.data_dir, exact=True)
+    assert_matches_sql(pairs, sql.SIMILAR_PAIRS, runs.data_dir)
+
+
+def test_signatures_find_nearly_all_pairs_and_every_copy(spark, runs):
+    true = {row[:2]: row[2] for row in run_sql(sql.SIMILAR_PAIRS, runs.data_dir)[1]}
+    rows = jobs.movie_similar_pairs(spark, runs.data_dir).collect()
+    found = {row[:2]: row[2] for row in rows}
+    assert found == pytest.approx({pair: true[pair] for pair in found})
+    assert len(rows) == len(found) >= 0.95 * len(true)
+    assert all(true[pair] < 0.9 for pair in true.keys() - found.keys())
+
+
 def test_given_titles_get_the_same_lists_from_many_small_tiles(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(batches, "LARGEST_BLOCK", 8)
     asked = "SELECT movie_id FROM movies WHERE title IN ('Film 3', 'Film 40')"
