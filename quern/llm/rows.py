@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from quern.operators.joins import BROADCAST_BYTES, size_in_bytes
 
 ROW_KEY = ["doc_key", "text_key"]
-SLICE_BYTES = 4 << 20
+BATCH_BYTES, SLICE_BYTES = 8 << 20, 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def row_key() -> list[Column]:
@@ -48,6 +49,15 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in small batches, unless it names a size of its own.
+
+    Batches lie outside the heap, on both sides, where Spark's memory manager does not see them.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``size`` bytes, which bounds a task's working memory."""
     for batch in batches:
@@ -56,6 +66,8 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield from slices([batch.slice(0, half), batch.slice(half)], size)
         elif batch.num_rows:
             yield batch
+            # A worker outlives its task, and Arrow would hold on to its peak for as long.
+            pa.default_memory_pool().release_unused()
 
 
 def tuples_of(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -77,4 +89,5 @@ def flat_map_rows(df: DataFrame, expand: Callable[..., Iterable[tuple]], schema:
         for batch in slices(batches):
             yield batch_of([made for row in tuples_of(batch) for made in expand(*row)], target)
 
+    limit_batches(df.sparkSession)
     return df.mapInArrow(run, schema)

@@ -21,15 +21,22 @@ from pyspark.sql import functions as F
 from quern.functions.seeded import seeded_uniform
 from quern.llm.piece_lattice import MAX_WORD_BYTES, piece_table, segment_words
 from quern.llm.piece_model import SPACE_MARK, PieceModel, spell
-from quern.llm.rows import arrow_schema, flat_map_rows, row_key, slices, text_or_empty
+from quern.llm.rows import (
+    arrow_schema,
+    flat_map_rows,
+    limit_batches,
+    row_key,
+    slices,
+    text_or_empty,
+)
 from quern.runtime import task_count
 
 COMMON_WORDS = 500_000
 SAMPLE_BYTES = 128 << 20
 # Text per lattice task, and input partitions whose requests for a word are answered together.
-BYTES_PER_TASK = 12 << 20
+BYTES_PER_TASK, MAX_TASKS = 12 << 20, 200_000
 PARTITIONS_PER_LANE = 256
-PACKED_SLICE_BYTES = 2 << 20
+PACKED_SLICE_BYTES = 1 << 20
 
 ENCODED = "doc_id long, token_ids array<int>, round_trip boolean"
 
@@ -45,12 +52,13 @@ def encode_documents(
     of any length are read whole; other columns are ignored.
     """
     spark, text = docs.sparkSession, text_or_empty()
+    limit_batches(spark)
     spaced = F.replace(F.make_valid_utf8(text), F.lit(SPACE_MARK), F.lit(" "))
     data = F.when(text != "", F.concat(F.lit(" "), spaced)).otherwise("").cast("binary")
     is_spellable = (F.is_valid_utf8(text) & ~text.contains(SPACE_MARK)).alias("is_spellable")
     texts = docs.select(*row_key(), "doc_id", is_spellable, data.alias("data"))
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    tasks = task_count(spark, total_bytes, BYTES_PER_TASK)
+    tasks = min(task_count(spark, total_bytes, BYTES_PER_TASK), MAX_TASKS)
     pieces, joinable = piece_table(spark, model), model.joinable()
 
     sample = texts.where(seeded_uniform("common words", "doc_key") < SAMPLE_BYTES / total_bytes)
@@ -107,6 +115,15 @@ def _words(texts: pa.BinaryArray, joinable: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words)
 
 
+def _places_in(words: pa.BinaryArray, known: pa.BinaryArray) -> np.ndarray:
+    """Each word's place among the known ones, or -1. Only the few distinct words are hashed."""
+    coded = words.dictionary_encode()
+    codes = pc.index_in(known, coded.dictionary).fill_null(len(coded.dictionary)).to_numpy()
+    places = np.full(len(coded.dictionary) + 1, -1, np.int32)
+    places[codes] = np.arange(len(known))
+    return places[coded.indices.to_numpy()]
+
+
 def _fits_lattice(words: pa.BinaryArray) -> pa.BooleanArray:
     return pc.less_equal(pc.binary_length(words), MAX_WORD_BYTES)
 
@@ -133,7 +150,7 @@ def _rare_words(
         for batch in slices(batches):
             by_text = _words(batch["data"], joinable)
             words, owners = by_text.flatten(), by_text.value_parent_indices()
-            is_rare = pc.and_not(_fits_lattice(words), pc.is_in(words, known))
+            is_rare = pc.and_(_fits_lattice(words), _places_in(words, known) < 0)
             keys, rare = batch["doc_key"].take(owners.filter(is_rare)), words.filter(is_rare)
             yield pa.record_batch({"doc_key": keys, "word": rare.cast(pa.string())})
 
@@ -168,7 +185,7 @@ def _assemble(
             own_ids = pa.concat_arrays([batch["rare"].flatten().cast(common_ids.type), merged])
 
             known = pa.concat_arrays([common_words, spell(own_ids, surfaces)])
-            ids = pa.concat_arrays([common_ids, own_ids]).take(pc.index_in(words, known))
+            ids = pa.concat_arrays([common_ids, own_ids]).take(_places_in(words, known))
             ends = np.append(0, np.cumsum(ids.value_lengths().to_numpy()))
             token_ids = pa.ListArray.from_arrays(ends[by_text.offsets], ids.flatten())
             round_trip = pc.and_(batch["is_spellable"], pc.equal(spell(token_ids, surfaces), texts))
