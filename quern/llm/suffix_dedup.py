@@ -36,6 +36,7 @@ from quern.llm.rows import (
 )
 from quern.llm.shingles import SCATTER, run_starts
 from quern.runtime import task_count
+from quern.sources.tables import snapshot
 
 BUCKET_SUFFIXES = 100_000
 
@@ -127,8 +128,9 @@ def _shared_suffixes(texts: DataFrame, min_bytes: int, crowd: int) -> DataFrame:
         texts.drop("doc_id"), count_leads, "doc_key long, text_key long, leads map<long, long>"
     ).select(*ROW_KEY, F.explode("leads").alias("lead", "uses"))
     recurring = leads.groupBy("lead").agg(F.sum("uses").alias("total")).where(F.col("total") > 1)
+    # Joined to a stored table and not to an aggregate, a hot lead is split by adaptive execution.
     wanted = (
-        leads.join(recurring, "lead")
+        leads.join(snapshot(recurring), "lead")
         .groupBy(*ROW_KEY)
         .agg(
             F.collect_set("lead").alias("recurring"),
