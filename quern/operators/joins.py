@@ -23,17 +23,19 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     broadcast_bytes: int = BROADCAST_BYTES,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be hot, to a dimension with few rows per key.
 
     The dimension is measured first. A small one is broadcast, so the facts are not shuffled at
     all; a large one goes through ``salted_join``. As the dimension is read twice, pass a scan or
-    a materialized table. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    a materialized table. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Where
+    the facts are costly, as in a chain of lookups, name the stored ``source`` of their keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if size_in_bytes(dimension) <= broadcast_bytes:
         return facts.join(F.broadcast(dimension), keys, how)
-    return salted_join(facts, dimension, keys, how)
+    return salted_join(facts, dimension, keys, how, source=source)
 
 
 def salted_join(
@@ -42,20 +44,15 @@ def salted_join(
     keys: Sequence[str],
     how: str = "left",
     rows_per_lane: int = ROWS_PER_LANE,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that deals each hot key's facts over as many lanes as its size calls for.
 
-    Only the hot keys' dimension rows are copied, once per lane. The list of hot keys holds hashes
-    and has a fixed greatest length; a key beyond it simply joins in a single lane.
+    Only the hot keys' dimension rows are copied, once per lane. Keys are counted on ``source``, if
+    given, so that the facts are computed only once.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-    hot_keys = materialize(
-        facts.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_lane).cast("int").alias("_lanes"))
-        .where(F.col("_lanes") > 1)
-        .orderBy(F.desc("_lanes"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-    )
+    hot_keys = _hot_keys(facts if source is None else source, key_hash, rows_per_lane)
     lanes = F.coalesce("_lanes", F.lit(1))
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
@@ -76,6 +73,19 @@ def size_in_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(row_bytes)).collect()[0][0] or 0
 
 
+def _hot_keys(rows: DataFrame, key_hash: Column, rows_per_lane: int) -> DataFrame:
+    """The ``_key_hash`` and ``_lanes`` of every key that overfills a lane.
+
+    Lanes widen until at most ``MAX_HOT_KEYS`` keys can do so, which bounds the broadcast.
+    """
+    size = F.col("count")
+    counts = rows.groupBy(key_hash.alias("_key_hash")).count()
+    large = materialize(counts.where(size > rows_per_lane))
+    width = max(rows_per_lane, (large.agg(F.sum(size)).first()[0] or 0) / MAX_HOT_KEYS)
+    lanes = F.ceil(size / width).cast("int").alias("_lanes")
+    return large.where(size > width).select("_key_hash", lanes)
+
+
 def _cell_bytes(field: T.StructField) -> Column:
     cell, kind = F.col(field.name), field.dataType
     if isinstance(kind, T.StringType | T.BinaryType):

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quern.operators import joins
 from quern.operators.joins import lookup, salted_join, size_in_bytes
 from quern.sources.tables import from_records
 from tests.helpers import assert_rows, physical_plan
@@ -31,6 +32,29 @@ def test_salting_spreads_a_hot_key_over_all_tasks(facts, dimension):
     assert len(loads) == 3 and max(loads) < 0.5 * sum(loads)
 
 
+def test_lanes_widen_when_too_many_keys_are_hot(facts, dimension, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 10)
+    doubled = facts.union(facts)
+    salted = salted_join(doubled, dimension, ["key"], rows_per_lane=1)
+    assert_rows(salted, doubled.join(dimension, "key", "left").collect())
+    tasks = salted.select("key", F.spark_partition_id()).distinct().collect()
+    assert sum(key == 7 for key, _ in tasks) > 1
+
+
+def test_facts_with_a_source_are_computed_once(spark, facts, dimension):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    costly = facts.mapInArrow(counted, facts.schema)
+    rows = lookup(costly, dimension, "key", broadcast_bytes=0, source=facts).collect()
+    assert seen.value == facts.count()
+    assert_rows(facts.join(dimension, "key", "left"), rows)
+
+
 def test_only_a_dimension_within_the_limit_is_broadcast(facts, dimension):
     size = size_in_bytes(dimension)
     small, large = (lookup(facts, dimension, "key", broadcast_bytes=n) for n in (size, size - 1))
