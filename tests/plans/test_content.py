@@ -6,11 +6,14 @@ import numpy as np
 import pytest
 
 from quern.operators import batches
+from quern.operators.text.neighbours import nearest_documents
 from quern.operators.text.similar_pairs import similar_pairs
+from quern.operators.text.term_routing import route_by_term
+from quern.operators.text.tfidf import tfidf_vectors
 from quern.plans.content import duckdb_sql as sql
 from quern.plans.content import jobs
 from quern.plans.content.descriptions import description_vectors
-from quern.sources.tables import read_table
+from quern.sources.tables import from_records, read_table
 from tests.helpers import assert_matches_sql, run_sql
 
 STATED_IN_SQL = {
@@ -70,6 +73,26 @@ def test_given_titles_get_the_same_lists_from_many_small_tiles(spark, odd_dir, m
     )
 
 
+def test_a_search_routed_by_term_gives_the_same_lists(spark, runs, odd_dir):
+    vectors = description_vectors(read_table(spark, runs.data_dir, "movies"))
+    lane_rows = 12 if runs.data_dir == odd_dir else 4000
+    assert_matches_sql(
+        nearest_documents(vectors, 10, grid_queries=0, lane_rows=lane_rows),
+        f"SELECT movie_id AS id, place, similar_id, similarity FROM ({sql.NEAREST_MOVIES})",
+        runs.data_dir,
+    )
+
+
+def test_no_query_is_routed_by_a_word_that_cannot_change_its_list(spark):
+    texts = [(n, f"topic{n // 4} " * 3 + f"own{n} everywhere") for n in range(200)]
+    vectors = tfidf_vectors(from_records(spark, texts, "id long, text string"), "id", "text")
+    documents = vectors.select("id", "terms.term", "terms.weight")
+    for side in route_by_term(documents, documents, keep=3, lane_rows=100):
+        cells = side.agg({"route": "collect_list"}).collect()
+        assert {term[:5] for _, routes in cells for route in routes for term in route} >= {"topic"}
+        assert not any("everywhere" in route for _, routes in cells for route in routes)
+
+
 def test_pairs_are_the_same_when_terms_and_copies_are_cut_into_lanes(spark, odd_dir):
     vectors = description_vectors(read_table(spark, odd_dir, "movies"))
     pairs = similar_pairs(vectors, 0.5, documents_per_lane=4).withColumnRenamed("id", "movie_id")
