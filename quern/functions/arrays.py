@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
@@ -17,6 +19,16 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return cells.astype(float, copy=False).reshape(len(column), -1)
 
 
+def to_rows(column: pa.Array) -> list:
+    """A column's cells, with each list of numbers as a NumPy view; a null list reads as empty."""
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    items = column.flatten()
+    cells = to_rows(items) if pa.types.is_list(items.type) else np.asarray(items)
+    bounds = np.append(0, np.cumsum(column.value_lengths().fill_null(0)))
+    return [cells[start:stop] for start, stop in pairwise(bounds)]
+
+
 def to_lists(matrix: np.ndarray, is_null: np.ndarray | None = None) -> pa.Array:
     """A matrix as a column of lists, with null for the rows marked in ``is_null``."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

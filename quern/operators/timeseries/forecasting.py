@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quern.functions.arrays import to_lists, to_matrix
+from quern.functions.arrays import to_lists, to_matrix, to_rows
 from quern.functions.numeric import array_sum, dot, sum_of
 from quern.operators.timeseries.features import input_windows, recent_changes, recent_values
 from quern.operators.timeseries.series import Series, lagged
@@ -77,7 +77,7 @@ def _fitted(df: DataFrame, series: Series, lags: int, differences: int) -> DataF
     base = _unchanged(recent_values(series, differences), differences).alias("base")
     latest = F.struct(series.order, base, *(f"change{lag}" for lag in range(lags)))
     sums = (
-        _with_changes(df, series, lags, differences)
+        _with_changes(series.spans(df, lags + differences), series, lags, differences)
         .groupBy(*series.keys)
         .agg(
             *(F.sum(product).alias(name) for name, product in _cross_products(lags).items()),
@@ -107,14 +107,20 @@ def rolling_backtest(
 
     A fit needs only sums of cross products, so running sums give every refit in one pass and all
     of them are solved side by side. The forecast is the predicted change added to ``base``, and
-    null where there is no unique fit yet.
+    null where there is no unique fit yet. Training rows are summed span by span, so that only test
+    rows pass through the window.
     """
-    sums = series.window().running_sums(
-        _with_changes(df, series, lags, differences), _cross_products(lags), inclusive=False
-    )
+    spans, window = series.spans(df, lags + differences), series.window()
+    tested = _with_changes(spans, series, lags, differences).where("is_test")
+    earlier = window.inside_part.rowsBetween(Window.unboundedPreceding, -1)
+    sums = {
+        name: F.col("carried")[at] + F.zeroifnull(F.sum(product).over(earlier))
+        for at, (name, product) in enumerate(_cross_products(lags).items())
+    }
     change = _weighted(f"change{lag + 1}" for lag in range(lags))
     return (
-        sums.where("is_test")
+        window.attach(tested, _carried_sums(spans, series, lags, differences))
+        .withColumns(sums)
         .withColumn("phi", _coefficients(lags))
         .select(
             *series.keys,
@@ -157,12 +163,11 @@ def window_forecast(
     )
 
 
-def _with_changes(df: DataFrame, series: Series, lags: int, differences: int) -> DataFrame:
+def _with_changes(spans: DataFrame, series: Series, lags: int, differences: int) -> DataFrame:
     """Observations with their own ``change0``, the changes before it and their ``base``."""
-    reach = lags + differences
     changes = recent_changes(series, lags + 1, differences)
     base = _unchanged([lagged(steps + 1) for steps in range(differences)], differences)
-    return series.observations(series.spans(df, reach), reach).withColumns(
+    return series.observations(spans, lags + differences).withColumns(
         {"base": base} | {f"change{lag}": change for lag, change in enumerate(changes)}
     )
 
@@ -186,6 +191,30 @@ def _cross_products(lags: int) -> dict[str, Column]:
     }
 
 
+def _carried_sums(spans: DataFrame, series: Series, lags: int, differences: int) -> DataFrame:
+    """Per span, the ``_cross_products`` ``carried`` over from all rows before its test rows."""
+    upper = np.triu_indices(lags + 1)
+
+    def total(values: np.ndarray) -> np.ndarray:
+        changes = np.diff(values, differences)
+        rows = changes[np.arange(lags, len(changes))[:, None] - np.arange(lags + 1)]
+        return np.append(len(rows), (rows.T @ rows)[upper])
+
+    @F.arrow_udf("array<double>")
+    def summed(values: pa.Array) -> pa.Array:
+        return pa.array(map(total, to_rows(values)), pa.list_(pa.float64()))
+
+    values = F.col("values").cast("array<double>")
+    training = F.slice(values, 1, F.col("lead") + F.col("n_training"))
+    own = spans.withColumns({"whole": summed(values), "training": summed(training)})
+    earlier = series.window().earlier_parts
+    carried = (
+        F.zeroifnull(F.sum(F.col("whole")[at]).over(earlier)) + F.col("training")[at]
+        for at in range(1 + len(upper[0]))
+    )
+    return own.select(*series.keys, "span", F.array(*carried).alias("carried"))
+
+
 def _coefficients(lags: int) -> Column:
     """Solve the summed cross products of many rows in one batch; null without a unique fit."""
 

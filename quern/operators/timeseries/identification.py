@@ -8,14 +8,17 @@ residual sum of squares of every nested model at once.
 from __future__ import annotations
 
 import math
-import pickle
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from quern.functions.arrays import to_rows
 from quern.functions.numeric import ColumnOrName, sum_of
 from quern.operators.timeseries.series import Series, differenced, levels_and_changes
 
@@ -23,6 +26,8 @@ MIN_TEST_LENGTH = 40
 STATIONARY_BELOW = -2.86
 DEPENDENT_BELOW = 1e-9
 FACTORS_PER_MERGE = 32
+# A factor travels as its upper triangle, row by row.
+FACTOR = "array<double>"
 
 # MacKinnon (2010), test with a constant: critical values as polynomials in 1 / observations.
 CRITICAL_VALUES = {
@@ -60,7 +65,7 @@ def select_order(df: DataFrame, series: Series, max_lags: int = 10) -> DataFrame
     )
 
     with_constant = F.col("d") == 0
-    factor = _call(_lag_factor, "binary", "values", "lead", F.lit(max_lags), with_constant)
+    factor = _call(_lag_factor, FACTOR, "values", "lead", F.lit(max_lags), with_constant)
     factors = differenced(spans.join(orders, keys), F.col("d"), most=2).withColumns(
         {"factor": factor, "n_obs": F.col("length") - max_lags}
     )
@@ -73,8 +78,13 @@ def select_order(df: DataFrame, series: Series, max_lags: int = 10) -> DataFrame
 
 
 def _call(function: Callable, returns: str, *arguments: ColumnOrName) -> Column:
-    """Call a function once per span or per series, never per observation."""
-    return F.udf(function, returns, useArrow=True)(*arguments)
+    """Call a function once per span or per series, on NumPy views of an Arrow batch."""
+    result = to_arrow_type(DataType.fromDDL(returns))
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *map(to_rows, columns))), result)
+
+    return F.arrow_udf(on_batch, returns)(*arguments)
 
 
 def _max_test_lags(length: Column) -> Column:
@@ -93,12 +103,13 @@ def _extent(df: DataFrame, series: Series) -> tuple[int, int]:
 
 def _gather(spans: DataFrame, keys: Sequence[str], n_spans: int, *also: Column) -> DataFrame:
     """Each series' ``factors``, merged in stages until few are left, and any other aggregates."""
+    gathered = F.sort_array(F.collect_list("factor"))
     while n_spans > FACTORS_PER_MERGE:
-        merged = _call(_merge_packed, "binary", F.collect_list("factor")).alias("factor")
+        merged = _call(_merge_packed, FACTOR, gathered).alias("factor")
         wider_span = F.floor(F.col("span") / FACTORS_PER_MERGE).alias("span")
         spans = spans.groupBy(*keys, wider_span).agg(merged, *also)
         n_spans /= FACTORS_PER_MERGE
-    return spans.groupBy(*keys).agg(F.collect_list("factor").alias("factors"), *also)
+    return spans.groupBy(*keys).agg(gathered.alias("factors"), *also)
 
 
 def _test_forms(spans: DataFrame, series: Series, n_spans: int) -> DataFrame:
@@ -107,7 +118,7 @@ def _test_forms(spans: DataFrame, series: Series, n_spans: int) -> DataFrame:
         levels_and_changes(spans)
         .where(F.col("length") >= MIN_TEST_LENGTH)
         .withColumn("lags", _max_test_lags(F.col("length")))
-        .withColumn("factor", _call(_test_factor, "binary", "values", "lead", lags))
+        .withColumn("factor", _call(_test_factor, FACTOR, "values", "lead", lags))
         .withColumn("opening", F.when(F.col("lead") <= lags, F.slice("values", 1, lags + 1)))
     )
     outcome = "array<struct<lags_used: int, statistic: double, p_value: double>>"
@@ -126,7 +137,7 @@ def _test_forms(spans: DataFrame, series: Series, n_spans: int) -> DataFrame:
     )
 
 
-def _lagged_rows(values: list[float], lead: int, reach: int) -> np.ndarray:
+def _lagged_rows(values: np.ndarray, lead: int, reach: int) -> np.ndarray:
     """Each own value that has ``reach`` predecessors, followed by them, newest first."""
     usable = np.asarray(values[max(lead - reach, 0) :], dtype=float)
     if len(usable) <= reach:
@@ -134,31 +145,49 @@ def _lagged_rows(values: list[float], lead: int, reach: int) -> np.ndarray:
     return sliding_window_view(usable, reach + 1)[:, ::-1]
 
 
-def _test_rows(values: list[float], lead: int, lags: int) -> np.ndarray:
+def _test_rows(values: np.ndarray, lead: int, lags: int) -> np.ndarray:
     """Constant, previous value, ``lags`` previous differences and, last, the own difference."""
     recent = _lagged_rows(values, lead, lags + 1)
     changes = recent[:, :-1] - recent[:, 1:]
     return np.column_stack([np.ones(len(recent)), recent[:, 1], changes[:, 1:], changes[:, 0]])
 
 
-def _test_factor(values: list[float], lead: int, lags: int) -> bytes:
-    return pickle.dumps(np.linalg.qr(_test_rows(values, lead, lags), mode="r"))
+def _test_factor(values: np.ndarray, lead: int, lags: int) -> np.ndarray:
+    return _packed_factor(_test_rows(values, lead, lags))
 
 
-def _lag_factor(values: list[float], lead: int, lags: int, constant: bool) -> bytes:
+def _lag_factor(values: np.ndarray, lead: int, lags: int, constant: bool) -> np.ndarray:
     recent = _lagged_rows(values, lead, lags)
     rows = np.column_stack([np.ones((len(recent), int(constant))), recent[:, 1:], recent[:, 0]])
-    return pickle.dumps(np.linalg.qr(rows, mode="r"))
+    return _packed_factor(rows)
+
+
+def _packed_factor(rows: np.ndarray) -> np.ndarray:
+    return _square_factor(rows)[_upper_triangle(rows.shape[1])]
+
+
+def _square_factor(rows: np.ndarray) -> np.ndarray:
+    return np.linalg.qr(np.vstack([rows, np.zeros((rows.shape[1],) * 2)]), mode="r")
+
+
+def _upper_triangle(width: int) -> np.ndarray:
+    return np.tri(width, dtype=bool).T
+
+
+def _stacked(factors: list[np.ndarray]) -> np.ndarray:
+    """Rows that have the same factor as all the rows behind the given packed ones."""
+    width = math.isqrt(2 * len(factors[0]))
+    squares = np.zeros((len(factors), width, width))
+    squares[:, _upper_triangle(width)] = factors
+    return squares.reshape(-1, width)
 
 
-def _merge(factors: list[bytes]) -> np.ndarray:
-    """The square factor of all the rows behind the given factors."""
-    stacked = np.vstack([pickle.loads(factor) for factor in sorted(factors)])
-    return np.linalg.qr(np.pad(stacked, [(0, stacked.shape[1]), (0, 0)]), mode="r")
+def _merge(factors: list[np.ndarray]) -> np.ndarray:
+    return _square_factor(_stacked(factors))
 
 
-def _merge_packed(factors: list[bytes]) -> bytes:
-    return pickle.dumps(_merge(factors))
+def _merge_packed(factors: list[np.ndarray]) -> np.ndarray:
+    return _packed_factor(_stacked(factors))
 
 
 def _fit_scores(factor: np.ndarray, n_obs: int) -> np.ndarray:
@@ -169,7 +198,7 @@ def _fit_scores(factor: np.ndarray, n_obs: int) -> np.ndarray:
     return n_obs * np.log(np.where(unique & (rss > negligible[-1] ** 2), rss, np.inf) / n_obs)
 
 
-def _best_lags(factors: list[bytes], n_obs: int, constant: bool) -> tuple:
+def _best_lags(factors: list[np.ndarray], n_obs: int, constant: bool) -> tuple:
     if n_obs <= 0:
         return None, None
     scores = _fit_scores(_merge(factors), n_obs)[int(constant) :]
@@ -177,7 +206,7 @@ def _best_lags(factors: list[bytes], n_obs: int, constant: bool) -> tuple:
     return (int(aic.argmin()) + 1, float(aic.min())) if np.isfinite(aic.min()) else (None, None)
 
 
-def _test_outcome(factors: list[bytes], opening: list[float], length: int, lags: int) -> list:
+def _test_outcome(factors: list[np.ndarray], opening: np.ndarray, length: int, lags: int) -> list:
     factor = _merge(factors)
     aic = _fit_scores(factor, length - 1 - lags)[1:] + 2 * np.arange(lags + 1)
     if not np.isfinite(aic).all():

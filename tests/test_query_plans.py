@@ -5,8 +5,10 @@ import re
 import pytest
 
 from quern.operators.recommend.blocks import classify_lines, ratings_in
+from quern.operators.timeseries.forecasting import rolling_backtest
 from quern.plans.club import jobs as club
 from quern.plans.films import jobs as films
+from quern.plans.prices import analysis as prices
 from quern.plans.projects import jobs as projects
 from quern.plans.store import jobs as store
 from quern.plans.weblogs import jobs as weblogs
@@ -67,3 +69,9 @@ def test_page_bodies_are_shuffled_once_and_never_aggregated(plan_of):
     plan = plan_of(lambda *source: latest_pages(read_table(*source, "web_responses")))
     assert not re.search("Aggregate.*body", plan)
     assert plan.count("REPARTITION_BY_NUM") == 2 and plan.count("Exchange") == 3
+
+
+def test_the_backtest_explodes_its_spans_once(plan_of):
+    series = prices.OPENING_PRICES
+    plan = plan_of(lambda *source: rolling_backtest(read_table(*source, "daily_prices"), series))
+    assert plan.count("Generate posexplode") == 1
