@@ -6,45 +6,106 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quern.functions.arrays import to_matrix
-from quern.functions.seeded import DEFAULT_SEED, seeded_uniform
+from quern.functions.numeric import is_finite
+from quern.functions.seeded import DEFAULT_SEED, seeded_hash, seeded_uniform
 from quern.operators.ranking import top_k
+from quern.operators.reshape import rows_of
 from quern.operators.trees import NODE_SCHEMA, Trees
 from quern.runtime import spread
 
 
-def isolation_score(
+def isolation_score(df: DataFrame, columns: Sequence[str], id_column: str, **options) -> Column:
+    """The ``isolation_scores`` of a single forest on ``columns``."""
+    return isolation_scores(df, [columns], id_column, **options)[0]
+
+
+def isolation_scores(
     df: DataFrame,
-    columns: Sequence[str],
+    feature_sets: Sequence[Sequence[str]],
     id_column: str,
     n_trees: int = 100,
     sample_size: int = 256,
     seed: int = DEFAULT_SEED,
-    n_rows: int | None = None,
-) -> Column:
-    """Grow a forest on ``df`` and return its score, above 0 and at most 1, for any such rows.
+    n_rows: Sequence[int] | None = None,
+) -> list[Column]:
+    """Grow a forest per set of columns, and return their scores, above 0 and at most 1.
 
-    Each tree is grown in a task on its own random sample, as the method prescribes, so the size of
-    the forest does not depend on the data. A known ``n_rows`` spares counting them.
+    A forest learns from the rows that are finite in its columns; known ``n_rows`` spare counting
+    them. Each tree is grown in a task on its own random sample, as the method prescribes, so the
+    size of a forest does not depend on the data. One scan draws the samples of all forests.
     """
-    rows, n = df.select(id_column, *columns), df.count() if n_rows is None else n_rows
-    if n < 2:
-        return F.lit(0.5)
+    if n_rows is None:
+        n_rows = df.agg(*(F.count_if(is_finite(*columns)) for columns in feature_sets)).first()
+    schema = StructType.fromDDL(f"forest int, {NODE_SCHEMA}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def grow(key: tuple, sample: pa.Table) -> pa.Table:
+        forest, tree = (part.as_py() for part in key)
+        nodes = _grow_tree(to_matrix(sample["point"]), np.random.default_rng([seed, tree]))
+        rows = ((forest, tree, number, *node) for number, node in enumerate(nodes))
+        return pa.table(list(map(list, zip(*rows, strict=True))), schema=arrow_schema)
+
+    samples = draw_samples(df, feature_sets, n_rows, id_column, n_trees, sample_size, seed)
+    nodes = samples.groupBy("forest", "tree").applyInArrow(grow, schema).toArrow()
+    return [
+        _score(nodes.filter(pc.field("forest") == forest), columns, min(n, sample_size))
+        for forest, (columns, n) in enumerate(zip(feature_sets, n_rows, strict=True))
+    ]
+
+
+def draw_samples(
+    df: DataFrame,
+    feature_sets: Sequence[Sequence[str]],
+    n_rows: Sequence[int],
+    id_column: str,
+    n_trees: int,
+    size: int,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """For each ``forest`` and ``tree``, ``size`` of all the forest's rows, each as a ``point``.
+
+    Every tree shortlists every row with the same small chance. The first tree to do so follows a
+    geometric law, so one draw dismisses the many rows that none wants.
+    """
+    ample = size + 7 * math.sqrt(size) + 20
+
+    def entry(forest: int, columns: Sequence[str]) -> dict:
+        chance = ample / max(n_rows[forest], 1)
+        luck = F.log(seeded_uniform(f"first-{seed}", id_column))
+        first = F.floor(luck / math.log1p(-chance)) if chance < 1 else F.lit(0).cast("bigint")
+        return {
+            "forest": forest,
+            "id": F.col(id_column),
+            "point": F.array(*columns).cast("array<double>"),
+            "chance": chance,
+            "first": F.when(is_finite(*columns), first),
+        }
+
+    is_wanted = seeded_uniform(f"tree-{seed}", "id", "tree") < F.col("chance")
+    shortlisted = (
+        df.select(rows_of(*(entry(*numbered) for numbered in enumerate(feature_sets))))
+        .where(F.col("first") < n_trees)
+        .withColumn("tree", F.explode(F.sequence(F.col("first").cast("int"), F.lit(n_trees - 1))))
+        .where((F.col("tree") == F.col("first")) | is_wanted)
+        .select("forest", "tree", "id", "point")
+    )
+    at_random = [seeded_hash(f"order-{seed}", "id", "tree"), "id"]
+    return top_k(spread(shortlisted, "forest", "tree"), at_random, size, by=["forest", "tree"])
 
-    def grow(sample: pd.DataFrame) -> pd.DataFrame:
-        tree = int(sample["_tree"].iloc[0])
-        rng = np.random.default_rng([seed, tree])
-        nodes = _grow_tree(sample[list(columns)].to_numpy(float), rng)
-        return pd.DataFrame([(tree, number, *node) for number, node in enumerate(nodes)])
 
-    samples = _draw_samples(rows, id_column, n, n_trees, sample_size, seed)
-    trees = Trees.from_nodes(samples.groupBy("_tree").applyInPandas(grow, NODE_SCHEMA))
-    expected_total = len(trees.roots) * _expected_path(min(n, sample_size))
+def _score(nodes: pa.Table, columns: Sequence[str], sample_size: int) -> Column:
+    if sample_size < 2:
+        return F.lit(0.5)
+    trees = Trees.from_table(nodes)
+    expected_total = len(trees.roots) * _expected_path(sample_size)
 
     def score(points: pa.Array) -> pa.Array:
         matrix = to_matrix(points)
@@ -54,21 +115,6 @@ def isolation_score(
     return F.arrow_udf(score, "double")(F.array(*columns))
 
 
-def _draw_samples(
-    df: DataFrame, id_column: str, n: int, n_trees: int, size: int, seed: int
-) -> DataFrame:
-    """Thin the table to a pool and the pool per tree, before each tree takes its lowest draws."""
-    ample = 2 * size + 50
-    pool_size = min(n, max(n_trees * size, 4 * ample))
-    drawn = (
-        df.where(seeded_uniform(f"pool-{seed}", id_column) < pool_size / n)
-        .withColumn("_tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-        .withColumn("_draw", seeded_uniform(f"tree-{seed}", id_column, "_tree"))
-        .where(F.col("_draw") < ample / pool_size)
-    )
-    return top_k(spread(drawn, "_tree"), ["_draw", id_column], size, by=["_tree"])
-
-
 def _expected_path(n: int) -> float:
     """The mean depth at which a random tree isolates one of ``n`` points."""
     return 2 * (math.log(n - 1) + np.euler_gamma - (n - 1) / n) if n > 2 else n - 1.0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quern.functions.numeric import is_finite
 from quern.operators.anomaly import flags
 from quern.operators.anomaly.distance import cluster_scores, reconstruction_score
-from quern.operators.anomaly.isolation import isolation_score
+from quern.operators.anomaly.isolation import isolation_score, isolation_scores
 from quern.operators.cleaning import complete_rows
 from quern.operators.clustering.grid import grid_density_clusters
 from quern.operators.clustering.points import Points
@@ -58,10 +58,7 @@ def isolation_outliers(orders: DataFrame) -> JobResult:
         return F.struct(F.count(first), F.min(first), F.max(first)).alias(name)
 
     extents = orders.agg(*map(extent, FEATURE_SETS)).first()
-
-    def fit(name: str) -> Column:
-        rows = orders.where(is_complete[name])
-        return isolation_score(rows, FEATURE_SETS[name], "row_id", n_rows=extents[name][0])
+    n_rows = [extents[name][0] for name in FEATURE_SETS]
 
     def curve(name: str) -> DataFrame:
         low, high = (bound or 0.0 for bound in extents[name][1:])
@@ -70,7 +67,8 @@ def isolation_outliers(orders: DataFrame) -> JobResult:
         return line.select(*labels, F.col(name).alias("value"))
 
     # Cuts fall evenly between a node's extremes, so the forests need no scaling of their columns.
-    scores = dict(zip(FEATURE_SETS, in_parallel(spark, fit, FEATURE_SETS), strict=True))
+    forests = isolation_scores(orders, list(FEATURE_SETS.values()), "row_id", n_rows=n_rows)
+    scores = dict(zip(FEATURE_SETS, forests, strict=True))
     per_set = (
         {"feature_set": name, "score": score, "is_complete": is_complete[name]}
         for name, score in scores.items()
