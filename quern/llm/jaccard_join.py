@@ -9,12 +9,15 @@ forest. Sets are routed to cells such that any two similar sets share a cell:
 3. A large cell is cut into blocks. Each task builds the trees of at most two blocks, traverses
    them together, and returns a spanning forest and link counts. Pairs never become rows.
 
-Work is linear in the corpus, except that a cell of ``b`` blocks takes ``b (b + 1) / 2`` tasks.
+Work is linear in the corpus, except that counting every link in a cell of ``b`` blocks takes
+``b (b + 1) / 2`` tasks. Removing near copies needs only the components. There, neighbouring blocks
+are traversed first, and the sets that this connects are not compared with each other again, so a
+family of near copies takes about ``2 b`` tasks however large it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,6 +43,8 @@ from quern.sources.tables import snapshot
 BLOCK_SHINGLES = 1 << 19
 # A set weighs at least this much in a block, which bounds the number of sets in it.
 LEAST_WEIGHT = 256
+# A cell of more blocks than this is worth connecting before all its tiles are traversed.
+FEW_BLOCKS = 4
 # The low bits of a part key hold its size class.
 CLASS_MASK = 63
 
@@ -98,12 +103,14 @@ def jaccard_components(
     other, rows that only share an id do not, and a null id names a component only if all of its
     ids are null. Texts of any length are read whole; other columns are ignored.
     """
-    grouped = _grouped_rows(docs, similarity, block_shingles)
+    grouped = _grouped_rows(docs, similarity, block_shingles, _every_link)
     component_id = F.col("leader.doc_id").alias("component_id")
     return grouped.select("doc_id", "n_shingles", component_id, "n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
     """``docs`` with one row left of each component of ``jaccard_components``: the smallest id.
 
     Null ids rank last and ties are broken by a hash of the text. Rows without words all stay.
@@ -111,7 +118,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     is_leader = (F.col("doc_key") == F.col("leader.doc_key")) & (
         F.col("text_key") == F.col("leader.text_key")
     )
-    linked = _grouped_rows(docs, similarity, BLOCK_SHINGLES).where(F.col("n_links") > 0)
+    grouped = _grouped_rows(docs, similarity, block_shingles, _connecting_links)
+    linked = grouped.where(F.col("n_links") > 0)
     surplus = snapshot(
         linked.groupBy(*ROW_KEY, is_leader.alias("is_leader"))
         .count()
@@ -123,8 +131,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.unionByName(repeated.dropDuplicates(ROW_KEY)).select("row.*")
 
 
-def _grouped_rows(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Each row's key and set size, its number of links and the ``leader`` row of its component."""
+def _grouped_rows(
+    docs: DataFrame,
+    similarity: Similarity,
+    block_shingles: int,
+    search: Callable[[DataFrame, DataFrame, int, int], DataFrame],
+) -> DataFrame:
+    """Each row's key and set size, the links that ``search`` finds and its group's ``leader``."""
 
     def describe(doc_id: int | None, doc_key: int, text_key: int, data: bytes) -> Iterator[tuple]:
         shingles = similarity.shingle_set(data)
@@ -147,8 +160,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, block_shingles: int)
         .agg(F.count("*").alias("copies"), F.min(itself).alias("leader"))
     )
     members = _members(texts, sets, _linkable(texts, rows, similarity), similarity)
-    tiles = _tiles(members, _cells(members), block_shingles)
-    linked = _components(members.drop("shingles", "parts"), _traverse(tiles, similarity.percent))
+    forests = search(members, _cells(members), similarity.percent, block_shingles)
+    linked = _components(members.drop("shingles", "parts"), forests)
 
     n_links = F.col("copies") - 1 + F.zeroifnull("n_links")
     groups = snapshot(
@@ -242,16 +255,62 @@ def _cells(members: DataFrame) -> DataFrame:
     return snapshot(anchored.join(merged, "anchor").select("member", "size", "cell").distinct())
 
 
-def _tiles(members: DataFrame, cells: DataFrame, block_shingles: int) -> DataFrame:
-    """Each member once for every tile (``cell``, ``low`` block, ``high`` block) that holds it."""
-    weight = F.sum(F.greatest("size", F.lit(LEAST_WEIGHT)))
-    block_count = F.least(F.ceil(weight / block_shingles), F.count("*"))
-    blocks = snapshot(cells.groupBy("cell").agg(block_count.alias("blocks")))
-    homes = (
-        cells.join(blocks, "cell")
-        .groupBy("member")
-        .agg(F.collect_list(F.struct("cell", "blocks")).alias("homes"))
+def _every_link(
+    members: DataFrame, cells: DataFrame, percent: int, block_shingles: int
+) -> DataFrame:
+    """The forests of all tiles, which count each link once."""
+    seats = _seats(cells.withColumn("settled", F.lit(False)), block_shingles)
+    return _traverse(_tiles(members, seats), percent)
+
+
+def _connecting_links(
+    members: DataFrame, cells: DataFrame, percent: int, block_shingles: int
+) -> DataFrame:
+    """Forests with the components of ``_every_link``, without all the links inside large ones."""
+    seats = _seats(cells.withColumn("settled", F.lit(False)), block_shingles)
+    crowded, block = seats.where(F.col("last") >= FEW_BLOCKS), F.col("block")
+    if crowded.isEmpty():
+        return _traverse(_tiles(members, seats), percent)
+
+    adjacent = {"first": F.greatest(block - 1, "first"), "last": F.least(block + 1, "last")}
+    chains = _traverse(_tiles(members, crowded.withColumns(adjacent)), percent)
+    connected = snapshot(_merged(chains))
+    rooted = snapshot(cells.join(connected.drop("n_links"), "member", "left"))
+    families = rooted.where(F.isnotnull("root")).groupBy("cell", "root").count()
+    largest = F.max_by("root", F.struct("count", "root")).alias("largest")
+    marked = rooted.join(snapshot(families.groupBy("cell").agg(largest)), "cell", "left")
+    settled = F.coalesce(F.col("root") == F.col("largest"), F.lit(False)).alias("settled")
+    remaining = _seats(snapshot(marked.select(*cells.columns, settled)), block_shingles)
+    return connected.unionByName(_traverse(_tiles(members, remaining), percent))
+
+
+def _seats(cells: DataFrame, block_shingles: int) -> DataFrame:
+    """Per ``member`` and ``cell``: its ``block``, and the ``first`` and ``last`` block it meets.
+
+    A cell's ``settled`` members are known to be connected. Their blocks come last and meet only the
+    blocks of the loose ones.
+    """
+
+    def blocks(among: Column) -> Column:
+        weight = F.sum(F.greatest("size", F.lit(LEAST_WEIGHT)) * among.cast("int"))
+        return F.least(F.ceil(weight / block_shingles), F.count_if(among))
+
+    settled, n_loose, n_settled = F.col("settled"), F.col("n_loose"), F.col("n_settled")
+    counts = cells.groupBy("cell").agg(
+        blocks(~settled).alias("n_loose"), blocks(settled).alias("n_settled")
     )
+    lot = F.xxhash64("member")
+    block = F.when(settled, n_loose + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_loose))
+    n_met = F.when(settled, n_loose).otherwise(n_loose + n_settled)
+    return cells.join(snapshot(counts.where(n_loose > 0)), "cell").select(
+        "member", "cell", block.alias("block"), F.lit(0).alias("first"), (n_met - 1).alias("last")
+    )
+
+
+def _tiles(members: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each member once for every tile (``cell``, ``low`` block, ``high`` block) that holds it."""
+    home = F.struct("cell", "block", "first", "last")
+    homes = seats.groupBy("member").agg(F.collect_list(home).alias("homes"))
     placed = members.join(homes, "member").select("*", F.inline("homes"))
     copied = placed.select(
         "cell",
@@ -259,8 +318,8 @@ def _tiles(members: DataFrame, cells: DataFrame, block_shingles: int) -> DataFra
         "copies",
         "shingles",
         F.filter("homes.cell", lambda cell: cell < F.col("cell")).alias("earlier_cells"),
-        F.pmod(F.xxhash64("set_id"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+        "block",
+        F.explode(F.sequence("first", "last")).alias("other"),
     )
     ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     return copied.withColumns(ends).drop("other")
@@ -313,14 +372,17 @@ def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _components(members: DataFrame, forests: DataFrame) -> DataFrame:
-    """Per linked ``set_id``: the rows of other sets that it links to, and its component's first."""
+def _merged(forests: DataFrame) -> DataFrame:
+    """One forest for many: each linked ``member``, its component's ``root`` and its ``n_links``."""
     roots = connected_components(forests.select("member", "root").toDF("a", "b"))
     totals = forests.groupBy("member").agg(F.sum("n_links").alias("n_links"))
-    linked = snapshot(
-        members.join(totals, "member")
-        .join(roots.toDF("member", "root"), "member", "left")
-        .select("set_id", "leader", "n_links", F.coalesce("root", "member").alias("root"))
-    )
+    rooted = totals.join(roots.toDF("member", "root"), "member", "left")
+    return rooted.withColumn("root", F.coalesce("root", "member"))
+
+
+def _components(members: DataFrame, forests: DataFrame) -> DataFrame:
+    """Per linked ``set_id``: the rows of other sets that it links to, and its component's first."""
+    rooted = members.join(_merged(forests), "member")
+    linked = snapshot(rooted.select("set_id", "leader", "n_links", "root"))
     firsts = snapshot(linked.groupBy("root").agg(F.min("leader").alias("first")))
     return linked.join(firsts, "root").select("set_id", "n_links", "first")

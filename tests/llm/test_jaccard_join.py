@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quern.llm import jobs
+from quern.llm import jaccard_join, jobs
 from quern.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
 from quern.llm.signature_tree import Level, shared_bitmaps, similar_leaves
 from tests.helpers import assert_rows
@@ -76,6 +76,28 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "text"), {(3, edited(text, 1, 1)), *ODD_ROWS})
 
 
+def test_skipping_connected_sets_loses_no_group(spark):
+    rows = list(enumerate(text for _, text in families()))
+    leaders = {(row[2],) for row in all_pairs_components(rows, 5, 80)}
+    kept = drop_near_duplicates(documents(spark, rows), block_shingles=1000)
+    assert_rows(kept.select("doc_id"), leaders)
+
+
+def test_a_large_family_of_near_copies_costs_linear_work(spark, monkeypatch):
+    traverse, sets_sent = jaccard_join._traverse, []
+
+    def counted(tiles, percent):
+        sets_sent.append(tiles.count())
+        return traverse(tiles, percent)
+
+    monkeypatch.setattr(jaccard_join, "_traverse", counted)
+    family = [(n, f"{prose('family', 200)} {prose(n, 2)}") for n in range(600)]
+    cousin = (600, f"{prose('family', 200)} {prose('cousin', 52)}")
+    kept = drop_near_duplicates(documents(spark, [*family, cousin]), block_shingles=5000)
+    assert_rows(kept.select("doc_id"), [(0,), (600,)])
+    assert sum(sets_sent) <= 5 * len(family)
+
+
 def test_empty_table(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
 
