@@ -10,9 +10,9 @@ forest. Sets are routed to cells such that any two similar sets share a cell:
    them together, and returns a spanning forest and link counts. Pairs never become rows.
 
 Work is linear in the corpus, except that counting every link in a cell of ``b`` blocks takes
-``b (b + 1) / 2`` tasks. Removing near copies needs only the components. There, neighbouring blocks
-are traversed first, and the sets that this connects are not compared with each other again, so a
-family of near copies takes about ``2 b`` tasks however large it is.
+``b (b + 1) / 2`` tasks. Removing near copies needs only the components. There, each block first
+meets its neighbours and the cell's best-linked sets, and the sets that this connects are not
+compared with each other again, so a family of near copies takes about ``3 b`` tasks.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ from quern.llm.rows import (
 from quern.llm.shingles import run_starts, shingle_hashes
 from quern.llm.signature_tree import Level, count_bits, shared_bitmaps, similar_leaves
 from quern.operators.components import connected_components
+from quern.operators.ranking import top_k
 from quern.runtime import spread
 from quern.sources.tables import snapshot
 
@@ -45,6 +46,8 @@ BLOCK_SHINGLES = 1 << 19
 LEAST_WEIGHT = 256
 # A cell of more blocks than this is worth connecting before all its tiles are traversed.
 FEW_BLOCKS = 4
+# How many of such a cell's best-linked sets meet all its blocks.
+HUBS = 16
 # The low bits of a part key hold its size class.
 CLASS_MASK = 63
 
@@ -268,13 +271,11 @@ def _connecting_links(
 ) -> DataFrame:
     """Forests with the components of ``_every_link``, without all the links inside large ones."""
     seats = _seats(cells.withColumn("settled", F.lit(False)), block_shingles)
-    crowded, block = seats.where(F.col("last") >= FEW_BLOCKS), F.col("block")
+    crowded = seats.where(F.col("last") >= FEW_BLOCKS)
     if crowded.isEmpty():
         return _traverse(_tiles(members, seats), percent)
 
-    adjacent = {"first": F.greatest(block - 1, "first"), "last": F.least(block + 1, "last")}
-    chains = _traverse(_tiles(members, crowded.withColumns(adjacent)), percent)
-    connected = snapshot(_merged(chains))
+    connected = snapshot(_merged(_likely_links(members, snapshot(crowded), percent)))
     rooted = snapshot(cells.join(connected.drop("n_links"), "member", "left"))
     families = rooted.where(F.isnotnull("root")).groupBy("cell", "root").count()
     largest = F.max_by("root", F.struct("count", "root")).alias("largest")
@@ -284,6 +285,23 @@ def _connecting_links(
     return connected.unionByName(_traverse(_tiles(members, remaining), percent))
 
 
+def _likely_links(members: DataFrame, seats: DataFrame, percent: int) -> DataFrame:
+    """The forests of each block with its neighbours, and with the hubs that these tiles reveal.
+
+    Copies that each differ from an original in their own way link to it, but not to each other.
+    """
+    block, hub_block = F.col("block"), F.lit(-1)
+    adjacent = {"first": F.greatest(block - 1, "first"), "last": F.least(block + 1, "last")}
+    chains = _traverse(_tiles(members, seats.withColumns(adjacent)), percent)
+
+    degrees = chains.groupBy("member").agg(F.sum("n_links").alias("degree"))
+    hubs = top_k(seats.join(degrees, "member"), [F.desc("degree"), "member"], HUBS, by=["cell"])
+    hubs = snapshot(hubs.withColumn("block", hub_block).select(*seats.columns))
+    others = seats.join(hubs, ["member", "cell"], "left_anti")
+    facing = others.withColumns({"first": hub_block, "last": hub_block}).unionByName(hubs)
+    return chains.unionByName(_traverse(_tiles(members, facing), percent))
+
+
 def _seats(cells: DataFrame, block_shingles: int) -> DataFrame:
     """Per ``member`` and ``cell``: its ``block``, and the ``first`` and ``last`` block it meets.
 

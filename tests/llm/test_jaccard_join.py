@@ -83,7 +83,9 @@ def test_skipping_connected_sets_loses_no_group(spark):
     assert_rows(kept.select("doc_id"), leaders)
 
 
-def test_a_large_family_of_near_copies_costs_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize("own_words", [2, 30])
+def test_a_large_family_of_near_copies_costs_linear_work(spark, monkeypatch, own_words):
+    """With 2 words of their own the copies all link; with 30 they link only to the original."""
     traverse, sets_sent = jaccard_join._traverse, []
 
     def counted(tiles, percent):
@@ -91,11 +93,12 @@ def test_a_large_family_of_near_copies_costs_linear_work(spark, monkeypatch):
         return traverse(tiles, percent)
 
     monkeypatch.setattr(jaccard_join, "_traverse", counted)
-    family = [(n, f"{prose('family', 200)} {prose(n, 2)}") for n in range(600)]
+    family = [(n, f"{prose('family', 200)} {prose(n, own_words)}") for n in range(1, 600)]
+    family.append((0, prose("family", 200)))
     cousin = (600, f"{prose('family', 200)} {prose('cousin', 52)}")
     kept = drop_near_duplicates(documents(spark, [*family, cousin]), block_shingles=5000)
     assert_rows(kept.select("doc_id"), [(0,), (600,)])
-    assert sum(sets_sent) <= 5 * len(family)
+    assert sum(sets_sent) <= 6 * len(family)
 
 
 def test_empty_table(spark):
