@@ -1,10 +1,13 @@
 """Benchmark items inside documents, found by SimHash windows in DataFrame operations only.
 
 Each item is indexed by the fingerprints of its windows at the largest width that fits it, and at
-the width of a short excerpt. Documents are fingerprinted at the widths in use. An item's windows
-start at every word, so a document's may advance by a stride and one of them still lines up with
-any copy. Hamming blocks find every indexed window within the radius. Each match places the whole
-item in the document, where the exact weighted share of the item's shingles decides.
+the widths of a short excerpt and of a shingle. Documents are fingerprinted at the widths in use. An
+item's windows start at every word, so a document's may advance by a stride and one of them still
+lines up with any copy. Hamming blocks find every indexed window within the radius. Each match
+places the whole item in the document, where the exact weighted share of its shingles decides.
+
+One edit can move a wide window far beyond the radius. But every leak holds a whole shingle, so
+documents are read at every word at that width, and edits cannot hide a leak wherever they fall.
 
 The corpus is scanned against a broadcast index and only matches are shuffled. A benchmark too large
 for one broadcast takes one scan per bounded share of its index.
@@ -16,7 +19,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quern.functions.seeded import seeded_bucket
@@ -29,21 +32,23 @@ from quern.sources.tables import snapshot
 WORD = r"[\p{L}\p{M}\p{N}]+"
 SHINGLE_WORDS = 5
 # Window widths in words, each with the stride at which documents are read.
-STRIDES = {4: 2, 8: 2, 12: 2, 16: 4, 24: 8, 32: 8, 48: 8, 64: 16}
+STRIDES = {SHINGLE_WORDS: 1, 8: 2, 12: 2, 16: 4, 24: 8, 32: 8, 48: 8, 64: 16}
 EXCERPT_WIDTH = 12
 # Words on either side of an item's place that are searched too, to allow for insertions.
 MARGIN_WORDS = 8
 INDEX_ROWS_PER_SCAN = 1_000_000
+# More than sums of the same weights can differ by their order.
+ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """When a document leaks an item.
 
-    Windows match within ``radius`` bits. A five-word shingle that ``n`` items share weighs ``1/n``,
-    so stock phrases count little. A match is a leak if it holds ``similarity`` of the item's
-    weight, or ``excerpt_weight`` outright: by default that of 13 consecutive words found in no
-    other item. Items under ``min_item_words`` are too short to be told from chance.
+    Wide windows match within ``radius`` bits. A five-word shingle that ``n`` items share weighs
+    ``1/n``, so stock phrases count little. A match is a leak if it holds ``similarity`` of the
+    item's weight, or ``excerpt_weight`` outright: by default that of 13 consecutive words found in
+    no other item. Items under ``min_item_words`` are too short to be told from chance.
     """
 
     radius: int = 3
@@ -71,7 +76,8 @@ def find_leaks(
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item", F.xxhash64("words"))
     )
-    index = snapshot(_index(items, rule.radius))
+    shingles = _weighted_shingles(items)
+    index = snapshot(_index(items, _stock_shingles(shingles, rule), rule.radius))
     rows_by_width = dict(index.groupBy("width").count().collect()) or {EXCERPT_WIDTH: 1}
     scans = math.ceil(sum(rows_by_width.values()) / index_rows)
     scan = seeded_bucket("scan", scans, "item", "offset")
@@ -82,7 +88,7 @@ def find_leaks(
 
     found = F.filter("shingles", lambda shingle: F.contains("passage", shingle["shingle"]))
     verified = with_computed(
-        candidates.join(broadcast_if_small(_weighted_shingles(items)), "item"),
+        candidates.join(broadcast_if_small(shingles), "item"),
         {"shared": _weight(found), "whole": _weight(F.col("shingles"))},
     )
     similarity = F.col("shared") / F.col("whole")
@@ -138,22 +144,31 @@ def _fingerprints(texts: DataFrame, stride: Column, max_width: int) -> DataFrame
     return with_simhash(windows.withColumn("pairs", own_pairs), "pairs", max_width - 1)
 
 
-def _index(items: DataFrame, radius: int) -> DataFrame:
-    """One row per Hamming ``block`` of each item window."""
+def _blocks(radius: int) -> Column:
+    """A window's Hamming blocks. Only equal shingles count, so a window that narrow needs one."""
+    is_wide = F.col("width") > SHINGLE_WORDS
+    return F.when(is_wide, hamming_blocks(radius, "width")).otherwise(hamming_blocks(0, "width"))
+
+
+def _index(items: DataFrame, stock: DataFrame, radius: int) -> DataFrame:
+    """One row per Hamming ``block`` of each item window that is not a ``stock`` shingle."""
     n_words = F.size("words")
     fitting = (F.when(n_words >= width + stride - 1, width) for width, stride in STRIDES.items())
     own_width = F.greatest(*fitting)
-    widths = F.array_distinct(F.array(own_width, F.least(own_width, F.lit(EXCERPT_WIDTH))))
+    narrower = (F.least(own_width, F.lit(width)) for width in (EXCERPT_WIDTH, SHINGLE_WORDS))
+    widths = F.array_distinct(F.array(own_width, *narrower))
     sized = _with_features(items).select(
-        "item", "pairs", n_words.alias("item_words"), F.explode(widths).alias("width")
+        "item", "words", "pairs", n_words.alias("item_words"), F.explode(widths).alias("width")
     )
-    return _fingerprints(sized, F.lit(1), max(STRIDES)).select(
+    shingle = F.when(F.col("width") == SHINGLE_WORDS, _phrase(F.col("start"), SHINGLE_WORDS))
+    windows = _fingerprints(sized, F.lit(1), max(STRIDES)).withColumn("shingle", shingle)
+    return windows.join(stock, ["item", "shingle"], "left_anti").select(
         "item",
         "item_words",
         "width",
         F.col("start").alias("offset"),
         F.col("simhash").alias("item_simhash"),
-        F.explode(hamming_blocks(radius, "width")).alias("block"),
+        F.explode(_blocks(radius)).alias("block"),
     )
 
 
@@ -170,7 +185,7 @@ def _matches(windows: DataFrame, index: DataFrame, radius: int) -> DataFrame:
     first = F.greatest(F.col("start") - F.col("offset") - MARGIN_WORDS, F.lit(0))
     passage = _phrase(first, F.col("item_words") + 2 * MARGIN_WORDS)
     return (
-        windows.withColumn("block", F.explode(hamming_blocks(radius, "width")))
+        windows.withColumn("block", F.explode(_blocks(radius)))
         .join(F.broadcast(index.drop("width")), "block")
         .where(distance <= radius)
         .select(*ROW_KEY, "item", passage.alias("passage"))
@@ -195,5 +210,22 @@ def _weighted_shingles(items: DataFrame) -> DataFrame:
     return snapshot(shingles.join(weights, "shingle").groupBy("item", "item_id").agg(listed))
 
 
+def _stock_shingles(shingles: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each item's most widely shared shingles, as far as they all together fall short of a leak.
+
+    A leak must hold another shingle too, and is found by that. Looking these up as well would pair
+    every document that uses a stock phrase with every item that does.
+    """
+    item = Window.partitionBy("item")
+    needed = F.least(rule.similarity * F.sum("weight").over(item), F.lit(rule.excerpt_weight))
+    lacking = needed - F.sum("weight").over(item.orderBy("weight"))
+    return (
+        shingles.select("item", F.inline("shingles"))
+        .withColumn("lacking", lacking)
+        .where(F.col("lacking") > ROUNDING)
+        .select("item", "shingle")
+    )
+
+
 def _weight(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + shingle["weight"])

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,47 @@ def test_edits_and_excerpts_leak_but_stock_phrases_do_not(spark):
     assert_rows(whole_items.select("doc_key"), [(0,)])
 
 
+def test_every_edit_that_the_rule_calls_a_leak_is_found_at_both_offsets(spark):
+    def shingles(words):
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    # Made up for the test: items with a word changed, dropped or added, or every ninth changed.
+    items = {n: prose(n, n).split() for n in (9, 13, 14, 18, 20, 23, 30, 59)}
+    rows, expected = [], []
+    for n, words in items.items():
+        copies = [["edit" if at % 9 == 8 else word for at, word in enumerate(words)]]
+        for at, (new, lost) in product(range(n), [(["edit"], 1), ([], 1), (["edit"], 0)]):
+            copies.append([*words[:at], *new, *words[at + lost :]])
+        for copy, lead in product(copies, (10, 11)):
+            shared = len(shingles(words) & shingles(copy))
+            if shared >= 9 or shared / (n - 4) >= 0.8:
+                expected.append((len(rows), n, shared / (n - 4)))
+            rows.append((len(rows), f"{prose('lead', lead)} {' '.join(copy)} {prose('end', 10)}"))
+    benchmark = documents(spark, [(n, " ".join(words)) for n, words in items.items()], ITEM_SCHEMA)
+    leaks = find_leaks(documents(spark, rows), benchmark).drop("text_key")
+    assert leaks.count() == len(expected)
+    assert_rows(leaks, expected)
+
+
+def test_shared_shingles_alone_can_add_up_to_a_leak(spark):
+    # Made up for the test: two items with one opening, quoted with every ninth word changed.
+    opening = prose("opening", 45).split()
+    items = [(n, f"{' '.join(opening)} {prose(n, 20)}") for n in range(2)]
+    quoted = ["edit" if at % 9 == 8 else word for at, word in enumerate(opening)]
+    docs = documents(spark, [(0, " ".join(quoted)), (1, " ".join(quoted[:36]))])
+    leaks = find_leaks(docs, documents(spark, items, ITEM_SCHEMA))
+    assert_rows(leaks.select("doc_key", "item_id"), [(0, 0), (0, 1)])
+
+
+def test_a_stock_phrase_counts_towards_a_leak_that_it_cannot_make_alone(spark):
+    # Made up for the test: a phrase of weight 4, a changed word, and 5 or 4 of an item's shingles.
+    stock, own = prose("stock", 12), prose(0, 20).split()
+    items = [(n, f"{stock} {prose(n, 20)}") for n in range(2)]
+    docs = documents(spark, [(end, f"{stock} edit {' '.join(own[1:end])}") for end in (9, 10)])
+    leaks = find_leaks(docs, documents(spark, items, ITEM_SCHEMA))
+    assert_rows(leaks.select("doc_key", "item_id"), [(10, 0)])
+
+
 def test_odd_rows_and_empty_tables(spark):
     item = prose("item", 20)
     items = [(None, item), (1, item), (1, None), (2, ""), (3, "twice the same row")]
