@@ -15,6 +15,7 @@ for one broadcast takes one scan per bounded share of its index.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -29,10 +30,14 @@ from quern.operators.reshape import stack
 from quern.runtime import with_computed
 from quern.sources.tables import snapshot
 
+logger = logging.getLogger(__name__)
+
 WORD = r"[\p{L}\p{M}\p{N}]+"
 SHINGLE_WORDS = 5
+# An item of up to this many words is a single shingle, and so leaks only as a whole phrase.
+PHRASE_WORDS = 7
 # Window widths in words, each with the stride at which documents are read.
-STRIDES = {SHINGLE_WORDS: 1, 8: 2, 12: 2, 16: 4, 24: 8, 32: 8, 48: 8, 64: 16}
+STRIDES = {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 8: 2, 12: 2, 16: 4, 24: 8, 32: 8, 48: 8, 64: 16}
 EXCERPT_WIDTH = 12
 # Words on either side of an item's place that are searched too, to allow for insertions.
 MARGIN_WORDS = 8
@@ -48,13 +53,15 @@ class LeakRule:
     Wide windows match within ``radius`` bits. A five-word shingle that ``n`` items share weighs
     ``1/n``, so stock phrases count little. A match is a leak if it holds ``similarity`` of the
     item's weight, or ``excerpt_weight`` outright: by default that of 13 consecutive words found in
-    no other item. Items under ``min_item_words`` are too short to be told from chance.
+    no other item. An item of under eight words leaks only as a whole phrase. Items under
+    ``min_item_words`` are too short to be told from chance: they are skipped, and a logged warning
+    counts them. At 1, none is skipped.
     """
 
     radius: int = 3
     similarity: float = 0.8
     excerpt_weight: float = 9.0
-    min_item_words: int = 8
+    min_item_words: int = SHINGLE_WORDS
 
 
 def find_leaks(
@@ -69,13 +76,7 @@ def find_leaks(
     matter. Null and empty texts neither leak nor are leaked. Items with the same words are one
     item, under the smallest id. Texts of any length are read whole; other columns are ignored.
     """
-    items = snapshot(
-        _with_words(benchmark.select("item_id", "text"))
-        .where(F.size("words") >= max(rule.min_item_words, SHINGLE_WORDS))
-        .groupBy("words")
-        .agg(F.min("item_id").alias("item_id"))
-        .withColumn("item", F.xxhash64("words"))
-    )
+    items = _items(benchmark, rule.min_item_words)
     shingles = _weighted_shingles(items)
     index = snapshot(_index(items, _stock_shingles(shingles, rule), rule.radius))
     rows_by_width = dict(index.groupBy("width").count().collect()) or {EXCERPT_WIDTH: 1}
@@ -124,6 +125,21 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     return keyed_rows(docs).join(broadcast_if_small(leaking), ROW_KEY, "left_anti").select("row.*")
 
 
+def _items(benchmark: DataFrame, min_words: int) -> DataFrame:
+    """The distinct items of at least ``min_words`` words. A warning counts the shorter ones."""
+    items = snapshot(
+        _with_words(benchmark.select("item_id", "text"))
+        .where(F.size("words") > 0)
+        .groupBy("words")
+        .agg(F.min("item_id").alias("item_id"))
+        .withColumn("item", F.xxhash64("words"))
+    )
+    is_short = F.size("words") < min_words
+    if skipped := items.where(is_short).count():
+        logger.warning("skipped %d benchmark item(s) of under %d words", skipped, min_words)
+    return items.where(~is_short)
+
+
 def _with_words(texts: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WORD), 0)
     return with_computed(texts, {"words": words}).drop("text")
@@ -141,7 +157,9 @@ def _fingerprints(texts: DataFrame, stride: Column, max_width: int) -> DataFrame
     starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, stride))
     windows = texts.withColumn("start", F.explode(starts))
     own_pairs = F.slice("pairs", F.col("start") + 1, F.col("width") - 1)
-    return with_simhash(windows.withColumn("pairs", own_pairs), "pairs", max_width - 1)
+    lone_word = F.array(F.xxhash64(F.get("words", F.col("start"))))
+    features = F.when(F.col("width") > 1, own_pairs).otherwise(lone_word)
+    return with_simhash(windows.withColumn("pairs", features), "pairs", max(max_width - 1, 1))
 
 
 def _blocks(radius: int) -> Column:
@@ -199,10 +217,12 @@ def _phrase(first: Column, length: Column | int) -> Column:
 
 
 def _weighted_shingles(items: DataFrame) -> DataFrame:
-    first = F.explode(F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS))
+    n_words = F.size("words")
+    length = F.when(n_words <= PHRASE_WORDS, n_words).otherwise(SHINGLE_WORDS)
+    first = F.explode(F.sequence(F.lit(0), n_words - length))
     shingles = (
         items.withColumn("first", first)
-        .select("item", "item_id", _phrase(F.col("first"), SHINGLE_WORDS).alias("shingle"))
+        .select("item", "item_id", _phrase(F.col("first"), length).alias("shingle"))
         .distinct()
     )
     weights = shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))

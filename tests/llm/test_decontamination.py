@@ -111,6 +111,26 @@ def test_a_stock_phrase_counts_towards_a_leak_that_it_cannot_make_alone(spark):
     assert_rows(leaks.select("doc_key", "item_id"), [(10, 0)])
 
 
+@pytest.mark.parametrize(
+    ("rule", "shortest", "warnings"),
+    [
+        (LeakRule(), 5, ["skipped 4 benchmark item(s) of under 5 words"]),
+        (LeakRule(min_item_words=1), 1, []),
+    ],
+)
+def test_short_items_leak_as_whole_phrases_or_are_counted(spark, caplog, rule, shortest, warnings):
+    items = [(n, prose(n, n)) for n in range(1, 8)]
+    copies = [
+        (10 * n + lead, f"{prose('lead', lead)} {text}") for n, text in items for lead in range(3)
+    ]
+    # Made up for the test: the last word of each item is misspelt.
+    near_misses = [(-n, f"{text}x") for n, text in items]
+    docs, benchmark = documents(spark, copies + near_misses), documents(spark, items, ITEM_SCHEMA)
+    leaks = find_leaks(docs, benchmark, rule).drop("text_key")
+    assert_rows(leaks, [(key, key // 10, 1.0) for key, _ in copies if key // 10 >= shortest])
+    assert [message for message in caplog.messages if "skipped" in message] == warnings
+
+
 def test_odd_rows_and_empty_tables(spark):
     item = prose("item", 20)
     items = [(None, item), (1, item), (1, None), (2, ""), (3, "twice the same row")]
