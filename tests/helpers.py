@@ -3,9 +3,11 @@
 import inspect
 import json
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pandas as pd
@@ -60,6 +62,25 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def measured(spark, action):
+    """An action's result, with the ``tasks`` it ran and the bytes ``read`` and ``shuffled``."""
+    context, group = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.setJobGroup(group, "measured", False)
+    try:
+        result = action()
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    ids = {n for job in tracker.getJobIdsForGroup(group) for n in tracker.getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(n) for n in ids if tracker.getStageInfo(n)]
+    return result, SimpleNamespace(
+        tasks=sum(stage.numCompleteTasks() for stage in stages),
+        read=sum(stage.inputBytes() for stage in stages),
+        shuffled=sum(stage.shuffleWriteBytes() for stage in stages),
+    )
+
+
 @dataclass(frozen=True)
 class Collected:
     """The rows of a finished job, with the part of the DataFrame interface that checks need."""
