@@ -3,7 +3,8 @@
 Candidates come from one of two searches, and only they are scored, exactly.
 
 Banded signatures find nearly all pairs. Each signature draws one of a text's terms with a chance of
-its squared weight, and texts draw alike as far as they can (Moulton and Jiang 2018).
+its squared weight, and texts draw alike as far as they can (Moulton and Jiang 2018). Most texts that
+meet share just a word or two, which a small sketch of each shows before the pair becomes a row.
 
 Two exact filters find every pair, among far more candidates. With terms ordered rarest first, a
 pair must meet in a term that still has enough weight from there on in both documents, which leaves
@@ -34,6 +35,8 @@ ROUNDING_SLACK = 1e-12
 DRAWS_PER_BAND, LOW_THRESHOLD = 3, 0.4
 # The chance to find a pair right at the threshold, even if one text is a mere part of the other.
 BORDERLINE_RECALL = 0.9
+# A sketch rounds weights up to this many levels. Texts that share more slots are simply scored.
+SKETCH_LEVELS, FEW_SLOTS = 127, 8
 
 
 def similar_pairs(
@@ -115,31 +118,80 @@ def _banded_candidates(texts: DataFrame, floor: float, per_lane: int) -> DataFra
         return to_lists(keys.view(np.int64))
 
     hashes = F.transform("terms.term", lambda term: F.xxhash64(term))
-    signed = spread(texts, "text").select(
-        "text", F.array_size("terms").alias("size"), band_keys(hashes, "terms.weight").alias("keys")
+    signed = materialize(
+        spread(texts, "text").select(
+            "text",
+            F.array_size("terms").alias("size"),
+            band_keys(hashes, "terms.weight").alias("keys"),
+            _sketch(hashes, F.col("terms.weight")).alias("sketch"),
+        )
     )
-    postings = materialize(signed).select("text", "size", F.explode("keys").alias("term"))
-    return _meetings(postings, F.lit(True), per_lane)
+    postings = signed.select("text", F.explode("keys").alias("term"))
+    sketches = signed.select("text", "size", "sketch.*")
+    return _meetings(postings, _may_reach(floor), per_lane, sketches)
+
+
+def _sketch(hashes: Column, weights: Column) -> Column:
+    """The ``slots`` that a text's terms hash to, and ``levels`` above the length it has in each."""
+
+    @F.arrow_udf("struct<slots: array<smallint>, levels: array<tinyint>>")
+    def sketch(hashes: pa.Array, weights: pa.Array) -> pa.Array:
+        rows = np.repeat(np.arange(len(hashes)), hashes.value_lengths())
+        keys = rows << 16 | hashes.flatten().to_numpy() & 0xFFFF
+        cells, cell = np.unique(keys, return_inverse=True)
+        lengths = np.sqrt(np.bincount(cell, weights.flatten().to_numpy() ** 2)).clip(max=1)
+        offsets = cells.searchsorted(np.arange(len(hashes) + 1) << 16).astype(np.int32)
+        columns = cells.astype(np.int16), np.ceil(lengths * SKETCH_LEVELS).astype(np.int8)
+        lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
+        return pa.StructArray.from_arrays(lists, ["slots", "levels"])
+
+    return sketch(hashes, weights)
+
 
+def _may_reach(floor: float) -> Column:
+    """False only where the sketches of ``a`` and ``b`` prove a similarity below ``floor``."""
 
-def _meetings(listed: DataFrame, condition: Column, per_lane: int) -> DataFrame:
+    def level(side: str, slot: Column) -> Column:
+        place = F.array_position(f"{side}.slots", slot).cast("int")
+        return F.element_at(f"{side}.levels", place).cast("int")
+
+    def is_enough(shared: Column) -> Column:
+        most = F.aggregate(shared, F.lit(0), lambda n, at: n + level("a", at) * level("b", at))
+        return (F.array_size(shared) > FEW_SLOTS) | (most >= floor * SKETCH_LEVELS**2)
+
+    return F.exists(F.array(F.array_intersect("a.slots", "b.slots")), is_enough)
+
+
+def _meetings(
+    listed: DataFrame, condition: Column, per_lane: int, details: DataFrame | None = None
+) -> DataFrame:
     """Pairs of a ``shorter`` text ``a`` and a ``longer`` one ``b`` that share a ``term`` and pass.
 
     A term held by many texts is cut into lanes, and each pair of lanes joins under its own key.
+    A text's ``details`` go only to those of its terms that another text has too.
     """
     shared_terms = materialize(listed.groupBy("term").count().where(F.col("count") > 1))
-    postings = lookup(listed, shared_terms, "term", "inner")
-    lanes = _lane_count("count", per_lane)
+    is_crowded = F.col("count") > per_lane
+    crowded, usual = shared_terms.where(is_crowded), shared_terms.where(~is_crowded)
+    postings = lookup(listed, crowded, "term", "left_anti").join(usual.hint("shuffle_hash"), "term")
+    if not crowded.isEmpty():
+        postings = postings.unionByName(lookup(listed, crowded, "term", "inner"))
+    if details is not None:
+        postings = postings.join(details, "text")
+
+    lanes, key = _lane_count("count", per_lane), ["term", "low", "high"]
     own, every = seeded_bucket("lane", lanes, "text"), F.explode(F.sequence(F.lit(0), lanes - 1))
-    key = ["term", "lane_a", "lane_b"]
-    a = spread(postings.select("*", own.alias("lane_a"), every.alias("lane_b")), *key).alias("a")
-    b = spread(postings.select("*", every.alias("lane_a"), own.alias("lane_b")), *key).alias("b")
+    placed = postings.select("*", own.alias("own"), every.alias("other")).withColumns(
+        {"low": F.least("own", "other"), "high": F.greatest("own", "other")}
+    )
+    a, b = (spread(placed, *key).alias(side) for side in "ab")
     a_is_shorter = (F.col("a.size") < F.col("b.size")) | (
         (F.col("a.size") == F.col("b.size")) & (F.col("a.text") < F.col("b.text"))
     )
+    is_across = (F.col("a.own") != F.col("b.own")) | (F.col("low") == F.col("high"))
     return (
         a.join(b.hint("merge"), key)
-        .where(a_is_shorter & condition)
+        .where(a_is_shorter & is_across & condition)
         .select(F.col("a.text").alias("shorter"), F.col("b.text").alias("longer"))
         .distinct()
     )
