@@ -19,7 +19,7 @@ from quern.operators.classification.logistic import (
     fit_ridge_logistic,
     fit_wide_logistic,
 )
-from quern.operators.classification.models import EVEN_ODDS, fit_models
+from quern.operators.classification.models import EVEN_ODDS, fit_models, in_large_tasks
 from quern.operators.grids import even_grid
 from quern.operators.splits import random_split
 from quern.plans.census.classifiers import TEST_SHARE, large_forest
@@ -83,7 +83,7 @@ def tree_leaves(usable: DataFrame, max_depth: int = 6) -> DataFrame:
     The classifier would merge leaves with the same majority and hide how their mixes differ.
     """
     encoding = fit_encoding(usable)
-    examples = training_examples(usable, encoding, "person_id")
+    examples = in_large_tasks(training_examples(usable, encoding, "person_id"))
     if examples.isEmpty():
         return empty_table(usable.sparkSession, LEAF_SCHEMA)
     grower = DecisionTreeRegressor(maxDepth=max_depth, minInfoGain=1e-12, seed=DEFAULT_SEED)
@@ -101,7 +101,7 @@ def partial_dependence(usable: DataFrame, column: str) -> DataFrame:
         return explain.linear_dependence(income_scorer(usable, encoding), usable, column, grid)
 
     def forest_means() -> list[float]:
-        examples = training_examples(usable, encoding, "person_id")
+        examples = in_large_tasks(training_examples(usable, encoding, "person_id"))
         slot = encoding.names.index(column)
         return explain.forest_dependence(large_forest().fit(examples), examples, slot, grid)
 
@@ -130,7 +130,7 @@ def _ridge_fit(usable: DataFrame, encoding: FeatureEncoding) -> tuple[LogisticFi
     if not 0 < rate < 1:
         return None, rate
     if len(encoding.names) > NEWTON_FEATURES:
-        examples = training_examples(usable, encoding, "person_id")
+        examples = in_large_tasks(training_examples(usable, encoding, "person_id"))
         return fit_wide_logistic(examples, 2 * MEAN_LOSS_RIDGE), rate
     problem = RidgeProblem(2 * MEAN_LOSS_RIDGE * n, scaled=True)
     records = widen(usable, "person_id")
